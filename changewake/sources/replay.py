@@ -1,0 +1,44 @@
+"""Replay a stored table as an ordered stream, to backfill or rehearse a streaming job."""
+
+import math
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+
+from changewake.settings import task_count
+from changewake.sources.tables import read_table, table_path
+from changewake.storage.folders import Folder
+from changewake.storage.scratch import work_folder
+
+_FILE_BYTES = 32 * 1024**2
+_MOST_FILES_PER_TASK = 4
+
+
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    order: list[str],
+    columns: list[str] | None = None,
+    batches: int = 3,
+) -> DataFrame:
+    """Stream all rows of a table so that no micro-batch holds rows that precede an earlier one's.
+
+    The needed `columns` are copied into files that each hold one range of `order`. There are at
+    least `batches` micro-batches, and more when that keeps each within the cluster's reach.
+    """
+    rows = read_table(spark, data_dir, name).selectExpr(*(columns or ["*"]))
+    files = math.ceil(Folder(spark, table_path(data_dir, name)).size_bytes() / _FILE_BYTES)
+    batch_files = max(1, min(files // batches, _MOST_FILES_PER_TASK * task_count(spark)))
+
+    feed = Folder(spark, work_folder(spark, "replay")) / name
+    rows.repartitionByRange(max(files, batches), *order).write.parquet(feed.path)
+
+    # The file source goes by modification time. Where that cannot be set, as on object stores,
+    # one micro-batch takes all files, which is in order too.
+    reader = spark.readStream.schema(rows.schema)
+    names = sorted(feed.names("part-"), key=lambda file: int(file.split("-")[1]))
+    oldest = int(time.time() * 1000) - len(names)
+    if all(feed.stamp(file, oldest + place) for place, file in enumerate(names)):
+        reader = reader.option("maxFilesPerTrigger", batch_files)
+    return reader.parquet(feed.path)
