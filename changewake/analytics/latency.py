@@ -90,14 +90,15 @@ def scenario_summary(
     )
 
 
-def window_medians(events: DataFrame, key: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
+def window_medians(
+    events: DataFrame, key: str, seconds: int = WINDOW_SECONDS, largest_window: int | None = None
+) -> DataFrame:
     """Per `key` and time window: `events`, `timed_events` and `median_latency_ms`."""
+    keys = [key, "window_start"]
     windowed = events.withColumn("window_start", bucket_start("observed_at", seconds))
-    medians = exact_percentiles(
-        windowed, [key, "window_start"], "latency_ms", {"median_latency_ms": 0.5}
-    )
+    medians = exact_percentiles(windowed, keys, "latency_ms", {"median": 0.5}, largest_window)
     return medians.selectExpr(
-        key, "window_start", "row_count AS events", "value_count AS timed_events", "median_latency_ms"
+        *keys, "row_count AS events", "value_count AS timed_events", "median AS median_latency_ms"
     )
 
 

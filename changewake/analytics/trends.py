@@ -38,21 +38,18 @@ def anomaly_windows(events: DataFrame, tolerance: float = 5.0) -> DataFrame:
     A window is `high` or `low` when it lies more than `tolerance` median absolute deviations from
     the median of all windows. Medians keep the stalls themselves from shifting the yardstick.
     """
-    windows = materialize(
-        window_medians(events.where("latency_ms IS NOT NULL"), "approach").selectExpr(
-            "approach", "window_start", "timed_events", "median_latency_ms AS median_ms"
-        )
-    ).rows
-    windows = _with_median(windows, "median_ms", "usual_ms")
-    windows = _with_median(windows, "abs(median_ms - usual_ms)", "spread_ms")
+    timed = window_medians(events.where("latency_ms IS NOT NULL"), "approach")
+    stored = materialize(timed.drop("events").withColumnRenamed("median_latency_ms", "median_ms"))
+    windows = _with_median(stored.rows, stored.size, "median_ms", "usual_ms")
+    windows = _with_median(windows, stored.size, "abs(median_ms - usual_ms)", "spread_ms")
     limit = F.col("spread_ms") * tolerance + _NOISE_MS
     excess = F.expr("median_ms - usual_ms")
     verdict = F.when(excess > limit, "high").when(-excess > limit, "low").otherwise("normal")
     return windows.withColumn("verdict", verdict)
 
 
-def _with_median(windows: DataFrame, value: str, name: str) -> DataFrame:
-    medians = exact_percentiles(windows, ["approach"], value, {name: 0.5})
+def _with_median(windows: DataFrame, window_count: int, value: str, name: str) -> DataFrame:
+    medians = exact_percentiles(windows, ["approach"], value, {name: 0.5}, window_count)
     medians = materialize(medians.select("approach", name))
     along = "unix_micros(window_start)"
     return lookup(windows, medians.rows, ["approach"], along, table_size=medians.size)

@@ -1,12 +1,13 @@
 """Continuous queries over orders: which changes match them, and how their results move.
 
-All queries are compiled into one expression, so the log is scanned and shuffled once however many
-queries there are, and rows multiply only where they match.
+A query is a least amount and a list of statuses, either of which may be absent. The batch jobs take
+a registry table of such queries and join to it by status, so the log is scanned and shuffled once
+however many queries there are, and rows multiply only where they match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -23,20 +24,24 @@ from changewake.model import (
     HIGH_VALUE_STATUSES,
     SNAPSHOT_SEQ,
 )
-from changewake.operators.folds import previous
-from changewake.operators.skew import KeySplit
+from changewake.operators.folds import max_before, previous
+from changewake.operators.skew import KeySplit, lookup
 
 # What a continuous query returns of an order, besides its id.
 RESULT_FIELDS = ("customer_id", "amount", "status", "updated_at")
-# More queries than this make a plan too large; run them as several jobs.
-MOST_QUERIES = 1_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-    return f"'{escaped}'"
+def sql_text(text: str | None) -> str:
+    """Any text as a SQL constant. Written in hexadecimal, it needs no escaping."""
+    return "string(NULL)" if text is None else f"string(X'{text.encode().hex()}')"
+
+
+def _passes(amount: str, status: str, min_amount: str, statuses: str) -> str:
+    """The one matching rule, over SQL expressions. A null value fails a condition."""
+    return f"""coalesce(({min_amount} IS NULL OR {amount} >= {min_amount})
+        AND ({statuses} IS NULL OR array_contains({statuses}, {status})), false)"""
 
 
 @dataclass(frozen=True)
@@ -53,29 +58,17 @@ class ContinuousQuery:
     endpoint: str | None = None
     registered_at: datetime | None = None
 
-    @property
-    def id_sql(self) -> str:
-        return _quoted(self.query_id)
-
     @property
     def matches_sql(self) -> str:
         """Whether the columns `amount` and `status` pass the filter; never null."""
-        tests = ["true"]
-        if self.min_amount is not None:
-            tests.append(f"amount >= {Decimal(self.min_amount):f}BD")
-        if self.statuses is not None:
-            listed = ", ".join(map(_quoted, self.statuses))
-            tests.append(f"status IN ({listed})" if self.statuses else "false")
-        return f"coalesce({' AND '.join(tests)}, false)"
-
-    @property
-    def holds_sql(self) -> str:
-        """Whether the order is in the result after a change."""
-        return f"(op != 'delete' AND {self.matches_sql})"
+        least = "NULL" if self.min_amount is None else f"{Decimal(self.min_amount):f}BD"
+        listed = ", ".join(map(sql_text, self.statuses or ()))
+        statuses = "NULL" if self.statuses is None else f"array({listed})"
+        return _passes("amount", "status", least, f"cast({statuses} AS array<string>)")
 
     @property
     def sees_sql(self) -> str:
-        """Whether a change was committed since the query's registration."""
+        """Whether the column `commit_ts` lies at or after the query's registration."""
         if self.registered_at is None:
             return "true"
         micros = (self.registered_at.astimezone(UTC) - _EPOCH) // timedelta(microseconds=1)
@@ -91,92 +84,76 @@ HIGH_VALUE_ORDERS = ContinuousQuery(
 )
 
 
-def read_queries(registry: DataFrame) -> list[ContinuousQuery]:
-    """The queries of a registry table. They are configuration, and become part of the plan."""
-    rows = registry.withColumn("registered_at", F.unix_micros("registered_at")).take(MOST_QUERIES + 1)
-    if len(rows) > MOST_QUERIES:
-        raise ValueError(f"one job runs {MOST_QUERIES} queries at most; split the registry")
-    return [
-        ContinuousQuery(
-            row.query_id,
-            row.min_amount,
-            None if row.statuses is None else tuple(s for s in row.statuses if s is not None),
-            row.endpoint,
-            _EPOCH + timedelta(microseconds=row.registered_at),
-        )
-        for row in sorted(rows, key=lambda row: row.query_id)
-    ]
-
-
-def ids_where(queries: Sequence[ContinuousQuery], conditions: Iterable[str]) -> Column:
-    """The ids of those queries whose SQL condition is true for the row."""
-    ids = [f"if({test}, {query.id_sql}, NULL)" for query, test in zip(queries, conditions)]
-    return F.expr(f"array_compact(cast(array({', '.join(ids)}) AS array<string>))")
-
+def read_queries(registry: DataFrame) -> Iterator[ContinuousQuery]:
+    """The queries of a registry table, one by one, for registering them with a live service."""
+    for row in registry.withColumn("micros", F.unix_micros("registered_at")).toLocalIterator():
+        statuses = None if row.statuses is None else tuple(row.statuses)
+        registered_at = _EPOCH + timedelta(microseconds=row.micros)
+        yield ContinuousQuery(row.query_id, row.min_amount, statuses, row.endpoint, registered_at)
 
-def with_matching_queries(orders: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
-    """Each row once per `query_id` whose filter its amount and status pass."""
-    matching = ids_where(queries, (query.matches_sql for query in queries))
-    return orders.withColumn("query_id", F.explode(matching))
 
+def with_matching_queries(orders: DataFrame, registry: DataFrame, along: str) -> DataFrame:
+    """Each row once per query whose filter it passes, with that query's columns.
 
-def with_result_moves(changes: DataFrame) -> DataFrame:
-    """Each change once per `query_id` whose result it touches, with the kind of `change`.
-
-    The columns `inside_before` and `inside` list the queries that hold the order before and after.
+    A query is listed under each of its statuses, or under a wildcard if it takes any, and a row
+    looks under its own status and under the wildcard. `along` is a bigint that spreads the rows.
     """
-    touched = changes.selectExpr("*", "explode(array_union(inside, inside_before)) AS query_id")
-    kind = """CASE WHEN NOT array_contains(inside_before, query_id) THEN 'added'
-        WHEN array_contains(inside, query_id) THEN 'updated' ELSE 'deleted' END"""
-    return touched.withColumn("change", F.expr(kind))
+    keys = "coalesce(transform(array_distinct(statuses), status -> '=' || status), array('*'))"
+    listed = registry.selectExpr("*", f"explode({keys}) AS status_key")
+    probes = orders.selectExpr("*", "stack(2, '=' || status, '*') AS status_key")
+    enough = F.expr("min_amount IS NULL OR amount >= min_amount")
+    return lookup(probes, listed, ["status_key"], along, where=enough).drop("status_key")
 
 
-def fan_out(log: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
+def fan_out(log: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per query and order write that matches it, judged by that write alone."""
     columns = ["seq", "op", "id", *RESULT_FIELDS]
     writes = order_changes(log).where("op != 'delete'").selectExpr(*columns).distinct()
-    return with_matching_queries(writes, queries).selectExpr("query_id", *columns)
+    return with_matching_queries(writes, registry, "seq").selectExpr("query_id", *columns)
 
 
-def result_diff(snapshot: DataFrame, log: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
+def result_diff(snapshot: DataFrame, log: DataFrame, registry: DataFrame) -> DataFrame:
     """When each order was added to, updated in or deleted from each query's result.
 
-    Results start from the snapshot, and every query applies to the whole log.
+    Results start from the snapshot, and every query applies to the whole log. The image after a
+    change finds the results that hold the order; the image before finds those that it has left.
     """
-    columns = ["id", "seq", "op", "commit_ts", "amount", "status"]
+    columns = ["id", "seq", "commit_ts", "if(op = 'delete', NULL, struct(amount, status)) AS after"]
     changes = order_changes(log).selectExpr(*columns)
     timeline = changes.distinct().union(snapshot_changes(snapshot).selectExpr(*columns))
-    timeline = timeline.select(
-        "id",
-        "seq",
-        "commit_ts",
-        ids_where(queries, (query.holds_sql for query in queries)).alias("inside"),
-    )
-    moves = (
+    images = (
         KeySplit.measure(changes, ["id"], "seq")
-        .scan(timeline, inside_before=previous("inside"))
+        .scan(timeline, earlier=previous("struct(after)"))
         .where(f"seq != {SNAPSHOT_SEQ}L")
-        .withColumn("inside_before", F.expr("coalesce(inside_before, array())"))
+        .selectExpr(
+            *("id", "seq", "commit_ts"),
+            """stack(2, true, after, earlier.after, false, earlier.after, after)
+                AS (is_after, image, other)""",
+        )
+        .where("image IS NOT NULL")
+        .selectExpr("*", "image.*")
     )
-    return with_result_moves(moves).selectExpr("query_id", "seq", "id", "change", "commit_ts")
+    other_passes = _passes("other.amount", "other.status", "min_amount", "statuses")
+    change = f"""CASE WHEN other IS NOT NULL AND {other_passes} THEN if(is_after, 'updated', NULL)
+        ELSE if(is_after, 'added', 'deleted') END AS change"""
+    moves = with_matching_queries(images, registry, "seq")
+    return moves.selectExpr("query_id", "seq", "id", change, "commit_ts").dropna(subset="change")
 
 
-def current_results(log: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
-    """The orders now in each query's result, which started empty at its registration."""
-    # Queries registered at the same moment see the same changes and share one aggregate.
-    views = {sees: f"last_{n}" for n, sees in enumerate(sorted({q.sees_sql for q in queries}))}
-    image = f"struct(inside, {', '.join(RESULT_FIELDS)})"
-    judged = order_changes(log).withColumn(
-        "inside", ids_where(queries, (query.holds_sql for query in queries))
-    )
-    if not queries:
-        return judged.selectExpr("explode(inside) AS query_id", "id", *RESULT_FIELDS)
-    last_seen = judged.groupBy("id").agg(
-        *[F.expr(f"max_by({image}, if({sees}, seq, NULL)) AS {n}") for sees, n in views.items()]
+def current_results(log: DataFrame, registry: DataFrame) -> DataFrame:
+    """The orders now in each query's result, which started empty at its registration.
+
+    A change is the last one that a query sees of its order if it was committed since the
+    registration while all changes after it in the log were committed before.
+    """
+    changes = order_changes(log).selectExpr("id", "seq", "op", "commit_ts", *RESULT_FIELDS)
+    last_for_some = (
+        KeySplit.measure(changes, ["id"], "-seq")
+        .scan(changes.distinct(), later_commit=max_before("commit_ts"))
+        .where("op != 'delete' AND (later_commit IS NULL OR later_commit < commit_ts)")
     )
-    per_query = ", ".join(f"{query.id_sql}, {views[query.sees_sql]}" for query in queries)
     return (
-        last_seen.selectExpr("id", f"stack({len(queries)}, {per_query}) AS (query_id, seen)")
-        .where("array_contains(seen.inside, query_id)")
-        .selectExpr("query_id", "id", *[f"seen.{field}" for field in RESULT_FIELDS])
+        with_matching_queries(last_for_some, registry, "seq")
+        .where("commit_ts >= registered_at AND (later_commit >= registered_at) IS NOT TRUE")
+        .selectExpr("query_id", "id", *RESULT_FIELDS)
     )

@@ -15,8 +15,8 @@ from changewake.model import (
     SNAPSHOT_SEQ,
 )
 from changewake.operators.latest import first_per_key
-from changewake.operators.skew import KeySplit
-from changewake.storage.scratch import materialize
+from changewake.operators.skew import lookup
+from changewake.storage.scratch import Materialized, materialize
 
 REFUSED_SCHEMA = "seq bigint, table_name string, id bigint, op string, reason string, image string"
 
@@ -63,33 +63,37 @@ def apply_writes(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFram
     )
     valid = judged.where("reason IS NULL").drop("reason")
     image = f"struct({', '.join(ORDER_FIELDS)})"
+    creations = "if(op = 'update', NULL, seq)"
     outcomes = materialize(
         valid.unionByName(snapshot_changes(stored))
         .groupBy("id")
         .agg(
-            F.expr(f"min_by({image}, if(op = 'update', NULL, seq)) AS base"),
+            F.expr(f"min_by({image}, {creations}) AS base"),
             F.expr("max_by(struct(status, commit_ts), if(op = 'update', seq, NULL)) AS patch"),
+            F.expr(f"(min({creations}) = max({creations})) IS NOT TRUE AS disputed"),
             F.expr("max(seq) AS last_seq"),
         )
-        .where(f"base IS NOT NULL AND last_seq != {SNAPSHOT_SEQ}L")
-    ).rows
-    changed = outcomes.selectExpr("id", "patch", "base.*").withColumns(
-        {
-            "status": F.coalesce("patch.status", "status"),
-            "updated_at": F.coalesce("patch.commit_ts", "updated_at"),
-        }
+        .where(f"last_seq != {SNAPSHOT_SEQ}L"),
+        disputes=F.count_if("disputed"),
     )
+    changed = (
+        outcomes.rows.where("base IS NOT NULL")
+        .selectExpr("id", "patch", "base.*")
+        .withColumn("status", F.coalesce("patch.status", "status"))
+        .withColumn("updated_at", F.coalesce("patch.commit_ts", "updated_at"))
+    )
+    refused = judged.unionByName(_conflicts(valid, outcomes))
+    return changed.select("id", *ORDER_FIELDS), _refused(refused, ORDERS_TABLE, ORDER_FIELDS)
+
 
+def _conflicts(valid: DataFrame, outcomes: Materialized) -> DataFrame:
+    """The writes of ids that were created never or more than once, with a `reason` if they lost."""
     # An insert that agrees with the order in all that updates leave alone is the one that made it.
     same_order = " AND ".join(
         f"{name} = base.{name}" for name in ORDER_FIELDS if name not in ("status", "updated_at")
     )
-    conflict = f"""CASE WHEN base IS NULL THEN 'unknown_order'
-        WHEN op = 'insert' AND NOT ({same_order}) THEN 'duplicate_id' END"""
-    conflicts = (
-        KeySplit.measure(valid, ["id"], "seq")
-        .join(valid, outcomes.select("id", "base"), "left")
-        .selectExpr(*valid.columns, f"{conflict} AS reason")
-    )
-    refused = _refused(judged.unionByName(conflicts), ORDERS_TABLE, ORDER_FIELDS)
-    return changed.select("id", *ORDER_FIELDS), refused
+    reason = f"""CASE WHEN base IS NULL THEN 'unknown_order'
+        WHEN op = 'insert' AND NOT ({same_order}) THEN 'duplicate_id' END AS reason"""
+    disputed = outcomes.rows.where("disputed").select("id", "base")
+    writes = lookup(valid, disputed, ["id"], "seq", table_size=outcomes.metrics["disputes"])
+    return writes.selectExpr(*valid.columns, reason)

@@ -1,0 +1,391 @@
+"""The command line: `python -m changewake <command> ...`, or the same under `spark-submit`."""
+
+import argparse
+import json
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from decimal import Decimal
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from changewake.analytics import dashboard, latency, structure
+from changewake.changelog import state
+from changewake.changelog.continuous import ContinuousQuery
+from changewake.changelog.log import bootstrap_feed, order_changes
+from changewake.model import ORDERS_TOPIC, RETENTION_CAP_BYTES
+from changewake.monitoring import slots
+from changewake.plans import named_queries
+from changewake.session import get_session
+from changewake.sources.tables import read_feed, read_table, read_tables, table_path
+from changewake.sources.topic import read_broker
+from changewake.storage.observations import ObservationTable
+from changewake.storage.tables import save
+from changewake.store import Store
+from changewake.streaming import alerts, consumers, loaders, replicas, scenarios, windows
+from changewake.streaming.reactions import QueryService, query_from_settings
+from changewake.streaming.runner import finish
+from changewake.streaming.sql_queries import SqlQueryService
+
+Option = tuple[str, dict[str, Any]]
+Handler = Callable[[SparkSession, Namespace], DataFrame | None]
+
+_COMMANDS: dict[str, tuple[Handler, tuple[Option, ...]]] = {}
+
+# The streaming jobs that follow a single table, with that table.
+_FOLLOWERS = {
+    "throughput": (windows.LiveThroughput, "benchmark_events"),
+    "medians": (windows.LiveMedians, "benchmark_events"),
+    "topic-replica": (replicas.TopicReplica, "topic_records"),
+    "first-deliveries": (loaders.FirstDeliveries, "wal_transactions"),
+    "metric-samples": (loaders.SampleLoader, "metric_samples"),
+    "slot-alerts": (alerts.SlotAlerts, "slot_snapshots"),
+}
+
+
+def option(name: str, description: str, **settings: Any) -> Option:
+    return name, {"help": description, **settings}
+
+
+def command(name: str, *options: Option) -> Callable[[Handler], Handler]:
+    """Declare a command. Its docstring is its help, and a DataFrame it returns is its output."""
+
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = handler, options
+        return handler
+
+    return register
+
+
+def instant(text: str) -> datetime:
+    """An ISO time; without a zone it is UTC."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+DATA = option("--data", "folder with the input tables, each as <name>.parquet", required=True)
+SOURCE = option("--source", "Parquet file or folder to read", required=True)
+TARGET = option("--target", "folder of the observation table", required=True)
+POSITION = option("--position", "folder in which consumers save their progress", required=True)
+FOLDER = option("--folder", "folder in which the job keeps its tables and progress", required=True)
+BATCH_FILES = option("--batch-files", "files per micro-batch (default: all waiting)", type=int)
+INTERVAL = option("--interval", "keep running, one micro-batch every e.g. '5 seconds'")
+TOPIC = option("--topic", "broker topic to consume", default=ORDERS_TOPIC)
+FEED = (
+    option("feed", "the kind of feed", choices=["wal", "topic", "webhook", "frames"]),
+    option("--tolerant", "wal: keep changes without a commit time", action="store_true"),
+    TOPIC,
+)
+EVENTS = (
+    option("--data", "folder with the input tables, each as <name>.parquet"),
+    option("--observations", "observation table to use instead of the folder's benchmark_events"),
+)
+OUTPUT = (
+    option("--output", "store the whole result in this folder instead of printing it"),
+    option("--show", "rows to print", type=int, default=100),
+)
+
+
+def _consumer(args: Namespace) -> consumers.Consumer:
+    return {
+        "wal": consumers.WalConsumer(args.tolerant),
+        "topic": consumers.TopicConsumer(args.topic),
+        "webhook": consumers.WebhookConsumer(),
+        "frames": consumers.FrameConsumer(),
+    }[args.feed]
+
+
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.observations:
+        return ObservationTable(spark, args.observations).read()
+    if not args.data:
+        raise ValueError("give --data or --observations")
+    return read_table(spark, args.data, "benchmark_events")
+
+
+@command("query", option("name", "see `list`", choices=named_queries(), metavar="name"), DATA, *OUTPUT)
+def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a named query."""
+    return named_queries()[args.name](spark, args.data)
+
+
+@command("ingest", *FEED, SOURCE, TARGET, POSITION, BATCH_FILES, INTERVAL)
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Consume a raw feed into the observation table."""
+    paths = args.source, args.target, args.position
+    finish(consumers.ingest(spark, _consumer(args), *paths, args.batch_files, args.interval))
+
+
+@command(
+    "ingest-broker",
+    option("--servers", "Kafka bootstrap servers", required=True),
+    option("--target", "folder of the observation table"),
+    option("--jdbc", "instead of --target: JSON file of JDBC options (url, dbtable, ...)", type=Path),
+    option("--batch-records", "records per micro-batch", type=int),
+    option("--run-label", "label to note on every observation"),
+    TOPIC,
+    POSITION,
+    INTERVAL,
+)
+def ingest_broker(spark: SparkSession, args: Namespace) -> None:
+    """Consume a live Kafka topic into the observation table or a relational database."""
+    if bool(args.target) == bool(args.jdbc):
+        raise ValueError("give either --target or --jdbc")
+    records = read_broker(spark, args.servers, args.topic, args.batch_records, args.run_label)
+    consumer, progress = consumers.TopicConsumer(args.topic), (args.position, args.interval)
+    if args.target:
+        finish(consumer.start(records, ObservationTable(spark, args.target), *progress))
+    else:
+        options = json.loads(args.jdbc.read_text())
+        finish(consumers.ingest_to_database(records, consumer, options, *progress))
+
+
+@command("scenario", *FEED, SOURCE, TARGET, POSITION, BATCH_FILES, *OUTPUT)
+def scenario(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Reset one approach, capture its feed from the start and summarise its latency."""
+    table, consumer = ObservationTable(spark, args.target), _consumer(args)
+    return scenarios.rerun_scenario(table, consumer, args.source, args.position, args.batch_files)
+
+
+@command("compare", DATA, TARGET, POSITION, BATCH_FILES, *OUTPUT)
+def compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Empty the observation table, run the three routes at once and compare them."""
+    table, feeds = ObservationTable(spark, args.target), scenarios.route_feeds(args.data)
+    return scenarios.compare_in_parallel(table, feeds, args.position, args.batch_files)
+
+
+@command("import-observations", DATA, TARGET)
+def import_observations(spark: SparkSession, args: Namespace) -> None:
+    """Make a folder's benchmark_events the content of an observation table."""
+    ObservationTable(spark, args.target).replace(read_table(spark, args.data, "benchmark_events"))
+
+
+@command("reset", TARGET, option("--approach", "the approach to delete (default: all rows)"))
+def reset(spark: SparkSession, args: Namespace) -> None:
+    """Delete observations, and have their consumers start over."""
+    ObservationTable(spark, args.target).reset(args.approach)
+
+
+@command("report", *EVENTS, *OUTPUT)
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the approaches side by side."""
+    return latency.side_by_side(_events(spark, args))
+
+
+@command("results", DATA, EVENTS[1], *OUTPUT)
+def results(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show latency, the newest throughput and the state of the slots."""
+    polls = read_table(spark, args.data, "slot_snapshots")
+    return dashboard.overall_results(_events(spark, args), polls)
+
+
+@command(
+    "dashboard",
+    *EVENTS,
+    FOLDER,
+    option("--now", "end of the day shown (default: the newest observation)", type=instant),
+    option("--labels", "display labels to show (default: all)", nargs="+"),
+    *OUTPUT,
+)
+def refresh_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the dashboard's tables and show its headline."""
+    return dashboard.refresh_dashboard(_events(spark, args), args.folder, args.now, args.labels)
+
+
+@command("count-lines", option("groups", "pairs of the form name=folder", nargs="+"), *OUTPUT)
+def count_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the lines of the .py, .sql and .md files below each folder."""
+    folders = dict(group.split("=", 1) for group in args.groups)
+    return dashboard.lines_per_group(dashboard.read_source_files(spark, folders), list(folders))
+
+
+@command(
+    "slots",
+    DATA,
+    option("--cap-bytes", "most log a slot may retain", type=int, default=RETENTION_CAP_BYTES),
+    option("--droppable", "only list the inactive slots among these comma-separated names"),
+    *OUTPUT,
+)
+def check_slots(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check how much log the replication slots hold back."""
+    polls = read_table(spark, args.data, "slot_snapshots")
+    if args.droppable:
+        return slots.droppable_slots(polls, args.droppable).orderBy(*slots.SLOT)
+    return slots.safety_check(polls, args.cap_bytes).orderBy(*slots.SLOT)
+
+
+@command("structure", DATA, *OUTPUT)
+def describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the stored tables' sizes, the checks on orders, and all columns."""
+    description = structure.describe_store(spark, args.data)
+    description.sizes.show(truncate=False)
+    description.order_checks.show(truncate=False)
+    return description.columns
+
+
+@command("init-store", FOLDER, option("--data", "take snapshots and new customers from this folder"))
+def init_store(spark: SparkSession, args: Namespace) -> None:
+    """Create the store's missing tables, and add the customers that it lacks."""
+    store = Store(spark, args.folder)
+    if args.data:
+        store.create(*read_tables(spark, args.data, "customer_snapshot", "order_snapshot"))
+        store.load_customers(read_table(spark, args.data, "row_changes"))
+    else:
+        store.create()
+    store.define_views()
+
+
+@command("apply-writes", FOLDER, DATA)
+def apply_writes(spark: SparkSession, args: Namespace) -> None:
+    """Apply the log's order inserts and status updates to a store."""
+    Store(spark, args.folder).apply_order_writes(read_table(spark, args.data, "row_changes"))
+
+
+@command(
+    "orders-as-of",
+    option("point", "a log position, or an ISO commit time"),
+    DATA,
+    *OUTPUT,
+)
+def orders_as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the orders table as it stood at an earlier point."""
+    point = int(args.point) if args.point.isdigit() else instant(args.point)
+    return state.orders_as_of(*read_tables(spark, args.data, "order_snapshot", "row_changes"), point)
+
+
+@command("bootstrap", DATA, option("--changes-only", "skip the snapshot", action="store_true"), *OUTPUT)
+def bootstrap(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build the feed for a new consumer."""
+    snapshot = None if args.changes_only else read_table(spark, args.data, "order_snapshot")
+    return bootstrap_feed(read_table(spark, args.data, "row_changes"), snapshot)
+
+
+@command(
+    "sample",
+    DATA,
+    option("--size", "orders to draw", type=int, default=100),
+    option("--seed", "the same seed draws the same orders", type=int, default=42),
+    *OUTPUT,
+)
+def sample(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Draw a repeatable random sample of orders."""
+    return state.sample_orders(read_table(spark, args.data, "order_snapshot"), args.size, args.seed)
+
+
+@command(
+    "follow",
+    option("job", "the job to run", choices=[*_FOLLOWERS, "orders", "totals", "delivery-alerts"]),
+    DATA,
+    FOLDER,
+    BATCH_FILES,
+    INTERVAL,
+)
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the files that arrive in the input tables' folders."""
+
+    def feed(name: str) -> DataFrame:
+        return read_feed(spark, table_path(args.data, name), name, args.batch_files)
+
+    if args.job in _FOLLOWERS:
+        kind, table = _FOLLOWERS[args.job]
+        job, feeds = kind(spark, args.folder), [feed(table)]
+    elif args.job == "delivery-alerts":
+        job = alerts.DeliveryAlerts(spark, args.folder)
+        feeds = [feed("row_changes"), feed("benchmark_events")]
+    elif args.job == "orders":
+        job, feeds = replicas.Replica(spark, args.folder), [order_changes(feed("row_changes"))]
+        job.load_snapshot(read_table(spark, args.data, "order_snapshot"))
+    else:
+        registry, snapshot = read_tables(spark, args.data, "query_registry", "order_snapshot")
+        job, feeds = replicas.QueryTotals(spark, args.folder, registry), [feed("row_changes")]
+        job.load_snapshot(snapshot)
+    finish(job.start(*feeds, args.interval))
+
+
+@command(
+    "run-queries",
+    SOURCE,
+    FOLDER,
+    option("--config", 'JSON file: {"queries": [...], "logged": [query ids]}', type=Path),
+    BATCH_FILES,
+    INTERVAL,
+)
+def run_queries(spark: SparkSession, args: Namespace) -> None:
+    """Keep the continuous queries current from the change log, and route their results."""
+    config = json.loads(args.config.read_text()) if args.config else {}
+    service = QueryService(spark, args.folder, config.get("logged", ()))
+    service.configure(map(query_from_settings, config.get("queries", ())))
+    log = read_feed(spark, args.source, "row_changes", args.batch_files)
+    finish(service.start(log, args.interval))
+
+
+@command(
+    "add-query",
+    option("query_id", "a name that is not registered yet"),
+    FOLDER,
+    option("--min-amount", "least amount of a matching order", type=Decimal),
+    option("--statuses", "statuses of a matching order", nargs="+"),
+    option("--endpoint", "where matches are sent, such as /filtered-events"),
+    option("--since", "see changes committed from this time on (default: now)", type=instant),
+)
+def add_query(spark: SparkSession, args: Namespace) -> None:
+    """Register a continuous query, also while `run-queries` is running."""
+    statuses = tuple(args.statuses) if args.statuses else None
+    since = args.since or datetime.now(UTC)
+    query = ContinuousQuery(args.query_id, args.min_amount, statuses, args.endpoint, since)
+    QueryService(spark, args.folder).register(query)
+
+
+@command("run-sql", DATA, FOLDER, BATCH_FILES, INTERVAL, *OUTPUT)
+def run_sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep the registered SQL statements current from the snapshots and the change log."""
+    service = SqlQueryService(spark, args.folder)
+    service.load_snapshots(*read_tables(spark, args.data, "order_snapshot", "customer_snapshot"))
+    log = read_feed(spark, table_path(args.data, "row_changes"), "row_changes", args.batch_files)
+    finish(service.start(log, args.interval))
+    return service.results()
+
+
+@command(
+    "add-sql",
+    option("query_id", "a name that is not registered yet"),
+    option("statement", "a SELECT over the tables orders and customers"),
+    FOLDER,
+)
+def add_sql(spark: SparkSession, args: Namespace) -> None:
+    """Register a SQL statement, also while `run-sql` is running."""
+    SqlQueryService(spark, args.folder).register(args.query_id, args.statement)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="changewake", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine's cores")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("list", help="List the named queries.")
+    for name, (handler, options) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        for flag, settings in options:
+            subparser.add_argument(flag, **settings)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "list":
+        for name, query in sorted(named_queries().items()):
+            print(f"{name}: {query.__doc__}")
+        return
+    handler, _ = _COMMANDS[args.command]
+    try:
+        result = handler(get_session(args.local), args)
+    except ValueError as refusal:
+        parser.exit(2, f"{parser.prog}: {refusal}\n")
+    if result is None:
+        return
+    if args.output:
+        save(result, args.output)
+    else:
+        result.show(args.show, truncate=False)

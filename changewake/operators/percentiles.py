@@ -31,25 +31,29 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
+    largest_group: int | None = None,
     **totals: Total,
 ) -> DataFrame:
     """Per group: `row_count`, `value_count`, `mean`, the `totals` and the named percentiles.
 
     Percentile p is interpolated linearly at rank `p * (value_count - 1)`. Values that are null or
     not finite are skipped, and a group without values has null figures. Keys must not be null.
-    `rows` is scanned at least twice, so materialize it first if it is costly.
+    `rows` is scanned at least twice, so materialize it first if it is costly. If the caller has
+    counted the `largest_group` and it is small enough to sort, one scan is enough.
     """
     values = rows.select(
         *keys,
         F.expr(f"if(abs({value}) < double('inf'), double({value}), NULL) AS _value"),
         *[total.value.alias(name) for name, total in totals.items()],
     ).withColumn("_cell", log_scale_cell(F.col("_value")))
+    sortable = SORTED_VALUES.get(rows.sparkSession)
+    if largest_group is not None and largest_group <= sortable:
+        return _by_sorting(values, keys, fractions, totals)
+
     ranks = {name: f"{fraction!r}D * (value_count - 1)" for name, fraction in fractions.items()}
     wanted = " OR ".join(
         _holds(f"{side}({rank})") for rank in ranks.values() for side in ("floor", "ceil")
     )
-    sortable = SORTED_VALUES.get(rows.sparkSession)
-
     levels = []
     ranges = _histogram(values, keys, totals).where(f"{wanted} OR value_count = 0")
     while True:
@@ -68,6 +72,19 @@ def exact_percentiles(
     return found.groupBy(*keys).agg(*map(F.expr, figures))
 
 
+def _by_sorting(
+    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], totals: dict[str, Total]
+) -> DataFrame:
+    figures = [
+        "count(*) AS row_count",
+        "count(_value) AS value_count",
+        "avg(_value) AS mean",
+        *[f"{total.function}({name}) AS {name}" for name, total in totals.items()],
+        *[f"percentile(_value, {fraction!r}D) AS {name}" for name, fraction in fractions.items()],
+    ]
+    return values.groupBy(*keys).agg(*map(F.expr, figures))
+
+
 def _holds(rank: str) -> str:
     """Whether a range of `_size` values, above `_below` smaller ones, holds a rank."""
     return f"({rank} >= _below AND {rank} < _below + _size)"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from changewake.model import TOPIC_APPROACH
 from changewake.settings import task_count
-from changewake.sources.tables import read_table, table_path
 from changewake.sources.replay import replay_table
+from changewake.sources.tables import read_table, table_path
 from changewake.storage.observations import ObservationTable
 from changewake.storage.scratch import work_folder
 from changewake.streaming.consumers import (
@@ -20,7 +20,7 @@ from changewake.streaming.consumers import (
     ingest,
 )
 from changewake.streaming.runner import finish
-from changewake.streaming.scenarios import compare_in_parallel, rerun_scenario
+from changewake.streaming.scenarios import compare_in_parallel, rerun_scenario, route_feeds
 
 
 def _ingested(spark: SparkSession, data_dir: str, consumer: Consumer) -> DataFrame:
@@ -96,9 +96,7 @@ def scenario_frames_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def parallel_capture_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three routes' consumers at once into one table, and compare them."""
     work = work_folder(spark, "comparison")
-    consumers = (WalConsumer(), TopicConsumer(), WebhookConsumer())
-    feeds = [(consumer, table_path(data_dir, consumer.feed)) for consumer in consumers]
-    table = ObservationTable(spark, f"{work}/observations")
+    table, feeds = ObservationTable(spark, f"{work}/observations"), route_feeds(data_dir)
     return compare_in_parallel(table, feeds, f"{work}/positions", _batch_files(spark))
 
 

@@ -14,8 +14,8 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "row_changes")
 
 
-def _queries(spark: SparkSession, data_dir: str) -> list[continuous.ContinuousQuery]:
-    return continuous.read_queries(read_table(spark, data_dir, "query_registry"))
+def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "query_registry")
 
 
 def publication_scope(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ EXAMPLE_STATEMENTS = {
         GROUP BY customer_id HAVING count(*) > 1""",
 }
 
+_ARRIVAL = ["received_at", "seq"]
+
 
 def _order_log(spark: SparkSession, data_dir: str, order: list[str]) -> DataFrame:
     columns = ["seq", "table_name", "op", "row_id", "commit_ts", "received_at", "order_row"]
@@ -61,7 +63,7 @@ def free_form_continuous_queries(spark: SparkSession, data_dir: str) -> DataFram
     service.load_snapshots(*read_tables(spark, data_dir, "order_snapshot", "customer_snapshot"))
     for query_id, statement in EXAMPLE_STATEMENTS.items():
         service.register(query_id, statement)
-    finish(service.start(replay_table(spark, data_dir, "row_changes", ["received_at", "seq"])))
+    finish(service.start(replay_table(spark, data_dir, "row_changes", _ARRIVAL)))
     return service.results()
 
 
@@ -82,8 +84,12 @@ def stream_median_latency_5s(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica of the orders table, fed with changes in the order of their arrival."""
     replica = Replica(spark, work_folder(spark, "replica"))
-    replica.load_snapshot(read_table(spark, data_dir, "order_snapshot"))
-    finish(replica.start(order_changes(_order_log(spark, data_dir, ["received_at", "seq"]))))
+    log, _ = together(
+        spark,
+        lambda: _order_log(spark, data_dir, _ARRIVAL),
+        lambda: replica.load_snapshot(read_table(spark, data_dir, "order_snapshot")),
+    )
+    finish(replica.start(order_changes(log)))
     return replica.read()
 
 
@@ -97,10 +103,12 @@ def stream_topic_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_query_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and value of the orders in each registered query's result, per currency."""
-    queries = read_queries(read_table(spark, data_dir, "query_registry"))
-    totals = QueryTotals(spark, work_folder(spark, "totals"), queries)
-    totals.load_snapshot(read_table(spark, data_dir, "order_snapshot"))
-    finish(totals.start(_order_log(spark, data_dir, ["received_at", "seq"])))
+    registry, snapshot = read_tables(spark, data_dir, "query_registry", "order_snapshot")
+    totals = QueryTotals(spark, work_folder(spark, "totals"), registry)
+    log, _ = together(
+        spark, lambda: _order_log(spark, data_dir, _ARRIVAL), lambda: totals.load_snapshot(snapshot)
+    )
+    finish(totals.start(log))
     return totals.read()
 
 
@@ -123,7 +131,7 @@ def stream_unconfirmed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = DeliveryAlerts(spark, work_folder(spark, "alerts"))
     log, events = together(
         spark,
-        lambda: _order_log(spark, data_dir, ["received_at", "seq"]),
+        lambda: _order_log(spark, data_dir, _ARRIVAL),
         lambda: _stored_events(spark, data_dir, "source_event_id", "source_commit_ts"),
     )
     finish(alerts.start(log, events))

@@ -2,18 +2,25 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Unlike the default INT96, these timestamps have statistics by which scans skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Writing a handful of partitions then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Micro-batches repeat their plans, so compiled code is kept, and shared between sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def get_session(local_cores: int | None = None) -> SparkSession:
     """Return the session that `spark-submit` configured, or a local one with `local_cores`."""
-    builder = (
-        SparkSession.builder.appName("changewake")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-    )
+    builder = SparkSession.builder.appName("changewake").config(map=_DEFAULTS)
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")

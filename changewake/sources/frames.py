@@ -24,6 +24,8 @@ CONTEXT_SCHEMA = (
 # The protocol counts microseconds from 2000-01-01 UTC.
 _PROTOCOL_EPOCH_MICROS = 946_684_800_000_000
 _BEGIN_LENGTH = 21
+# A text cell starts with the byte `t` and a length of four bytes.
+_TEXT_HEADER = 5
 # An R frame, read as one character per byte: table name, column count and column list.
 _RELATION = r"(?s)^R.{4}[^\x00]*\x00([^\x00]*)\x00.(..)(.*)"
 _RELATION_COLUMN = r"(?s)\G.([^\x00]*)\x00.{8}"
@@ -33,27 +35,22 @@ def _unsigned(data: str) -> str:
     return f"bigint(conv(hex({data}), 16, 10))"
 
 
-def _bytes(at: str, width: int | str) -> str:
-    return f"substring(frame, try_cast({at} AS int), try_cast({width} AS int))"
+def _letter(at: str | int) -> str:
+    return f"string(substring(frame, {at}, 1))"
 
 
-def _tuple(at: str) -> Column:
-    """The `cells` of the tuple that starts at byte `at`, and the position `next` after it.
+def _cell_bounds(at: str) -> Column:
+    """The byte positions between the cells of the tuple that starts at byte `at`, last first.
 
-    `next` lies beyond the frame, or is null, if the tuple is cut or malformed.
+    If the tuple is cut or malformed, the first element lies beyond the end of the frame.
     """
-    count = f"least({_unsigned(_bytes(at, 2))}, length(frame))"
-    length = _unsigned(_bytes("done.next + 1", 4))
-    return F.expr(f"""if({at} IS NULL, NULL, aggregate(
-        array_repeat(0, int({count})),
-        named_struct('next', bigint({at} + 2), 'cells', cast(array() AS array<string>)),
-        (done, _) -> CASE
-            WHEN string({_bytes("done.next", 1)}) = 't' THEN named_struct(
-                'next', done.next + 5 + {length},
-                'cells', done.cells || array(string({_bytes("done.next + 5", length)})))
-            ELSE named_struct(
-                'next', if(string({_bytes("done.next", 1)}) IN ('n', 'u'), done.next + 1, NULL),
-                'cells', done.cells || array(string(NULL))) END))""")
+    count = f"int(least({_unsigned(f'substring(frame, {at}, 2)')}, frame_bytes))"
+    width = f"""CASE {_letter("bounds[0]")}
+        WHEN 't' THEN {_TEXT_HEADER} + {_unsigned("substring(frame, bounds[0] + 1, 4)")}
+        WHEN 'n' THEN 1 WHEN 'u' THEN 1 END"""
+    walk = f"""aggregate(array_repeat(0, {count}), array({at} + 2),
+        (bounds, _) -> array(int(least(bounds[0] + {width}, frame_bytes + 2))) || bounds)"""
+    return evaluated_once(F.expr(f"if({at} IS NULL, NULL, {walk})"))
 
 
 def _layout() -> Column:
@@ -67,54 +64,44 @@ def _layout() -> Column:
 
     count = f"int({_unsigned(as_bytes(group(2)))})"
     names = f"regexp_extract_all({group(3)}, r'{_RELATION_COLUMN}', 1)"
-    return F.expr(f"""if(kind = 'R' AND size({names}) >= {count}, named_struct(
+    return F.expr(f"""if(kind = 'R', if(size({names}) >= {count}, named_struct(
         'table_name', string({as_bytes(group(1))}),
         'column_names', transform(slice({names}, 1, {count}), name -> string({as_bytes("name")}))
-    ), NULL)""")
+    ), NULL), NULL)""")
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Parse the B, R, I, U and D frames, each by itself.
 
-    Adds `kind`, `relation`, `frame_bytes`, and by kind `commit_ts`, `layout` or the new tuple's
-    `cells`. Empty and cut frames have a `problem`, and only they keep their `frame` bytes.
+    Adds `kind`, `relation`, `frame_bytes`, and by kind `commit_ts`, `layout` or the `bounds` of the
+    new tuple's cells. Empty and cut frames have a `problem`.
     """
-    marker = f"string({_bytes('6', 1)})"
-    has_old = f"kind = 'U' AND {marker} IN ('O', 'K') OR kind = 'D'"
-    commit_micros = f"bigint(conv(hex({_bytes('10', 8)}), 16, -10))"
+    has_old = f"kind = 'D' OR kind = 'U' AND {_letter(6)} IN ('O', 'K')"
+    new_marker = "if(old IS NULL, 6, old[0])"
+    has_new = f"kind IN ('I', 'U') AND {_letter(new_marker)} = 'N'"
+    is_whole = f"""CASE kind WHEN 'B' THEN frame_bytes >= {_BEGIN_LENGTH}
+        WHEN 'R' THEN layout IS NOT NULL
+        WHEN 'D' THEN old[0] <= frame_bytes + 1
+        ELSE bounds[0] <= frame_bytes + 1 END"""
+    commit_micros = "bigint(conv(hex(substring(frame, 10, 8)), 16, -10))"
+    commit_ts = f"timestamp_micros(try_add({commit_micros}, {_PROTOCOL_EPOCH_MICROS}))"
     return (
-        frames.selectExpr("*", f"string({_bytes('1', 1)}) AS kind", "length(frame) AS frame_bytes")
+        frames.selectExpr("*", f"{_letter(1)} AS kind", "length(frame) AS frame_bytes")
         .where("kind IN ('B', 'R', 'I', 'U', 'D', '')")
-        .withColumn("old", evaluated_once(_tuple(f"if({has_old}, 7, NULL)")))
-        .withColumn("new_marker_at", F.expr("if(old IS NULL, 6, old.next)"))
-        .withColumn(
-            "new_at",
-            F.expr(f"""if(kind IN ('I', 'U') AND string({_bytes("new_marker_at", 1)}) = 'N',
-                new_marker_at + 1, NULL)"""),
-        )
-        .withColumn("new", evaluated_once(_tuple("new_at")))
+        .withColumn("old_at", F.expr(f"if({has_old}, 7, NULL)"))
+        .withColumn("old", _cell_bounds("old_at"))
+        .withColumn("new_at", F.expr(f"if({has_new}, {new_marker} + 1, NULL)"))
+        .withColumn("bounds", _cell_bounds("new_at"))
         .withColumn("layout", _layout())
-        .withColumn(
-            "whole",
-            F.expr(f"""CASE kind WHEN 'B' THEN frame_bytes >= {_BEGIN_LENGTH}
-                WHEN 'R' THEN layout IS NOT NULL
-                WHEN 'D' THEN old.next <= frame_bytes + 1
-                ELSE new.next <= frame_bytes + 1 END"""),
-        )
         .selectExpr(
-            "frame_id",
-            "session_id",
-            "received_at",
-            "run_label",
+            *frames.columns,
             "kind",
             "frame_bytes",
-            f"if(kind = 'B', -1, {_unsigned(_bytes('2', 4))}) AS relation",
-            f"""if(kind = 'B', timestamp_micros(
-                try_add({commit_micros}, {_PROTOCOL_EPOCH_MICROS})), NULL) AS commit_ts""",
+            f"if(kind = 'B', -1, {_unsigned('substring(frame, 2, 4)')}) AS relation",
+            f"if(kind = 'B', {commit_ts}, NULL) AS commit_ts",
             "layout",
-            "new.cells",
-            "CASE WHEN whole THEN NULL WHEN kind = '' THEN 'empty' ELSE 'cut' END AS problem",
-            "if(whole, NULL, frame) AS frame",
+            "bounds",
+            f"CASE WHEN {is_whole} THEN NULL WHEN kind = '' THEN 'empty' ELSE 'cut' END AS problem",
         )
     )
 
@@ -132,7 +119,7 @@ def written_rows(parsed: DataFrame, context: DataFrame | None = None) -> DataFra
     `context` stands in for frames that came before these. Frames of a relation that was never
     announced cannot be read and give no row. A long session is spread over many tasks.
     """
-    frames = parsed.where("problem IS NULL AND kind != 'D'").drop("problem", "frame")
+    frames = parsed.where("problem IS NULL AND kind != 'D'")
     sessions = KeySplit.measure(frames, ["session_id"], "frame_id")
     if context is not None:
         frames = frames.unionByName(context, allowMissingColumns=True)
@@ -141,8 +128,21 @@ def written_rows(parsed: DataFrame, context: DataFrame | None = None) -> DataFra
     return named.where("kind IN ('I', 'U') AND layout IS NOT NULL")
 
 
-def row_value(name: str) -> Column:
-    """The text of one column in a written row; the last column of that name counts."""
-    paired = "least(size(layout.column_names), size(cells))"
-    from_end = f"array_position(reverse(slice(layout.column_names, 1, {paired})), '{name}')"
-    return F.expr(f"get(cells, int({paired} - nullif({from_end}, 0)))")
+def with_row_values(rows: DataFrame, *names: str) -> DataFrame:
+    """Add the text of the named columns to written rows; the last column of a name counts."""
+    paired = "least(size(layout.column_names), size(bounds) - 1)"
+    rows = rows.selectExpr(
+        "*",
+        f"reverse(slice(layout.column_names, 1, {paired})) AS _names",
+        f"size(bounds) - 1 - {paired} AS _unnamed",
+    )
+    places = {name: F.expr(f"int(array_position(_names, '{name}'))") for name in names}
+
+    def text(place: str) -> Column:
+        start = f"(bounds[_unnamed + {place}] + {_TEXT_HEADER})"
+        length = f"bounds[_unnamed + {place} - 1] - {start}"
+        value = f"string(substring(frame, {start}, {length}))"
+        return F.expr(f"if({place} > 0, if({length} >= 0, {value}, NULL), NULL)")
+
+    named = rows.withColumns(places).withColumns({name: text(name) for name in names})
+    return named.drop("_names", "_unnamed")

@@ -10,8 +10,8 @@ from changewake.sources.tables import read_table, table_path
 from changewake.storage.folders import Folder
 from changewake.storage.scratch import work_folder
 
-_FILE_BYTES = 32 * 1024**2
-_MOST_FILES_PER_TASK = 4
+_SMALLEST_FILE_BYTES = 256 * 1024
+_LARGEST_FILE_BYTES = 128 * 1024**2
 
 
 def replay_table(
@@ -24,15 +24,16 @@ def replay_table(
 ) -> DataFrame:
     """Stream all rows of a table so that no micro-batch holds rows that precede an earlier one's.
 
-    The needed `columns` are copied into files that each hold one range of `order`. There are at
-    least `batches` micro-batches, and more when that keeps each within the cluster's reach.
+    The needed `columns` are copied into files that each hold one range of `order`. A micro-batch
+    takes up to one file per task of the cluster, and there are at least `batches` of them.
     """
     rows = read_table(spark, data_dir, name).selectExpr(*(columns or ["*"]))
-    files = math.ceil(Folder(spark, table_path(data_dir, name)).size_bytes() / _FILE_BYTES)
-    batch_files = max(1, min(files // batches, _MOST_FILES_PER_TASK * task_count(spark)))
+    size = Folder(spark, table_path(data_dir, name)).size_bytes()
+    batch_files = max(1, min(size // (batches * _SMALLEST_FILE_BYTES), task_count(spark)))
+    batches = max(batches, math.ceil(size / (batch_files * _LARGEST_FILE_BYTES)))
 
     feed = Folder(spark, work_folder(spark, "replay")) / name
-    rows.repartitionByRange(max(files, batches), *order).write.parquet(feed.path)
+    rows.repartitionByRange(batches * batch_files, *order).write.parquet(feed.path)
 
     # The file source goes by modification time. Where that cannot be set, as on object stores,
     # one micro-batch takes all files, which is in order too.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewake.functions.times import parse_time_text
-from changewake.sources.messages import with_json_object
+from changewake.sources.messages import evaluated_once, with_json_object
 
 _CHANGE = (
     "struct<kind string, columnnames array<string>, columnvalues array<string>, "
@@ -30,18 +30,22 @@ def explode_changes(parsed: DataFrame) -> DataFrame:
 
     A transaction without elements keeps one row, in which all three are null.
     """
-    exploded = parsed.selectExpr("*", "posexplode_outer(elements) AS (ordinal, element)")
-    return exploded.withColumn("change", F.expr(f"try_cast(element AS {_CHANGE})")).drop("elements")
+    paired = "least(array_size(change.columnnames), array_size(change.columnvalues))"
+    names_last_first = F.expr(f"reverse(slice(change.columnnames, 1, {paired}))")
+    return (
+        parsed.selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (ordinal, element)")
+        .withColumn("change", evaluated_once(F.expr(f"try_cast(element AS {_CHANGE})")))
+        .withColumn("names", evaluated_once(names_last_first))
+    )
 
 
 def change_value(name: str) -> Column:
-    """The text of one column in a `change`.
+    """The text of one column of an exploded change.
 
     Names and values pair up as far as the shorter list reaches, and the last equal name counts.
     """
-    paired = "least(array_size(change.columnnames), array_size(change.columnvalues))"
-    from_end = f"array_position(reverse(slice(change.columnnames, 1, {paired})), '{name}')"
-    return F.expr(f"get(change.columnvalues, int({paired} - nullif({from_end}, 0)))")
+    place = f"int(array_size(names) - array_position(names, '{name}'))"
+    return F.expr(f"if(array_contains(names, '{name}'), get(change.columnvalues, {place}), NULL)")
 
 
 def typed_changes(transactions: DataFrame) -> DataFrame:
@@ -71,5 +75,5 @@ def typed_changes(transactions: DataFrame) -> DataFrame:
                 WHEN id IS NULL THEN 'no_id' END"""),
         )
         .withColumn("message", F.expr("if(problem IS NULL, NULL, nvl(payload, to_json(element)))"))
-        .drop("readable", "payload", "element", "change")
+        .drop("readable", "payload", "element", "change", "names")
     )

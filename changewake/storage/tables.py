@@ -27,6 +27,10 @@ def _number(part: str) -> int:
     return int(part.removeprefix(f"{_PART}=").split("-")[0])
 
 
+def _has_tag(part: str, tag: str | None) -> bool:
+    return part.split("-", 2)[2] == tag
+
+
 def _live(parts: list[str]) -> list[str]:
     bases = [index for index, part in enumerate(parts) if f"-{_REPLACES}-" in part]
     return parts[bases[-1] :] if bases else parts
@@ -57,6 +61,10 @@ class Table:
         """The rows as they are now, leaving out the part tagged `without`."""
         return self._scan(self._live_parts(without)).drop(_PART)
 
+    def read_part(self, tag: str) -> DataFrame:
+        """Only the rows that were published under `tag`."""
+        return self._scan([part for part in self._parts() if _has_tag(part, tag)]).drop(_PART)
+
     def is_empty(self, without: str | None = None) -> bool:
         """Whether no part but the one tagged `without` has been published."""
         return not self._live_parts(without)
@@ -66,7 +74,7 @@ class Table:
 
     def last_tagged(self, tag: str) -> int:
         """The serial number of the newest part with this tag, or 0."""
-        return max((_number(part) for part in self._parts() if part.endswith(f"-{tag}")), default=0)
+        return max((_number(part) for part in self._parts() if _has_tag(part, tag)), default=0)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table with `rows`, or empty, unless it has been written before."""
@@ -99,7 +107,7 @@ class Table:
         return self.folder.names(f"{_PART}=")
 
     def _live_parts(self, without: str | None = None) -> list[str]:
-        return _live([part for part in self._parts() if not (without and part.endswith(without))])
+        return _live([part for part in self._parts() if not _has_tag(part, without)])
 
     def _draft(self) -> Folder:
         return self.folder / f"_draft-{uuid.uuid4().hex}"

@@ -16,10 +16,7 @@ from changewake.storage.tables import KeyedTable, Table
 from changewake.streaming.runner import cached, start_stream, touched_by
 
 _WRITE = ("source_event_id", "commit_millis")
-_SIGHTING = (*_WRITE, "approach")
-_SIGHTING_SCHEMA = (
-    "source_event_id string, commit_millis bigint, approach string, first_observed_at timestamp"
-)
+_WRITE_SCHEMA = "source_event_id string, commit_millis bigint, seq bigint, commit_ts timestamp"
 
 
 class DeliveryAlerts:
@@ -32,12 +29,14 @@ class DeliveryAlerts:
     def __init__(self, spark: SparkSession, path: str, allowed_seconds: int = 10):
         self.path = path
         self.allowed_seconds = allowed_seconds
-        self._sightings = Table(spark, f"{path}/sightings", _SIGHTING_SCHEMA)
+        # Writes, and under a null `seq` the time at which each approach first saw a write.
+        sightings = ", ".join(f"{name} timestamp" for name in APPROACHES)
+        self._arrivals = Table(spark, f"{path}/arrivals", f"{_WRITE_SCHEMA}, {sightings}")
         self._alerts = KeyedTable(
             spark,
             f"{path}/alerts",
-            f"{_SIGHTING_SCHEMA}, seq bigint, commit_ts timestamp, outcome string",
-            keys=[*_SIGHTING, "seq"],
+            f"{_WRITE_SCHEMA}, approach string, first_observed_at timestamp, outcome string",
+            keys=[*_WRITE, "seq", "approach"],
         )
 
     def start(
@@ -45,7 +44,7 @@ class DeliveryAlerts:
     ) -> StreamingQuery:
         key = ["source_event_id", "unix_millis(commit_ms) AS commit_millis"]
         writes = logged_writes(log).selectExpr(*key, "seq", "commit_ts")
-        seen = captures(events).selectExpr(*key, "approach", "observed_at AS first_observed_at")
+        seen = captures(events).selectExpr(*key, "approach", "observed_at")
         both = writes.unionByName(seen, allowMissingColumns=True)
         return start_stream(both, self._handle, f"{self.path}/position", interval)
 
@@ -58,41 +57,47 @@ class DeliveryAlerts:
         )
 
     def _handle(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            sightings = _earliest(batch.where("approach IS NOT NULL"))
-            together(
-                batch.sparkSession,
-                lambda: self._sightings.append(sightings.sortWithinPartitions("commit_millis"), tag),
-                lambda: self._alerts.merge(self._changed_alerts(batch, sightings, tag), tag),
-            )
-
-    def _changed_alerts(self, batch: DataFrame, sightings: DataFrame, tag: str) -> DataFrame:
-        writes = batch.where("seq IS NOT NULL").select(*_WRITE, "seq", "commit_ts")
-        nearby = touched_by(batch, "commit_millis")
-        known = _earliest(self._sightings.read(without=tag).where(nearby).unionByName(sightings))
-
-        approaches = F.explode(F.array(*map(F.lit, APPROACHES)))
-        split = KeySplit.measure(writes.withColumn("approach", approaches), _SIGHTING, "seq")
-        due = writes.distinct().withColumn("approach", approaches)
-        raised = self._judged(split.join(due, known, "left")).where("outcome IS NOT NULL")
-
-        # A first sighting only ever moves earlier, so a write that was on time stays so.
+        firsts = [f"min(if(approach = '{name}', observed_at, NULL)) {name}" for name in APPROACHES]
+        arrivals = batch.groupBy(*_WRITE, "seq", "commit_ts").agg(*map(F.expr, firsts))
+        self._arrivals.append(arrivals.sortWithinPartitions("commit_millis"), tag)
+        self._alerts.merge(self._changed_alerts(self._arrivals.read_part(tag), tag), tag)
+
+    def _changed_alerts(self, arrivals: DataFrame, tag: str) -> DataFrame:
+        """New and corrected alerts, and withdrawn ones with a null `outcome`.
+
+        A first sighting only ever moves earlier, so a write that was on time stays so. It is
+        enough to judge the new writes and those under alert.
+        """
+        nearby = touched_by(arrivals, "commit_millis")
+        writes = arrivals.where("seq IS NOT NULL").select(*_WRITE, "seq", "commit_ts")
         standing = self._alerts.read(without=tag, where=nearby).where("outcome IS NOT NULL")
-        earlier = split.join(standing, sightings.withColumnRenamed("first_observed_at", "sighted"))
-        revised = self._judged(
-            earlier.withColumn("first_observed_at", F.least("first_observed_at", "sighted"))
+        sightings = self._arrivals.read().where(nearby).where("seq IS NULL")
+
+        stored = [f"bool_or(approach <=> '{name}') AS {name}_alerted" for name in APPROACHES] + [
+            f"min(if(approach = '{name}', first_observed_at, NULL)) AS {name}_stored"
+            for name in APPROACHES
+        ]
+        candidates = (
+            writes.unionByName(standing, allowMissingColumns=True)
+            .groupBy(*writes.columns)
+            .agg(*map(F.expr, stored))
         )
-        return raised.union(revised).distinct()
+        firsts = sightings.groupBy(*_WRITE).agg(*[F.min(name).alias(name) for name in APPROACHES])
+        per_approach = ", ".join(f"'{a}', {a}, {a}_alerted, {a}_stored" for a in APPROACHES)
 
-    def _judged(self, pairs: DataFrame) -> DataFrame:
         first = F.col("first_observed_at")
         deadline = add_seconds("commit_ts", self.allowed_seconds)
-        outcome = F.when(first.isNull(), "never").when(first > deadline, "late")
-        return pairs.withColumn("outcome", outcome).selectExpr(*self._alerts.schema.names)
-
-
-def _earliest(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*_SIGHTING).agg(F.expr("min(first_observed_at) AS first_observed_at"))
+        return (
+            KeySplit.measure(writes, _WRITE, "seq")
+            .join(candidates, firsts, "left")
+            .selectExpr(
+                *writes.columns,
+                f"""stack({len(APPROACHES)}, {per_approach})
+                    AS (approach, first_observed_at, alerted, stored)""",
+            )
+            .withColumn("outcome", F.when(first.isNull(), "never").when(first > deadline, "late"))
+            .where("if(alerted, NOT first_observed_at <=> stored, outcome IS NOT NULL)")
+        )
 
 
 class SlotAlerts:

@@ -212,27 +212,18 @@ class FrameConsumer(Consumer):
 
     def observe(self, decoded: DataFrame, context: DataFrame | None = None) -> DataFrame:
         """The observations of decoded frames that follow those which `context` sums up."""
+        orders = frames.written_rows(decoded, context).where("layout.table_name = 'orders'")
+        orders = frames.with_row_values(orders, "id", "amount", "status")
         # The whole part alone decides, so no rounding can lift an amount over the threshold.
-        whole_part = F.regexp_extract(frames.row_value("amount"), r"^\+?(\d+)(\.\d*)?\z", 1)
-        high_value = (whole_part.try_cast("double") >= model.HIGH_VALUE_AMOUNT) & frames.row_value(
-            "status"
-        ).isin(*model.HIGH_VALUE_STATUSES)
-        orders = (
-            frames.written_rows(decoded, context)
-            .where("layout.table_name = 'orders'")
-            .withColumn("high_value", high_value)
-            .selectExpr(
-                "*",
-                "explode(if(high_value, array(false, true), array(false))) AS filtered",
-                "string(NULL) AS problem",
-                "binary(NULL) AS frame",
-            )
-        )
+        whole_part = F.regexp_extract("amount", r"^\+?(\d+)(\.\d*)?\z", 1).try_cast("double")
+        is_large = whole_part >= float(model.HIGH_VALUE_AMOUNT)
+        high_value = is_large & F.col("status").isin(*model.HIGH_VALUE_STATUSES)
+        copies = F.when(high_value, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
         match_notes = f"{model.MATCH_NOTES} [{model.HIGH_VALUE_QUERY}]"
         notes = F.when(F.col("filtered"), match_notes).otherwise(model.UNFILTERED_NOTES)
         return self._observed(
-            orders,
-            source_event_id=F.coalesce(frames.row_value("id"), F.lit("unknown")),
+            orders.withColumn("filtered", F.explode(copies)),
+            source_event_id=F.expr("coalesce(id, 'unknown')"),
             payload_bytes=F.col("frame_bytes"),
             operation=F.expr("if(kind = 'I', 'INSERT', 'UPDATE')"),
             notes=tagged(notes, F.col("run_label")),

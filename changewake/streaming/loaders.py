@@ -52,7 +52,7 @@ class SampleLoader:
     def _handle(self, samples: DataFrame, tag: str) -> None:
         new = samples.distinct()
         if not self.table.is_empty():
-            stored = self.table.read().where(touched_by(with_split_labels(samples), "scrape_date"))
-            new = new.join(stored, [*SERIES, "scraped_at"], "left_anti")
+            dates = touched_by(with_split_labels(samples), "unix_date(scrape_date)")
+            new = new.join(self.table.read().where(dates), [*SERIES, "scraped_at"], "left_anti")
         # Rebalancing gives each partition few files, and splits one that is too large for a task.
         self.table.append(with_split_labels(new).hint("rebalance", *self.table.partition_by), tag)

@@ -11,12 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changewake.changelog.continuous import (
-    RESULT_FIELDS,
-    ContinuousQuery,
-    ids_where,
-    with_result_moves,
-)
+from changewake.changelog.continuous import RESULT_FIELDS, ContinuousQuery, sql_text
 from changewake.changelog.log import order_changes
 from changewake.concurrency import together
 from changewake.model import EVENTS_ENDPOINT
@@ -33,6 +28,8 @@ _MOVES = (
     "amount decimal(12,2), status string, updated_at timestamp"
 )
 _MEMBERS = "id bigint, seq bigint, queries array<string>"
+# Stands in while nothing is registered, so that the orders' positions still advance.
+_MATCH_NOTHING = ContinuousQuery("", statuses=())
 _JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -114,53 +111,42 @@ class QueryService:
         return Table(self.spark, f"{self.path}/{name}", "value string", file_format="text")
 
     def _handle(self, changes: DataFrame, tag: str) -> None:
-        queries = [query_from_settings(settings) for settings in self._registry.for_batch(tag)]
-        routes = {query.query_id: query.endpoint for query in queries}
-        with cached(self._evaluate(changes, queries, tag)) as evaluated:
-            members = last_per_key(evaluated.select("id", "seq", "queries"), ["id"], ["seq"])
-            moves = with_result_moves(evaluated).withColumn("endpoint", F.col("query_id"))
-            moves = moves.replace(routes, subset="endpoint")
-            endpoints = set(routes.values()) - {None}
+        queries = [*map(query_from_settings, self._registry.for_batch(tag))] or [_MATCH_NOTHING]
+        endpoints = {query.endpoint for query in queries} - {None}
+        with cached(self._judge(changes, queries, tag)) as judged:
+            moves = _moves(judged, queries)
             together(
                 self.spark,
                 lambda: self.moves.append(moves, tag),
-                lambda: self._members.merge(members, tag),
+                lambda: self._members.merge(_members(judged, queries), tag),
                 *[partial(self._send, moves, endpoint, tag) for endpoint in endpoints],
                 *[partial(self._write_log, moves, query_id, tag) for query_id in self.logged],
             )
 
-    def _evaluate(
-        self, changes: DataFrame, queries: Sequence[ContinuousQuery], tag: str
-    ) -> DataFrame:
-        """Each new change with the `queries` that hold its order afterwards.
+    def _judge(self, changes: DataFrame, queries: Sequence[ContinuousQuery], tag: str) -> DataFrame:
+        """Each new change, with whether query n held its order before (`was_n`) and after (`is_n`).
 
-        `inside_before` and `inside` are limited to the queries that see the change.
+        `is_n` is null for a change that the query does not see. Commit times can step back, so the
+        previous change is not the same one for every query.
         """
+        verdicts = {
+            f"is_{n}": F.expr(f"if({query.sees_sql}, op != 'delete' AND {query.matches_sql}, NULL)")
+            for n, query in enumerate(queries)
+        }
+        held_before = [
+            f"coalesce(was_{n}, array_contains(queries, {sql_text(query.query_id)}), false) was_{n}"
+            for n, query in enumerate(queries)
+        ]
         saved = self._members.read(without=tag, matching=changes.select("id"))
-        saved = saved.selectExpr("id", "seq AS saved_seq", "queries AS saved")
         orders = KeySplit.measure(changes, ["id"], "seq")
         fresh = (
-            orders.join(changes.distinct(), saved, "left")
+            orders.join(changes.distinct(), saved.withColumnRenamed("seq", "saved_seq"), "left")
             .where("saved_seq IS NULL OR seq > saved_seq")
-            .withColumn("holding", ids_where(queries, (query.holds_sql for query in queries)))
-        )
-        # Commit times can step back, so each registration time has its own "previous change".
-        views = {sees: f"seen_{n}" for n, sees in enumerate(sorted({q.sees_sql for q in queries}))}
-        scanned = orders.scan(
-            fresh, **{name: previous(f"if({sees}, holding, NULL)") for sees, name in views.items()}
+            .withColumns(verdicts)
         )
-        held = (f"array_contains(coalesce({views[q.sees_sql]}, saved), {q.id_sql})" for q in queries)
-        judged = scanned.withColumns(
-            {
-                "held": ids_where(queries, held),
-                "seeing": ids_where(queries, (query.sees_sql for query in queries)),
-            }
-        )
-        return judged.selectExpr(
-            *changes.columns,
-            "array_intersect(held, seeing) AS inside_before",
-            "array_intersect(holding, seeing) AS inside",
-            "array_except(held, seeing) || array_intersect(holding, seeing) AS queries",
+        folds = {f"was_{n}": previous(f"is_{n}") for n in range(len(queries))}
+        return orders.scan(fresh, **folds).selectExpr(
+            "id", "seq", *RESULT_FIELDS, *verdicts, *held_before
         )
 
     def _send(self, moves: DataFrame, endpoint: str, tag: str) -> None:
@@ -174,3 +160,26 @@ class QueryService:
     def _write_log(self, moves: DataFrame, query_id: str, tag: str) -> None:
         entry = F.to_json(F.struct("seq", "change", "id", *RESULT_FIELDS), _JSON).alias("value")
         self.log(query_id).append(moves.where(F.col("query_id") == query_id).select(entry), tag)
+
+
+def _moves(judged: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
+    """One row per change and query whose result it adds to, updates or deletes from."""
+    per_query = ", ".join(
+        f"{sql_text(query.query_id)}, {sql_text(query.endpoint)}, was_{n}, is_{n}"
+        for n, query in enumerate(queries)
+    )
+    stacked = f"stack({len(queries)}, {per_query}) AS (query_id, endpoint, was_inside, inside)"
+    change = """CASE WHEN inside THEN if(was_inside, 'updated', 'added')
+        WHEN NOT inside AND was_inside THEN 'deleted' END"""
+    verdicts = judged.selectExpr("id", "seq", *RESULT_FIELDS, stacked)
+    return verdicts.withColumn("change", F.expr(change)).where("change IS NOT NULL")
+
+
+def _members(judged: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
+    """Each changed order's last `seq`, and the queries that hold it afterwards."""
+    holders = ", ".join(
+        f"if(coalesce(is_{n}, was_{n}), {sql_text(query.query_id)}, NULL)"
+        for n, query in enumerate(queries)
+    )
+    last = last_per_key(judged.drop(*RESULT_FIELDS), ["id"], ["seq"])
+    return last.selectExpr("id", "seq", f"array_compact(array({holders})) AS queries")

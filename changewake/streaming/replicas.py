@@ -4,13 +4,11 @@ A replica keeps each id's newest change, deletes included. Since the log positio
 the arrival, a late or repeated change can neither undo a newer one nor revive a deleted row.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changewake.changelog.continuous import ContinuousQuery, with_matching_queries
+from changewake.changelog.continuous import with_matching_queries
 from changewake.changelog.log import order_changes, snapshot_changes
 from changewake.changelog.state import surviving_rows
 from changewake.concurrency import together
@@ -90,12 +88,13 @@ class QueryTotals:
     """Size and value of each continuous query's result, per currency.
 
     A batch touches only the orders it changes: what their stored versions had contributed is taken
-    back, and what their new versions contribute is added. The queries are fixed at the first start.
+    back, and what their new versions contribute is added. The registry must therefore stay the
+    same for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, queries: Sequence[ContinuousQuery]):
+    def __init__(self, spark: SparkSession, path: str, registry: DataFrame):
         self.path = path
-        self.queries = queries
+        self.registry = registry
         self._orders = Replica(
             spark, f"{path}/orders", "amount decimal(12,2), currency string, status string"
         )
@@ -141,7 +140,7 @@ class QueryTotals:
             )
 
     def _contributions(self, signed_orders: DataFrame) -> DataFrame:
-        return with_matching_queries(signed_orders, self.queries).selectExpr(
+        return with_matching_queries(signed_orders, self.registry, "id").selectExpr(
             "query_id",
             "currency",
             "sign AS order_count",

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changewake.storage.scratch import scratch_scope
 
 _STREAM_ID = "sql.streaming.queryId"
-_LISTED_VALUES = 200
+_RANGES = 64
 
 
 def start_stream(
@@ -56,19 +56,27 @@ def finish(*streams: StreamingQuery) -> None:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for several writes. Lost blocks are recomputed from the source."""
-    rows.persist()
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()
 
 
-def touched_by(batch: DataFrame, column: str) -> Column:
-    """A constant filter that keeps at least the values which the batch has in `column`.
+def touched_by(batch: DataFrame, position: str) -> Column:
+    """A few constant ranges that cover the batch's values of the integer expression `position`.
 
-    Applied to stored state, it lets the scan skip the files that the batch cannot concern.
+    Applied to stored state, they let the scan skip the files that the batch cannot concern, also
+    when a straggler lies far from the rest of the batch.
     """
-    values = [value for (value,) in batch.select(column).distinct().take(_LISTED_VALUES + 1)]
-    if len(values) <= _LISTED_VALUES:
-        return F.col(column).isin(values)
-    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+    ends = [F.expr(f"min({position})"), F.expr(f"max({position})")]
+    least, greatest = batch.agg(*ends).first()
+    if least is None:
+        return F.lit(False)
+    width = (greatest - least) // _RANGES + 1
+    ranges = []
+    for _, low, high in sorted(batch.groupBy(F.expr(f"{position} div {width}")).agg(*ends).collect()):
+        if ranges and low - ranges[-1][1] <= width:
+            low, _ = ranges.pop()
+        ranges.append((low, high))
+    return F.expr(" OR ".join(f"{position} BETWEEN {low} AND {high}" for low, high in ranges))

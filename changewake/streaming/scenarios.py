@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 
 from changewake.analytics.latency import latency_figures, scenario_summary
 from changewake.model import QUERY_APPROACH
+from changewake.sources.tables import table_path
 from changewake.storage.observations import ObservationTable
-from changewake.streaming.consumers import Consumer, ingest
+from changewake.streaming.consumers import (
+    Consumer,
+    TopicConsumer,
+    WalConsumer,
+    WebhookConsumer,
+    ingest,
+)
 from changewake.streaming.runner import finish
 
 
@@ -28,6 +35,12 @@ def rerun_scenario(
     return scenario_summary(table.read(consumer.approach), consumer.approach, split_filtered)
 
 
+def route_feeds(data_dir: str) -> list[tuple[Consumer, str]]:
+    """One consumer per approach, each with its feed in a data folder."""
+    consumers = (WalConsumer(), TopicConsumer(), WebhookConsumer())
+    return [(consumer, table_path(data_dir, consumer.feed)) for consumer in consumers]
+
+
 def compare_in_parallel(
     table: ObservationTable,
     feeds: Sequence[tuple[Consumer, str]],

@@ -45,14 +45,16 @@ class SqlQueryService:
         self._evaluate(query_id, statement, self._orders.read(), self._customers.read())
         self._registry.add(query_id, statement=statement)
 
+    def statements(self) -> dict[str, str]:
+        return {query["query_id"]: query["statement"] for query in self._registry.definitions()}
+
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(log, self._handle, f"{self.path}/position", interval)
 
     def results(self) -> DataFrame:
         """The current rows of all queries: `query_id`, and the row as JSON in `result`."""
-        tables = [self._result(query["query_id"]) for query in self._registry.definitions()]
         nothing = Table(self.spark, f"{self.path}/results", _RESULT).read()
-        return reduce(DataFrame.union, (table.read() for table in tables), nothing)
+        return reduce(DataFrame.union, (self._result(name).read() for name in self.statements()), nothing)
 
     def _result(self, query_id: str) -> Table:
         return Table(self.spark, f"{self.path}/results/query-{safe_name(query_id)}", _RESULT)

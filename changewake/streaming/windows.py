@@ -75,21 +75,16 @@ class LiveMedians:
         return self._medians.read()
 
     def _handle(self, values: DataFrame, tag: str) -> None:
-        together(
-            values.sparkSession,
-            lambda: self._values.append(values.sortWithinPartitions("second"), tag),
-            lambda: self._medians.merge(self._touched_medians(values, tag), tag),
-        )
-
-    def _touched_medians(self, values: DataFrame, tag: str) -> DataFrame:
+        self._values.append(values.sortWithinPartitions("second"), tag)
+        nearby = self._values.read_part(tag).withColumn("is_new", F.lit(True))
         if not self._values.is_empty(without=tag):
-            touched = materialize(values.select("label", "second").distinct())
-            earlier = lookup(
-                self._values.read(without=tag).where(touched_by(touched.rows, "second")),
-                touched.rows,
-                ["label", "second"],
-                along="xxhash64(latency_ms)",
-                table_size=touched.size,
-            )
-            values = values.unionByName(earlier)
-        return window_medians(values.withColumn("observed_at", F.timestamp_seconds("second")), "label")
+            earlier = self._values.read(without=tag).where(touched_by(nearby, "second"))
+            nearby = nearby.union(earlier.withColumn("is_new", F.lit(False)))
+
+        window = ["label", "second"]
+        sizes = nearby.groupBy(*window).agg(F.expr("count(*) size"), F.expr("bool_or(is_new) touched"))
+        touched = materialize(sizes.where("touched"), largest=F.expr("coalesce(max(size), 0)"))
+        values = lookup(nearby, touched.rows, window, "xxhash64(latency_ms)", table_size=touched.size)
+        events = values.withColumn("observed_at", F.timestamp_seconds("second"))
+        medians = window_medians(events, "label", largest_window=touched.metrics["largest"])
+        self._medians.merge(medians, tag)
