@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake.changelog.continuous import HIGH_VALUE_ORDERS
-from changewake.changelog.log import order_changes
 from changewake.functions.text import is_delete, is_query_match
 from changewake.functions.times import truncate_to_millis
 from changewake.model import (
     APPROACHES,
     HIGH_VALUE_QUERY,
     MATCH_NOTES,
+    ORDERS_TABLE,
     QUERY_APPROACH,
     UNFILTERED_NOTES,
 )
@@ -28,9 +28,9 @@ WRITE_KEY = ("source_event_id", "commit_ms")
 
 def logged_writes(log: DataFrame) -> DataFrame:
     """The log's order inserts and updates, repeats included, with their `WRITE_KEY`."""
-    writes = order_changes(log).where("op != 'delete'")
+    writes = log.where(f"table_name = '{ORDERS_TABLE}' AND op != 'delete'")
     return writes.withColumns(
-        {"source_event_id": F.expr("string(id)"), "commit_ms": truncate_to_millis("commit_ts")}
+        {"source_event_id": F.expr("string(row_id)"), "commit_ms": truncate_to_millis("commit_ts")}
     )
 
 
@@ -94,7 +94,7 @@ def latency_across_approaches(events: DataFrame) -> DataFrame:
 
 def filtered_delivery_audit(log: DataFrame, events: DataFrame) -> DataFrame:
     """High-value writes that the filter failed to deliver, and deliveries that were not due."""
-    due = logged_writes(log).where(HIGH_VALUE_ORDERS.matches())
+    due = logged_writes(log).select(*WRITE_KEY, "order_row.*").where(HIGH_VALUE_ORDERS.matches())
     posted = keyed_observations(events).where(F.col("approach") == QUERY_APPROACH)
     flags = due.selectExpr(*WRITE_KEY, "true AS due", "false AS delivered", "false AS unfiltered")
     flags = flags.union(

@@ -14,7 +14,7 @@ from changewake.operators.percentiles import exact_percentiles
 from changewake.operators.skew import KeySplit
 from changewake.sources import topic, wal
 from changewake.sources.messages import with_json_object
-from changewake.storage.observations import REJECTED_SCHEMA
+from changewake.sources.schemas import REJECTED
 from changewake.storage.scratch import materialize, scratch_scope
 from changewake.storage.tables import Table
 
@@ -40,20 +40,20 @@ def load_change_feeds(transactions: DataFrame, records: DataFrame, target: str)
     """
     spark = transactions.sparkSession
     changes = Table(spark, f"{target}/changes", CHANGE_SCHEMA)
-    rejected = Table(spark, f"{target}/rejected", REJECTED_SCHEMA)
+    rejected = Table(spark, f"{target}/rejected", REJECTED)
 
     def labelled(rows: DataFrame, feed: str, delivery: str) -> DataFrame:
         return rows.withColumn("feed", F.lit(feed)).selectExpr(
             *changes.schema.names,
             "problem AS reason",
-            "binary(message) AS message",
+            "message",
             f"if(problem IS NULL, NULL, to_json(struct({delivery}))) AS delivery",
             "if(problem IS NULL, NULL, received_at) AS received_at",
         )
 
     def add_new(table: Table, rows: DataFrame) -> None:
         rows = rows.select(*table.schema.names)
-        table.append(rows if table.is_empty() else rows.subtract(table.read()))
+        table.append(rows if table.is_new() else rows.subtract(table.read()))
 
     from_topic = topic.typed_changes(records).withColumn("ordinal", F.lit(0))
     both = labelled(wal.typed_changes(transactions), "wal", "lsn, ordinal").union(

@@ -1,15 +1,15 @@
 """Lists of the newest observations. Ties in time go to the row stored last."""
 
 from datetime import datetime
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changewake.functions.numbers import log_scale_cell, round_latency
+from changewake.functions.numbers import round_latency
 from changewake.functions.text import display_label, is_filtered
 from changewake.functions.times import DAY_SECONDS, add_seconds
 from changewake.model import MATCH_NOTES
+from changewake.operators.top import top_rows
 
 
 def newest_first() -> list[Column]:
@@ -33,23 +33,9 @@ def last_day(events: DataFrame, now: Column) -> DataFrame:
 def recent_observations(
     events: DataFrame, rows: int = 200_000, now: datetime | None = None
 ) -> DataFrame:
-    """The newest `rows` observations of the last day.
-
-    A plain top-k would send that many rows from every task to a single one. A histogram of ages
-    first tells how far back the extract reaches, and older rows never leave the scan.
-    """
-    moment = resolve_now(events, now)
-    recent = last_day(events, moment)
-    age_cell = log_scale_cell(F.unix_micros(moment) - F.unix_micros("observed_at"))
-    cells = recent.groupBy(age_cell).agg(
-        F.expr("count(*) AS size"), F.expr("min(unix_micros(observed_at)) AS oldest")
-    )
-    youngest_first = sorted(cells.collect())
-    reached = zip(youngest_first, accumulate(cell.size for cell in youngest_first))
-    oldest = next((cell.oldest for cell, total in reached if total >= rows), None)
-    if oldest is not None:
-        recent = recent.where(F.col("observed_at") >= F.timestamp_micros(F.lit(oldest)))
-    return recent.orderBy(*newest_first()).limit(rows)
+    """The newest `rows` observations of the last day."""
+    recent = last_day(events, resolve_now(events, now))
+    return top_rows(recent, ["unix_micros(observed_at)", "id"], rows)
 
 
 def latest_per_approach(events: DataFrame, rows: int = 5) -> DataFrame:

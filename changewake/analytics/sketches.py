@@ -1,6 +1,8 @@
 """Single-pass estimates from mergeable sketches of fixed size."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewake.analytics.latency import PERCENTILES
@@ -8,64 +10,75 @@ from changewake.changelog.log import order_changes
 from changewake.functions.text import is_delete
 from changewake.functions.times import HOUR_SECONDS, bucket_start, utc_date
 
-# Rank error of 0.0001 for the quantile summary, and of about 0.0015 for the KLL sketch.
-_QUANTILE_ACCURACY = 10_000
-_KLL_SIZE = 2_000
+# KLL sketch sizes. In 99 of 100 cases their rank error stays below 0.00015 and 0.0015.
+_FINE_SKETCH = 20_000
+_STORED_SKETCH = 2_000
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent.
 _HLL_BITS = 14
+_MERGE_STRIPES = 512
 
 
-def approx_percentiles(events: DataFrame) -> DataFrame:
-    """Latency percentiles per approach, each within 0.01 percent of its true rank."""
-    fractions = PERCENTILES | {"p999_ms": 0.999}
-    timed = events.where("latency_ms IS NOT NULL")
-    estimates = F.percentile_approx("latency_ms", list(fractions.values()), _QUANTILE_ACCURACY)
-    return timed.groupBy("approach").agg(
+def _stripe() -> Column:
+    """A salt, so that the sketches which all scan tasks make of one group merge in two steps."""
+    return F.expr(f"spark_partition_id() % {_MERGE_STRIPES}")
+
+
+def _summarise(events: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    timed = events.where("latency_ms IS NOT NULL").select(*keys, "latency_ms")
+    stripes = timed.groupBy(*keys, _stripe()).agg(
         F.expr("count(*) AS timed_events"),
+        F.expr("sum(latency_ms) AS total_ms"),
         F.expr("min(latency_ms) AS min_ms"),
         F.expr("max(latency_ms) AS max_ms"),
-        *[estimates[place].alias(name) for place, name in enumerate(fractions)],
+        F.kll_sketch_agg_double("latency_ms", size).alias("sketch"),
     )
+    return _merge(stripes, keys, size)
 
 
-def hourly_summaries(events: DataFrame) -> DataFrame:
-    """One row of bounded size per approach and hour: count, sum and a sketch of the latencies."""
-    hour = bucket_start("observed_at", HOUR_SECONDS).alias("hour_start")
-    return (
-        events.where("latency_ms IS NOT NULL")
-        .groupBy("approach", hour)
-        .agg(
-            F.expr("count(*) AS timed_events"),
-            F.expr("sum(latency_ms) AS latency_total"),
-            F.kll_sketch_agg_double("latency_ms", _KLL_SIZE).alias("sketch"),
-        )
+def _merge(summaries: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    return summaries.groupBy(*keys).agg(
+        F.expr("sum(timed_events) AS timed_events"),
+        F.expr("sum(total_ms) AS total_ms"),
+        F.expr("min(min_ms) AS min_ms"),
+        F.expr("max(max_ms) AS max_ms"),
+        F.kll_merge_agg_double("sketch", size).alias("sketch"),
     )
 
 
+def _estimates(fractions: Mapping[str, float]) -> list[Column]:
+    return [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in fractions.items()
+    ]
+
+
+def approx_percentiles(events: DataFrame) -> DataFrame:
+    """Exact count and extremes, and closely estimated latency percentiles, per approach."""
+    estimates = _estimates(PERCENTILES | {"p999_ms": 0.999})
+    summaries = _summarise(events, ["approach"], _FINE_SKETCH)
+    return summaries.select("approach", "timed_events", "min_ms", "max_ms", *estimates)
+
+
+def hourly_summaries(events: DataFrame) -> DataFrame:
+    """One row of bounded size per approach and hour: totals and a sketch of the latencies."""
+    hourly = events.withColumn("hour_start", bucket_start("observed_at", HOUR_SECONDS))
+    return _summarise(hourly, ["approach", "hour_start"], _STORED_SKETCH)
+
+
 def roll_up_summaries(summaries: DataFrame) -> DataFrame:
     """Daily and overall latency figures per approach, from `hourly_summaries` alone."""
+    keys = ["approach", "period"]
     periods = F.array(utc_date("hour_start").cast("string"), F.lit("all"))
-    merged = (
-        summaries.withColumn("period", F.explode(periods))
-        .groupBy("approach", "period")
-        .agg(
-            F.expr("sum(timed_events) AS timed_events"),
-            F.expr("sum(latency_total) / sum(timed_events) AS avg_ms"),
-            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
-        )
-    )
-    estimates = {
-        name: F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))
-        for name, fraction in PERCENTILES.items()
-    }
-    return merged.withColumns(estimates).drop("sketch")
+    merged = _merge(summaries.withColumn("period", F.explode(periods)), keys, _STORED_SKETCH)
+    mean = F.expr("total_ms / timed_events AS avg_ms")
+    return merged.select(*keys, "timed_events", mean, *_estimates(PERCENTILES))
 
 
 def approx_distinct_orders(events: DataFrame) -> DataFrame:
     """Different orders that each approach saw per hour, and overall under a null hour."""
     hourly = (
         events.where(~is_delete() & (F.col("source_event_id") != "unknown"))
-        .groupBy("approach", bucket_start("observed_at", HOUR_SECONDS).alias("hour"))
+        .groupBy("approach", bucket_start("observed_at", HOUR_SECONDS).alias("hour"), _stripe())
         .agg(
             F.expr("count(*) AS events"),
             # Hashed first, because the sketch would skip empty text.

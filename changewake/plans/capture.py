@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewake.concurrency import together
 from changewake.model import TOPIC_APPROACH
-from changewake.settings import task_count
-from changewake.sources.replay import replay_table
+from changewake.settings import files_per_batch
 from changewake.sources.tables import read_table, table_path
 from changewake.storage.observations import ObservationTable
 from changewake.storage.scratch import work_folder
@@ -19,6 +19,7 @@ from changewake.streaming.consumers import (
     WebhookConsumer,
     ingest,
 )
+from changewake.streaming.replay import ReplayFeed, replay
 from changewake.streaming.runner import finish
 from changewake.streaming.scenarios import compare_in_parallel, rerun_scenario, route_feeds
 
@@ -26,12 +27,12 @@ from changewake.streaming.scenarios import compare_in_parallel, rerun_scenario,
 def _ingested(spark: SparkSession, data_dir: str, consumer: Consumer) -> DataFrame:
     work = work_folder(spark, "ingest")
     source, target = table_path(data_dir, consumer.feed), f"{work}/observations"
-    finish(ingest(spark, consumer, source, target, f"{work}/positions", _batch_files(spark)))
+    finish(ingest(spark, consumer, source, target, f"{work}/positions", files_per_batch(spark)))
     return consumer.stored(ObservationTable(spark, target))
 
 
-def _batch_files(spark: SparkSession) -> int:
-    return 4 * task_count(spark)
+def _ordered_frames(spark: SparkSession, data_dir: str) -> ReplayFeed:
+    return ReplayFeed(spark, data_dir, FrameConsumer.feed, "frame_id", batches=2)
 
 
 def _stored_events(spark: SparkSession, data_dir: str) -> ObservationTable:
@@ -42,7 +43,7 @@ def _stored_events(spark: SparkSession, data_dir: str) -> ObservationTable:
 def _rerun_beside_others(spark: SparkSession, data_dir: str, consumer: Consumer) -> DataFrame:
     table = _stored_events(spark, data_dir)
     source, positions = table_path(data_dir, consumer.feed), work_folder(spark, "positions")
-    summary = rerun_scenario(table, consumer, source, positions, _batch_files(spark))
+    summary = rerun_scenario(table, consumer, source, positions, files_per_batch(spark))
     others = table.read().where(F.col("approach") != consumer.approach)
     return summary.withColumn("other_rows", others.selectExpr("count(*)").scalar())
 
@@ -71,8 +72,8 @@ def ingest_replication_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """One observation per order written in the binary feed, and another for high-value orders."""
     work, consumer = work_folder(spark, "ingest"), FrameConsumer()
     table = ObservationTable(spark, f"{work}/observations")
-    frames = replay_table(spark, data_dir, consumer.feed, ["frame_id"])
-    finish(consumer.start(frames, table, f"{work}/positions"))
+    feed = _ordered_frames(spark, data_dir)
+    replay(lambda frames: consumer.start(frames, table, f"{work}/positions"), feed)
     return consumer.stored(table)
 
 
@@ -88,16 +89,17 @@ def scenario_topic_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_frames_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset the query route, capture the binary feed again and summarise all and filtered rows."""
-    consumer = FrameConsumer()
-    source, positions = table_path(data_dir, consumer.feed), work_folder(spark, "positions")
-    return rerun_scenario(_stored_events(spark, data_dir), consumer, source, positions)
+    table, feed = together(
+        spark, lambda: _stored_events(spark, data_dir), lambda: _ordered_frames(spark, data_dir)
+    )
+    return rerun_scenario(table, FrameConsumer(), feed, work_folder(spark, "positions"))
 
 
 def parallel_capture_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three routes' consumers at once into one table, and compare them."""
     work = work_folder(spark, "comparison")
     table, feeds = ObservationTable(spark, f"{work}/observations"), route_feeds(data_dir)
-    return compare_in_parallel(table, feeds, f"{work}/positions", _batch_files(spark))
+    return compare_in_parallel(table, feeds, f"{work}/positions", files_per_batch(spark))
 
 
 def reset_approach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,15 @@ def reset_approach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each feed the consumers set aside, by reason, and when."""
-    consumers = (WalConsumer(), TopicConsumer(), WebhookConsumer(), FrameConsumer())
-    rejects = [each.rejects(each.decode(read_table(spark, data_dir, each.feed))) for each in consumers]
-    figures = ["count(*) AS messages", "min(received_at) AS first_at", "max(received_at) AS last_at"]
-    return reduce(DataFrame.union, rejects).groupBy("feed", "reason").agg(*map(F.expr, figures))
+    verdicts = [
+        consumer.decode(read_table(spark, data_dir, consumer.feed)).selectExpr(
+            f"'{consumer.feed}' AS feed", "problem AS reason", "received_at"
+        )
+        for consumer in (WalConsumer(), TopicConsumer(), WebhookConsumer(), FrameConsumer())
+    ]
+    rejects = reduce(DataFrame.union, verdicts).where("reason IS NOT NULL")
+    return rejects.groupBy("feed", "reason").agg(
+        F.expr("count(*) AS messages"),
+        F.expr("min(received_at) AS first_at"),
+        F.expr("max(received_at) AS last_at"),
+    )

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from changewake.changelog.continuous import ALL_ORDERS, HIGH_VALUE_ORDERS, read_queries
 from changewake.changelog.log import order_changes
 from changewake.concurrency import together
-from changewake.sources.replay import replay_table
+from changewake.monitoring.slots import POLL_ORDER, SLOT
+from changewake.settings import files_per_batch
 from changewake.sources.tables import read_feed, read_table, read_tables, table_path
 from changewake.storage.scratch import work_folder
 from changewake.streaming.alerts import DeliveryAlerts, SlotAlerts
 from changewake.streaming.loaders import FirstDeliveries, SampleLoader
 from changewake.streaming.reactions import QueryService, as_reactions
+from changewake.streaming.replay import ReplayFeed, replay
 from changewake.streaming.replicas import QueryTotals, Replica, TopicReplica
 from changewake.streaming.runner import finish
 from changewake.streaming.sql_queries import SqlQueryService
@@ -28,24 +30,24 @@ EXAMPLE_STATEMENTS = {
         GROUP BY customer_id HAVING count(*) > 1""",
 }
 
-_ARRIVAL = ["received_at", "seq"]
+_ARRIVAL = "unix_micros(received_at)"
 
 
-def _order_log(spark: SparkSession, data_dir: str, order: list[str]) -> DataFrame:
-    columns = ["seq", "table_name", "op", "row_id", "commit_ts", "received_at", "order_row"]
-    return replay_table(spark, data_dir, "row_changes", order, columns)
+def _order_log(spark: SparkSession, data_dir: str, order: str, batches: int = 3) -> ReplayFeed:
+    columns = ["seq", "table_name", "op", "row_id", "commit_ts", "order_row"]
+    return ReplayFeed(spark, data_dir, "row_changes", order, columns, batches)
 
 
-def _stored_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    needed = ["id", "approach", "observed_at", "notes", *columns]
-    return replay_table(spark, data_dir, "benchmark_events", ["id"], needed)
+def _events(spark: SparkSession, data_dir: str, *columns: str) -> ReplayFeed:
+    needed = ["approach", "observed_at", "notes", *columns]
+    return ReplayFeed(spark, data_dir, "benchmark_events", "id", needed)
 
 
 def continuous_query_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two standing order queries send to their endpoints."""
     service = QueryService(spark, work_folder(spark, "queries"), [HIGH_VALUE_ORDERS.query_id])
     service.configure([ALL_ORDERS, HIGH_VALUE_ORDERS])
-    finish(service.start(_order_log(spark, data_dir, ["seq"])))
+    replay(service.start, _order_log(spark, data_dir, "seq", batches=2))
     return as_reactions(service.moves.read())
 
 
@@ -53,7 +55,7 @@ def live_query_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The added and updated results of every registered query, from its registration on."""
     service = QueryService(spark, work_folder(spark, "queries"))
     service.configure(read_queries(read_table(spark, data_dir, "query_registry")))
-    finish(service.start(_order_log(spark, data_dir, ["seq"])))
+    replay(service.start, _order_log(spark, data_dir, "seq", batches=2))
     return service.moves.read().where("change != 'deleted'")
 
 
@@ -63,41 +65,40 @@ def free_form_continuous_queries(spark: SparkSession, data_dir: str) -> DataFram
     service.load_snapshots(*read_tables(spark, data_dir, "order_snapshot", "customer_snapshot"))
     for query_id, statement in EXAMPLE_STATEMENTS.items():
         service.register(query_id, statement)
-    finish(service.start(replay_table(spark, data_dir, "row_changes", _ARRIVAL)))
+    replay(service.start, ReplayFeed(spark, data_dir, "row_changes", _ARRIVAL, batches=2))
     return service.results()
 
 
 def stream_throughput_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second counts per approach and display label, kept current as observations arrive."""
     job = LiveThroughput(spark, work_folder(spark, "throughput"))
-    finish(job.start(_stored_events(spark, data_dir)))
+    replay(job.start, _events(spark, data_dir))
     return job.read()
 
 
 def stream_median_latency_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second median latency per display label, kept current as observations arrive."""
     job = LiveMedians(spark, work_folder(spark, "medians"))
-    finish(job.start(_stored_events(spark, data_dir, "latency_ms")))
+    replay(job.start, _events(spark, data_dir, "latency_ms"))
     return job.read()
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica of the orders table, fed with changes in the order of their arrival."""
     replica = Replica(spark, work_folder(spark, "replica"))
-    log, _ = together(
+    feed, _ = together(
         spark,
         lambda: _order_log(spark, data_dir, _ARRIVAL),
         lambda: replica.load_snapshot(read_table(spark, data_dir, "order_snapshot")),
     )
-    finish(replica.start(order_changes(log)))
+    replay(lambda log: replica.start(order_changes(log)), feed)
     return replica.read()
 
 
 def stream_topic_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed replica of the orders table, fed with the broker's raw envelopes."""
     replica = TopicReplica(spark, work_folder(spark, "replica"))
-    records = replay_table(spark, data_dir, "topic_records", ["received_at", "record_offset"])
-    finish(replica.start(records))
+    replay(replica.start, ReplayFeed(spark, data_dir, "topic_records", _ARRIVAL))
     return replica.read()
 
 
@@ -105,42 +106,45 @@ def stream_query_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and value of the orders in each registered query's result, per currency."""
     registry, snapshot = read_tables(spark, data_dir, "query_registry", "order_snapshot")
     totals = QueryTotals(spark, work_folder(spark, "totals"), registry)
-    log, _ = together(
+    feed, _ = together(
         spark, lambda: _order_log(spark, data_dir, _ARRIVAL), lambda: totals.load_snapshot(snapshot)
     )
-    finish(totals.start(log))
+    replay(totals.start, feed)
     return totals.read()
 
 
 def stream_dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every transaction."""
     job = FirstDeliveries(spark, work_folder(spark, "transactions"))
-    finish(job.start(replay_table(spark, data_dir, "wal_transactions", ["received_at", "lsn"])))
+    replay(job.start, ReplayFeed(spark, data_dir, "wal_transactions", _ARRIVAL))
     return job.read()
 
 
 def load_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finite metric samples, once each, stored by metric and date with labels split out."""
     job = SampleLoader(spark, work_folder(spark, "samples"))
-    finish(job.start(read_feed(spark, table_path(data_dir, "metric_samples"), "metric_samples")))
+    source = table_path(data_dir, "metric_samples")
+    finish(job.start(read_feed(spark, source, "metric_samples", files_per_batch(spark))))
     return job.read()
 
 
 def stream_unconfirmed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order writes that an approach delivered late or never."""
     alerts = DeliveryAlerts(spark, work_folder(spark, "alerts"))
-    log, events = together(
+    feeds = together(
         spark,
-        lambda: _order_log(spark, data_dir, _ARRIVAL),
-        lambda: _stored_events(spark, data_dir, "source_event_id", "source_commit_ts"),
+        lambda: ReplayFeed(
+            spark, data_dir, "row_changes", _ARRIVAL, ["* EXCEPT (order_row, customer_row)"]
+        ),
+        lambda: _events(spark, data_dir, "source_event_id", "source_commit_ts"),
     )
-    finish(alerts.start(log, events))
+    replay(alerts.start, *feeds)
     return alerts.read()
 
 
 def stream_slot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a replication slot's health."""
     alerts = SlotAlerts(spark, work_folder(spark, "alerts"))
-    polls = replay_table(spark, data_dir, "slot_snapshots", ["taken_at", "host", "slot_name"])
-    finish(alerts.start(polls))
+    columns = [*SLOT, "taken_at", "active", "current_lsn", "restart_lsn"]
+    replay(alerts.start, ReplayFeed(spark, data_dir, "slot_snapshots", POLL_ORDER, columns))
     return alerts.read()

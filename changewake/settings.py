@@ -30,3 +30,8 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle stage of this session is meant to keep busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def files_per_batch(spark: SparkSession) -> int:
+    """A micro-batch size that gives every task a few files."""
+    return 4 * task_count(spark)

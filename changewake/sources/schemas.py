@@ -54,3 +54,6 @@ SCHEMAS = {
     ),
     "documents": "doc_id bigint, text string, source string",
 }
+
+# Unusable changes as they are set aside; `delivery` is their place in the feed, as JSON.
+REJECTED = "feed string, delivery string, received_at timestamp, reason string, message string"

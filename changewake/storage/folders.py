@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_LONGEST_NAME = 120
+
 
 def safe_name(text: str) -> str:
-    """A file name for arbitrary text that can neither climb out of a folder nor act as a glob."""
-    return quote(text, safe="").replace(".", "%2E")
+    """A short file name for any text, which can neither leave its folder nor act as a pattern."""
+    name = quote(text, safe="").replace(".", "%2E")
+    return name if len(name) <= _LONGEST_NAME else hashlib.sha256(text.encode()).hexdigest()
 
 
 class Folder:
@@ -26,7 +30,7 @@ class Folder:
 
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -43,26 +47,16 @@ class Folder:
         """Sorted names of the entries that start with `prefix`; none if the folder is missing."""
         if not self.exists():
             return []
+        # One call fetches all paths; a call per entry would make long listings slow.
         entries = self.file_system.listStatus(self.hadoop_path)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
     def size_bytes(self) -> int:
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
-    def publish_as(self, target: Folder) -> None:
-        """Give finished output its final name in one atomic step."""
-        if target.exists():
-            raise FileExistsError(target.path)
-        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
-            raise OSError(f"could not rename {self.path} to {target.path}")
-
-    def stamp(self, name: str, epoch_millis: int) -> bool:
-        """Set a file's modification time, and tell whether the file system kept it."""
-        file = (self / name).hadoop_path
-        self.file_system.setTimes(file, epoch_millis, -1)
-        return self.file_system.getFileStatus(file).getModificationTime() == epoch_millis
-
     def read_text(self, name: str) -> str:
         stream = self.file_system.open((self / name).hadoop_path)
         try:
@@ -70,12 +64,21 @@ class Folder:
         finally:
             stream.close()
 
+    def create_empty(self, name: str) -> None:
+        self.file_system.create((self / name).hadoop_path, False).close()
+
     def create_text(self, name: str, text: str) -> None:
         """Write a small file that appears whole or not at all; fail if it exists already."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
+        if target.exists():
+            raise FileExistsError(target.path)
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.publish_as(self / name)
+        if not self.file_system.rename(draft.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not rename {draft.path} to {target.path}")
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

@@ -2,64 +2,46 @@
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewake.model import APPROACHES
 from changewake.sources.schemas import OBSERVATIONS
-from changewake.storage.folders import Folder
 from changewake.storage.tables import Table
 
-REJECTED_SCHEMA = "feed string, delivery string, received_at timestamp, reason string, message binary"
-
 _OTHER = "other"
-_SECTIONS = (*APPROACHES, _OTHER)
-_RESET = "reset"
 
 
 class ObservationTable:
-    """Observations, kept in one section per known approach and one for all other values.
+    """Observations, partitioned into one section per known approach and one for all other values.
 
-    Consumers of different approaches therefore never contend, and resetting an approach does not
-    read or rewrite a single row.
+    Messages that a consumer rejected are stored apart in the same section, by the same write. A
+    batch is therefore decoded once, and its rows and rejects appear, and are reset, together.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.path = path
+        self._table = self._with_columns()
 
-    def section(self, approach: str, extra_columns: str = "") -> Table:
-        """The section that holds `approach`. A consumer may store `extra_columns` (DDL) there."""
-        schema = f"{OBSERVATIONS}, {extra_columns}" if extra_columns else OBSERVATIONS
-        return Table(self.spark, self._path(approach, "rows"), schema)
+    def read(self, approach: str | None = None, extra_columns: str = "") -> DataFrame:
+        """All observations or those of one approach, with `extra_columns` (DDL) where stored."""
+        return self._select(approach, extra_columns, rejected=False)
 
-    def rejected(self, approach: str) -> Table:
-        """The messages that the consumers of `approach` set aside, each with the reason."""
-        return Table(self.spark, self._path(approach, "rejected"), REJECTED_SCHEMA)
-
-    def read(self, approach: str | None = None) -> DataFrame:
-        if approach is not None:
-            return self.section(approach).read().where(F.col("approach") == approach)
-        return reduce(DataFrame.union, (self.section(name).read() for name in _SECTIONS))
+    def read_rejected(self, approach: str, extra_columns: str) -> DataFrame:
+        return self._select(approach, extra_columns, rejected=True)
 
     def create(self) -> None:
-        for name in _SECTIONS:
-            if (section := self.section(name)).is_empty():
-                section.clear()
+        if self._table.is_new():
+            self._table.clear()
+
+    def append(self, rows: DataFrame, extra_columns: str, tag: str) -> None:
+        """Add a consumer's batch, in which the rows that have a `problem` are its rejects."""
+        self._with_columns(extra_columns).append(_filed(rows, "problem IS NOT NULL"), tag)
 
     def replace(self, events: DataFrame) -> ObservationTable:
-        """Make `events` the whole table, in one pass over them."""
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        section = F.when(F.col("approach").isin(*APPROACHES), F.col("approach")).otherwise(_OTHER)
-        columns = self.section(_OTHER).schema.names
-        events.select(*columns, section.alias("section")).write.parquet(
-            draft.path, partitionBy="section"
-        )
-        for name in _SECTIONS:
-            self.section(name).replace_by_files((draft / f"section={name}").make())
+        """Make `events` the whole table. Consumers keep their positions."""
+        self._table.replace(_filed(events, "false"))
         return self
 
     def reset(self, approach: str | None = None) -> None:
@@ -67,28 +49,27 @@ class ObservationTable:
 
         Those consumers forget their positions and will read their feeds from the start.
         """
-        if approach is not None and approach not in APPROACHES:
-            others = self.section(approach)
-            others.replace(others.read().where(F.col("approach") != approach))
-            return
-        for name in _SECTIONS if approach is None else [approach]:
-            self.rejected(name).clear(_RESET)
-            self.section(name).clear(_RESET)
+        if approach is None:
+            self._table.clear()
+        else:
+            self._table.delete("section" if approach in APPROACHES else "approach", approach)
 
     def generation(self, approach: str) -> int:
         """A number that changes with each reset of `approach`; saved positions are filed by it."""
-        return self.section(approach).last_tagged(_RESET)
+        return self._table.last_deletion("section", approach)
+
+    def _with_columns(self, extra_columns: str = "") -> Table:
+        columns = filter(None, [OBSERVATIONS, extra_columns, "section string, rejected boolean"])
+        return Table(self.spark, self.path, ", ".join(columns), ["section", "rejected"])
 
-    def _path(self, approach: str, name: str) -> str:
-        return (self.folder / (approach if approach in APPROACHES else _OTHER) / name).path
+    def _select(self, approach: str | None, extra_columns: str, rejected: bool) -> DataFrame:
+        rows = self._with_columns(extra_columns).read().where(f"rejected = {rejected}")
+        if approach is not None:
+            section = approach if approach in APPROACHES else _OTHER
+            rows = rows.where((F.col("section") == section) & (F.col("approach") == approach))
+        return rows.drop("section", "rejected")
 
 
-def as_rejected(rows: DataFrame, feed: str, delivery: list[str], message: str) -> DataFrame:
-    """The rows that have a `problem`, as `REJECTED_SCHEMA`. `delivery` locates them in the feed."""
-    return rows.where("problem IS NOT NULL").select(
-        F.lit(feed).alias("feed"),
-        F.to_json(F.struct(*delivery)).alias("delivery"),
-        "received_at",
-        F.expr("problem AS reason"),
-        F.expr(f"binary({message}) AS message"),
-    )
+def _filed(rows: DataFrame, is_rejected: str) -> DataFrame:
+    section = f"if(approach IN {APPROACHES}, approach, '{_OTHER}') AS section"
+    return rows.selectExpr("*", section, f"{is_rejected} AS rejected")

@@ -1,16 +1,20 @@
 """Result tables as folders of immutable Parquet parts.
 
-Spark writes a part under a hidden name, and one rename publishes it, so readers never see half a
-write. A part either adds to the table or replaces all earlier parts. Its name ends in a tag, and
-publishing a tag for the second time does nothing: that is what makes a retried micro-batch
-harmless. Replaced parts are never deleted here, as a reader may still be on them;
-`Table.superseded` lists them for the site's retention job.
+Spark writes each part into a new folder, and one empty marker file then publishes it. Readers go
+by the markers, so they never see half a write, and no data has to be moved, which object stores
+could only do by copying. A marker carries a tag, and publishing a tag for the second time does
+nothing: that is what makes a retried micro-batch harmless.
+
+Replaced parts stay on disk, as a reader may still be on them. `Table.superseded` lists them for
+the site's retention job.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,26 +24,46 @@ from changewake.operators.latest import last_per_key
 from changewake.storage.folders import Folder
 
 _PART = "part"
-_ADDS, _REPLACES = "adds", "replaces"
+_MARKERS = "_published"
+_ADDS, _REPLACES, _DELETES = "adds", "replaces", "deletes"
+
+
+class _Marker(NamedTuple):
+    """One step in a table's history. A step without a `part` only removes rows."""
+
+    number: int
+    effect: str
+    tag: str
+    part: str
 
+    @classmethod
+    def from_name(cls, name: str) -> _Marker:
+        number, effect, tag, part = name.split("+")
+        return cls(int(number), effect, unquote(tag), part)
 
-def _number(part: str) -> int:
-    return int(part.removeprefix(f"{_PART}=").split("-")[0])
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}+{self.effect}+{quote(self.tag, safe='')}+{self.part}"
 
 
-def _has_tag(part: str, tag: str | None) -> bool:
-    return part.split("-", 2)[2] == tag
+def _history(table: Folder) -> list[_Marker]:
+    return [_Marker.from_name(name) for name in (table / _MARKERS).names()]
 
 
-def _live(parts: list[str]) -> list[str]:
-    bases = [index for index, part in enumerate(parts) if f"-{_REPLACES}-" in part]
-    return parts[bases[-1] :] if bases else parts
+def _live(table: Folder, without: str | None = None) -> list[_Marker]:
+    markers = [marker for marker in _history(table) if marker.tag != without]
+    bases = [place for place, marker in enumerate(markers) if marker.effect == _REPLACES]
+    return markers[bases[-1] :] if bases else markers
+
+
+def _paths(table: Folder, markers: list[_Marker]) -> list[str]:
+    return [f"{table.path}/{_PART}={marker.part}" for marker in markers if marker.part]
 
 
 class Table:
     """A table that is appended to or replaced as a whole. Its folder appears on the first write.
 
-    Several jobs may append at once; `replace` and `clear` need the table to themselves.
+    Several jobs may append at once, but not while rows that they write are replaced or deleted.
     Partition columns must not be null.
     """
 
@@ -59,81 +83,80 @@ class Table:
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows as they are now, leaving out the part tagged `without`."""
-        return self._scan(self._live_parts(without)).drop(_PART)
+        return self._scan(_live(self.folder, without)).drop(_PART)
 
     def read_part(self, tag: str) -> DataFrame:
         """Only the rows that were published under `tag`."""
-        return self._scan([part for part in self._parts() if _has_tag(part, tag)]).drop(_PART)
-
-    def is_empty(self, without: str | None = None) -> bool:
-        """Whether no part but the one tagged `without` has been published."""
-        return not self._live_parts(without)
+        return self._scan(self._tagged(tag)).drop(_PART)
 
-    def has(self, tag: str) -> bool:
-        return self.last_tagged(tag) > 0
-
-    def last_tagged(self, tag: str) -> int:
-        """The serial number of the newest part with this tag, or 0."""
-        return max((_number(part) for part in self._parts() if _has_tag(part, tag)), default=0)
+    def is_new(self, without: str | None = None) -> bool:
+        """Whether nothing but the part tagged `without` has ever been published."""
+        return not _live(self.folder, without)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table with `rows`, or empty, unless it has been written before."""
-        if self.is_empty():
+        if self.is_new():
             self.replace(self.read() if rows is None else rows)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        if tag is None or not self.has(tag):
-            self._publish(self._write(rows), _ADDS, tag)
+        self._write(rows, _ADDS, tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from its present content."""
-        if tag is None or not self.has(tag):
-            self._publish(self._write(rows), _REPLACES, tag)
+        self._write(rows, _REPLACES, tag)
+
+    def clear(self) -> None:
+        """Empty the table, without running a Spark job."""
+        self._publish(_REPLACES)
 
-    def replace_by_files(self, files: Folder) -> None:
-        """Make a finished folder of data files the whole table."""
-        self._publish(files, _REPLACES, None)
+    def delete(self, column: str, value: str) -> None:
+        """Delete the present rows whose text `column` equals `value`, without rewriting others."""
+        self._publish(_DELETES, f"{column}={value}")
 
-    def clear(self, tag: str = "cleared") -> None:
-        """Empty the table without running a Spark job."""
-        self._publish(self._draft().make(), _REPLACES, tag)
+    def last_deletion(self, column: str, value: str) -> int:
+        """A number that rises whenever these rows are deleted or the table is cleared."""
+        removals = (marker for marker in _history(self.folder) if not marker.part)
+        return max((m.number for m in removals if m.tag in ("", f"{column}={value}")), default=0)
 
     def superseded(self) -> list[str]:
         """Paths of the parts that no new reader will open."""
-        parts = self._parts()
-        return [(self.folder / part).path for part in parts[: len(parts) - len(_live(parts))]]
-
-    def _parts(self) -> list[str]:
-        return self.folder.names(f"{_PART}=")
+        live = _live(self.folder)
+        older = [marker for marker in _history(self.folder) if live and marker < live[0]]
+        return _paths(self.folder, older)
 
-    def _live_parts(self, without: str | None = None) -> list[str]:
-        return _live([part for part in self._parts() if not _has_tag(part, without)])
+    def _tagged(self, tag: str | None) -> list[_Marker]:
+        return [marker for marker in _history(self.folder) if marker.tag == tag] if tag else []
 
-    def _draft(self) -> Folder:
-        return self.folder / f"_draft-{uuid.uuid4().hex}"
+    def _next_number(self) -> int:
+        return max((marker.number for marker in _history(self.folder)), default=0) + 1
 
-    def _write(self, rows: DataFrame) -> Folder:
-        draft = self._draft()
+    def _write(self, rows: DataFrame, effect: str, tag: str | None) -> None:
+        if self._tagged(tag):
+            return
+        part = f"{self._next_number():010d}-{uuid.uuid4().hex}"
         writer = rows.selectExpr(*self.schema.names).write.format(self.file_format)
-        writer.partitionBy(*self.partition_by).save(draft.path)
-        return draft
+        writer.partitionBy(*self.partition_by).save(f"{self.folder.path}/{_PART}={part}")
+        self._publish(effect, tag or "", part)
 
-    def _publish(self, files: Folder, effect: str, tag: str | None) -> None:
-        number = max(map(_number, self._parts()), default=0) + 1
-        name = f"{_PART}={number:010d}-{effect}-{tag or uuid.uuid4().hex}"
-        files.publish_as(self.folder.make() / name)
+    def _publish(self, effect: str, tag: str = "", part: str = "") -> None:
+        (self.folder / _MARKERS).create_empty(_Marker(self._next_number(), effect, tag, part).name)
 
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _scan(self, markers: list[_Marker]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(_PART, StringType())])
         reader = self.spark.read.format(self.file_format).schema(schema)
-        if not parts:
+        paths = _paths(self.folder, markers)
+        if not paths:
             return reader.load([]).limit(0)
-        rows = reader.option("basePath", self.folder.path).load(
-            [f"{self.folder.path}/{part}" for part in parts]
-        )
-        # Spark files empty text under the partition for nulls.
-        texts = [name for name in self.partition_by if schema[name].dataType == StringType()]
-        return rows.fillna("", texts).selectExpr(*schema.names) if self.partition_by else rows
+        rows = reader.option("basePath", self.folder.path).load(paths)
+        if self.partition_by:
+            # Spark files empty text under the partition for nulls.
+            texts = [name for name in self.partition_by if schema[name].dataType == StringType()]
+            rows = rows.fillna("", texts).selectExpr(*schema.names)
+        for tag, number in {m.tag: m.number for m in markers if m.effect == _DELETES}.items():
+            column, value = tag.split("=", 1)
+            written_later = F.col(_PART) > f"{number + 1:010d}"
+            rows = rows.where(written_later | ~F.col(column).eqNullSafe(value))
+        return rows
 
 
 class KeyedTable(Table):
@@ -141,7 +164,7 @@ class KeyedTable(Table):
 
     A merge writes only the changed rows, so its cost follows the batch and not the table. Readers
     take each key's row with the greatest `version` columns, or without those the one merged last.
-    Once `fold_after` parts have gathered, the next merge first folds them into one.
+    Every `fold_every` merges the parts are folded into one, once that is worth a rewrite.
     """
 
     def __init__(
@@ -151,12 +174,12 @@ class KeyedTable(Table):
         schema: StructType | str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        fold_after: int = 32,
+        fold_every: int = 32,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.version = list(version) or [_PART]
-        self.fold_after = fold_after
+        self.fold_every = fold_every
 
     def read(
         self,
@@ -169,23 +192,29 @@ class KeyedTable(Table):
         `matching` (a frame of key columns) and `where` (a condition on key columns) narrow the
         keys before versions are compared, so only the wanted rows reach that shuffle.
         """
-        parts = self._live_parts(without)
-        rows = self._scan(parts)
+        markers = _live(self.folder, without)
+        rows = self._scan(markers)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(parts) > 1:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if len(markers) > 1:
             rows = last_per_key(rows, self.keys, self.version)
         return rows.drop(_PART)
 
     def merge(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or update `rows`, which hold each key at most once."""
-        if tag is not None and self.has(tag):
-            return
-        if len(self._live_parts()) >= self.fold_after:
+        # Folding comes first, so that a retried batch can still be told from the earlier ones.
+        if not self._tagged(tag) and self._is_worth_folding():
             self.replace(self.read().sortWithinPartitions(*self.keys))
-        self._publish(self._write(rows), _ADDS, tag)
+        self.append(rows, tag)
+
+    def _is_worth_folding(self) -> bool:
+        paths = _paths(self.folder, _live(self.folder))
+        if not paths or len(paths) % self.fold_every:
+            return False
+        base, *merged = (Folder(self.spark, path).size_bytes() for path in paths)
+        return 4 * sum(merged) >= base or len(paths) >= self.fold_every**2
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -198,8 +227,7 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 def load(spark: SparkSession, path: str) -> DataFrame:
     """Read what `save` or `Table.append` stored, taking the schema from the files."""
     folder = Folder(spark, path)
-    parts = _live(folder.names(f"{_PART}="))
-    if not parts:
+    paths = _paths(folder, _live(folder))
+    if not paths:
         raise FileNotFoundError(f"no table has been stored at {path}")
-    reader = spark.read.option("basePath", folder.path)
-    return reader.parquet(*[(folder / part).path for part in parts]).drop(_PART)
+    return spark.read.option("basePath", folder.path).parquet(*paths).drop(_PART)

@@ -6,6 +6,7 @@ observed, redeliveries too, since the benchmark measures what a route really sen
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from changewake.functions.text import tagged
 from changewake.functions.times import millis_between
 from changewake.sources import frames, topic, wal, webhook
 from changewake.sources.tables import read_feed
-from changewake.storage.observations import ObservationTable, as_rejected
+from changewake.storage.observations import ObservationTable
 from changewake.storage.tables import KeyedTable
 from changewake.streaming.runner import cached, start_stream
 
@@ -37,14 +38,14 @@ MEASURED_COLUMNS = (
 class Consumer(ABC):
     """Reads the table `feed`, and stores observations of `approach`.
 
-    Each observation also keeps the `origin` columns, which trace it back into the feed. Messages
-    that cannot be read are set aside with their `message` column and do not stop the stream.
+    Each observation also keeps the `origin` columns, which trace it back into the feed. A message
+    that cannot be read is set aside with its `problem` and does not stop the stream.
     """
 
     feed: ClassVar[str]
     approach: ClassVar[str]
     origin: ClassVar[dict[str, str]]
-    message: ClassVar[str]
+    message_column: ClassVar[str]
 
     @abstractmethod
     def decode(self, deliveries: DataFrame) -> DataFrame:
@@ -59,34 +60,27 @@ class Consumer(ABC):
     ) -> StreamingQuery:
         """Consume a stream into `table`, from where the folder `position` says it had got to."""
         progress = f"{position}/{self.feed}-{table.generation(self.approach)}"
-
-        def store(batch: DataFrame, tag: str) -> None:
-            with cached(batch):
-                together(
-                    table.spark,
-                    lambda: self._store_observations(batch, table, progress, tag),
-                    lambda: table.rejected(self.approach).append(self.rejects(batch), tag),
-                )
-
+        store = partial(self._store, table, progress)
         return start_stream(self.decode(deliveries), store, f"{progress}/offsets", interval)
 
-    def rejects(self, decoded: DataFrame) -> DataFrame:
-        delivery = [name for name in self.origin if name in decoded.columns]
-        return as_rejected(decoded, self.feed, delivery, self.message)
-
     def stored(self, table: ObservationTable) -> DataFrame:
-        """What this consumer has stored in `table`, with the origin of each row."""
-        rows = self._section(table).read().dropna(subset=list(self.origin))
-        return rows.selectExpr(*self.origin, *MEASURED_COLUMNS)
+        """The observations that this consumer has stored in `table`, with their origin."""
+        rows = table.read(self.approach, self._extra_columns)
+        return rows.dropna("all", subset=list(self.origin)).select(*self.origin, *MEASURED_COLUMNS)
+
+    def rejected(self, table: ObservationTable) -> DataFrame:
+        """The messages that this consumer has set aside in `table`, with their origin."""
+        rows = table.read_rejected(self.approach, self._extra_columns)
+        own = rows.dropna("all", subset=list(self.origin))
+        return own.select(*self.origin, "observed_at", "problem", "message")
 
-    def _section(self, table: ObservationTable):
-        extra_columns = ", ".join(f"{name} {kind}" for name, kind in self.origin.items())
-        return table.section(self.approach, extra_columns)
+    @property
+    def _extra_columns(self) -> str:
+        columns = self.origin | {"problem": "string", "message": "binary"}
+        return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
-    def _store_observations(
-        self, decoded: DataFrame, table: ObservationTable, progress: str, tag: str
-    ) -> None:
-        self._section(table).append(decoded.where("problem IS NULL"), tag)
+    def _store(self, table: ObservationTable, progress: str, decoded: DataFrame, tag: str) -> None:
+        table.append(decoded, self._extra_columns, tag)
 
     def _observed(self, rows: DataFrame, **columns: Column) -> DataFrame:
         """Complete an observation. Its id is a hash of its origin, so a rerun gives the same id."""
@@ -101,7 +95,7 @@ class Consumer(ABC):
             *self.origin,
             "received_at",
             "problem",
-            f"if(problem IS NULL, NULL, {self.message}) AS {self.message}",
+            f"if(problem IS NULL, NULL, binary({self.message_column})) AS message",
         )
 
 
@@ -119,7 +113,7 @@ class WalConsumer(Consumer):
     feed = "wal_transactions"
     approach = model.WAL_APPROACH
     origin = {"lsn": "bigint", "ordinal": "int"}
-    message = "payload"
+    message_column = "payload"
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
         untimed = "false" if self.tolerant else "commit_ts IS NULL"
@@ -158,18 +152,18 @@ class TopicConsumer(Consumer):
     feed = "topic_records"
     approach = model.TOPIC_APPROACH
     origin = {"partition_no": "int", "record_offset": "bigint"}
-    message = "record_value"
+    message_column = "record_value"
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
         def unless_blank(value: str) -> str:
             return f"""if(to_json({value}) IN ('0', '0.0', '""'), NULL, string({value}))"""
 
         event_id = f"{unless_blank('envelope.after.id')}, {unless_blank('envelope.ts_ms')}, 'unknown'"
-        records = deliveries.where((F.col("topic") == self.topic) & F.col(self.message).isNotNull())
+        records = deliveries.where((F.col("topic") == self.topic) & F.col("record_value").isNotNull())
         return self._observed(
             topic.parse_envelopes(records),
             source_event_id=F.expr(f"coalesce({event_id})"),
-            payload_bytes=F.octet_length(self.message),
+            payload_bytes=F.octet_length("record_value"),
             operation=F.col("envelope.op"),
             notes=tagged(model.TOPIC_NOTES, F.col("run_label")),
         )
@@ -181,7 +175,7 @@ class WebhookConsumer(Consumer):
     feed = "webhook_requests"
     approach = model.QUERY_APPROACH
     origin = {"request_id": "bigint"}
-    message = "body"
+    message_column = "body"
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
         match_notes = tagged(model.MATCH_NOTES, F.expr("coalesce(nullif(query_id, ''), 'filtered')"))
@@ -205,7 +199,7 @@ class FrameConsumer(Consumer):
     feed = "replication_frames"
     approach = model.QUERY_APPROACH
     origin = {"frame_id": "bigint", "filtered": "boolean"}
-    message = "frame"
+    message_column = "frame"
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
         return frames.parse_frames(deliveries)
@@ -229,18 +223,21 @@ class FrameConsumer(Consumer):
             notes=tagged(notes, F.col("run_label")),
         )
 
-    def _store_observations(
-        self, decoded: DataFrame, table: ObservationTable, progress: str, tag: str
-    ) -> None:
+    def _store(self, table: ObservationTable, progress: str, decoded: DataFrame, tag: str) -> None:
         contexts = KeyedTable(
             table.spark, f"{progress}/sessions", frames.CONTEXT_SCHEMA, frames.CONTEXT_KEYS
         )
-        context = contexts.read(without=tag, matching=decoded.select("session_id"))
-        together(
-            table.spark,
-            lambda: self._section(table).append(self.observe(decoded, context), tag),
-            lambda: contexts.merge(frames.latest_context(decoded), tag),
-        )
+
+        def store_rows() -> None:
+            context = contexts.read(without=tag, matching=decoded.select("session_id"))
+            broken = decoded.where("problem IS NOT NULL").withColumn("filtered", F.lit(False))
+            rows = self.observe(decoded, context)
+            rows = rows.unionByName(self._observed(broken), allowMissingColumns=True)
+            table.append(rows, self._extra_columns, tag)
+
+        with cached(decoded):
+            remember = partial(contexts.merge, frames.latest_context(decoded), tag)
+            together(table.spark, store_rows, remember)
 
 
 def ingest(

@@ -28,7 +28,7 @@ class FirstDeliveries:
 
     def _handle(self, deliveries: DataFrame, tag: str) -> None:
         first = first_per_key(deliveries, ["lsn"], ["received_at"])
-        if not self.table.is_empty():
+        if not self.table.is_new():
             stored = self.table.read().where(touched_by(deliveries, "lsn"))
             first = first.join(stored, "lsn", "left_anti")
         self.table.append(first, tag)
@@ -51,7 +51,7 @@ class SampleLoader:
 
     def _handle(self, samples: DataFrame, tag: str) -> None:
         new = samples.distinct()
-        if not self.table.is_empty():
+        if not self.table.is_new():
             dates = touched_by(with_split_labels(samples), "unix_date(scrape_date)")
             new = new.join(self.table.read().where(dates), [*SERIES, "scraped_at"], "left_anti")
         # Rebalancing gives each partition few files, and splits one that is too large for a task.

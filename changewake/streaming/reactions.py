@@ -19,9 +19,10 @@ from changewake.operators.folds import previous
 from changewake.operators.latest import last_per_key
 from changewake.operators.skew import KeySplit
 from changewake.storage.folders import safe_name
+from changewake.storage.scratch import materialize
 from changewake.storage.tables import KeyedTable, Table
 from changewake.streaming.registry import Registry
-from changewake.streaming.runner import cached, start_stream
+from changewake.streaming.runner import start_stream
 
 _MOVES = (
     "query_id string, seq bigint, change string, endpoint string, id bigint, customer_id string, "
@@ -113,15 +114,15 @@ class QueryService:
     def _handle(self, changes: DataFrame, tag: str) -> None:
         queries = [*map(query_from_settings, self._registry.for_batch(tag))] or [_MATCH_NOTHING]
         endpoints = {query.endpoint for query in queries} - {None}
-        with cached(self._judge(changes, queries, tag)) as judged:
-            moves = _moves(judged, queries)
-            together(
-                self.spark,
-                lambda: self.moves.append(moves, tag),
-                lambda: self._members.merge(_members(judged, queries), tag),
-                *[partial(self._send, moves, endpoint, tag) for endpoint in endpoints],
-                *[partial(self._write_log, moves, query_id, tag) for query_id in self.logged],
-            )
+        judged = materialize(self._judge(changes, queries, tag)).rows
+        moves = _moves(judged, queries)
+        together(
+            self.spark,
+            lambda: self.moves.append(moves, tag),
+            lambda: self._members.merge(_members(judged, queries), tag),
+            *[partial(self._send, moves, endpoint, tag) for endpoint in endpoints],
+            *[partial(self._write_log, moves, query_id, tag) for query_id in self.logged],
+        )
 
     def _judge(self, changes: DataFrame, queries: Sequence[ContinuousQuery], tag: str) -> DataFrame:
         """Each new change, with whether query n held its order before (`was_n`) and after (`is_n`).

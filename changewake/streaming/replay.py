@@ -1,0 +1,64 @@
+"""Replay stored tables through a streaming job, to backfill it or to rehearse it."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from changewake.settings import task_count
+from changewake.sources.tables import read_table
+from changewake.storage.scratch import work_folder
+from changewake.streaming.runner import finish
+
+_FEWEST_FILE_ROWS = 10_000
+_MOST_FILE_ROWS = 5_000_000
+# Jobs consult their stored state once per batch, so a backfill is cheapest in few large ones.
+_MOST_BATCHES = 16
+_PROBED_ROWS = 10_000
+
+
+class ReplayFeed:
+    """A copy of a table's `columns`, cut into consecutive ranges of the bigint expression `order`.
+
+    There are at least `batches` ranges, and more for a large table. Making the copy takes one pass
+    without a shuffle, and every row is in it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        order: str,
+        columns: Sequence[str] = ("*",),
+        batches: int = 3,
+    ):
+        rows, tasks = read_table(spark, data_dir, name), task_count(spark)
+        size = max(rows.count(), 1)
+        self.batches = max(batches, min(math.ceil(size / (tasks * _MOST_FILE_ROWS)), _MOST_BATCHES))
+        self._reader = spark.readStream.schema(rows.selectExpr(*columns).schema)
+        self._path = f"{work_folder(spark, 'replay')}/{name}"
+
+        fractions = ", ".join(f"{step / self.batches}D" for step in range(1, self.batches + 1))
+        probe = rows.sample(min(1.0, _PROBED_ROWS / size), seed=0)
+        (ends,) = probe.selectExpr(f"approx_percentile({order}, array({fractions}))").first()
+        batch = " + ".join(["0", *(f"int({order} > {end})" for end in (ends or [])[:-1])])
+
+        file_rows = min(max(size // (self.batches * tasks), _FEWEST_FILE_ROWS), _MOST_FILE_ROWS)
+        writer = rows.selectExpr(*columns, f"{batch} AS batch").write.partitionBy("batch")
+        writer.option("maxRecordsPerFile", file_rows).parquet(self._path)
+
+    def stream_up_to(self, batch: int) -> DataFrame:
+        """A file stream in which the ranges up to and including `batch` have arrived."""
+        arrived = ",".join(map(str, range(batch + 1)))
+        return self._reader.parquet(f"{self._path}/batch={{{arrived}}}")
+
+
+def replay(start: Callable[..., StreamingQuery], *feeds: ReplayFeed) -> None:
+    """Let the feeds arrive range by range, and after each `start` the job on them and wait for it.
+
+    The job resumes from its saved position every time, so each range is one micro-batch.
+    """
+    for batch in range(max(feed.batches for feed in feeds)):
+        finish(start(*(feed.stream_up_to(batch) for feed in feeds)))

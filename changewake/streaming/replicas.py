@@ -14,9 +14,8 @@ from changewake.changelog.state import surviving_rows
 from changewake.concurrency import together
 from changewake.model import ORDER_FIELDS, ORDERS_TOPIC
 from changewake.operators.latest import last_per_key
-from changewake.sources.schemas import ORDER_VALUES
+from changewake.sources.schemas import ORDER_VALUES, REJECTED
 from changewake.sources.topic import typed_changes
-from changewake.storage.observations import REJECTED_SCHEMA, as_rejected
 from changewake.storage.tables import KeyedTable, Table
 from changewake.streaming.runner import cached, start_stream
 
@@ -33,11 +32,9 @@ class Replica:
         """Start from a snapshot, unless the replica has been started before."""
         self.changes.create(snapshot_changes(snapshot))
 
-    def newest(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes.selectExpr(*self.changes.schema.names), ["id"], ["seq"])
-
     def merge(self, changes: DataFrame, tag: str) -> None:
-        self.changes.merge(self.newest(changes), tag)
+        newest = last_per_key(changes.selectExpr(*self.changes.schema.names), ["id"], ["seq"])
+        self.changes.merge(newest, tag)
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of `order_changes` or `customer_changes`."""
@@ -53,7 +50,7 @@ class TopicReplica:
     def __init__(self, spark: SparkSession, path: str, topic: str = ORDERS_TOPIC):
         self.path = path
         self.topic = topic
-        self.rejected = Table(spark, f"{path}/rejected", REJECTED_SCHEMA)
+        self.rejected = Table(spark, f"{path}/rejected", REJECTED)
         self.changes = KeyedTable(
             spark,
             f"{path}/rows",
@@ -75,8 +72,13 @@ class TopicReplica:
         with cached(decoded):
             usable = decoded.where("problem IS NULL").selectExpr(*self.changes.schema.names)
             newest = last_per_key(usable, self.changes.keys, self.changes.version)
-            delivery = ["partition_no", "record_offset"]
-            unusable = as_rejected(decoded, "topic_records", delivery, "message")
+            unusable = decoded.where("problem IS NOT NULL").selectExpr(
+                "'topic' AS feed",
+                "to_json(struct(partition_no, record_offset)) AS delivery",
+                "received_at",
+                "problem AS reason",
+                "message",
+            )
             together(
                 decoded.sparkSession,
                 lambda: self.changes.merge(newest, tag),
@@ -122,22 +124,19 @@ class QueryTotals:
         return self._totals.read().selectExpr("query_id", "currency", "order_count", amount)
 
     def _handle(self, changes: DataFrame, tag: str) -> None:
-        with cached(self._orders.newest(changes)) as newest:
-            stored = self._orders.changes.read(without=tag, matching=newest.select("id"))
-            swaps = (
-                newest.selectExpr("id", "struct(*) AS new")
-                .join(stored.selectExpr("id", "struct(*) AS old"), "id", "left")
-                .where("old IS NULL OR new.seq > old.seq")
-                .selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
-                .where("version.op != 'delete'")
-                .selectExpr("sign", "version.*")
-            )
-            totals = self._summed(self._totals.read(without=tag).union(self._contributions(swaps)))
-            together(
-                changes.sparkSession,
-                lambda: self._totals.replace(totals, tag),
-                lambda: self._orders.changes.merge(newest, tag),
-            )
+        self._orders.merge(changes, tag)
+        newest = self._orders.changes.read_part(tag)
+        stored = self._orders.changes.read(without=tag, matching=newest.select("id"))
+        swaps = (
+            newest.selectExpr("id", "struct(*) AS new")
+            .join(stored.selectExpr("id", "struct(*) AS old"), "id", "left")
+            .where("old IS NULL OR new.seq > old.seq")
+            .selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
+            .where("version.op != 'delete'")
+            .selectExpr("sign", "version.*")
+        )
+        totals = self._totals.read(without=tag).union(self._contributions(swaps))
+        self._totals.replace(self._summed(totals), tag)
 
     def _contributions(self, signed_orders: DataFrame) -> DataFrame:
         return with_matching_queries(signed_orders, self.registry, "id").selectExpr(

@@ -15,13 +15,14 @@ from changewake.streaming.consumers import (
     WebhookConsumer,
     ingest,
 )
+from changewake.streaming.replay import ReplayFeed, replay
 from changewake.streaming.runner import finish
 
 
 def rerun_scenario(
     table: ObservationTable,
     consumer: Consumer,
-    source: str,
+    source: str | ReplayFeed,
     position: str,
     batch_files: int | None = None,
 ) -> DataFrame:
@@ -30,7 +31,10 @@ def rerun_scenario(
     The continuous-query route gets separate rows for all captures and for filtered matches.
     """
     table.reset(consumer.approach)
-    finish(ingest(table.spark, consumer, source, table.folder.path, position, batch_files))
+    if isinstance(source, ReplayFeed):
+        replay(lambda deliveries: consumer.start(deliveries, table, position), source)
+    else:
+        finish(ingest(table.spark, consumer, source, table.path, position, batch_files))
     split_filtered = consumer.approach == QUERY_APPROACH
     return scenario_summary(table.read(consumer.approach), consumer.approach, split_filtered)
 
@@ -56,8 +60,7 @@ def compare_in_parallel(
     streams = []
     try:
         for consumer, source in feeds:
-            target = table.folder.path
-            streams.append(ingest(table.spark, consumer, source, target, position, batch_files))
+            streams.append(ingest(table.spark, consumer, source, table.path, position, batch_files))
     finally:
         finish(*streams)
     return latency_figures(table.read())

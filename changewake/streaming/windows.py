@@ -77,7 +77,7 @@ class LiveMedians:
     def _handle(self, values: DataFrame, tag: str) -> None:
         self._values.append(values.sortWithinPartitions("second"), tag)
         nearby = self._values.read_part(tag).withColumn("is_new", F.lit(True))
-        if not self._values.is_empty(without=tag):
+        if not self._values.is_new(without=tag):
             earlier = self._values.read(without=tag).where(touched_by(nearby, "second"))
             nearby = nearby.union(earlier.withColumn("is_new", F.lit(False)))
 

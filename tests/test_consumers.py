@@ -66,10 +66,9 @@ def test_every_cut_of_a_frame_is_set_aside(spark):
     # Corrupted on purpose: a cell that claims to be four gigabytes long, and an unknown cell kind.
     cuts += [b"I\0\0\0\1N\0\1t\xff\xff\xff\xff1", b"I\0\0\0\1N\0\1?"]
     rows = [{"frame_id": n, "session_id": 1, "frame": data} for n, data in enumerate(whole + cuts)]
-    consumer = FrameConsumer()
-    rejects = consumer.rejects(consumer.decode(table(spark, "replication_frames", rows)))
+    decoded = FrameConsumer().decode(table(spark, "replication_frames", rows))
     expected = [("cut" if data else "empty", data) for data in cuts]
-    assert_same_rows(rejects.select("reason", "message"), expected)
+    assert_same_rows(decoded.select("problem", "frame").dropna(), expected)
 
 
 def test_tolerant_form_keeps_untimed_changes(strained, odd_dir):
@@ -120,12 +119,13 @@ def test_rejects_are_stored_and_counted_with_their_reason(spark, tmp_path):
 
     source, target = table_path(data_dir, "webhook_requests"), f"{tmp_path}/table"
     finish(ingest(spark, WebhookConsumer(), source, target, f"{tmp_path}/position"))
-    stored = ObservationTable(spark, target).rejected("drasi").read()
+    stored = WebhookConsumer().rejected(ObservationTable(spark, target))
     expected = [
-        (f'{{"request_id":{request["request_id"]}}}', reason, request["body"].encode())
+        (request["request_id"], reason, request["body"].encode())
         for request, reason in zip(feeds["webhook_requests"], refusals)
     ]
-    assert_same_rows(stored.select("delivery", "reason", "message"), expected)
+    assert_same_rows(stored.select("request_id", "problem", "message"), expected)
+    assert ObservationTable(spark, target).read().count() == 0
 
 
 def test_kafka_rows_decode_like_stored_records(spark, odd_dir):

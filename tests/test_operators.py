@@ -12,6 +12,7 @@ from changewake.operators.folds import following, max_before, previous, sum_befo
 from changewake.operators.intervals import join_covering
 from changewake.operators.percentiles import Total, exact_percentiles
 from changewake.operators.skew import KeySplit, lookup
+from changewake.operators.top import top_rows
 from tests.brute_force import components
 from tests.builders import at, frame
 from tests.compare import as_rows, assert_same_rows
@@ -109,6 +110,14 @@ def test_percentiles_equal_numpy(session, largest_group):
     assert_same_rows(result.drop("mean"), [*expected, ("none", 3, 0, *[None] * 5)])
 
 
+@pytest.mark.parametrize("count", [3, 40, 10_000])
+def test_top_rows_when_the_last_place_falls_into_a_tie(spark, count):
+    rows = [(10**15 + (key > 70) * key, position) for key, position, _ in skewed_rows()]
+    rows += [(-(2**63), 0), (2**63 - 1, 0)]
+    top = top_rows(frame(spark, "moment bigint, id bigint", rows), ["moment", "id"], count)
+    assert as_rows(top) == sorted(rows, reverse=True)[:count]
+
+
 def test_covering_spans_include_their_start_only(session):
     spans = [("a", 0, 10), ("b", 5, 6), ("open", 8, None), ("empty", 3, 3), ("reversed", 9, 2)]
     points = [-(10**8), 0, 3, 5, 5.999999, 6, 9.999999, 10, 10**8] * 3

@@ -11,7 +11,6 @@ from changewake.changelog.continuous import read_queries
 from changewake.changelog.log import order_changes
 from changewake.plans import plain_sql
 from changewake.plans.streams import EXAMPLE_STATEMENTS
-from changewake.sources.replay import replay_table
 from changewake.sources.tables import read_feed, read_table, read_tables
 from changewake.storage.observations import ObservationTable
 from changewake.storage.tables import Table
@@ -19,6 +18,7 @@ from changewake.streaming import consumers
 from changewake.streaming.alerts import DeliveryAlerts, SlotAlerts
 from changewake.streaming.loaders import FirstDeliveries, SampleLoader
 from changewake.streaming.reactions import QueryService
+from changewake.streaming.replay import ReplayFeed, replay
 from changewake.streaming.replicas import QueryTotals, Replica, TopicReplica
 from changewake.streaming.runner import finish, start_stream, touched_by
 from changewake.streaming.sql_queries import SqlQueryService
@@ -139,8 +139,11 @@ def test_job_survives_stops_and_a_crash(spark, odd_dir, tmp_path, monkeypatch, n
 
 def test_replay_delivers_all_rows_in_ordered_batches(spark, odd_dir, tmp_path):
     batches = []
-    stream = replay_table(spark, odd_dir, "benchmark_events", ["id"], ["id"], batches=12)
-    finish(start_stream(stream, lambda rows, _: batches.append(as_rows(rows)), str(tmp_path)))
+
+    def start(stream):
+        return start_stream(stream, lambda rows, _: batches.append(as_rows(rows)), str(tmp_path))
+
+    replay(start, ReplayFeed(spark, odd_dir, "benchmark_events", "id", ["id"], batches=12))
     assert len(batches) == 12
     expected = sorted((row["id"],) for row in read_rows(odd_dir, "benchmark_events"))
     assert [row for batch in batches for row in sorted(batch)] == expected

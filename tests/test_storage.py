@@ -42,6 +42,14 @@ def test_replacing_deletes_nothing_and_keeps_readers_going(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_deletion_spares_rows_that_come_later(spark, tmp_path):
+    table, odd_key = Table(spark, str(tmp_path), PAIRS), "a+b=c/ "
+    table.append(frame(spark, PAIRS, [(odd_key, 1), ("a", 2), (None, 3)]))
+    table.delete("key", odd_key)
+    table.append(frame(spark, PAIRS, [(odd_key, 4)]))
+    assert_same_rows(table.read(), [("a", 2), (None, 3), (odd_key, 4)])
+
+
 def test_partition_values_come_back_exactly(spark, tmp_path):
     rows = [(key, 1) for key in ["", "007", "a/b=c %", "x ", "空"]]
     assert_same_rows(save(frame(spark, PAIRS, rows), str(tmp_path), partition_by=["key"]), rows)
@@ -49,7 +57,7 @@ def test_partition_values_come_back_exactly(spark, tmp_path):
 
 @pytest.mark.parametrize(("version", "winner"), [([], 2), (["value"], 9)])
 def test_keyed_table_keeps_one_row_per_key_across_folds(spark, tmp_path, version, winner):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], version, fold_after=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], version, fold_every=2)
     for number, value in enumerate([5, 9, 1, 2]):
         table.merge(frame(spark, PAIRS, [("hot", value), (f"k{number}", 0)]), f"t{number}")
     assert table.superseded()
