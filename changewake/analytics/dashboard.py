@@ -98,7 +98,9 @@ def overall_results(events: DataFrame, slots: DataFrame) -> DataFrame:
 def lines_per_group(files: DataFrame, expected: Sequence[str] = APPROACHES) -> DataFrame:
     """Files and lines of `text` per `source`; an `expected` group without files shows zeros."""
     counted = files.where("source IS NOT NULL").select(
-        F.expr("source AS group_name"), F.expr("1 AS files"), line_count(F.col("text")).alias("lines")
+        F.expr("source AS group_name"),
+        F.expr("1 AS files"),
+        line_count(F.col("text")).alias("lines"),
     )
     zeros = parameter_rows(
         files.sparkSession,

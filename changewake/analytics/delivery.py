@@ -70,7 +70,9 @@ def completeness(log: DataFrame, events: DataFrame, runs: DataFrame) -> DataFram
         )
     )
     every_run = runs.select("run_id", "approach").join(per_run, "run_id", "left").fillna(0)
-    return every_run.selectExpr("*", "expected - matched AS missing", "observed - matched AS surplus")
+    return every_run.selectExpr(
+        "*", "expected - matched AS missing", "observed - matched AS surplus"
+    )
 
 
 def latency_across_approaches(events: DataFrame) -> DataFrame:
@@ -130,9 +132,9 @@ def gap_episodes(log: DataFrame, events: DataFrame) -> DataFrame:
         writes.select("seq", "commit_ts", *WRITE_KEY).distinct(), confirmations, "left"
     )
     checked = materialize(checked.select("seq", "commit_ts", *APPROACHES))
-    anchored = KeySplit.measure(checked.rows, [], "seq", checked.size).scan(
-        checked.rows, **{f"{name}_anchor": previous(f"if({name}, seq, NULL)") for name in APPROACHES}
-    )
+    anchors = {f"{name}_anchor": previous(f"if({name}, seq, NULL)") for name in APPROACHES}
+    whole_log = KeySplit.measure(checked.rows, [], "seq", checked.size)
+    anchored = whole_log.scan(checked.rows, **anchors)
     per_approach = ", ".join(f"'{name}', {name}, {name}_anchor" for name in APPROACHES)
     return (
         anchored.selectExpr(

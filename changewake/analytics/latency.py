@@ -84,7 +84,8 @@ def scenario_summary(
     if split_filtered:
         own = own.withColumn("approach", display_label())
         names.append(f"{approach}-filtered")
-    wanted = parameter_rows(events.sparkSession, [{"approach": n} for n in names], "approach string")
+    rows = [{"approach": name} for name in names]
+    wanted = parameter_rows(events.sparkSession, rows, "approach string")
     return wanted.join(latency_figures(own), "approach", "left").selectExpr(
         "approach", "coalesce(total_events, 0) AS total_events", "avg_latency_ms", *PERCENTILES
     )

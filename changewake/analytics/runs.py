@@ -47,8 +47,9 @@ def aligned_throughput(
     def bucket_of(micros: str) -> str:
         return f"({micros} - unix_micros(started_at)) div {seconds * MICROS_PER_SECOND}"
 
+    arrivals = events.select("approach", "observed_at")
     counts = (
-        join_covering(events.select("approach", "observed_at"), "observed_at", finished, ["approach"])
+        join_covering(arrivals, "observed_at", finished, ["approach"])
         .groupBy("run_id", F.expr(f"{bucket_of('unix_micros(observed_at)')} AS bucket_no"))
         .count()
     )
@@ -114,7 +115,8 @@ def delete_runs(events: DataFrame, runs: DataFrame, doomed: Column) -> tuple[Dat
     An observation whose run does not survive loses its run id and is marked `cleared`.
     """
     survivors = runs.where(~F.coalesce(doomed, F.lit(False)))
-    joined = lookup(events, survivors.selectExpr("run_id", "true AS kept"), ["run_id"], "id", "left")
+    kept = survivors.selectExpr("run_id", "true AS kept")
+    joined = lookup(events, kept, ["run_id"], "id", "left")
     relinked = joined.withColumns(
         {
             "run_id": F.expr("if(kept, run_id, NULL)"),

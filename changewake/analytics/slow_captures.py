@@ -40,7 +40,8 @@ def with_predictors(events: DataFrame, slow_ms: float = SLOW_MS) -> DataFrame:
     timed = events.where("latency_ms IS NOT NULL").withColumn(
         "window_start", bucket_start("observed_at", WINDOW_SECONDS)
     )
-    return lookup(timed, loads.rows, ["approach", "window_start"], "id", table_size=loads.size).select(
+    loaded = lookup(timed, loads.rows, ["approach", "window_start"], "id", table_size=loads.size)
+    return loaded.select(
         "id",
         "observed_at",
         (F.col("latency_ms") > slow_ms).alias("slow"),

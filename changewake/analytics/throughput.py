@@ -102,9 +102,9 @@ def backlog(events: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     stripes = task_count(events.sparkSession)
     instants = steps.rows.where("reported").select("tick").distinct()
     approaches = steps.rows.select("approach").distinct()
-    report = instants.selectExpr("tick", f"pmod(hash(tick), {stripes}) AS stripe").join(
-        approaches.selectExpr("approach", f"explode(sequence(0, {stripes - 1})) AS stripe"), "stripe"
-    )
+    listed = approaches.selectExpr("approach", f"explode(sequence(0, {stripes - 1})) AS stripe")
+    striped = instants.selectExpr("tick", f"pmod(hash(tick), {stripes}) AS stripe")
+    report = striped.join(listed, "stripe")
     timeline = steps.rows.selectExpr("approach", "tick", "delta", "false AS reported").union(
         report.selectExpr("approach", "tick", "0L", "true")
     )

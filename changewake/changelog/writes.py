@@ -29,7 +29,8 @@ def _with_defaults(changes: DataFrame, **defaults: Column) -> DataFrame:
 def _refused(judged: DataFrame, table: str, fields: tuple[str, ...]) -> DataFrame:
     image = f"to_json(struct({', '.join(fields)})) AS image"
     refused = judged.where("reason IS NOT NULL")
-    return refused.selectExpr("seq", f"'{table}' table_name", "id", "op", "reason", image).distinct()
+    columns = ["seq", f"'{table}' AS table_name", "id", "op", "reason", image]
+    return refused.selectExpr(*columns).distinct()
 
 
 def new_customers(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:

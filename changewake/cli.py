@@ -105,7 +105,12 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.data, "benchmark_events")
 
 
-@command("query", option("name", "see `list`", choices=named_queries(), metavar="name"), DATA, *OUTPUT)
+@command(
+    "query",
+    option("name", "one of those that `list` shows", choices=named_queries(), metavar="name"),
+    DATA,
+    *OUTPUT,
+)
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query."""
     return named_queries()[args.name](spark, args.data)
@@ -122,7 +127,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     "ingest-broker",
     option("--servers", "Kafka bootstrap servers", required=True),
     option("--target", "folder of the observation table"),
-    option("--jdbc", "instead of --target: JSON file of JDBC options (url, dbtable, ...)", type=Path),
+    option("--jdbc", "instead of --target: JSON file of JDBC options (url, dbtable)", type=Path),
     option("--batch-records", "records per micro-batch", type=int),
     option("--run-label", "label to note on every observation"),
     TOPIC,
@@ -153,7 +158,7 @@ def scenario(spark: SparkSession, args: Namespace) -> DataFrame:
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Empty the observation table, run the three routes at once and compare them."""
     table, feeds = ObservationTable(spark, args.target), scenarios.route_feeds(args.data)
-    return scenarios.compare_in_parallel(table, feeds, args.position, args.batch_files)
+    return scenarios.ParallelCapture(table, feeds, args.position, args.batch_files).run()
 
 
 @command("import-observations", DATA, TARGET)
@@ -164,8 +169,10 @@ def import_observations(spark: SparkSession, args: Namespace) -> None:
 
 @command("reset", TARGET, option("--approach", "the approach to delete (default: all rows)"))
 def reset(spark: SparkSession, args: Namespace) -> None:
-    """Delete observations, and have their consumers start over."""
-    ObservationTable(spark, args.target).reset(args.approach)
+    """Delete observations, have their consumers start over, and list the folders now unused."""
+    table = ObservationTable(spark, args.target)
+    table.reset(args.approach)
+    print(*table.superseded(), sep="\n")
 
 
 @command("report", *EVENTS, *OUTPUT)
@@ -225,7 +232,7 @@ def describe(spark: SparkSession, args: Namespace) -> DataFrame:
     return description.columns
 
 
-@command("init-store", FOLDER, option("--data", "take snapshots and new customers from this folder"))
+@command("init-store", FOLDER, option("--data", "folder with snapshots and new customers"))
 def init_store(spark: SparkSession, args: Namespace) -> None:
     """Create the store's missing tables, and add the customers that it lacks."""
     store = Store(spark, args.folder)
@@ -252,10 +259,13 @@ def apply_writes(spark: SparkSession, args: Namespace) -> None:
 def orders_as_of(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the orders table as it stood at an earlier point."""
     point = int(args.point) if args.point.isdigit() else instant(args.point)
-    return state.orders_as_of(*read_tables(spark, args.data, "order_snapshot", "row_changes"), point)
+    snapshot, log = read_tables(spark, args.data, "order_snapshot", "row_changes")
+    return state.orders_as_of(snapshot, log, point)
 
 
-@command("bootstrap", DATA, option("--changes-only", "skip the snapshot", action="store_true"), *OUTPUT)
+@command(
+    "bootstrap", DATA, option("--changes-only", "skip the snapshot", action="store_true"), *OUTPUT
+)
 def bootstrap(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the feed for a new consumer."""
     snapshot = None if args.changes_only else read_table(spark, args.data, "order_snapshot")

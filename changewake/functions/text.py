@@ -63,7 +63,8 @@ def normalized_operation(code: Column) -> Column:
 def metric_label(name: str) -> Column:
     """One value from the `name="value",...` text in a sample's `labels`; null if absent."""
     pattern = rf'^(?:[^=]*="[^"]*",)*?{re.escape(name)}="([^"]*)"'
-    return F.get(F.regexp_extract_all("labels", F.lit(pattern), 1), 0)
+    value = F.get(F.regexp_extract_all("labels", F.lit(pattern), 1), 0)
+    return F.when(F.col("labels").contains(f'{name}="'), value)
 
 
 def line_count(text: Column) -> Column:

@@ -41,7 +41,7 @@ def from_epoch_millis(value: Column) -> Column:
 
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """Fractional milliseconds from `start` to `end`; negative when clocks disagree."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / 1000.0
+    return F.try_subtract(F.unix_micros(end), F.unix_micros(start)) / 1000.0
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewake.functions.text import metric_label
-from changewake.functions.times import add_seconds, bucket_start, utc_date
+from changewake.functions.times import add_seconds, bucket_start
 from changewake.model import WINDOW_SECONDS
 from changewake.operators.folds import previous
 from changewake.operators.skew import KeySplit
@@ -42,9 +42,8 @@ def finite(samples: DataFrame) -> DataFrame:
 
 
 def with_split_labels(samples: DataFrame) -> DataFrame:
-    """Add a column for each common label, and the UTC `scrape_date`."""
-    labels = {name: metric_label(name) for name in LABELS}
-    return samples.withColumns(labels | {"scrape_date": utc_date("scraped_at")})
+    """Add a column for each common label."""
+    return samples.withColumns({name: metric_label(name) for name in LABELS})
 
 
 def with_previous_sample(samples: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def with_retained_bytes(slots: DataFrame) -> DataFrame:
 
 
 def latest_poll(slots: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The slots in each host's newest poll, with `retained_bytes`, `last_active_at` and `columns`."""
+    """Each host's newest poll, with `retained_bytes`, `last_active_at` and further `columns`."""
     kept = ", ".join(["taken_at", "active", "current_lsn", "restart_lsn", *columns])
     per_slot = slots.groupBy(*SLOT).agg(
         F.expr(f"max_by(struct({kept}), taken_at) AS newest"),
@@ -31,7 +31,10 @@ def latest_poll(slots: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     )
     # The polls are gone by now: this window holds one row per slot of a host.
     polled = per_slot.selectExpr(
-        *SLOT, "newest.*", "last_active_at", "max(newest.taken_at) OVER (PARTITION BY host) AS polled"
+        *SLOT,
+        "newest.*",
+        "last_active_at",
+        "max(newest.taken_at) OVER (PARTITION BY host) AS polled",
     )
     return with_retained_bytes(polled.where("taken_at = polled").drop("polled"))
 
@@ -70,7 +73,7 @@ def droppable_slots(slots: DataFrame, names: str = ",".join(BENCHMARK_SLOTS)) ->
 
 
 def lag_timeline(slots: DataFrame) -> DataFrame:
-    """Every poll of every slot, with retained and unconfirmed bytes and the growth since the last."""
+    """Every poll of every slot, with retained and unconfirmed bytes and their growth."""
     polls = with_retained_bytes(slots).select(
         *SLOT,
         *("taken_at", "active", "retained_bytes"),

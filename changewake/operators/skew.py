@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -44,7 +45,12 @@ class KeySplit:
         spark = rows.sparkSession
         unsplit = cls(tuple(keys), along)
         size = rows.count() if size is None else size
-        chunks = min(_CHUNKS_PER_TASK * task_count(spark), size // MIN_CHUNK_ROWS.get(spark))
+        # With at most sqrt(size) chunks, hot keys times chunks stays below the number of rows.
+        chunks = min(
+            _CHUNKS_PER_TASK * task_count(spark),
+            size // MIN_CHUNK_ROWS.get(spark),
+            math.isqrt(size),
+        )
         if chunks < 2:
             return unsplit
         # As in Spark's range partitioner, the probe grows with the cluster and not with the data.
@@ -76,7 +82,8 @@ class KeySplit:
         )
         if not self.hot:
             return scanned
-        completed = scanned.join(self._from_other_chunks(rows, keys, folds), [*keys, _CHUNK], "left")
+        carried = self._from_other_chunks(rows, keys, folds)
+        completed = scanned.join(carried, [*keys, _CHUNK], "left")
         return completed.withColumns(
             {
                 name: F.expr(fold.combined.format(near=name, far=f"_far_{name}"))
@@ -111,7 +118,8 @@ class KeySplit:
         cuts = ", ".join(f"{cut}L" for cut in self.cuts)
         strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
         search = f"""aggregate(array({strides}), 0, (_passed, _stride) -> if(
-            get(array({cuts}), _passed + _stride - 1) <= {self.along}, _passed + _stride, _passed))"""
+            get(array({cuts}), _passed + _stride - 1) <= {self.along},
+            _passed + _stride, _passed))"""
         return rows.withColumn(_CHUNK, F.expr(f"if({self._is_hot}, {search}, {_WHOLE_KEY})"))
 
     def _from_other_chunks(

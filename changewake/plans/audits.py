@@ -33,7 +33,7 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_structure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns and null counts of the stored tables; also stores their sizes and the order checks."""
+    """Columns and null counts of the stored tables; also stores their sizes and checks."""
     work = work_folder(spark, "structure")
     report = structure.describe_store(spark, data_dir)
     together(

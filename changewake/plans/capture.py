@@ -21,7 +21,7 @@ from changewake.streaming.consumers import (
 )
 from changewake.streaming.replay import ReplayFeed, replay
 from changewake.streaming.runner import finish
-from changewake.streaming.scenarios import compare_in_parallel, rerun_scenario, route_feeds
+from changewake.streaming.scenarios import ParallelCapture, rerun_scenario, route_feeds
 
 
 def _ingested(spark: SparkSession, data_dir: str, consumer: Consumer) -> DataFrame:
@@ -99,7 +99,7 @@ def parallel_capture_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     """Run the three routes' consumers at once into one table, and compare them."""
     work = work_folder(spark, "comparison")
     table, feeds = ObservationTable(spark, f"{work}/observations"), route_feeds(data_dir)
-    return compare_in_parallel(table, feeds, f"{work}/positions", files_per_batch(spark))
+    return ParallelCapture(table, feeds, f"{work}/positions", files_per_batch(spark)).run()
 
 
 def reset_approach(spark: SparkSession, data_dir: str) -> DataFrame:

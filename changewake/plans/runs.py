@@ -34,7 +34,9 @@ def delete_runs_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, "benchmark_events", "benchmark_runs")
     survivors, events = runs.delete_runs(*tables, doomed=F.col("stage") == "warm-up")
     store = Store(spark, work_folder(spark, "store"))
-    together(spark, lambda: store.runs.replace(survivors), lambda: store.observations.replace(events))
+    together(
+        spark, lambda: store.runs.replace(survivors), lambda: store.observations.replace(events)
+    )
     return events.select("id", "run_id", "cleared", "approach", "observed_at")
 
 

@@ -4,13 +4,15 @@ customers AS (
     FROM row_changes WHERE table_name = 'public.customers' AND op != 'delete'),
 fields AS (
     SELECT seq, 'public.orders' AS table_name, id,
-           unnest(['customer_id', 'amount', 'currency', 'status', 'created_at', 'updated_at']) AS name,
+           unnest(['customer_id', 'amount', 'currency', 'status', 'created_at', 'updated_at'])
+               AS name,
            unnest([customer_id, amount::VARCHAR, currency, status, created_at::VARCHAR,
                    updated_at::VARCHAR]) AS text
     FROM orders
     UNION ALL
     SELECT seq, 'public.customers', id,
-           unnest(['external_customer_id', 'email', 'full_name', 'tier', 'created_at', 'updated_at']),
+           unnest(['external_customer_id', 'email', 'full_name', 'tier', 'created_at',
+                   'updated_at']),
            unnest([external_customer_id, email, full_name, tier, created_at::VARCHAR,
                    updated_at::VARCHAR])
     FROM customers)

@@ -14,5 +14,6 @@ SELECT request_id, 'drasi' AS approach, doc ->> 'event_id' AS source_event_id,
        (epoch_us(received_at) - epoch_us(commit_ts)) / 1000 AS latency_ms,
        try_cast(doc ->> 'payload_bytes' AS INT) AS payload_bytes, doc ->> 'operation' AS operation,
        if(endpoint = '/events', 'drasi sink webhook',
-          'drasi filtered [' || coalesce(nullif(doc ->> 'query_id', ''), 'filtered') || ']') AS notes
+          'drasi filtered [' || coalesce(nullif(doc ->> 'query_id', ''), 'filtered') || ']')
+              AS notes
 FROM (SELECT *, {{time_of_text}} AS commit_ts FROM accepted)

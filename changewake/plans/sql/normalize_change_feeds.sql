@@ -8,6 +8,7 @@ WITH changes AS (
            envelope ->> '$.after.currency', envelope ->> '$.after.status'
     FROM {{topic_order_changes}})
 SELECT DISTINCT feed, lsn, ordinal, op, id, commit_ts,
-       if(op = 'delete', NULL, customer_id) AS customer_id, if(op = 'delete', NULL, amount) AS amount,
+       if(op = 'delete', NULL, customer_id) AS customer_id,
+       if(op = 'delete', NULL, amount) AS amount,
        if(op = 'delete', NULL, currency) AS currency, if(op = 'delete', NULL, status) AS status
 FROM changes

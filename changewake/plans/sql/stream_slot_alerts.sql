@@ -1,5 +1,6 @@
 SELECT host, slot_name, taken_at,
-       lag(health, 1, 'ok') OVER (PARTITION BY host, slot_name ORDER BY taken_at) AS previous_health,
+       lag(health, 1, 'ok') OVER (PARTITION BY host, slot_name ORDER BY taken_at)
+           AS previous_health,
        health, retained_bytes
 FROM (SELECT *, CASE WHEN restart_lsn IS NULL THEN 'lost'
                      WHEN retained_bytes > 2147483648 THEN 'over_cap'

@@ -1,5 +1,6 @@
 WITH unwrapped AS (
-    SELECT *, CASE WHEN json_exists(doc, '$.payload') THEN doc -> 'payload' ELSE doc END AS inner_doc
+    SELECT *,
+           CASE WHEN json_exists(doc, '$.payload') THEN doc -> 'payload' ELSE doc END AS inner_doc
     FROM (SELECT *, try_cast(record_value AS JSON) AS doc FROM topic_records))
 SELECT *, envelope ->> 'op' AS op,
        try_cast(envelope ->> '$.source.lsn' AS BIGINT) AS lsn,

@@ -1,5 +1,6 @@
 WITH feeds (feed, messages, bytes, changes) AS (
-    SELECT 'wal_transactions', count(*), sum(strlen(payload)), (SELECT count(*) FROM {{wal_changes}})
+    SELECT 'wal_transactions', count(*), sum(strlen(payload)),
+           (SELECT count(*) FROM {{wal_changes}})
     FROM wal_transactions
     UNION ALL
     SELECT 'topic_records', count(*), sum(strlen(record_value)), count(envelope)

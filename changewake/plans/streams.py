@@ -79,7 +79,7 @@ def stream_throughput_5s(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_median_latency_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second median latency per display label, kept current as observations arrive."""
     job = LiveMedians(spark, work_folder(spark, "medians"))
-    replay(job.start, _events(spark, data_dir, "latency_ms"))
+    replay(job.start, _events(spark, data_dir, "id", "latency_ms"))
     return job.read()
 
 

@@ -24,7 +24,9 @@ _MEMBERS = {
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """Add `envelope`, its `commit_ts` and `connector_ts`, and a `problem` where there is none."""
     fields = ", ".join(f"{name} {kind}" for name, kind in _MEMBERS.items())
-    bare = ", ".join(f"try_cast(message.{name} AS {kind}) {name}" for name, kind in _MEMBERS.items())
+    bare = ", ".join(
+        f"try_cast(message.{name} AS {kind}) AS {name}" for name, kind in _MEMBERS.items()
+    )
     envelope = F.expr(f"""CASE
         WHEN message.payload IS NOT NULL THEN try_cast(message.payload AS struct<{fields}>)
         WHEN message IS NOT NULL THEN struct({bare}) END""")
@@ -57,7 +59,8 @@ def typed_changes(records: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
             {
                 "lsn": F.expr("try_cast(envelope.source.lsn AS bigint)"),
                 "op": F.expr("""CASE WHEN envelope.op IN ('c', 'r') THEN 'insert'
-                    WHEN envelope.op = 'u' THEN 'update' WHEN envelope.op = 'd' THEN 'delete' END"""),
+                    WHEN envelope.op = 'u' THEN 'update'
+                    WHEN envelope.op = 'd' THEN 'delete' END"""),
                 "id": F.expr("""try_cast(
                     if(envelope.op = 'd', envelope.before.id, string(image.id)) AS bigint)"""),
                 "customer_id": F.col("image.customer_id"),
@@ -101,7 +104,11 @@ def read_broker(
     run_label: str | None = None,
 ) -> DataFrame:
     """Follow a live Kafka topic from its earliest record. Needs Spark's Kafka connector."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+    }
     if batch_records:
         options["maxOffsetsPerTrigger"] = str(batch_records)
     return from_kafka(spark.readStream.format("kafka").options(**options).load(), run_label)

@@ -58,6 +58,10 @@ class ObservationTable:
         """A number that changes with each reset of `approach`; saved positions are filed by it."""
         return self._table.last_deletion("section", approach)
 
+    def superseded(self) -> list[str]:
+        """The folders that resets and replacements have left unused."""
+        return self._table.superseded()
+
     def _with_columns(self, extra_columns: str = "") -> Table:
         columns = filter(None, [OBSERVATIONS, extra_columns, "section string, rejected boolean"])
         return Table(self.spark, self.path, ", ".join(columns), ["section", "rejected"])

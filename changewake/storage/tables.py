@@ -119,10 +119,13 @@ class Table:
         return max((m.number for m in removals if m.tag in ("", f"{column}={value}")), default=0)
 
     def superseded(self) -> list[str]:
-        """Paths of the parts that no new reader will open."""
-        live = _live(self.folder)
-        older = [marker for marker in _history(self.folder) if live and marker < live[0]]
-        return _paths(self.folder, older)
+        """The folders of replaced parts and deleted partitions, which no new reader needs."""
+        history, live = _history(self.folder), _live(self.folder)
+        paths = _paths(self.folder, history[: history.index(live[0])] if live else [])
+        for place, marker in enumerate(live):
+            if marker.effect == _DELETES:
+                paths += [f"{part}/{marker.tag}" for part in _paths(self.folder, live[:place])]
+        return sorted(path for path in set(paths) if Folder(self.spark, path).exists())
 
     def _tagged(self, tag: str | None) -> list[_Marker]:
         return [marker for marker in _history(self.folder) if marker.tag == tag] if tag else []

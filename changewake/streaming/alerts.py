@@ -111,7 +111,9 @@ class SlotAlerts:
         self.path = path
         self.cap_bytes = cap_bytes
         poll = "host string, slot_name string, taken_at timestamp"
-        self._health = KeyedTable(spark, f"{path}/health", f"{poll}, health string", SLOT, ["taken_at"])
+        self._health = KeyedTable(
+            spark, f"{path}/health", f"{poll}, health string", SLOT, version=["taken_at"]
+        )
         self._alerts = Table(
             spark,
             f"{path}/alerts",

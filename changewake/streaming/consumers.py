@@ -158,11 +158,11 @@ class TopicConsumer(Consumer):
         def unless_blank(value: str) -> str:
             return f"""if(to_json({value}) IN ('0', '0.0', '""'), NULL, string({value}))"""
 
-        event_id = f"{unless_blank('envelope.after.id')}, {unless_blank('envelope.ts_ms')}, 'unknown'"
-        records = deliveries.where((F.col("topic") == self.topic) & F.col("record_value").isNotNull())
+        ids = [unless_blank("envelope.after.id"), unless_blank("envelope.ts_ms"), "'unknown'"]
+        records = deliveries.where(F.col("topic") == self.topic).where("record_value IS NOT NULL")
         return self._observed(
             topic.parse_envelopes(records),
-            source_event_id=F.expr(f"coalesce({event_id})"),
+            source_event_id=F.coalesce(*map(F.expr, ids)),
             payload_bytes=F.octet_length("record_value"),
             operation=F.col("envelope.op"),
             notes=tagged(model.TOPIC_NOTES, F.col("run_label")),
@@ -178,7 +178,8 @@ class WebhookConsumer(Consumer):
     message_column = "body"
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
-        match_notes = tagged(model.MATCH_NOTES, F.expr("coalesce(nullif(query_id, ''), 'filtered')"))
+        query = F.expr("coalesce(nullif(query_id, ''), 'filtered')")
+        match_notes = tagged(model.MATCH_NOTES, query)
         is_unfiltered = F.col("endpoint") == model.EVENTS_ENDPOINT
         return self._observed(
             webhook.parse_requests(deliveries),

@@ -6,6 +6,7 @@ The stored table itself remembers what has been seen, so no state has to expire
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from changewake.functions.times import utc_date
 from changewake.monitoring.metrics import LABELS, SERIES, finite, with_split_labels
 from changewake.operators.latest import first_per_key
 from changewake.sources.schemas import SCHEMAS
@@ -50,9 +51,10 @@ class SampleLoader:
         return self.table.read()
 
     def _handle(self, samples: DataFrame, tag: str) -> None:
+        samples = samples.withColumn("scrape_date", utc_date("scraped_at"))
         new = samples.distinct()
         if not self.table.is_new():
-            dates = touched_by(with_split_labels(samples), "unix_date(scrape_date)")
-            new = new.join(self.table.read().where(dates), [*SERIES, "scraped_at"], "left_anti")
+            stored = self.table.read().where(touched_by(samples, "unix_date(scrape_date)"))
+            new = new.join(stored, [*SERIES, "scraped_at"], "left_anti")
         # Rebalancing gives each partition few files, and splits one that is too large for a task.
-        self.table.append(with_split_labels(new).hint("rebalance", *self.table.partition_by), tag)
+        self.table.append(with_split_labels(new.hint("rebalance", *self.table.partition_by)), tag)

@@ -1,6 +1,6 @@
 """Continuous queries over a live change stream, and the routing of their results."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict
 from datetime import datetime
 from decimal import Decimal
@@ -50,7 +50,7 @@ def query_from_settings(settings: dict[str, Any]) -> ContinuousQuery:
 
 
 def as_reactions(moves: DataFrame) -> DataFrame:
-    """What endpoints are told: an INSERT when an order enters a result, an UPDATE while it stays."""
+    """What endpoints are told: INSERT when an order enters a result, UPDATE while it stays."""
     return moves.where("change != 'deleted'").selectExpr(
         "query_id",
         "seq",
@@ -64,10 +64,10 @@ def as_reactions(moves: DataFrame) -> DataFrame:
 class QueryService:
     """Keeps the results of all registered queries current from one stream of the change log.
 
-    Everything lives under `path`: the registry, the saved position, which queries hold which order,
-    the table `moves` of all result changes, a folder of JSON bodies per endpoint, and a JSON log for
-    each query in `logged`. An order's changes must arrive in `seq` order from batch to batch; one
-    at or below the order's last `seq` is taken for a repeat.
+    Everything lives under `path`: the registry, the saved position, which queries hold which
+    order, the table `moves` of all result changes, a folder of JSON bodies per endpoint, and a JSON
+    log for each query in `logged`. An order's changes must arrive in `seq` order from batch to
+    batch; one at or below the order's last `seq` is taken for a repeat.
     """
 
     def __init__(self, spark: SparkSession, path: str, logged: Collection[str] = ()):
@@ -114,14 +114,24 @@ class QueryService:
     def _handle(self, changes: DataFrame, tag: str) -> None:
         queries = [*map(query_from_settings, self._registry.for_batch(tag))] or [_MATCH_NOTHING]
         endpoints = {query.endpoint for query in queries} - {None}
+        logged = [query for query in queries if query.query_id in self.logged]
         judged = materialize(self._judge(changes, queries, tag)).rows
-        moves = _moves(judged, queries)
+
+        def send(endpoint: str) -> None:
+            moves = _moves(judged, queries, lambda query: query.endpoint == endpoint)
+            self.outbox(endpoint).append(_bodies(moves, endpoint), tag)
+
+        def write_log(query: ContinuousQuery) -> None:
+            moves = _moves(judged, queries, lambda other: other is query)
+            entries = _as_json(moves, ["seq", "change", "id", *RESULT_FIELDS])
+            self.log(query.query_id).append(entries, tag)
+
         together(
             self.spark,
-            lambda: self.moves.append(moves, tag),
+            lambda: self.moves.append(_moves(judged, queries, lambda _: True), tag),
             lambda: self._members.merge(_members(judged, queries), tag),
-            *[partial(self._send, moves, endpoint, tag) for endpoint in endpoints],
-            *[partial(self._write_log, moves, query_id, tag) for query_id in self.logged],
+            *[partial(send, endpoint) for endpoint in endpoints],
+            *[partial(write_log, query) for query in logged],
         )
 
     def _judge(self, changes: DataFrame, queries: Sequence[ContinuousQuery], tag: str) -> DataFrame:
@@ -150,26 +160,30 @@ class QueryService:
             "id", "seq", *RESULT_FIELDS, *verdicts, *held_before
         )
 
-    def _send(self, moves: DataFrame, endpoint: str, tag: str) -> None:
-        members = ["event_id", "source_commit_ts", "operation"]
-        if endpoint != EVENTS_ENDPOINT:
-            members.append("query_id")
-        reactions = as_reactions(moves).where(F.col("endpoint") == endpoint)
-        bodies = reactions.select(F.to_json(F.struct(*members), _JSON).alias("value"))
-        self.outbox(endpoint).append(bodies, tag)
 
-    def _write_log(self, moves: DataFrame, query_id: str, tag: str) -> None:
-        entry = F.to_json(F.struct("seq", "change", "id", *RESULT_FIELDS), _JSON).alias("value")
-        self.log(query_id).append(moves.where(F.col("query_id") == query_id).select(entry), tag)
+def _as_json(rows: DataFrame, members: Sequence[str]) -> DataFrame:
+    return rows.select(F.to_json(F.struct(*members), _JSON).alias("value"))
 
 
-def _moves(judged: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
-    """One row per change and query whose result it adds to, updates or deletes from."""
-    per_query = ", ".join(
+def _bodies(moves: DataFrame, endpoint: str) -> DataFrame:
+    """What an endpoint receives. All but the one for plain events are told the query, too."""
+    members = ["event_id", "source_commit_ts", "operation"]
+    if endpoint != EVENTS_ENDPOINT:
+        members.append("query_id")
+    return _as_json(as_reactions(moves), members)
+
+
+def _moves(
+    judged: DataFrame, queries: Sequence[ContinuousQuery], wanted: Callable[[ContinuousQuery], bool]
+) -> DataFrame:
+    """One row per change and wanted query whose result it adds to, updates or deletes from."""
+    per_query = [
         f"{sql_text(query.query_id)}, {sql_text(query.endpoint)}, was_{n}, is_{n}"
         for n, query in enumerate(queries)
-    )
-    stacked = f"stack({len(queries)}, {per_query}) AS (query_id, endpoint, was_inside, inside)"
+        if wanted(query)
+    ]
+    stacked = f"""stack({len(per_query)}, {", ".join(per_query)})
+        AS (query_id, endpoint, was_inside, inside)"""
     change = """CASE WHEN inside THEN if(was_inside, 'updated', 'added')
         WHEN NOT inside AND was_inside THEN 'deleted' END"""
     verdicts = judged.selectExpr("id", "seq", *RESULT_FIELDS, stacked)

@@ -64,7 +64,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def touched_by(batch: DataFrame, position: str) -> Column:
-    """A few constant ranges that cover the batch's values of the integer expression `position`.
+    """Some 64 constant ranges at most that cover the batch's values of the integer `position`.
 
     Applied to stored state, they let the scan skip the files that the batch cannot concern, also
     when a straggler lies far from the rest of the batch.
@@ -74,8 +74,9 @@ def touched_by(batch: DataFrame, position: str) -> Column:
     if least is None:
         return F.lit(False)
     width = (greatest - least) // _RANGES + 1
+    cells = batch.groupBy(F.expr(f"{position} div {width}")).agg(*ends)
     ranges = []
-    for _, low, high in sorted(batch.groupBy(F.expr(f"{position} div {width}")).agg(*ends).collect()):
+    for _, low, high in sorted(cells.collect()):
         if ranges and low - ranges[-1][1] <= width:
             low, _ = ranges.pop()
         ranges.append((low, high))

@@ -1,12 +1,14 @@
 """Whole benchmark scenarios: reset, capture a workload, and sum up what was stored."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from changewake.analytics.latency import latency_figures, scenario_summary
 from changewake.model import QUERY_APPROACH
-from changewake.sources.tables import table_path
+from changewake.sources.tables import read_feed, table_path
 from changewake.storage.observations import ObservationTable
 from changewake.streaming.consumers import (
     Consumer,
@@ -45,22 +47,44 @@ def route_feeds(data_dir: str) -> list[tuple[Consumer, str]]:
     return [(consumer, table_path(data_dir, consumer.feed)) for consumer in consumers]
 
 
-def compare_in_parallel(
-    table: ObservationTable,
-    feeds: Sequence[tuple[Consumer, str]],
-    position: str,
-    batch_files: int | None = None,
-) -> DataFrame:
-    """Empty the table, run every consumer on its source at once, and compare the approaches.
+@dataclass
+class ParallelCapture:
+    """Several consumers that append to one table at the same time, each on its own source.
 
-    Each consumer is a stream of its own with its own folder under `position`, so any of them can
-    later be resumed alone with `ingest`.
+    Every consumer is a stream of its own with its own folder under `position`, so one can be
+    stopped and resumed while the others go on.
     """
-    table.reset()
-    streams = []
-    try:
-        for consumer, source in feeds:
-            streams.append(ingest(table.spark, consumer, source, table.path, position, batch_files))
-    finally:
-        finish(*streams)
-    return latency_figures(table.read())
+
+    table: ObservationTable
+    feeds: Sequence[tuple[Consumer, str]]
+    position: str
+    batch_files: int | None = None
+    interval: str | None = None
+    streams: dict[str, StreamingQuery] = field(default_factory=dict, init=False)
+
+    def run(self) -> DataFrame:
+        """Empty the table, run all consumers to their end, and compare the approaches."""
+        self.table.reset()
+        try:
+            self.resume()
+            finish(*self.streams.values())
+        finally:
+            self.stop()
+        return self.comparison()
+
+    def resume(self, feed: str | None = None) -> None:
+        """Start the consumer of one feed, or all that are stopped, from the saved position."""
+        for consumer, source in self.feeds:
+            if feed in (None, consumer.feed) and consumer.feed not in self.streams:
+                deliveries = read_feed(self.table.spark, source, consumer.feed, self.batch_files)
+                stream = consumer.start(deliveries, self.table, self.position, self.interval)
+                self.streams[consumer.feed] = stream
+
+    def stop(self, feed: str | None = None) -> None:
+        """Stop the consumer of one feed, or all."""
+        for name in [name for name in self.streams if feed in (None, name)]:
+            self.streams.pop(name).stop()
+
+    def comparison(self) -> DataFrame:
+        """Counts and latency figures per approach, from what is stored so far."""
+        return latency_figures(self.table.read())

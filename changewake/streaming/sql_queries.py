@@ -54,7 +54,8 @@ class SqlQueryService:
     def results(self) -> DataFrame:
         """The current rows of all queries: `query_id`, and the row as JSON in `result`."""
         nothing = Table(self.spark, f"{self.path}/results", _RESULT).read()
-        return reduce(DataFrame.union, (self._result(name).read() for name in self.statements()), nothing)
+        results = [self._result(query_id).read() for query_id in self.statements()]
+        return reduce(DataFrame.union, results, nothing)
 
     def _result(self, query_id: str) -> Table:
         return Table(self.spark, f"{self.path}/results/query-{safe_name(query_id)}", _RESULT)
@@ -86,4 +87,5 @@ class SqlQueryService:
             lambda: advance(self._orders, order_changes(log)),
             lambda: advance(self._customers, customer_changes(log)),
         )
-        together(self.spark, *[partial(refresh, **query) for query in self._registry.for_batch(tag)])
+        queries = self._registry.for_batch(tag)
+        together(self.spark, *[partial(refresh, **query) for query in queries])

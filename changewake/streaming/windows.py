@@ -3,6 +3,9 @@
 There is no watermark, because observations can be stored hours late and every one must count.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +21,23 @@ from changewake.storage.scratch import materialize
 from changewake.storage.tables import KeyedTable, Table
 from changewake.streaming.runner import start_stream, touched_by
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """A stream commits one state store per shuffle partition that the session had at its start.
+
+    Counts per window are small, so more stores than cores would only add commits.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    stores = min(int(configured), spark.sparkContext.defaultParallelism)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(stores))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
 
 class LiveThroughput:
     """Observations per approach, display label and window. Spark's state is a count per window."""
@@ -35,7 +55,8 @@ class LiveThroughput:
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         counts = throughput(events.withColumn("label", display_label()), by=["approach", "label"])
         counts = counts.withColumnRenamed("events_in_window", "events")
-        return start_stream(counts, self._handle, f"{self.path}/position", interval, "update")
+        with _few_state_stores(events.sparkSession):
+            return start_stream(counts, self._handle, f"{self.path}/position", interval, "update")
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -54,7 +75,9 @@ class LiveMedians:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._values = Table(spark, f"{path}/values", "label string, second bigint, latency_ms double")
+        self._values = Table(
+            spark, f"{path}/values", "id bigint, label string, second bigint, latency_ms double"
+        )
         self._medians = KeyedTable(
             spark,
             f"{path}/medians",
@@ -65,6 +88,7 @@ class LiveMedians:
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         values = events.where("latency_ms IS NOT NULL").select(
+            "id",
             display_label().alias("label"),
             F.unix_seconds(bucket_start("observed_at", WINDOW_SECONDS)).alias("second"),
             "latency_ms",
@@ -82,9 +106,11 @@ class LiveMedians:
             nearby = nearby.union(earlier.withColumn("is_new", F.lit(False)))
 
         window = ["label", "second"]
-        sizes = nearby.groupBy(*window).agg(F.expr("count(*) size"), F.expr("bool_or(is_new) touched"))
+        sizes = nearby.groupBy(*window).agg(
+            F.expr("count(*) AS size"), F.expr("bool_or(is_new) AS touched")
+        )
         touched = materialize(sizes.where("touched"), largest=F.expr("coalesce(max(size), 0)"))
-        values = lookup(nearby, touched.rows, window, "xxhash64(latency_ms)", table_size=touched.size)
+        values = lookup(nearby, touched.rows, window, "id", table_size=touched.size)
         events = values.withColumn("observed_at", F.timestamp_seconds("second"))
         medians = window_medians(events, "label", largest_window=touched.metrics["largest"])
         self._medians.merge(medians, tag)

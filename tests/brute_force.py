@@ -54,7 +54,8 @@ def _read_frame(frame: bytes, session: dict) -> dict | None:
         session["committed"] = PROTOCOL_EPOCH + timedelta(microseconds=micros)
     elif kind == b"R":
         relation, _, table, _ = reader.number(4), reader.name(), reader.name(), reader.exactly(1)
-        columns = [(reader.exactly(1), reader.name(), reader.exactly(8)) for _ in range(reader.number(2))]
+        count = reader.number(2)
+        columns = [(reader.exactly(1), reader.name(), reader.exactly(8)) for _ in range(count)]
         session[relation] = table, [name for _, name, _ in columns]
     elif kind in (b"I", b"U"):
         table, names = session.get(reader.number(4), (None, []))

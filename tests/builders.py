@@ -73,7 +73,9 @@ def begin_frame(commit: datetime) -> bytes:
     return b"B" + struct.pack(">qqi", 1, (commit - PROTOCOL_EPOCH) // timedelta(microseconds=1), 7)
 
 
-def relation_frame(relation: int, name: str, columns: Sequence[str], schema: str = "public") -> bytes:
+def relation_frame(
+    relation: int, name: str, columns: Sequence[str], schema: str = "public"
+) -> bytes:
     described = b"".join(b"\x00" + column.encode() + b"\x00" + bytes(8) for column in columns)
     names = f"{schema}\0{name}\0d".encode()
     return b"R" + struct.pack(">I", relation) + names + struct.pack(">H", len(columns)) + described

@@ -65,7 +65,8 @@ class Dice(random.Random):
 
     def message(self, document: dict) -> str:
         text = json.dumps(document, ensure_ascii=self.one_of(True, False))
-        spoilt = [text[: self.randrange(len(text))], text[:-1], text + " x", f"[{text}]", "null", "7"]
+        cut = text[: self.randrange(len(text))]
+        spoilt = [cut, text[:-1], text + " x", f"[{text}]", "null", "7"]
         return self.maybe(self.one_of(text, text, f" {text}\n"), self.choice(spoilt))
 
 
@@ -98,7 +99,8 @@ def _customer(dice: Dice, external_id: str) -> dict:
 def _row_changes(dice: Dice) -> list[dict]:
     rows, image = [], _order(dice)
     for place, seq in enumerate(dice.positions(300)):
-        name = dice.choice(["public.orders"] * 9 + ["public.customers"] * 3 + ["archive.orders", ""])
+        tables = ["public.orders"] * 9 + ["public.customers"] * 3 + ["archive.orders", ""]
+        name = dice.choice(tables)
         op = dice.one_of("insert", "insert", "update", "update", "update", "delete")
         if dice.random() < 0.7:
             image = _order(dice) | {"status": dice.choice(ODD_STATUSES)}
@@ -142,7 +144,9 @@ def _events(dice: Dice, changes: list[dict]) -> list[dict]:
                 "id": event_id,
                 "run_id": dice.one_of(None, None, "gone", "", f"run{dice.randrange(12)}", "run1"),
                 "approach": dice.maybe(dice.choice(APPROACHES), dice.one_of("Drasi", "", "other")),
-                "source_event_id": dice.maybe(str(source["row_id"]), dice.one_of("unknown", "07", "")),
+                "source_event_id": dice.maybe(
+                    str(source["row_id"]), dice.one_of("unknown", "07", "")
+                ),
                 "source_commit_ts": dice.maybe(committed),
                 "observed_at": source["commit_ts"] + delay,
                 "latency_ms": dice.maybe(latency),
@@ -204,7 +208,7 @@ def _wal_element(dice: Dice):
     dice.shuffle(pairs)
     names, values = map(list, zip(*pairs))
     element = _members(
-        kind=dice.one_of("insert", "insert", "update", "update", "delete", "message", None, MISSING),
+        kind=dice.one_of(*["insert"] * 2, *["update"] * 2, "delete", "message", None, MISSING),
         columnnames=dice.maybe(names, dice.one_of(names[:2], [], MISSING)),
         columnvalues=dice.maybe(values, dice.one_of(values[:2], None, MISSING)),
         oldkeys=dice.maybe({"keyvalues": dice.maybe([dice.order_id()], [])}, MISSING),
@@ -247,7 +251,8 @@ def _envelope(dice: Dice) -> dict:
         ts_ms=dice.maybe(millis + dice.randrange(-3, 9), dice.one_of(0, None, MISSING)),
     )
     wrapped = {"schema": {"type": "struct"}, "payload": envelope}
-    return dice.maybe(dice.one_of(envelope, wrapped), envelope | {"payload": dice.one_of(None, 5, {})})
+    usable = dice.one_of(envelope, wrapped)
+    return dice.maybe(usable, envelope | {"payload": dice.one_of(None, 5, {})})
 
 
 def _topic_records(dice: Dice) -> list[dict]:
@@ -351,14 +356,18 @@ def _slot_snapshots(dice: Dice) -> list[dict]:
         return dice.maybe(text, text.lower())
 
     lags = [0, -10_240, 10_239, 10_240, 10_485_247, 10_485_248, 2**31, 2**31 + 1, 2**45]
+    names = [*(f"{approach}_slot" for approach in APPROACHES), "drasi_slot_old", "flat"]
     polls = {host: [dice.moment() for _ in range(30)] for host in ("a", "b", "c", "d")}
     rows = {}
     for host, times in polls.items():
         for taken_at in times if host == "a" else times[:6]:
             current = dice.one_of(2**46, 2**62) + dice.randrange(2**33)
-            for name in dice.sample([*(f"{a}_slot" for a in APPROACHES), "drasi_slot_old", "flat"], 4):
+            for name in dice.sample(names, 4):
                 stages = ("restart", "confirmed_flush", "sent", "write", "flush", "replay")
-                behind = {f"{s}_lsn": dice.maybe(position(current - dice.choice(lags))) for s in stages}
+                behind = {
+                    f"{stage}_lsn": dice.maybe(position(current - dice.choice(lags)))
+                    for stage in stages
+                }
                 if name == "flat":
                     behind["restart_lsn"] = position(current - 77)
                 rows[host, name, taken_at] = behind | {
@@ -377,7 +386,10 @@ def _slot_snapshots(dice: Dice) -> list[dict]:
 def _documents(dice: Dice) -> list[dict]:
     texts = [None, "", "a", "\n", "a\r\nb", "a\r\r\n\n", "a\rb\r", "空\x0b b\n\nc"]
     sources = ["web", "Web", "", "drasi", None]
-    return [{"doc_id": n, "text": dice.choice(texts), "source": dice.choice(sources)} for n in range(40)]
+    return [
+        {"doc_id": number, "text": dice.choice(texts), "source": dice.choice(sources)}
+        for number in range(40)
+    ]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:

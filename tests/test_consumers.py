@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from changewake.streaming.consumers import (
     ingest,
 )
 from changewake.streaming.runner import finish
-from changewake.streaming.scenarios import compare_in_parallel, rerun_scenario
+from changewake.streaming.scenarios import ParallelCapture, rerun_scenario
 from tests.brute_force import frame_observations
 from tests.builders import (
     at,
@@ -46,7 +47,8 @@ def test_frame_scenario_sums_up_all_and_filtered_rows(spark, odd_dir):
     latencies = defaultdict(list)
     for *_, latency, _, _, notes in frame_observations(read_rows(odd_dir, "replication_frames")):
         latencies["drasi-filtered" if "filtered" in notes else "drasi"].append(latency)
-    summary = {name: figures for name, *figures in as_rows(capture.scenario_frames_rerun(spark, odd_dir))}
+    rows = as_rows(capture.scenario_frames_rerun(spark, odd_dir))
+    summary = {name: figures for name, *figures in rows}
     assert summary.keys() == latencies.keys()
     for name, values in latencies.items():
         timed = [value for value in values if value is not None]
@@ -92,9 +94,11 @@ def test_tolerant_form_sizes_each_change_alone(spark):
 def test_rejects_are_stored_and_counted_with_their_reason(spark, tmp_path):
     # Every message is made up, and broken on purpose.
     topic = {"topic": "dbserver1.public.orders", "partition_no": 0, "record_offset": 1}
+    payloads = ["keepalive", "[]", '{"change": [{}, {}]}']
+    values = [None, '{"op"', '{"payload": null}']
     feeds = {
-        "wal_transactions": [{"payload": text} for text in ["keepalive", "[]", '{"change": [{}, {}]}']],
-        "topic_records": [topic | {"record_value": v} for v in [None, '{"op"', '{"payload": null}']],
+        "wal_transactions": [{"payload": payload} for payload in payloads],
+        "topic_records": [topic | {"record_value": value} for value in values],
         "webhook_requests": [
             {"request_id": 1, "endpoint": "/health", "body": '{"event_id": "1"}'},
             {"request_id": 2, "endpoint": "/events", "body": "{'event_id': '1'}"},
@@ -155,16 +159,33 @@ def test_a_second_scenario_leaves_the_same_observations(spark, small_dir, tmp_pa
     assert stored.read("drasi").select("id").distinct().count() == len(captured)
 
 
-def test_one_consumer_resumes_without_touching_the_others(spark, small_dir, tmp_path):
-    transactions = read_rows(small_dir, "wal_transactions")
-    wal_feed = deliver(tmp_path / "wal", "wal_transactions", transactions[:40])
-    feeds = [(WalConsumer(), wal_feed), (TopicConsumer(), table_path(small_dir, "topic_records"))]
-    target, position = f"{tmp_path}/table", f"{tmp_path}/position"
-    stored = ObservationTable(spark, target).replace(read_table(spark, small_dir, "benchmark_events"))
-    compare_in_parallel(stored, feeds, position)
-
-    deliver(tmp_path / "wal", "wal_transactions", transactions[40:])
-    finish(ingest(spark, WalConsumer(), wal_feed, target, position, batch_files=1))
-    assert_matches_sql(WalConsumer().stored(stored), small_dir, plain_sql("ingest_wal_transactions"))
-    assert_matches_sql(TopicConsumer().stored(stored), small_dir, plain_sql("ingest_topic_envelopes"))
-    assert stored.read("drasi").count() == 0
+def test_one_consumer_stops_and_resumes_while_another_goes_on(spark, small_dir, tmp_path):
+    wal, topic = WalConsumer(), TopicConsumer()
+
+    def arrive(rows: slice) -> list:
+        return [
+            (each, deliver(tmp_path / each.feed, each.feed, read_rows(small_dir, each.feed)[rows]))
+            for each in (wal, topic)
+        ]
+
+    def catch_up() -> None:
+        for stream in running.streams.values():
+            stream.processAllAvailable()
+
+    stored = ObservationTable(spark, f"{tmp_path}/table")
+    running = ParallelCapture(stored, arrive(slice(40)), f"{tmp_path}/position", 1, "0 seconds")
+    try:
+        running.resume()
+        catch_up()
+        running.stop(wal.feed)
+        before = wal.stored(stored).count()
+        arrive(slice(40, None))
+        catch_up()
+        assert wal.stored(stored).count() == before
+        assert_matches_sql(topic.stored(stored), small_dir, plain_sql("ingest_topic_envelopes"))
+        running.resume(wal.feed)
+        catch_up()
+    finally:
+        running.stop()
+    assert_matches_sql(wal.stored(stored), small_dir, plain_sql("ingest_wal_transactions"))
+    assert_same_rows(as_rows(running.comparison()), replace(running, interval=None).run())

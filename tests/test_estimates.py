@@ -81,7 +81,8 @@ def test_distinct_orders(strained, many_events):
         for hour in (None, row["observed_at"].replace(second=0, microsecond=0)):
             if row["operation"] != "d" and row["source_event_id"] != "unknown":
                 groups[row["approach"], hour].append(row["source_event_id"])
-    result = as_rows(sketches.approx_distinct_orders(table(strained, "benchmark_events", many_events)))
+    observed = table(strained, "benchmark_events", many_events)
+    result = as_rows(sketches.approx_distinct_orders(observed))
     assert len(result) == len(groups)
     for approach, hour, events, estimate in result:
         ids = groups[approach, hour]
@@ -114,7 +115,8 @@ def test_sample_is_uniform_and_independent_of_layout(spark, medium_dir):
 
 
 def test_classifier_beats_the_baseline_on_the_held_out_day(spark, medium_dir, tmp_path):
-    rows = [row for row in read_rows(medium_dir, "benchmark_events") if row["latency_ms"] is not None]
+    stored = read_rows(medium_dir, "benchmark_events")
+    rows = [row for row in stored if row["latency_ms"] is not None]
     newest = max(row["observed_at"] for row in rows)
     held_out = {row["id"]: row for row in rows if (newest - row["observed_at"]).days < 1}
     training = [row for row in rows if row["id"] not in held_out]
@@ -124,14 +126,17 @@ def test_classifier_beats_the_baseline_on_the_held_out_day(spark, medium_dir, tm
     def baseline(approach: str) -> float:
         return slow[approach] / seen[approach] if seen[approach] else slow.total() / seen.total()
 
-    scores = as_rows(train_and_score(read_table(spark, medium_dir, "benchmark_events"), str(tmp_path)))
-    assert {row[:2] for row in scores} == {(key, row["latency_ms"] > 50) for key, row in held_out.items()}
+    events = read_table(spark, medium_dir, "benchmark_events")
+    scores = as_rows(train_and_score(events, str(tmp_path)))
+    labels = [(key, row["latency_ms"] > 50) for key, row in held_out.items()]
+    assert_same_rows([row[:2] for row in scores], labels)
     model_error = fmean((chance - is_slow) ** 2 for _, is_slow, chance, _ in scores)
     baseline_error = fmean(
         (baseline(row["approach"]) - (row["latency_ms"] > 50)) ** 2 for row in held_out.values()
     )
     assert model_error < baseline_error
-    assert_same_rows(load(spark, f"{tmp_path}/errors"), [(len(scores), model_error, baseline_error)])
+    reported = load(spark, f"{tmp_path}/errors")
+    assert_same_rows(reported, [(len(scores), model_error, baseline_error)])
 
 
 def test_scores_do_not_depend_on_the_scored_latencies(spark, odd_dir, tmp_path):

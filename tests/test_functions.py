@@ -93,7 +93,8 @@ def test_tags_in_notes(check):
 
 def test_only_ascii_case_is_ignored_in_operations(check):
     cases = {"R": "insert", "Update": "update", "d": "delete"}
-    check(text.normalized_operation, cases | dict.fromkeys(["İNSERT", "inſert", "c ", None], "unknown"))
+    cases |= dict.fromkeys(["İNSERT", "inſert", "c ", None], "unknown")
+    check(text.normalized_operation, cases)
 
 
 def test_metric_labels_match_whole_names(check):
@@ -103,4 +104,5 @@ def test_metric_labels_match_whole_names(check):
 
 
 def test_line_count(check):
-    check(text.line_count, {None: 0, "": 0, "a": 1, "a\n": 1, "a\r\nb": 2, "\r\r\n\n": 3, "a\x0bb": 1})
+    cases = {None: 0, "": 0, "a": 1, "a\n": 1, "a\r\nb": 2, "\r\r\n\n": 3, "a\x0bb": 1}
+    check(text.line_count, cases)

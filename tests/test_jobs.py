@@ -35,7 +35,8 @@ def test_scenario_summary_of_one_run_label(spark):
 @pytest.mark.parametrize("rows", [1, 17, 60])
 def test_recent_observations_cut_off_exactly(spark, odd_dir, rows):
     recent = listings.recent_observations(read_table(spark, odd_dir, "benchmark_events"), rows)
-    assert_matches_sql(recent, odd_dir, plain_sql("recent_observations").replace("200000", str(rows)))
+    statement = plain_sql("recent_observations").replace("200000", str(rows))
+    assert_matches_sql(recent, odd_dir, statement)
 
 
 def test_a_refresh_replaces_the_dashboard(spark, odd_dir, tmp_path):
@@ -49,7 +50,8 @@ def test_a_refresh_replaces_the_dashboard(spark, odd_dir, tmp_path):
         FROM ({last_day}) WHERE label = 'drasi')"""
     panels = {
         "labels": f"SELECT DISTINCT label FROM ({last_day})",
-        "throughput": f"SELECT label, window_start, count(*) events_in_window FROM {shown} GROUP BY ALL",
+        "throughput": f"""SELECT label, window_start, count(*) AS events_in_window
+            FROM {shown} GROUP BY ALL""",
         "latency": f"""SELECT label, window_start, count(*) AS timed_events,
             median(latency_ms) AS median_latency_ms FROM {shown}
             WHERE latency_ms IS NOT NULL GROUP BY ALL""",
@@ -74,7 +76,8 @@ def test_setting_up_a_store_twice_changes_nothing(spark, odd_dir, tmp_path):
     assert_matches_sql(store.customers.read(), odd_dir, customers)
     for view in ("latency_summary", "throughput_5s"):
         assert_matches_sql(spark.table(view), odd_dir, plain_sql(view))
-    assert load(spark, f"{tmp_path}/runs").dtypes == read_table(spark, odd_dir, "benchmark_runs").dtypes
+    runs = read_table(spark, odd_dir, "benchmark_runs")
+    assert load(spark, f"{tmp_path}/runs").dtypes == runs.dtypes
     refused = """SELECT DISTINCT seq FROM (SELECT seq, customer_row.* FROM row_changes
             WHERE table_name = 'public.customers' AND op = 'insert')
         WHERE external_customer_id || email || full_name IS NULL OR tier = 'vip'"""
@@ -152,7 +155,8 @@ def test_compaction_keeps_the_last_image(spark):
     captured = [change(2, 1, image=order(status="PAID")), change(1, 1, "insert", order())]
     captured += [change(3, 2, "insert", order()), change(4, 2, "delete")]
     compacted = log.compact(table(spark, "row_changes", captured))
-    assert_same_rows(compacted.select("row_id", "net_op", "order_row.status"), [(1, "insert", "PAID")])
+    kept = compacted.select("row_id", "net_op", "order_row.status")
+    assert_same_rows(kept, [(1, "insert", "PAID")])
 
 
 def test_each_publication_gets_its_own_folder(spark, tmp_path):
@@ -171,7 +175,8 @@ def test_replay_groups_equal_a_graph_search(request, session, folder):
     captured = {row["seq"]: row for row in read_rows(data_dir, "row_changes")}.values()
     sizes = Counter(row["txn_id"] for row in captured)
     expected = []
-    for nodes in components((row["txn_id"], (row["table_name"], row["row_id"])) for row in captured):
+    touches = [(row["txn_id"], (row["table_name"], row["row_id"])) for row in captured]
+    for nodes in components(touches):
         group = [node for node in nodes if node in sizes]
         figures = min(group), len(group), sum(sizes[member] for member in group)
         expected += [(member, *figures) for member in group]

@@ -65,11 +65,13 @@ def test_endpoints_get_bodies_that_the_webhook_consumer_accepts(spark, tmp_path)
     feed = deliver(tmp_path / "feed", "row_changes", changes)
     finish(service.start(read_feed(spark, feed, "row_changes")))
 
-    added = {"event_id": "7", "source_commit_ts": "2026-03-07T12:00:00.000001Z", "operation": "INSERT"}
+    stamp = "2026-03-07T12:00:00.000001Z"
+    added = {"event_id": "7", "source_commit_ts": stamp, "operation": "INSERT"}
     updated = {"event_id": "7", "source_commit_ts": None, "operation": "UPDATE"}
     assert lines(service.outbox("/events")) == [added, updated]
     assert lines(service.outbox("/filtered-events")) == [added | {"query_id": "high-value-orders"}]
-    assert [entry["change"] for entry in lines(service.log("high-value-orders"))] == ["added", "deleted"]
+    logged = lines(service.log("high-value-orders"))
+    assert [entry["change"] for entry in logged] == ["added", "deleted"]
 
     ((body,),) = as_rows(service.outbox("/filtered-events").read())
     request = {"request_id": 1, "received_at": at(1), "endpoint": "/filtered-events", "body": body}
@@ -87,7 +89,8 @@ def test_sql_added_while_running_follows_the_tables(spark, tmp_path):
     stream = service.start(read_feed(spark, str(feed), "row_changes"), interval="0 seconds")
     try:
         stream.processAllAvailable()
-        service.register("open", "SELECT count(*) AS n FROM orders WHERE status RLIKE '^.{3}$' -- x")
+        statement = "SELECT count(*) AS n FROM orders WHERE status RLIKE '^.{3}$' -- only NEW"
+        service.register("open", statement)
         deliver(feed, "row_changes", [change(4, 1, "delete")])
         stream.processAllAvailable()
     finally:

@@ -1,4 +1,4 @@
-"""Every named query on ordinary, odd and empty tables, compared with its plain SQL if it has any."""
+"""Every named query on ordinary, odd and empty tables, against its plain SQL if it has any."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,7 +23,8 @@ def results(request):
     def run(name, session, data_dir):
         return QUERIES[name](session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    own_tests = [item for item in request.session.items if item.parent is request.node]
+    selected = [item.callspec.params for item in own_tests]
     pool = ThreadPoolExecutor(4)
     yield {
         (test["name"], test["case"]): pool.submit(

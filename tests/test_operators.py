@@ -96,7 +96,7 @@ def test_percentiles_equal_numpy(session, largest_group):
     rows += [("none", None), ("none", float("nan")), ("none", float("inf"))]
     fractions = {"least": 0.0, "median": 0.5, "high": 0.99, "greatest": 1.0}
     expected = [
-        (name, len(values) + 1, len(values), max(values), *np.quantile(values, [*fractions.values()]))
+        (name, len(values) + 1, len(values), max(values), *np.quantile(values, [0, 0.5, 0.99, 1]))
         for name, values in groups.items()
     ]
     result = exact_percentiles(

@@ -38,7 +38,8 @@ def test_filters_and_nested_columns_reach_the_scan(spark, small_dir):
     plan = plan_of(orders.order_status_rollup(spark, small_dir))
     assert "EqualTo(table_name,public.orders)" in plan
     assert "order_row:struct<amount:decimal(12,2),status:string>" in plan
-    assert re.search(r"PushedFilters: .*In\(metric", plan_of(monitoring.memory_used(spark, small_dir)))
+    plan = plan_of(monitoring.memory_used(spark, small_dir))
+    assert re.search(r"PushedFilters: .*In\(metric", plan)
 
 
 def test_newest_rows_are_limited_before_the_shuffle(spark, small_dir):

@@ -125,7 +125,8 @@ def test_job_survives_stops_and_a_crash(spark, odd_dir, tmp_path, monkeypatch, n
     for third in range(3):
         for feed, order in arrival.items():
             rows = sorted(read_rows(odd_dir, feed), key=lambda row: row.get(order, 0))
-            deliver(tmp_path / feed, feed, rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3])
+            begin, end = third * len(rows) // 3, (third + 1) * len(rows) // 3
+            deliver(tmp_path / feed, feed, rows[begin:end])
         if third == 1:
             with pytest.raises(StreamingQueryException, match="crash staged"):
                 run(crash=True)

@@ -75,6 +75,7 @@ def test_reset_removes_exactly_one_approach_or_all(spark, odd_dir, tmp_path):
         table.reset(approach)
     assert_same_rows(table.read(), events.where("approach NOT IN ('drasi', 'other')"))
     assert table.generation("drasi") and not table.generation("debezium")
+    assert [Path(folder).name for folder in table.superseded()] == ["section=drasi"]
 
     table.reset()
     assert table.read().count() == 0 and table.read().dtypes == events.dtypes
