@@ -33,7 +33,7 @@ def load_model(events: DataFrame, stall_ms: float = 1000.0) -> DataFrame:
 
 
 def anomaly_windows(events: DataFrame, tolerance: float = 5.0) -> DataFrame:
-    """Judge each window's median latency against the approach's usual one.
+    """Compare each window's median latency with the approach's usual one.
 
     A window is `high` or `low` when it lies more than `tolerance` median absolute deviations from
     the median of all windows. Medians keep the stalls themselves from shifting the yardstick.

@@ -2,13 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from changewake.changelog.log import (
-    REAL_SEQ,
-    SNAPSHOT_OP,
-    customer_changes,
-    order_changes,
-    snapshot_changes,
-)
+from changewake.changelog.log import REAL_SEQ, customer_changes, order_changes, snapshot_changes
+from changewake.model import SNAPSHOT_SEQ
 from changewake.operators.folds import following, previous, sum_before
 from changewake.operators.skew import KeySplit
 
@@ -57,7 +52,7 @@ def writes_with_customer_tier(log: DataFrame, customers: DataFrame) -> DataFrame
         .selectExpr(
             "seq",
             "external_customer_id AS customer_id",
-            f"struct(tier, if(op = '{SNAPSHOT_OP}', 'snapshot', 'log') AS source) AS fact",
+            f"struct(tier, if(seq = {SNAPSHOT_SEQ}L, 'snapshot', 'log') AS source) AS fact",
         )
     )
     timeline = writes.unionByName(facts, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changewake.analytics import dashboard, latency, structure
 from changewake.changelog import state
@@ -21,6 +22,7 @@ from changewake.plans import named_queries
 from changewake.session import get_session
 from changewake.sources.tables import read_feed, read_table, read_tables, table_path
 from changewake.sources.topic import read_broker
+from changewake.storage.folders import Folder
 from changewake.storage.observations import ObservationTable
 from changewake.storage.tables import save
 from changewake.store import Store
@@ -99,6 +101,8 @@ def _consumer(args: Namespace) -> consumers.Consumer:
 
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.observations:
+        if not Folder(spark, args.observations).exists():
+            raise ValueError(f"there is no observation table at {args.observations}")
         return ObservationTable(spark, args.observations).read()
     if not args.data:
         raise ValueError("give --data or --observations")
@@ -232,12 +236,13 @@ def describe(spark: SparkSession, args: Namespace) -> DataFrame:
     return description.columns
 
 
-@command("init-store", FOLDER, option("--data", "folder with snapshots and new customers"))
+@command("init-store", FOLDER, option("--data", "folder with snapshots, runs and new customers"))
 def init_store(spark: SparkSession, args: Namespace) -> None:
     """Create the store's missing tables, and add the customers that it lacks."""
     store = Store(spark, args.folder)
     if args.data:
-        store.create(*read_tables(spark, args.data, "customer_snapshot", "order_snapshot"))
+        first_rows = ("customer_snapshot", "order_snapshot", "benchmark_runs")
+        store.create(*read_tables(spark, args.data, *first_rows))
         store.load_customers(read_table(spark, args.data, "row_changes"))
     else:
         store.create()
@@ -250,12 +255,19 @@ def apply_writes(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.folder).apply_order_writes(read_table(spark, args.data, "row_changes"))
 
 
-@command(
-    "orders-as-of",
-    option("point", "a log position, or an ISO commit time"),
-    DATA,
-    *OUTPUT,
-)
+@command("assign-runs", FOLDER)
+def assign_runs(spark: SparkSession, args: Namespace) -> None:
+    """Link a store's observations that have no run to the run that was on at their time."""
+    Store(spark, args.folder).assign_runs()
+
+
+@command("delete-runs", option("stage", "the stage whose runs go, such as warm-up"), FOLDER)
+def delete_runs(spark: SparkSession, args: Namespace) -> None:
+    """Delete runs from a store, keeping their observations."""
+    Store(spark, args.folder).delete_runs(F.col("stage") == args.stage)
+
+
+@command("orders-as-of", option("point", "a log position, or an ISO commit time"), DATA, *OUTPUT)
 def orders_as_of(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the orders table as it stood at an earlier point."""
     point = int(args.point) if args.point.isdigit() else instant(args.point)

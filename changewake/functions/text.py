@@ -9,6 +9,8 @@ from changewake.model import MATCH_NOTES
 
 _TAG = r"\[([^\[\]]+)\]"
 _QUERY_TAG = rf"^{MATCH_NOTES} {_TAG}"
+# A label's value runs to the next quote that no backslash escapes.
+_LABEL_VALUE = r'[^"]*(?:(?<=\\)"[^"]*)*'
 
 # Each operation's spellings across the routes; `r` is a row read during a snapshot.
 _OPERATION_CODES = {"insert": "c|r|insert", "update": "u|update", "delete": "d|delete"}
@@ -62,7 +64,7 @@ def normalized_operation(code: Column) -> Column:
 
 def metric_label(name: str) -> Column:
     """One value from the `name="value",...` text in a sample's `labels`; null if absent."""
-    pattern = rf'^(?:[^=]*="[^"]*",)*?{re.escape(name)}="([^"]*)"'
+    pattern = rf'^(?:[^=]*="{_LABEL_VALUE}",)*?{re.escape(name)}="({_LABEL_VALUE})"(?:,|\z)'
     value = F.get(F.regexp_extract_all("labels", F.lit(pattern), 1), 0)
     return F.when(F.col("labels").contains(f'{name}="'), value)
 

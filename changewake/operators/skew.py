@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from changewake.operators.folds import Fold
 from changewake.settings import BROADCAST_ROWS, MIN_CHUNK_ROWS, task_count
 
-_CHUNK = "_chunk"
 _WHOLE_KEY = -1
 _CHUNKS_PER_TASK = 4
 _PROBES_PER_CHUNK = 100
@@ -73,7 +72,7 @@ class KeySplit:
         """
         keys = [*self.keys, *within]
         rows = self._chunked(rows).withColumns({name: fold.value for name, fold in folds.items()})
-        inside = f"PARTITION BY {', '.join([*keys, _CHUNK])} ORDER BY {self.along}"
+        inside = f"PARTITION BY {', '.join([*keys, self.chunk])} ORDER BY {self.along}"
         scanned = rows.withColumns(
             {
                 name: F.expr(fold.over_rows.format(value=name, window=inside))
@@ -83,7 +82,7 @@ class KeySplit:
         if not self.hot:
             return scanned
         carried = self._from_other_chunks(rows, keys, folds)
-        completed = scanned.join(carried, [*keys, _CHUNK], "left")
+        completed = scanned.join(carried, [*keys, self.chunk], "left")
         return completed.withColumns(
             {
                 name: F.expr(fold.combined.format(near=name, far=f"_far_{name}"))
@@ -98,8 +97,14 @@ class KeySplit:
         if not self.hot:
             return _equi_join(rows, other, self.keys, how, where)
         chunks = f"if({self._is_hot}, sequence(0, {len(self.cuts)}), array({_WHOLE_KEY}))"
-        copies = other.withColumn(_CHUNK, F.explode(F.expr(chunks)))
-        return _equi_join(self._chunked(rows), copies, [*self.keys, _CHUNK], how, where)
+        # Spark's size estimate overlooks the copies, so it must not choose to broadcast them.
+        copies = other.withColumn(self.chunk, F.explode(F.expr(chunks))).hint("merge")
+        return _equi_join(self._chunked(rows), copies, [*self.keys, self.chunk], how, where)
+
+    @property
+    def chunk(self) -> str:
+        """The column in which results carry their chunk. No other split uses the same name."""
+        return f"_chunk_{abs(hash(self)):x}"
 
     @property
     def _key_hash(self) -> str:
@@ -110,34 +115,34 @@ class KeySplit:
         return f"{self._key_hash} IN ({', '.join(f'{key_hash}L' for key_hash in self.hot)})"
 
     def _chunked(self, rows: DataFrame) -> DataFrame:
-        if _CHUNK in rows.columns:
+        if self.chunk in rows.columns:
             return rows
         if not self.hot:
-            return rows.withColumn(_CHUNK, F.lit(_WHOLE_KEY))
+            return rows.withColumn(self.chunk, F.lit(_WHOLE_KEY))
         # Binary search for the number of cuts at or below the row's position.
         cuts = ", ".join(f"{cut}L" for cut in self.cuts)
         strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
         search = f"""aggregate(array({strides}), 0, (_passed, _stride) -> if(
             get(array({cuts}), _passed + _stride - 1) <= {self.along},
             _passed + _stride, _passed))"""
-        return rows.withColumn(_CHUNK, F.expr(f"if({self._is_hot}, {search}, {_WHOLE_KEY})"))
+        return rows.withColumn(self.chunk, F.expr(f"if({self._is_hot}, {search}, {_WHOLE_KEY})"))
 
     def _from_other_chunks(
         self, rows: DataFrame, keys: list[str], folds: dict[str, Fold]
     ) -> DataFrame:
-        is_cut = f"{_CHUNK} != {_WHOLE_KEY}"
+        is_cut = f"{self.chunk} != {_WHOLE_KEY}"
         totals = [
             F.expr(f"{fold.whole_chunk.format(value=name, order=self.along)} AS {name}")
             for name, fold in folds.items()
         ]
-        summaries = rows.where(is_cut).groupBy(*keys, _CHUNK).agg(*totals)
+        summaries = rows.where(is_cut).groupBy(*keys, self.chunk).agg(*totals)
         # This window holds one row per chunk, so `len(cuts) + 1` at most.
-        across = f"PARTITION BY {', '.join(keys) or is_cut} ORDER BY {_CHUNK}"
+        across = f"PARTITION BY {', '.join(keys) or is_cut} ORDER BY {self.chunk}"
         carried = [
             f"{fold.over_rows.format(value=name, window=across)} AS _far_{name}"
             for name, fold in folds.items()
         ]
-        return summaries.selectExpr(*keys, _CHUNK, *carried)
+        return summaries.selectExpr(*keys, self.chunk, *carried)
 
 
 def fits_broadcast(rows: DataFrame, size: int) -> bool:
@@ -161,8 +166,8 @@ def lookup(
     """
     if fits_broadcast(table, table.count() if table_size is None else table_size):
         return _equi_join(rows, F.broadcast(table), keys, how, where)
-    rows = rows.drop(_CHUNK)
-    return KeySplit.measure(rows, keys, along).join(rows, table, how, where).drop(_CHUNK)
+    split = KeySplit.measure(rows, keys, along)
+    return split.join(rows, table, how, where).drop(split.chunk)
 
 
 def _equi_join(

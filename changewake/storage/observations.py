@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changewake.model import APPROACHES
 from changewake.sources.schemas import OBSERVATIONS
 from changewake.storage.tables import Table
 
+# What consumers store besides an observation: its feed and its place there, and for a rejected
+# message the problem and the message itself.
+_DETAILS = (
+    "feed string, lsn bigint, ordinal int, partition_no int, record_offset bigint, "
+    "request_id bigint, frame_id bigint, filtered boolean, problem string, message binary"
+)
+_PARTITIONS = ("section", "rejected")
 _OTHER = "other"
 
 
@@ -22,26 +30,35 @@ class ObservationTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._table = self._with_columns()
+        self._details = StructType.fromDDL(_DETAILS).names
+        schema = f"{OBSERVATIONS}, {_DETAILS}, section string, rejected boolean"
+        self._table = Table(spark, path, schema, _PARTITIONS)
 
-    def read(self, approach: str | None = None, extra_columns: str = "") -> DataFrame:
-        """All observations or those of one approach, with `extra_columns` (DDL) where stored."""
-        return self._select(approach, extra_columns, rejected=False)
+    def read(self, approach: str | None = None) -> DataFrame:
+        """All observations, or those of one approach."""
+        return self.read_details(approach).where("NOT rejected").drop(*self._details, "rejected")
 
-    def read_rejected(self, approach: str, extra_columns: str) -> DataFrame:
-        return self._select(approach, extra_columns, rejected=True)
+    def read_details(self, approach: str | None = None) -> DataFrame:
+        """Observations and `rejected` messages, with all that their consumers stored."""
+        rows = self._table.read()
+        if approach is not None:
+            section = approach if approach in APPROACHES else _OTHER
+            rows = rows.where((F.col("section") == section) & (F.col("approach") == approach))
+        return rows.drop("section")
 
     def create(self) -> None:
         if self._table.is_new():
             self._table.clear()
 
-    def append(self, rows: DataFrame, extra_columns: str, tag: str) -> None:
-        """Add a consumer's batch, in which the rows that have a `problem` are its rejects."""
-        self._with_columns(extra_columns).append(_filed(rows, "problem IS NOT NULL"), tag)
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add observations, with or without details. Rows that have a `problem` are rejects."""
+        table, filed = self._prepare(rows)
+        table.append(filed, tag)
 
-    def replace(self, events: DataFrame) -> ObservationTable:
-        """Make `events` the whole table. Consumers keep their positions."""
-        self._table.replace(_filed(events, "false"))
+    def replace(self, rows: DataFrame) -> ObservationTable:
+        """Make `rows` the whole table. Consumers keep their positions."""
+        table, filed = self._prepare(rows)
+        table.replace(filed)
         return self
 
     def reset(self, approach: str | None = None) -> None:
@@ -62,18 +79,12 @@ class ObservationTable:
         """The folders that resets and replacements have left unused."""
         return self._table.superseded()
 
-    def _with_columns(self, extra_columns: str = "") -> Table:
-        columns = filter(None, [OBSERVATIONS, extra_columns, "section string, rejected boolean"])
-        return Table(self.spark, self.path, ", ".join(columns), ["section", "rejected"])
-
-    def _select(self, approach: str | None, extra_columns: str, rejected: bool) -> DataFrame:
-        rows = self._with_columns(extra_columns).read().where(f"rejected = {rejected}")
-        if approach is not None:
-            section = approach if approach in APPROACHES else _OTHER
-            rows = rows.where((F.col("section") == section) & (F.col("approach") == approach))
-        return rows.drop("section", "rejected")
-
-
-def _filed(rows: DataFrame, is_rejected: str) -> DataFrame:
-    section = f"if(approach IN {APPROACHES}, approach, '{_OTHER}') AS section"
-    return rows.selectExpr("*", section, f"{is_rejected} AS rejected")
+    def _prepare(self, rows: DataFrame) -> tuple[Table, DataFrame]:
+        """Add the partition columns. Details that `rows` lack are not written, and read as null."""
+        absent = set(self._details) - set(rows.columns)
+        schema = StructType([field for field in self._table.schema if field.name not in absent])
+        partitions = {
+            "section": F.expr(f"if(approach IN {APPROACHES}, approach, '{_OTHER}')"),
+            "rejected": F.expr("false" if "problem" in absent else "problem IS NOT NULL"),
+        }
+        return Table(self.spark, self.path, schema, _PARTITIONS), rows.withColumns(partitions)

@@ -1,8 +1,9 @@
 """A complete benchmark store under one folder: its tables and its two views."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from changewake.analytics.latency import latency_summary
+from changewake.analytics.runs import assign_runs, delete_runs
 from changewake.analytics.throughput import throughput
 from changewake.changelog.writes import REFUSED_SCHEMA, apply_writes, new_customers
 from changewake.concurrency import together
@@ -26,13 +27,18 @@ class Store:
         self.observations = ObservationTable(spark, f"{path}/observations")
         self.refused = KeyedTable(spark, f"{path}/refused", REFUSED_SCHEMA, ["seq"])
 
-    def create(self, customers: DataFrame | None = None, orders: DataFrame | None = None) -> None:
-        """Create the tables that do not exist yet, from the given snapshots or empty."""
+    def create(
+        self,
+        customers: DataFrame | None = None,
+        orders: DataFrame | None = None,
+        runs: DataFrame | None = None,
+    ) -> None:
+        """Create the tables that do not exist yet, with the given rows or empty."""
         together(
             self.spark,
             lambda: self.customers.create(customers),
             lambda: self.orders.create(orders),
-            self.runs.create,
+            lambda: self.runs.create(runs),
             self.observations.create,
         )
 
@@ -56,3 +62,16 @@ class Store:
             together(
                 self.spark, lambda: self.orders.merge(changed), lambda: self.refused.merge(refused)
             )
+
+    def assign_runs(self) -> None:
+        """Give each observation without a run the one that was on for its approach at the time."""
+        with scratch_scope():
+            assigned = assign_runs(self.observations.read_details(), self.runs.read())
+            self.observations.replace(assigned)
+
+    def delete_runs(self, doomed: Column) -> None:
+        """Delete the runs that meet a condition. Their observations stay, without a run."""
+        survivors, events = delete_runs(self.observations.read_details(), self.runs.read(), doomed)
+        # In this order, an interruption leaves no link to a deleted run.
+        self.observations.replace(events)
+        self.runs.replace(survivors)

@@ -13,7 +13,7 @@ from changewake.operators.folds import previous
 from changewake.operators.latest import last_per_key
 from changewake.operators.skew import KeySplit
 from changewake.storage.tables import KeyedTable, Table
-from changewake.streaming.runner import cached, start_stream, touched_by
+from changewake.streaming.runner import start_stream, touched_by
 
 _WRITE = ("source_event_id", "commit_millis")
 _WRITE_SCHEMA = "source_event_id string, commit_millis bigint, seq bigint, commit_ts timestamp"
@@ -22,8 +22,8 @@ _WRITE_SCHEMA = "source_event_id string, commit_millis bigint, seq bigint, commi
 class DeliveryAlerts:
     """The order writes that an approach observed `late` or `never`.
 
-    Either stream may run ahead of the other by any amount. A write is judged as soon as it arrives,
-    and its alert is corrected or withdrawn when an observation of it turns up afterwards.
+    Either stream may run ahead of the other by any amount. A write is checked when it arrives, and
+    its alert is corrected or withdrawn when an observation of it turns up afterwards.
     """
 
     def __init__(self, spark: SparkSession, path: str, allowed_seconds: int = 10):
@@ -66,7 +66,7 @@ class DeliveryAlerts:
         """New and corrected alerts, and withdrawn ones with a null `outcome`.
 
         A first sighting only ever moves earlier, so a write that was on time stays so. It is
-        enough to judge the new writes and those under alert.
+        enough to check the new writes and those under alert.
         """
         nearby = touched_by(arrivals, "commit_millis")
         writes = arrivals.where("seq IS NOT NULL").select(*_WRITE, "seq", "commit_ts")

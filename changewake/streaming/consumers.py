@@ -44,7 +44,7 @@ class Consumer(ABC):
 
     feed: ClassVar[str]
     approach: ClassVar[str]
-    origin: ClassVar[dict[str, str]]
+    origin: ClassVar[tuple[str, ...]]
     message_column: ClassVar[str]
 
     @abstractmethod
@@ -65,22 +65,18 @@ class Consumer(ABC):
 
     def stored(self, table: ObservationTable) -> DataFrame:
         """The observations that this consumer has stored in `table`, with their origin."""
-        rows = table.read(self.approach, self._extra_columns)
-        return rows.dropna("all", subset=list(self.origin)).select(*self.origin, *MEASURED_COLUMNS)
+        return self._own_rows(table).where("NOT rejected").select(*self.origin, *MEASURED_COLUMNS)
 
     def rejected(self, table: ObservationTable) -> DataFrame:
         """The messages that this consumer has set aside in `table`, with their origin."""
-        rows = table.read_rejected(self.approach, self._extra_columns)
-        own = rows.dropna("all", subset=list(self.origin))
-        return own.select(*self.origin, "observed_at", "problem", "message")
+        rejects = self._own_rows(table).where("rejected")
+        return rejects.select(*self.origin, "observed_at", "problem", "message")
 
-    @property
-    def _extra_columns(self) -> str:
-        columns = self.origin | {"problem": "string", "message": "binary"}
-        return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    def _own_rows(self, table: ObservationTable) -> DataFrame:
+        return table.read_details(self.approach).where(F.col("feed") == self.feed)
 
     def _store(self, table: ObservationTable, progress: str, decoded: DataFrame, tag: str) -> None:
-        table.append(decoded, self._extra_columns, tag)
+        table.append(decoded, tag)
 
     def _observed(self, rows: DataFrame, **columns: Column) -> DataFrame:
         """Complete an observation. Its id is a hash of its origin, so a rerun gives the same id."""
@@ -92,6 +88,7 @@ class Consumer(ABC):
             "commit_ts AS source_commit_ts",
             "received_at AS observed_at",
             *columns,
+            f"'{self.feed}' AS feed",
             *self.origin,
             "received_at",
             "problem",
@@ -112,7 +109,7 @@ class WalConsumer(Consumer):
 
     feed = "wal_transactions"
     approach = model.WAL_APPROACH
-    origin = {"lsn": "bigint", "ordinal": "int"}
+    origin = ("lsn", "ordinal")
     message_column = "payload"
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
@@ -151,7 +148,7 @@ class TopicConsumer(Consumer):
 
     feed = "topic_records"
     approach = model.TOPIC_APPROACH
-    origin = {"partition_no": "int", "record_offset": "bigint"}
+    origin = ("partition_no", "record_offset")
     message_column = "record_value"
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
@@ -174,7 +171,7 @@ class WebhookConsumer(Consumer):
 
     feed = "webhook_requests"
     approach = model.QUERY_APPROACH
-    origin = {"request_id": "bigint"}
+    origin = ("request_id",)
     message_column = "body"
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
@@ -199,7 +196,7 @@ class FrameConsumer(Consumer):
 
     feed = "replication_frames"
     approach = model.QUERY_APPROACH
-    origin = {"frame_id": "bigint", "filtered": "boolean"}
+    origin = ("frame_id", "filtered")
     message_column = "frame"
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
@@ -233,8 +230,7 @@ class FrameConsumer(Consumer):
             context = contexts.read(without=tag, matching=decoded.select("session_id"))
             broken = decoded.where("problem IS NOT NULL").withColumn("filtered", F.lit(False))
             rows = self.observe(decoded, context)
-            rows = rows.unionByName(self._observed(broken), allowMissingColumns=True)
-            table.append(rows, self._extra_columns, tag)
+            table.append(rows.unionByName(self._observed(broken), allowMissingColumns=True), tag)
 
         with cached(decoded):
             remember = partial(contexts.merge, frames.latest_context(decoded), tag)

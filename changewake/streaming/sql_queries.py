@@ -23,7 +23,7 @@ class SqlQueryService:
     """Runs registered SELECT statements over `orders` and `customers` after every micro-batch.
 
     Joins, aggregates and subqueries are all allowed, at the price of evaluating each statement on
-    the whole tables. For plain filters, `QueryService` does work in proportion to the batch.
+    the whole tables. For plain filters, `QueryService` evaluates only the changed orders.
     """
 
     def __init__(self, spark: SparkSession, path: str):

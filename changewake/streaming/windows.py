@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changewake.analytics.latency import window_medians
 from changewake.analytics.throughput import throughput
-from changewake.concurrency import together
 from changewake.functions.text import display_label
 from changewake.functions.times import bucket_start
 from changewake.model import WINDOW_SECONDS

@@ -102,6 +102,7 @@ def _row_changes(dice: Dice) -> list[dict]:
         tables = ["public.orders"] * 9 + ["public.customers"] * 3 + ["archive.orders", ""]
         name = dice.choice(tables)
         op = dice.one_of("insert", "insert", "update", "update", "update", "delete")
+        op = dice.maybe(op, dice.one_of(op, "r", "DELETE", ""))
         if dice.random() < 0.7:
             image = _order(dice) | {"status": dice.choice(ODD_STATUSES)}
             image["amount"] = dice.maybe(image["amount"], Decimal(dice.one_of(0, -3)))

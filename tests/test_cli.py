@@ -48,6 +48,11 @@ def test_ingest_report_and_reset(spark, run, small_dir, tmp_path):
     assert_same_rows(left, [("wal2json",)])
 
 
+def test_a_mistyped_table_is_no_empty_report(run, tmp_path):
+    with pytest.raises(SystemExit):
+        run("report", observations=tmp_path / "missing")
+
+
 def test_queries_from_a_configuration_file(spark, run, small_dir, tmp_path):
     source = table_path(small_dir, "row_changes")
     run("add-query", "later", "--statuses", "PAID", folder=tmp_path, since="2999-01-01")
@@ -66,6 +71,41 @@ def test_store_commands(spark, run, small_dir, tmp_path):
     assert_matches_sql(orders, small_dir, plain_sql("apply_order_writes"))
 
 
+def test_run_upkeep_changes_nothing_but_run_ids(spark, run, odd_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+    table = {"target": store.observations.path}
+    run("init-store", folder=tmp_path, data=odd_dir)
+    run("import-observations", data=odd_dir, **table)
+    source = table_path(odd_dir, "webhook_requests")
+    run("ingest", "webhook", source=source, position=tmp_path / "position", **table)
+    before = store.observations.read_details()
+
+    run("assign-runs", folder=tmp_path)
+    run("delete-runs", "warm-up", folder=tmp_path)
+    after = store.observations.read_details()
+    assert_same_rows(after.drop("run_id"), before.drop("run_id"))
+    links = f"""SELECT id, if(stage != 'warm-up', run_id, NULL) AS run_id
+        FROM ({plain_sql("assign_runs_by_interval")})"""
+    assert_matches_sql(after.where("feed IS NULL").select("id", "run_id"), odd_dir, links)
+    assert_matches_sql(store.runs.read(), odd_dir, "FROM benchmark_runs WHERE stage != 'warm-up'")
+
+
+@pytest.mark.parametrize(
+    ("words", "shown"),
+    [
+        (["results"], "bytes_behind"),
+        (["structure"], "amount > 0"),
+        (["orders-as-of", "0"], "NULL"),
+        (["orders-as-of", "2026-03-03T00:00"], "last_seq"),
+        (["bootstrap", "--changes-only"], "insert"),
+        (["sample", "--size=3", "--seed=1"], "customer_id"),
+        (["slots", "--droppable=drasi_slot"], "last_active_at"),
+    ],
+)
+def test_reports_print(run, small_dir, words, shown):
+    assert shown in run(*words, data=small_dir)
+
+
 @pytest.mark.parametrize(
     ("job", "kind", "query"),
     [("orders", Replica, "current_orders"), ("slot-alerts", SlotAlerts, "stream_slot_alerts")],

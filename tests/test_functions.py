@@ -99,6 +99,7 @@ def test_only_ascii_case_is_ignored_in_operations(check):
 
 def test_metric_labels_match_whole_names(check):
     cases = {'cpu="0",mode="idle"': "idle", 'mode=""': "", 'mode="a,b"': "a,b"}
+    cases |= {r'note="a \"b\"",mode="idle"': "idle", r'path="c:\",mode="x\",cpu="0"': "x\\"}
     absent = ["", 'submode="x"', 'Mode="x"', 'note="a,mode=",b="c"']
     check(lambda _: text.metric_label("mode"), cases | dict.fromkeys(absent), "labels string")
 

@@ -22,7 +22,7 @@ def lines(stored) -> list[dict]:
 
 def test_a_query_added_while_running_starts_empty(spark, tmp_path):
     feed = tmp_path / "feed"
-    cancelled = ContinuousQuery("cancelled", statuses=("CANCELLED",), endpoint="/review")
+    cancelled = ContinuousQuery("cancelled", statuses=("CANCELLED",), endpoint="/../to check/[x]")
     service = QueryService(spark, f"{tmp_path}/service")
     service.register(ALL_ORDERS)
     deliver(feed, "row_changes", [change(1, 7, "insert", order(status="CANCELLED"))])
@@ -41,7 +41,8 @@ def test_a_query_added_while_running_starts_empty(spark, tmp_path):
         [("all-orders", 1, "added"), ("all-orders", 2, "updated"), ("cancelled", 2, "added")],
     )
     assert_same_rows(service.results(), [("all-orders", 7), ("cancelled", 7)])
-    assert [body["query_id"] for body in lines(service.outbox("/review"))] == ["cancelled"]
+    sent = lines(service.outbox(cancelled.endpoint))
+    assert [body["query_id"] for body in sent] == ["cancelled"]
 
 
 def test_an_id_is_registered_once(spark, tmp_path):
