@@ -106,7 +106,7 @@ def with_matching_queries(orders: DataFrame, registry: DataFrame, along: str) ->
 
 
 def fan_out(log: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per query and order write that matches it, judged by that write alone."""
+    """One row per query and order write that matches it, going by that write alone."""
     columns = ["seq", "op", "id", *RESULT_FIELDS]
     writes = order_changes(log).where("op != 'delete'").selectExpr(*columns).distinct()
     return with_matching_queries(writes, registry, "seq").selectExpr("query_id", *columns)

@@ -128,5 +128,5 @@ def bad_status_moves(snapshot: DataFrame, log: DataFrame) -> DataFrame:
         WHEN to_status IN (from_status, '{_EXIT_STATUS}') THEN NULL
         WHEN (from_status, to_status) IN {_FORWARD_MOVES} THEN NULL
         ELSE 'bad_move' END"""
-    judged = status_moves(snapshot, log).withColumn("problem", F.expr(problem))
-    return judged.where("problem IS NOT NULL")
+    tested = status_moves(snapshot, log).withColumn("problem", F.expr(problem))
+    return tested.where("problem IS NOT NULL")

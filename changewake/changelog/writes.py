@@ -26,9 +26,9 @@ def _with_defaults(changes: DataFrame, **defaults: Column) -> DataFrame:
     return changes.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
 
 
-def _refused(judged: DataFrame, table: str, fields: tuple[str, ...]) -> DataFrame:
+def _refused(tested: DataFrame, table: str, fields: tuple[str, ...]) -> DataFrame:
     image = f"to_json(struct({', '.join(fields)})) AS image"
-    refused = judged.where("reason IS NOT NULL")
+    refused = tested.where("reason IS NOT NULL")
     columns = ["seq", f"'{table}' AS table_name", "id", "op", "reason", image]
     return refused.selectExpr(*columns).distinct()
 
@@ -39,14 +39,14 @@ def new_customers(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFra
     The first valid insert of an external id counts, unless that id is stored already.
     """
     inserts = customer_changes(log).where("op = 'insert'")
-    judged = _with_defaults(inserts, tier=F.lit(DEFAULT_TIER)).withColumn(
+    tested = _with_defaults(inserts, tier=F.lit(DEFAULT_TIER)).withColumn(
         "reason", first_broken_rule(CUSTOMER_RULES)
     )
-    valid = judged.where("reason IS NULL").select("seq", "id", *CUSTOMER_FIELDS)
+    valid = tested.where("reason IS NULL").select("seq", "id", *CUSTOMER_FIELDS)
     added = first_per_key(valid, ["external_customer_id"], ["seq"]).join(
         stored, "external_customer_id", "left_anti"
     )
-    return added.select("id", *CUSTOMER_FIELDS), _refused(judged, CUSTOMERS_TABLE, CUSTOMER_FIELDS)
+    return added.select("id", *CUSTOMER_FIELDS), _refused(tested, CUSTOMERS_TABLE, CUSTOMER_FIELDS)
 
 
 def apply_writes(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,13 +56,13 @@ def apply_writes(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFram
     update with a valid status sets that status and stamps `updated_at` with its commit time.
     """
     status_rules = [rule for rule in ORDER_RULES if rule.column_name == "status"]
-    judged = _with_defaults(order_changes(log), currency=F.lit(DEFAULT_CURRENCY)).withColumn(
+    tested = _with_defaults(order_changes(log), currency=F.lit(DEFAULT_CURRENCY)).withColumn(
         "reason",
         F.when(F.expr("op = 'insert'"), first_broken_rule(ORDER_RULES))
         .when(F.expr("op = 'update'"), first_broken_rule(status_rules))
         .otherwise("unsupported_operation"),
     )
-    valid = judged.where("reason IS NULL").drop("reason")
+    valid = tested.where("reason IS NULL").drop("reason")
     image = f"struct({', '.join(ORDER_FIELDS)})"
     creations = "if(op = 'update', NULL, seq)"
     outcomes = materialize(
@@ -83,7 +83,7 @@ def apply_writes(stored: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFram
         .withColumn("status", F.coalesce("patch.status", "status"))
         .withColumn("updated_at", F.coalesce("patch.commit_ts", "updated_at"))
     )
-    refused = judged.unionByName(_conflicts(valid, outcomes))
+    refused = tested.unionByName(_conflicts(valid, outcomes))
     return changed.select("id", *ORDER_FIELDS), _refused(refused, ORDERS_TABLE, ORDER_FIELDS)
 
 

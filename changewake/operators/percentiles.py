@@ -18,6 +18,9 @@ from changewake.operators.skew import fits_broadcast, lookup
 from changewake.settings import SORTED_VALUES
 from changewake.storage.scratch import Materialized, materialize
 
+# Enough to part the microseconds of a typical latency cell, which then needs no further scan.
+_FEWEST_SLICES = 8_192
+
 
 class Total(NamedTuple):
     """A further figure per group that the first scan computes: `sum`, `min` or `max` of `value`."""
@@ -129,7 +132,7 @@ def _histogram(values: DataFrame, keys: Sequence[str], totals: dict[str, Total])
 def _subdivide(
     values: DataFrame, keys: Sequence[str], level: Materialized, sortable: int
 ) -> DataFrame:
-    """Cut each mixed range into its single values, or into `sortable` slices if it has more."""
+    """Cut each mixed range into its single values, or into slices if it has too many to sort."""
     mixed = level.rows.where("_low < _high").selectExpr(
         *keys, "_cell", "value_count", "_below", "_size", "_low AS _from", "_high AS _to"
     )
@@ -138,7 +141,8 @@ def _subdivide(
     else:
         counted = values.groupBy(*keys, "_cell", "_value").agg(F.expr("count(*) AS _copies"))
     inside = lookup(counted, mixed, [*keys, "_cell"], "xxhash64(_value)", table_size=level.size)
-    piece = f"if(_size <= {sortable}, _value, width_bucket(_value, _from, _to, {sortable}))"
+    slices = f"least({sortable}, greatest({_FEWEST_SLICES}, 16 * _size div {sortable}))"
+    piece = f"if(_size <= {sortable}, _value, width_bucket(_value, _from, _to, {slices}))"
     pieces = (
         inside.where("_value BETWEEN _from AND _to")
         .groupBy(*keys, "_cell", "value_count", "_below", F.expr(f"{piece} AS _piece"))

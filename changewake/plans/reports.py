@@ -116,7 +116,7 @@ def latency_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_anomaly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every five-second window, judged against its approach's usual latency."""
+    """Every five-second window, compared with its approach's usual latency."""
     return trends.anomaly_windows(_events(spark, data_dir))
 
 

@@ -67,7 +67,7 @@ class QueryService:
     Everything lives under `path`: the registry, the saved position, which queries hold which
     order, the table `moves` of all result changes, a folder of JSON bodies per endpoint, and a JSON
     log for each query in `logged`. An order's changes must arrive in `seq` order from batch to
-    batch; one at or below the order's last `seq` is taken for a repeat.
+    batch. One at or below the order's last `seq`, normally a repeat, goes to the table `skipped`.
     """
 
     def __init__(self, spark: SparkSession, path: str, logged: Collection[str] = ()):
@@ -75,6 +75,7 @@ class QueryService:
         self.path = path
         self.logged = logged
         self.moves = Table(spark, f"{path}/moves", _MOVES)
+        self.skipped = Table(spark, f"{path}/skipped", "id bigint, seq bigint")
         self._members = KeyedTable(spark, f"{path}/members", _MEMBERS, ["id"], ["seq"])
         self._registry = Registry(spark, f"{path}/registry")
 
@@ -98,7 +99,8 @@ class QueryService:
 
     def outbox(self, endpoint: str) -> Table:
         """The JSON bodies sent to an endpoint, one per line."""
-        return self._lines(f"endpoint-{safe_name(endpoint.removeprefix('/'))}")
+        kind = "endpoint" if endpoint.startswith("/") else "sink"
+        return self._lines(f"{kind}-{safe_name(endpoint.removeprefix('/'))}")
 
     def log(self, query_id: str) -> Table:
         """The result changes of a logged query, one JSON object per line."""
@@ -115,33 +117,38 @@ class QueryService:
         queries = [*map(query_from_settings, self._registry.for_batch(tag))] or [_MATCH_NOTHING]
         endpoints = {query.endpoint for query in queries} - {None}
         logged = [query for query in queries if query.query_id in self.logged]
-        judged = materialize(self._judge(changes, queries, tag)).rows
+        step = materialize(self._match(changes, queries, tag), stale=F.count_if("stale"))
+        tested = step.rows.where("NOT stale")
+        if step.metrics["stale"]:
+            self.skipped.append(step.rows.where("stale"), tag)
 
         def send(endpoint: str) -> None:
-            moves = _moves(judged, queries, lambda query: query.endpoint == endpoint)
+            moves = _moves(tested, queries, lambda query: query.endpoint == endpoint)
             self.outbox(endpoint).append(_bodies(moves, endpoint), tag)
 
         def write_log(query: ContinuousQuery) -> None:
-            moves = _moves(judged, queries, lambda other: other is query)
+            moves = _moves(tested, queries, lambda other: other is query)
             entries = _as_json(moves, ["seq", "change", "id", *RESULT_FIELDS])
             self.log(query.query_id).append(entries, tag)
 
         together(
             self.spark,
-            lambda: self.moves.append(_moves(judged, queries, lambda _: True), tag),
-            lambda: self._members.merge(_members(judged, queries), tag),
+            lambda: self.moves.append(_moves(tested, queries, lambda _: True), tag),
+            lambda: self._members.merge(_members(tested, queries), tag),
             *[partial(send, endpoint) for endpoint in endpoints],
             *[partial(write_log, query) for query in logged],
         )
 
-    def _judge(self, changes: DataFrame, queries: Sequence[ContinuousQuery], tag: str) -> DataFrame:
+    def _match(self, changes: DataFrame, queries: Sequence[ContinuousQuery], tag: str) -> DataFrame:
         """Each new change, with whether query n held its order before (`was_n`) and after (`is_n`).
 
         `is_n` is null for a change that the query does not see. Commit times can step back, so the
         previous change is not the same one for every query.
         """
         verdicts = {
-            f"is_{n}": F.expr(f"if({query.sees_sql}, op != 'delete' AND {query.matches_sql}, NULL)")
+            f"is_{n}": F.expr(
+                f"if(NOT stale AND {query.sees_sql}, op != 'delete' AND {query.matches_sql}, NULL)"
+            )
             for n, query in enumerate(queries)
         }
         held_before = [
@@ -152,12 +159,12 @@ class QueryService:
         orders = KeySplit.measure(changes, ["id"], "seq")
         fresh = (
             orders.join(changes.distinct(), saved.withColumnRenamed("seq", "saved_seq"), "left")
-            .where("saved_seq IS NULL OR seq > saved_seq")
+            .withColumn("stale", F.expr("(seq <= saved_seq) IS TRUE"))
             .withColumns(verdicts)
         )
         folds = {f"was_{n}": previous(f"is_{n}") for n in range(len(queries))}
         return orders.scan(fresh, **folds).selectExpr(
-            "id", "seq", *RESULT_FIELDS, *verdicts, *held_before
+            "id", "seq", "stale", *RESULT_FIELDS, *verdicts, *held_before
         )
 
 
@@ -174,7 +181,7 @@ def _bodies(moves: DataFrame, endpoint: str) -> DataFrame:
 
 
 def _moves(
-    judged: DataFrame, queries: Sequence[ContinuousQuery], wanted: Callable[[ContinuousQuery], bool]
+    tested: DataFrame, queries: Sequence[ContinuousQuery], wanted: Callable[[ContinuousQuery], bool]
 ) -> DataFrame:
     """One row per change and wanted query whose result it adds to, updates or deletes from."""
     per_query = [
@@ -186,15 +193,15 @@ def _moves(
         AS (query_id, endpoint, was_inside, inside)"""
     change = """CASE WHEN inside THEN if(was_inside, 'updated', 'added')
         WHEN NOT inside AND was_inside THEN 'deleted' END"""
-    verdicts = judged.selectExpr("id", "seq", *RESULT_FIELDS, stacked)
+    verdicts = tested.selectExpr("id", "seq", *RESULT_FIELDS, stacked)
     return verdicts.withColumn("change", F.expr(change)).where("change IS NOT NULL")
 
 
-def _members(judged: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
+def _members(tested: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
     """Each changed order's last `seq`, and the queries that hold it afterwards."""
     holders = ", ".join(
         f"if(coalesce(is_{n}, was_{n}), {sql_text(query.query_id)}, NULL)"
         for n, query in enumerate(queries)
     )
-    last = last_per_key(judged.drop(*RESULT_FIELDS), ["id"], ["seq"])
+    last = last_per_key(tested.drop(*RESULT_FIELDS), ["id"], ["seq"])
     return last.selectExpr("id", "seq", f"array_compact(array({holders})) AS queries")

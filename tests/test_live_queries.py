@@ -41,10 +41,24 @@ def test_a_query_added_while_running_starts_empty(spark, tmp_path):
         [("all-orders", 1, "added"), ("all-orders", 2, "updated"), ("cancelled", 2, "added")],
     )
     assert_same_rows(service.results(), [("all-orders", 7), ("cancelled", 7)])
+    assert_same_rows(service.skipped.read(), [(7, 1)])
     sent = lines(service.outbox(cancelled.endpoint))
     assert [body["query_id"] for body in sent] == ["cancelled"]
 
 
+def test_many_queries_share_endpoints_whose_names_are_alike(spark, tmp_path):
+    endpoints = ["/hook", "hook"]
+    service = QueryService(spark, f"{tmp_path}/service")
+    service.configure(
+        ContinuousQuery(f"q{n}", Decimal(n), endpoint=endpoints[n % 2]) for n in range(120)
+    )
+    feed = deliver(tmp_path / "feed", "row_changes", [change(1, 7, "insert", order("100"))])
+    finish(service.start(read_feed(spark, feed, "row_changes")))
+    for first, endpoint in enumerate(endpoints):
+        told = sorted(body["query_id"] for body in lines(service.outbox(endpoint)))
+        assert told == sorted(f"q{n}" for n in range(first, 101, 2))
+
+
 def test_an_id_is_registered_once(spark, tmp_path):
     query = ContinuousQuery("rush", Decimal("200.50"), ("PAID",), None, at(0.000001))
     QueryService(spark, str(tmp_path)).register(query)

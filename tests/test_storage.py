@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -91,3 +92,9 @@ def test_work_folders_lie_in_the_configured_folder_and_only_they_are_removed(spa
     assert lasting.startswith(root) and passing.startswith(root)
     assert Path(lasting.removeprefix("file:")).exists()
     assert not Path(passing.removeprefix("file:")).exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
