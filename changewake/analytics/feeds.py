@@ -126,7 +126,7 @@ def latency_by_hop(records: DataFrame) -> DataFrame:
 
 
 def wire_cost(
-    transactions: DataFrame, records: DataFrame, frames: DataFrame, requests: DataFrame
+    transactions: DataFrame, records: DataFrame, requests: DataFrame, frames: DataFrame
 ) -> DataFrame:
     """Bytes that each feed transferred per row change, broken and repeated messages included."""
 

@@ -5,11 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from changewake.analytics import feeds, structure
 from changewake.changelog import quality
 from changewake.concurrency import together
+from changewake.sources.messages import spread_for_decoding
 from changewake.sources.tables import read_table, read_tables
 from changewake.storage.scratch import work_folder
 from changewake.storage.tables import save
 
 
+def _feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [spread_for_decoding(scan) for scan in read_tables(spark, data_dir, *names)]
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-null and check rules that captured orders and customers break."""
     return quality.constraint_violations(read_table(spark, data_dir, "row_changes"))
@@ -46,14 +51,13 @@ def table_structure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_change_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both JSON feeds as one typed change table without redeliveries."""
-    tables = read_tables(spark, data_dir, "wal_transactions", "topic_records")
+    tables = _feeds(spark, data_dir, "wal_transactions", "topic_records")
     return feeds.load_change_feeds(*tables, work_folder(spark, "changes"))
 
 
 def replica_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the transaction feed and the broker topic disagree."""
-    tables = read_tables(spark, data_dir, "wal_transactions", "topic_records")
-    return feeds.replica_divergence(*tables)
+    return feeds.replica_divergence(*_feeds(spark, data_dir, "wal_transactions", "topic_records"))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +67,10 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_latency_by_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker route's latency, split into connector, broker and consumer."""
-    return feeds.latency_by_hop(read_table(spark, data_dir, "topic_records"))
+    return feeds.latency_by_hop(*_feeds(spark, data_dir, "topic_records"))
 
 
 def wire_bytes_per_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that each raw feed transfers per row change."""
-    names = ("wal_transactions", "topic_records", "replication_frames", "webhook_requests")
-    return feeds.wire_cost(*read_tables(spark, data_dir, *names))
+    in_json = _feeds(spark, data_dir, "wal_transactions", "topic_records", "webhook_requests")
+    return feeds.wire_cost(*in_json, read_table(spark, data_dir, "replication_frames"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changewake.concurrency import together
 from changewake.model import TOPIC_APPROACH
 from changewake.settings import files_per_batch
+from changewake.sources.messages import spread_for_decoding
 from changewake.sources.tables import read_table, table_path
 from changewake.storage.observations import ObservationTable
 from changewake.storage.scratch import work_folder
@@ -114,13 +115,13 @@ def reset_approach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each feed the consumers set aside, by reason, and when."""
-    verdicts = [
-        consumer.decode(read_table(spark, data_dir, consumer.feed)).selectExpr(
-            f"'{consumer.feed}' AS feed", "problem AS reason", "received_at"
-        )
-        for consumer in (WalConsumer(), TopicConsumer(), WebhookConsumer(), FrameConsumer())
-    ]
-    rejects = reduce(DataFrame.union, verdicts).where("reason IS NOT NULL")
+
+    def problems(consumer: Consumer) -> DataFrame:
+        decoded = consumer.decode(spread_for_decoding(read_table(spark, data_dir, consumer.feed)))
+        return decoded.selectExpr(f"'{consumer.feed}' AS feed", "problem AS reason", "received_at")
+
+    consumers = (WalConsumer(), TopicConsumer(), WebhookConsumer(), FrameConsumer())
+    rejects = reduce(DataFrame.union, map(problems, consumers)).where("reason IS NOT NULL")
     return rejects.groupBy("feed", "reason").agg(
         F.expr("count(*) AS messages"),
         F.expr("min(received_at) AS first_at"),

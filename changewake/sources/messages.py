@@ -1,4 +1,4 @@
-"""Strict JSON parsing for raw messages, which may be cut, foreign or of the wrong shape."""
+"""Parsing of raw messages, which may be cut, foreign or of the wrong shape."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,19 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_TASKS_PER_SPLIT = 8
+
+
+def spread_for_decoding(scan: DataFrame) -> DataFrame:
+    """Share out a scan of messages if its few splits would leave most cores idle.
+
+    Messages compress so well that one small file can be minutes of parsing. A scan with enough
+    splits is left alone, so large inputs are never shuffled for this.
+    """
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if 0 < 2 * splits <= cores:
+        return scan.repartition(min(cores, _TASKS_PER_SPLIT * splits))
+    return scan
 
 
 def evaluated_once(value: Column) -> Column:

@@ -18,6 +18,7 @@ from changewake.concurrency import together
 from changewake.functions.text import tagged
 from changewake.functions.times import millis_between
 from changewake.sources import frames, topic, wal, webhook
+from changewake.sources.messages import spread_for_decoding
 from changewake.sources.tables import read_feed
 from changewake.storage.observations import ObservationTable
 from changewake.storage.tables import KeyedTable
@@ -60,8 +61,11 @@ class Consumer(ABC):
     ) -> StreamingQuery:
         """Consume a stream into `table`, from where the folder `position` says it had got to."""
         progress = f"{position}/{self.feed}-{table.generation(self.approach)}"
-        store = partial(self._store, table, progress)
-        return start_stream(self.decode(deliveries), store, f"{progress}/offsets", interval)
+
+        def store(batch: DataFrame, tag: str) -> None:
+            self._store(table, progress, self.decode(spread_for_decoding(batch)), tag)
+
+        return start_stream(self._wanted(deliveries), store, f"{progress}/offsets", interval)
 
     def stored(self, table: ObservationTable) -> DataFrame:
         """The observations that this consumer has stored in `table`, with their origin."""
@@ -72,6 +76,10 @@ class Consumer(ABC):
         rejects = self._own_rows(table).where("rejected")
         return rejects.select(*self.origin, "observed_at", "problem", "message")
 
+    def _wanted(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries that concern this consumer, as a filter that reaches the scan."""
+        return deliveries
+
     def _own_rows(self, table: ObservationTable) -> DataFrame:
         return table.read_details(self.approach).where(F.col("feed") == self.feed)
 
@@ -156,15 +164,18 @@ class TopicConsumer(Consumer):
             return f"""if(to_json({value}) IN ('0', '0.0', '""'), NULL, string({value}))"""
 
         ids = [unless_blank("envelope.after.id"), unless_blank("envelope.ts_ms"), "'unknown'"]
-        records = deliveries.where(F.col("topic") == self.topic).where("record_value IS NOT NULL")
         return self._observed(
-            topic.parse_envelopes(records),
+            topic.parse_envelopes(self._wanted(deliveries)),
             source_event_id=F.coalesce(*map(F.expr, ids)),
             payload_bytes=F.octet_length("record_value"),
             operation=F.col("envelope.op"),
             notes=tagged(model.TOPIC_NOTES, F.col("run_label")),
         )
 
+    def _wanted(self, deliveries: DataFrame) -> DataFrame:
+        own_topic = deliveries.where(F.col("topic") == self.topic).drop("record_key", "broker_ts")
+        return own_topic.where("record_value IS NOT NULL")
+
 
 class WebhookConsumer(Consumer):
     """One observation per accepted request. Those of the filtered endpoint name their query."""

@@ -11,7 +11,7 @@ from changewake.sources.tables import read_table
 from changewake.storage.scratch import work_folder
 from changewake.streaming.runner import finish
 
-_FEWEST_FILE_ROWS = 10_000
+_FEWEST_FILE_ROWS = 5_000
 _MOST_FILE_ROWS = 5_000_000
 # Jobs consult their stored state once per batch, so a backfill is cheapest in few large ones.
 _MOST_BATCHES = 16

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from changewake.plans import audits, monitoring, named_queries, orders, reports
+from changewake.sources.messages import spread_for_decoding
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -48,3 +49,8 @@ def test_newest_rows_are_limited_before_the_shuffle(spark, small_dir):
 
 def test_each_message_is_parsed_once(spark, small_dir):
     assert plan_of(audits.replica_divergence(spark, small_dir)).count("from_json") == 2
+
+
+def test_a_scan_with_enough_splits_is_not_shuffled_for_decoding(spark):
+    scan = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
+    assert spread_for_decoding(scan) is scan
