@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewake.analytics.latency import PERCENTILES, latency_figures, window_medians
 from changewake.analytics.listings import last_day, newest_first, resolve_now
-from changewake.analytics.throughput import newest_throughput, throughput
+from changewake.analytics.throughput import newest_throughput
 from changewake.concurrency import together
 from changewake.functions.text import line_count
 from changewake.model import APPROACHES
@@ -17,6 +17,7 @@ from changewake.monitoring.slots import latest_poll
 from changewake.operators.percentiles import Total, exact_percentiles
 from changewake.sources.tables import parameter_rows
 from changewake.storage.folders import Folder
+from changewake.storage.scratch import materialize, scratch_scope
 from changewake.storage.tables import save
 
 SAMPLE_ROWS = 200
@@ -30,18 +31,27 @@ def refresh_dashboard(
     `labels` lists every label on offer. `latency`, `throughput`, `samples` and `headline` cover
     the selected labels, by default all. `now` defaults to the newest observation's time.
     """
+    spark = events.sparkSession
     recent = last_day(events, resolve_now(events, now))
     shown = recent if labels is None else recent.where(F.col("label").isin(*labels))
-    timed = shown.where("latency_ms IS NOT NULL")
-    panels = {
-        "headline": lambda: headline(shown),
-        "labels": lambda: recent.select("label").distinct().orderBy("label"),
-        "latency": lambda: window_medians(timed, "label").drop("events"),
-        "throughput": lambda: throughput(shown, by=["label"]),
-        "samples": lambda: shown.orderBy(*newest_first()).limit(SAMPLE_ROWS),
-    }
-    writes = [lambda name=name: save(panels[name](), f"{target}/{name}") for name in panels]
-    return together(events.sparkSession, *writes)[0]
+
+    def write_charts() -> None:
+        windows = materialize(window_medians(shown, "label")).rows
+        on_offer = (windows if labels is None else recent).select("label").distinct()
+        charts = {
+            "labels": on_offer.orderBy("label"),
+            "latency": windows.where("timed_events > 0").drop("events"),
+            "throughput": windows.selectExpr("label", "window_start", "events AS events_in_window"),
+        }
+        together(spark, *[partial(save, rows, f"{target}/{name}") for name, rows in charts.items()])
+
+    with scratch_scope():
+        return together(
+            spark,
+            lambda: save(headline(shown), f"{target}/headline"),
+            lambda: save(shown.orderBy(*newest_first()).limit(SAMPLE_ROWS), f"{target}/samples"),
+            write_charts,
+        )[0]
 
 
 def headline(labelled: DataFrame) -> DataFrame:

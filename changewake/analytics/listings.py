@@ -35,7 +35,7 @@ def recent_observations(
 ) -> DataFrame:
     """The newest `rows` observations of the last day."""
     recent = last_day(events, resolve_now(events, now))
-    return top_rows(recent, ["unix_micros(observed_at)", "id"], rows)
+    return top_rows(recent, ["observed_at", "id"], rows)
 
 
 def latest_per_approach(events: DataFrame, rows: int = 5) -> DataFrame:

@@ -7,31 +7,37 @@ from pyspark.sql import functions as F
 
 from changewake.functions.numbers import log_scale_cell
 
+# Per column type: the SQL functions that turn a value into a bigint, and back.
+_AS_NUMBER = {"timestamp": ("unix_micros", "timestamp_micros"), "bigint": ("bigint", "bigint")}
+
 
 def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The `count` rows with the greatest values of the bigint SQL expressions `order`.
+    """The `count` rows with the greatest values of the bigint or timestamp columns `order`.
 
     A plain top-k sends `count` rows from every task to a single one. Here histograms first close in
-    on the last place, until at most twice `count` candidates are left for that task.
+    on the last place, until at most twice `count` candidates are left for that task. The bounds are
+    constants, so each further scan skips more of the files.
     """
     certain, undecided, places = ["false"], "true", count
-    positions, origin = list(order), 0
-    while positions:
-        position = positions[0]
-        for cell in _cells_from_top(rows.where(undecided), position, origin):
+    columns, origin = list(order), 0
+    while columns:
+        column = columns[0]
+        number, value = _AS_NUMBER[dict(rows.dtypes)[column]]
+        for cell in _cells_from_top(rows.where(undecided), f"{number}({column})", origin):
             if cell.size >= places:
                 break
             places -= cell.size
         else:
             break
-        certain.append(f"{undecided} AND {position} > {cell.high}")
-        undecided += f" AND {position} BETWEEN {cell.low} AND {cell.high}"
+        certain.append(f"{undecided} AND {column} > {value}({cell.high})")
+        undecided += f" AND {column} BETWEEN {value}({cell.low}) AND {value}({cell.high})"
         if cell.size <= count:
             break
-        positions, origin = (positions, cell.high) if cell.low < cell.high else (positions[1:], 0)
+        # Look closer at the same column, or go on to the next if the whole cell is a tie.
+        columns, origin = (columns, cell.high) if cell.low < cell.high else (columns[1:], 0)
 
     candidates = rows.where(" OR ".join([*certain, undecided]))
-    return candidates.orderBy(*[F.expr(position).desc() for position in order]).limit(count)
+    return candidates.orderBy(*map(F.desc, order)).limit(count)
 
 
 def _cells_from_top(rows: DataFrame, position: str, origin: int) -> list[Row]:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewake.analytics import delivery, runs
+from changewake.analytics import delivery, runs, scorecard
 from changewake.concurrency import together
+from changewake.plans.monitoring import run_overhead_report
 from changewake.sources.tables import read_table, read_tables
 from changewake.storage.observations import ObservationTable
 from changewake.storage.scratch import work_folder
@@ -52,6 +53,16 @@ def capture_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.completeness(*tables)
 
 
+def run_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which runs were complete, measured and safe, and can therefore be compared."""
+    evidence = together(
+        spark,
+        lambda: capture_completeness(spark, data_dir),
+        lambda: run_overhead_report(spark, data_dir),
+    )
+    return scorecard.run_scorecard(*evidence)
+
+
 def capture_gap_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the log that each approach missed and should replay."""
     return delivery.gap_episodes(*read_tables(spark, data_dir, "row_changes", "benchmark_events"))

@@ -30,13 +30,17 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_json_object(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
+def with_json_object(
+    rows: DataFrame, text: str, members: Sequence[str], lists: Sequence[str] = ()
+) -> DataFrame:
     """Add `message`: the wanted members of `text`, or null unless it is exactly one JSON object.
 
     Members are VARIANT values, which keep their JSON type and tell null from missing. Other
-    members are skipped without being built.
+    members are skipped without being built. Those in `lists` must be JSON arrays if they are given,
+    and are read element by element, so that the size limit of one VARIANT does not apply to them.
     """
-    fields = ", ".join(f"`{member}` variant" for member in members)
+    kinds = dict.fromkeys(members, "variant") | dict.fromkeys(lists, "array<variant>")
+    fields = ", ".join(f"`{member}` {kind}" for member, kind in kinds.items())
     # Nested in an outer object, trailing text is an error instead of being ignored.
     nested = F.concat(F.lit('{"root":'), text, F.lit("}"))
     parsed = F.from_json(nested, f"root struct<{fields}>, broken string", _STRICT)

@@ -13,14 +13,14 @@ _CHANGE = (
 
 
 def parse_transactions(transactions: DataFrame) -> DataFrame:
-    """Add `readable` (the payload is a JSON object), `commit_ts` and the list `elements`."""
-    parsed = with_json_object(transactions, "payload", ["timestamp", "change"])
+    """Add `readable` (the payload is well formed), `commit_ts` and the list `elements`."""
+    parsed = with_json_object(transactions, "payload", ["timestamp"], lists=["change"])
     parsed = parsed.withColumn("time_text", F.expr("try_cast(message.timestamp AS string)"))
     return parsed.withColumns(
         {
             "readable": F.expr("message IS NOT NULL"),
             "commit_ts": parse_time_text(F.col("time_text")),
-            "elements": F.expr("try_cast(message.change AS array<variant>)"),
+            "elements": F.col("message.change"),
         }
     ).drop("message", "time_text")
 
@@ -70,7 +70,7 @@ def typed_changes(transactions: DataFrame) -> DataFrame:
         )
         .withColumn(
             "problem",
-            F.expr("""CASE WHEN NOT readable THEN 'not_json_object'
+            F.expr("""CASE WHEN NOT readable THEN 'malformed_message'
                 WHEN op IS NULL OR op NOT IN ('insert', 'update', 'delete') THEN 'unknown_operation'
                 WHEN id IS NULL THEN 'no_id' END"""),
         )

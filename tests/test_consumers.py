@@ -94,7 +94,7 @@ def test_tolerant_form_sizes_each_change_alone(spark):
 def test_rejects_are_stored_and_counted_with_their_reason(spark, tmp_path):
     # Every message is made up, and broken on purpose.
     topic = {"topic": "dbserver1.public.orders", "partition_no": 0, "record_offset": 1}
-    payloads = ["keepalive", "[]", '{"change": [{}, {}]}']
+    payloads = ["keepalive", "[]", '{"change": 5}', '{"change": [{}, {}]}']
     values = [None, '{"op"', '{"payload": null}']
     feeds = {
         "wal_transactions": [{"payload": payload} for payload in payloads],
@@ -112,7 +112,7 @@ def test_rejects_are_stored_and_counted_with_their_reason(spark, tmp_path):
     assert_same_rows(
         capture.rejected_messages(spark, data_dir).select("feed", "reason", "messages"),
         [
-            ("wal_transactions", "not_json_object", 2),
+            ("wal_transactions", "malformed_message", 3),
             ("wal_transactions", "no_commit_time", 1),
             ("topic_records", "not_json_object", 1),
             ("topic_records", "no_envelope", 1),

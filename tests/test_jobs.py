@@ -129,6 +129,7 @@ def test_loading_feeds_again_adds_only_what_is_new(spark, odd_dir, tmp_path):
     rejected = as_rows(load(spark, f"{tmp_path}/rejected"))
     assert len(rejected) == len(set(rejected))
     reasons = {"not_json_object", "no_envelope", "unknown_operation", "no_id", "no_position"}
+    reasons.add("malformed_message")
     assert {reason for *_, reason, _ in rejected} == reasons
 
 

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from changewake.analytics.listings import recent_observations
 from changewake.plans import audits, monitoring, named_queries, orders, reports
 from changewake.sources.messages import spread_for_decoding
+from changewake.sources.tables import read_table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -47,6 +49,11 @@ def test_newest_rows_are_limited_before_the_shuffle(spark, small_dir):
     assert "row_number(), 5, Partial" in plan_of(reports.latest_per_approach(spark, small_dir))
 
 
+def test_the_cutoff_of_a_large_top_k_reaches_the_scan(spark, small_dir):
+    plan = plan_of(recent_observations(read_table(spark, small_dir, "benchmark_events"), rows=20))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observed_at", plan)
+
+
 def test_each_message_is_parsed_once(spark, small_dir):
     assert plan_of(audits.replica_divergence(spark, small_dir)).count("from_json") == 2
 
