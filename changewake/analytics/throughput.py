@@ -109,7 +109,7 @@ def backlog(events: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
         report.selectExpr("approach", "tick", "0L", "true")
     )
     # At one tick, the step comes before the row that reports on it.
-    in_time = KeySplit.measure(steps.rows, ["approach"], "tick + bigint(reported)", steps.size)
+    in_time = KeySplit.measure(timeline, ["approach"], "tick + bigint(reported)")
     return (
         in_time.scan(timeline, in_flight=sum_before("delta"))
         .where("reported")

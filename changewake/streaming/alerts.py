@@ -71,7 +71,8 @@ class DeliveryAlerts:
         nearby = touched_by(arrivals, "commit_millis")
         writes = arrivals.where("seq IS NOT NULL").select(*_WRITE, "seq", "commit_ts")
         standing = self._alerts.read(without=tag, where=nearby).where("outcome IS NOT NULL")
-        sightings = self._arrivals.read().where(nearby).where("seq IS NULL")
+        so_far = self._arrivals.read().where(nearby)
+        sightings = so_far.where("seq IS NULL")
 
         stored = [f"bool_or(approach <=> '{name}') AS {name}_alerted" for name in APPROACHES] + [
             f"min(if(approach = '{name}', first_observed_at, NULL)) AS {name}_stored"
@@ -88,7 +89,7 @@ class DeliveryAlerts:
         first = F.col("first_observed_at")
         deadline = add_seconds("commit_ts", self.allowed_seconds)
         return (
-            KeySplit.measure(writes, _WRITE, "seq")
+            KeySplit.measure(so_far.where("seq IS NOT NULL"), _WRITE, "seq")
             .join(candidates, firsts, "left")
             .selectExpr(
                 *writes.columns,

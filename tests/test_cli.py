@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,9 @@ from changewake.sources.tables import table_path
 from changewake.storage.observations import ObservationTable
 from changewake.storage.tables import load
 from changewake.store import Store
-from changewake.streaming.alerts import SlotAlerts
+from changewake.streaming.alerts import DeliveryAlerts, SlotAlerts
 from changewake.streaming.reactions import QueryService, as_reactions
-from changewake.streaming.replicas import Replica
+from changewake.streaming.replicas import QueryTotals, Replica
 from tests.compare import assert_matches_sql, assert_same_rows
 
 EXAMPLE_CONFIG = Path(__file__).parent.parent / "examples" / "standing_queries.json"
@@ -64,6 +65,19 @@ def test_queries_from_a_configuration_file(spark, run, small_dir, tmp_path):
     assert_matches_sql(reactions, small_dir, plain_sql("continuous_query_reactions"))
 
 
+def test_sql_commands(spark, run, small_dir, tmp_path):
+    run("add-sql", "size", "SELECT count(*) AS n FROM orders", folder=tmp_path / "service")
+    run("run-sql", data=small_dir, folder=tmp_path / "service", output=tmp_path / "out")
+    statement = f"""SELECT 'size' AS query_id, json_object('n', count(*))::VARCHAR AS result
+        FROM ({plain_sql("current_orders")})"""
+    assert_matches_sql(load(spark, f"{tmp_path}/out"), small_dir, statement)
+
+
+def test_the_broker_command_needs_exactly_one_destination(run, tmp_path):
+    with pytest.raises(SystemExit):
+        run("ingest-broker", servers="broker.invalid", position=tmp_path)
+
+
 def test_store_commands(spark, run, small_dir, tmp_path):
     run("init-store", folder=tmp_path, data=small_dir)
     run("apply-writes", folder=tmp_path, data=small_dir)
@@ -108,7 +122,12 @@ def test_reports_print(run, small_dir, words, shown):
 
 @pytest.mark.parametrize(
     ("job", "kind", "query"),
-    [("orders", Replica, "current_orders"), ("slot-alerts", SlotAlerts, "stream_slot_alerts")],
+    [
+        ("orders", Replica, "current_orders"),
+        ("totals", partial(QueryTotals, registry=None), "stream_query_totals"),
+        ("slot-alerts", SlotAlerts, "stream_slot_alerts"),
+        ("delivery-alerts", DeliveryAlerts, "stream_unconfirmed_changes"),
+    ],
 )
 def test_follow(spark, run, small_dir, tmp_path, job, kind, query):
     run("follow", job, data=small_dir, folder=tmp_path)
