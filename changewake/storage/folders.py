@@ -69,16 +69,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a small file that appears whole or not at all; fail if it exists already."""
-        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
+        draft, target = f"_draft-{uuid.uuid4().hex}", self / name
         if target.exists():
             raise FileExistsError(target.path)
-        stream = self.file_system.create(draft.hadoop_path, False)
+        stream = self.file_system.create((self / draft).hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.file_system.rename(draft.hadoop_path, target.hadoop_path):
-            raise OSError(f"could not rename {draft.path} to {target.path}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self.file_system.rename((self / name).hadoop_path, (self / new_name).hadoop_path):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
