@@ -139,7 +139,7 @@ def wire_cost(
         )
 
     is_row_frame = "string(substring(frame, 1, 1)) IN ('I', 'U', 'D')"
-    bodies = with_json_object(requests, "body", ["event_id"])
+    bodies = with_json_object(requests, "body", "event_id string")
     costs = [
         cost(
             "wal_transactions",

@@ -1,15 +1,16 @@
 """Parsing of raw messages, which may be cut, foreign or of the wrong shape."""
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+# Standard JSON only, but without the parser's limits on strings, numbers and nesting.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
+    ["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)
+)
+# A member name that no message can know.
+_GUARD = f"guard_{uuid.uuid4().hex}"
 _TASKS_PER_SPLIT = 8
 
 
@@ -30,20 +31,24 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_json_object(
-    rows: DataFrame, text: str, members: Sequence[str], lists: Sequence[str] = ()
-) -> DataFrame:
-    """Add `message`: the wanted members of `text`, or null unless it is exactly one JSON object.
+def json_members(text: Column | str, members: str) -> Column:
+    """A struct of the `members`, given as DDL, of a part of a message that is known to be JSON."""
+    return F.from_json(text, members, _STRICT)
 
-    Members are VARIANT values, which keep their JSON type and tell null from missing. Other
-    members are skipped without being built. Those in `lists` must be JSON arrays if they are given,
-    and are read element by element, so that the size limit of one VARIANT does not apply to them.
+
+def with_json_object(rows: DataFrame, text: str, members: str) -> DataFrame:
+    """Add `message`: the `members` of `text`, or null unless it is exactly one fitting JSON object.
+
+    `members` is DDL. A `string` takes any value, as its JSON text if need be, and a `variant` keeps
+    the value's type. Other members are skipped without being built. Of equal names the last counts.
     """
-    kinds = dict.fromkeys(members, "variant") | dict.fromkeys(lists, "array<variant>")
-    fields = ", ".join(f"`{member}` {kind}" for member, kind in kinds.items())
-    # Nested in an outer object, trailing text is an error instead of being ignored.
-    nested = F.concat(F.lit('{"root":'), text, F.lit("}"))
-    parsed = F.from_json(nested, f"root struct<{fields}>, broken string", _STRICT)
+    # Spark's parser ignores what follows a value. Here the text is a list's first element and the
+    # guard must be the second, which fails if the text holds more values or closes the list.
+    opening, closing = f'{{"{_GUARD}":[', f',{{"{_GUARD}":true}}]}}'
+    schema = f"{_GUARD} array<struct<{members}, {_GUARD} boolean>>, {_GUARD}_error string"
+    options = _STRICT | {"columnNameOfCorruptRecord": f"{_GUARD}_error"}
+    parsed = F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, options)
+    is_whole = f"message.{_GUARD}_error IS NULL AND get(message.{_GUARD}, 1).{_GUARD}"
     return rows.withColumn("message", evaluated_once(parsed)).withColumn(
-        "message", F.expr("if(message.broken IS NULL, message.root, NULL)")
+        "message", F.expr(f"if({is_whole}, get(message.{_GUARD}, 0), NULL)")
     )

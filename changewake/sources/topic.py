@@ -6,44 +6,47 @@ from pyspark.sql import functions as F
 from changewake.functions.numbers import amount_from_base64
 from changewake.functions.times import from_epoch_millis, parse_time_text
 from changewake.model import ORDERS_TOPIC
-from changewake.sources.messages import evaluated_once, with_json_object
+from changewake.sources.messages import evaluated_once, json_members, with_json_object
 
-# The members of an envelope that are read, with their types. Added columns are ignored.
-_MEMBERS = {
-    "op": "string",
-    "ts_ms": "variant",
-    "source": "struct<ts_ms string, lsn string>",
-    "before": "struct<id string>",
+# The members that are read, of an envelope and of the objects in it. Added columns are ignored.
+_ENVELOPE = "op string, ts_ms variant, source string, before string, after string"
+_PARTS = {
+    "source": "ts_ms string, lsn string",
+    "before": "id string",
     "after": (
-        "struct<id variant, customer_id string, amount string, currency string, status string, "
-        "created_at string, updated_at string>"
+        "id variant, customer_id string, amount string, currency string, status string, "
+        "created_at string, updated_at string"
     ),
 }
 
 
-def parse_envelopes(records: DataFrame) -> DataFrame:
-    """Add `envelope`, its `commit_ts` and `connector_ts`, and a `problem` where there is none."""
-    fields = ", ".join(f"{name} {kind}" for name, kind in _MEMBERS.items())
-    bare = ", ".join(
-        f"try_cast(message.{name} AS {kind}) AS {name}" for name, kind in _MEMBERS.items()
-    )
-    envelope = F.expr(f"""CASE
-        WHEN message.payload IS NOT NULL THEN try_cast(message.payload AS struct<{fields}>)
-        WHEN message IS NOT NULL THEN struct({bare}) END""")
-    return (
-        with_json_object(records, "record_value", ["payload", *_MEMBERS])
-        .withColumn("envelope", evaluated_once(envelope))
-        .withColumns(
-            {
-                "commit_ts": from_epoch_millis(F.col("envelope.source.ts_ms")),
-                "connector_ts": from_epoch_millis(F.expr("try_cast(envelope.ts_ms AS string)")),
-                "problem": F.expr("""CASE WHEN record_value IS NULL THEN 'tombstone'
-                    WHEN message IS NULL THEN 'not_json_object'
-                    WHEN envelope IS NULL THEN 'no_envelope' END"""),
-            }
-        )
-        .drop("message")
-    )
+def parse_envelopes(records: DataFrame, *parts: str) -> DataFrame:
+    """Add `envelope`, its `commit_ts` and `connector_ts`, and a `problem` where there is none.
+
+    The envelope's objects are JSON text. Its `source`, and the other `parts` named, are added as
+    columns of their own.
+    """
+    # A null member looks like a missing one, so the few texts that may have one are read again.
+    names_payload = r"""(contains(record_value, 'payload') OR contains(record_value, r'\u006')
+        OR contains(record_value, r'\u007'))
+        AND array_contains(json_object_keys(record_value), 'payload')"""
+    bare = ", ".join(f"message.{member.split()[0]}" for member in _ENVELOPE.split(","))
+    envelope = F.expr(f"""CASE WHEN message.payload IS NOT NULL THEN message.payload
+        WHEN message IS NULL OR {names_payload} THEN NULL ELSE struct({bare}) END""")
+    parsed = with_json_object(records, "record_value", f"payload struct<{_ENVELOPE}>, {_ENVELOPE}")
+    parsed = parsed.withColumn("envelope", evaluated_once(envelope))
+    for part in ("source", *parts):
+        members = json_members(f"envelope.{part}", _PARTS[part])
+        parsed = parsed.withColumn(part, evaluated_once(members))
+    return parsed.withColumns(
+        {
+            "commit_ts": from_epoch_millis(F.col("source.ts_ms")),
+            "connector_ts": from_epoch_millis(F.expr("try_cast(envelope.ts_ms AS string)")),
+            "problem": F.expr(f"""CASE WHEN envelope IS NOT NULL THEN NULL
+                WHEN record_value IS NULL THEN 'tombstone'
+                WHEN {names_payload} THEN 'no_envelope' ELSE 'not_json_object' END"""),
+        }
+    ).drop("message")
 
 
 def typed_changes(records: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
@@ -53,16 +56,16 @@ def typed_changes(records: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
     """
     orders = records.where((F.col("topic") == topic) & F.col("record_value").isNotNull())
     return (
-        parse_envelopes(orders)
-        .withColumn("image", F.expr("if(envelope.op = 'd', NULL, envelope.after)"))
+        parse_envelopes(orders, "before", "after")
+        .withColumn("image", F.expr("if(envelope.op = 'd', NULL, after)"))
         .withColumns(
             {
-                "lsn": F.expr("try_cast(envelope.source.lsn AS bigint)"),
+                "lsn": F.expr("try_cast(source.lsn AS bigint)"),
                 "op": F.expr("""CASE WHEN envelope.op IN ('c', 'r') THEN 'insert'
                     WHEN envelope.op = 'u' THEN 'update'
                     WHEN envelope.op = 'd' THEN 'delete' END"""),
                 "id": F.expr("""try_cast(
-                    if(envelope.op = 'd', envelope.before.id, string(image.id)) AS bigint)"""),
+                    if(envelope.op = 'd', before.id, string(image.id)) AS bigint)"""),
                 "customer_id": F.col("image.customer_id"),
                 "amount": amount_from_base64(F.col("image.amount")),
                 "currency": F.col("image.currency"),

@@ -4,29 +4,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewake.functions.times import parse_time_text
-from changewake.sources.messages import evaluated_once, with_json_object
+from changewake.sources.messages import evaluated_once, json_members, with_json_object
 
 _CHANGE = (
-    "struct<kind string, columnnames array<string>, columnvalues array<string>, "
-    "oldkeys struct<keyvalues array<string>>>"
+    "kind string, schema string, table string, columnnames array<string>, "
+    "columnvalues array<string>, oldkeys struct<keyvalues array<string>>"
 )
 
 
 def parse_transactions(transactions: DataFrame) -> DataFrame:
     """Add `readable` (the payload is well formed), `commit_ts` and the list `elements`."""
-    parsed = with_json_object(transactions, "payload", ["timestamp"], lists=["change"])
-    parsed = parsed.withColumn("time_text", F.expr("try_cast(message.timestamp AS string)"))
+    parsed = with_json_object(transactions, "payload", "timestamp string, change array<string>")
     return parsed.withColumns(
         {
             "readable": F.expr("message IS NOT NULL"),
-            "commit_ts": parse_time_text(F.col("time_text")),
+            "commit_ts": parse_time_text(F.col("message.timestamp")),
             "elements": F.col("message.change"),
         }
-    ).drop("message", "time_text")
+    ).drop("message")
 
 
 def explode_changes(parsed: DataFrame) -> DataFrame:
-    """One row per list `element`, with its `ordinal` and its typed form `change`.
+    """One row per list `element`, as JSON text, with its `ordinal` and its typed form `change`.
 
     A transaction without elements keeps one row, in which all three are null.
     """
@@ -34,7 +33,7 @@ def explode_changes(parsed: DataFrame) -> DataFrame:
     names_last_first = F.expr(f"reverse(slice(change.columnnames, 1, {paired}))")
     return (
         parsed.selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (ordinal, element)")
-        .withColumn("change", evaluated_once(F.expr(f"try_cast(element AS {_CHANGE})")))
+        .withColumn("change", evaluated_once(json_members("element", _CHANGE)))
         .withColumn("names", evaluated_once(names_last_first))
     )
 
@@ -74,6 +73,6 @@ def typed_changes(transactions: DataFrame) -> DataFrame:
                 WHEN op IS NULL OR op NOT IN ('insert', 'update', 'delete') THEN 'unknown_operation'
                 WHEN id IS NULL THEN 'no_id' END"""),
         )
-        .withColumn("message", F.expr("if(problem IS NULL, NULL, nvl(payload, to_json(element)))"))
+        .withColumn("message", F.expr("if(problem IS NULL, NULL, nvl(payload, element))"))
         .drop("readable", "payload", "element", "change", "names")
     )

@@ -31,8 +31,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         {wrong_texts}
         WHEN {_json_type("payload_bytes")} != if(payload_bytes IS NULL, 'VOID', 'BIGINT')
             THEN 'bad_payload_bytes' END"""
+    members = (f"{name} variant" for name in ("event_id", "payload_bytes", *_OPTIONAL_TEXTS))
     return (
-        with_json_object(requests, "body", ["event_id", "payload_bytes", *_OPTIONAL_TEXTS])
+        with_json_object(requests, "body", ", ".join(members))
         .selectExpr(
             "*",
             "try_cast(message.event_id AS string) AS event_id",

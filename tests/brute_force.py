@@ -1,9 +1,11 @@
 """Sequential versions of what SQL cannot state."""
 
 import io
+import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from contextlib import suppress
 from datetime import timedelta
 from decimal import Decimal
 
@@ -94,3 +96,53 @@ def frame_observations(frames: list[dict]) -> list[tuple]:
             notes = f"drasi filtered [high-value-orders]{label}"
             rows.append((frame["frame_id"], True, *measured, notes))
     return rows
+
+
+def json_object(text: str | None) -> dict | None:
+    """The text as a standard JSON object, if it is one."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(text or "", parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def _column_lists(transactions: list[dict], records: list[dict], frames: list[dict]):
+    for row in transactions:
+        for element in (json_object(row["payload"]) or {}).get("change") or []:
+            if isinstance(element, dict) and None not in (element.get("schema"), element.get("table")):
+                table = f"{element['schema']}.{element['table']}"
+                yield "wal_transactions", table, row["received_at"], element.get("columnnames")
+    for row in records:
+        message = json_object(row["record_value"]) or {}
+        envelope = message.get("payload", message)
+        if isinstance(envelope, dict) and isinstance(envelope.get("after"), dict):
+            table = row["topic"].removeprefix("dbserver1.")
+            yield "topic_records", table, row["received_at"], envelope["after"]
+    for row in frames:
+        reader = _FrameReader(row["frame"])
+        with suppress(EOFError):
+            if reader.exactly(5).startswith(b"R"):
+                table, _ = f"{reader.name()}.{reader.name()}", reader.exactly(1)
+                count = reader.number(2)
+                names = [(reader.exactly(1), reader.name(), reader.exactly(8))[1] for _ in range(count)]
+                yield "replication_frames", table, row["received_at"], names
+
+
+def schema_drift(*feeds: list[dict]) -> list[tuple]:
+    """The rows of `feed_schema_drift`, by going through all lists for every column."""
+    tables, rows = defaultdict(list), []
+    for feed, table, received, names in _column_lists(*feeds):
+        if names:
+            tables[feed, table].append((received, set(names)))
+    for key, lists in tables.items():
+        for name in set().union(*(names for _, names in lists)):
+            seen = sorted(received for received, names in lists if name in names)
+            before = sum(received < seen[0] for received, _ in lists)
+            after = sum(received > seen[-1] for received, _ in lists)
+            rows.append((*key, name, len(seen), seen[0], seen[-1], before, after))
+    return rows

@@ -55,7 +55,10 @@ def test_the_cutoff_of_a_large_top_k_reaches_the_scan(spark, small_dir):
 
 
 def test_each_message_is_parsed_once(spark, small_dir):
-    assert plan_of(audits.replica_divergence(spark, small_dir)).count("from_json") == 2
+    plan = plan_of(audits.replica_divergence(spark, small_dir))
+    whole_messages, changes, parts_of_envelopes = 2, 1, 3
+    assert plan.count("concat({") == whole_messages
+    assert plan.count("from_json") == whole_messages + changes + parts_of_envelopes
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled_for_decoding(spark):
