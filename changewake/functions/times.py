@@ -1,8 +1,11 @@
 """Instants: parsing, arithmetic and bucketing, exact to the microsecond."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROS_PER_SECOND = 1_000_000
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
@@ -33,6 +36,10 @@ def parse_time_text(text: Column) -> Column:
     )
 
 
+def epoch_micros(instant: datetime) -> int:
+    return (instant.astimezone(UTC) - EPOCH) // timedelta(microseconds=1)
+
+
 def from_epoch_millis(value: Column) -> Column:
     """The instant of a whole number of epoch milliseconds; null for anything else."""
     millis = value.try_cast("bigint")

@@ -8,6 +8,9 @@ TOPIC_APPROACH = "debezium"
 QUERY_APPROACH = "drasi"
 APPROACHES = (WAL_APPROACH, TOPIC_APPROACH, QUERY_APPROACH)
 
+# The load stages of a benchmark, from light to heavy.
+STAGES = ("warm-up", "baseline", "stress", "max")
+
 # How each consumer begins the `notes` of an observation.
 WAL_NOTES = "custom logical consumer"
 TOPIC_NOTES = "debezium kafka consumer"
@@ -17,6 +20,7 @@ MATCH_NOTES = "drasi filtered"
 # Captured tables, and where their changes are delivered.
 ORDERS_TABLE = "public.orders"
 CUSTOMERS_TABLE = "public.customers"
+TOPIC_PREFIX = "dbserver1."
 ORDERS_TOPIC = "dbserver1.public.orders"
 EVENTS_ENDPOINT = "/events"
 FILTERED_ENDPOINT = "/filtered-events"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewake.operators.folds import Fold
-from changewake.settings import BROADCAST_ROWS, MIN_CHUNK_ROWS, task_count
+from changewake.settings import BROADCAST_BYTES, BROADCAST_ROWS, MIN_CHUNK_ROWS, task_count
 
 _WHOLE_KEY = -1
 _CHUNKS_PER_TASK = 4
 _PROBES_PER_CHUNK = 100
+_FEW_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -119,12 +121,7 @@ class KeySplit:
             return rows
         if not self.hot:
             return rows.withColumn(self.chunk, F.lit(_WHOLE_KEY))
-        # Binary search for the number of cuts at or below the row's position.
-        cuts = ", ".join(f"{cut}L" for cut in self.cuts)
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        search = f"""aggregate(array({strides}), 0, (_passed, _stride) -> if(
-            get(array({cuts}), _passed + _stride - 1) <= {self.along},
-            _passed + _stride, _passed))"""
+        search = cuts_passed(self.along, self.cuts)
         return rows.withColumn(self.chunk, F.expr(f"if({self._is_hot}, {search}, {_WHOLE_KEY})"))
 
     def _from_other_chunks(
@@ -145,9 +142,27 @@ class KeySplit:
         return summaries.selectExpr(*keys, self.chunk, *carried)
 
 
+def cuts_passed(position: str, cuts: Sequence[int]) -> str:
+    """SQL for the number of sorted `cuts` at or below a bigint `position`, by binary search."""
+    listed = ", ".join(f"{cut}L" for cut in cuts)
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    return f"""aggregate(array({strides}), 0, (_passed, _stride) -> if(
+        get(array({listed}), _passed + _stride - 1) <= {position}, _passed + _stride, _passed))"""
+
+
 def fits_broadcast(rows: DataFrame, size: int) -> bool:
-    """Whether a narrow table with at most `size` rows may be sent to every executor."""
-    return size <= BROADCAST_ROWS.get(rows.sparkSession)
+    """Whether a table with at most `size` rows may be sent to every executor.
+
+    Unless there are only a few rows, its texts and lists are measured too.
+    """
+    spark = rows.sparkSession
+    if size > BROADCAST_ROWS.get(spark):
+        return False
+    unsized = [name for name, kind in rows.dtypes if re.search("string|binary|array|map", kind)]
+    if size <= _FEW_ROWS or not unsized:
+        return True
+    (total,) = rows.agg(F.sum(F.octet_length(F.struct(*unsized).cast("string")))).first()
+    return (total or 0) <= BROADCAST_BYTES.get(spark)
 
 
 def lookup(
@@ -161,7 +176,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a narrow table that has few rows per key.
 
-    The table is broadcast if its row count, or the bound `table_size`, allows it. Otherwise both
+    The table is broadcast if its size, with at most `table_size` rows, allows it. Otherwise both
     sides are shuffled, with the hot keys of `rows` cut by the bigint expression `along`.
     """
     if fits_broadcast(table, table.count() if table_size is None else table_size):

@@ -18,8 +18,11 @@ _DEFAULTS = {
 }
 
 
-def get_session(local_cores: int | None = None) -> SparkSession:
-    """Return the session that `spark-submit` configured, or a local one with `local_cores`."""
+def get_session(local_cores: int | None = None, work_dir: str | None = None) -> SparkSession:
+    """Return the session that `spark-submit` configured, or a local one with `local_cores`.
+
+    `work_dir` is the shared folder for intermediate tables, for a cluster that names none.
+    """
     builder = SparkSession.builder.appName("changewake").config(map=_DEFAULTS)
     if local_cores:
         builder = (
@@ -27,4 +30,7 @@ def get_session(local_cores: int | None = None) -> SparkSession:
             .config("spark.sql.shuffle.partitions", str(local_cores))
             .config("spark.driver.memory", "8g")
         )
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if work_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_dir)
+    return spark

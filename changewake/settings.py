@@ -18,12 +18,16 @@ class Limit:
 
 # A join side with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = Limit("spark.changewake.broadcastRows", 500_000)
+# So is one whose texts and lists have more bytes than this.
+BROADCAST_BYTES = Limit("spark.changewake.broadcastBytes", 64 * 1024**2)
 # Hot keys are not cut into chunks smaller than this.
-MIN_CHUNK_ROWS = Limit("spark.changewake.minChunkRows", 2_000)
+MIN_CHUNK_ROWS = Limit("spark.changewake.minChunkRows", 25_000)
 # The most distinct values that one window sorts while a percentile is located.
 SORTED_VALUES = Limit("spark.changewake.sortedValues", 250_000)
 # The graph edges that one task holds in memory.
 EDGES_PER_TASK = Limit("spark.changewake.edgesPerTask", 2_000_000)
+# An ordered backlog is worked off in batches of this many rows for each task at most.
+BATCH_ROWS_PER_TASK = Limit("spark.changewake.batchRowsPerTask", 2_000_000)
 
 
 def task_count(spark: SparkSession) -> int:

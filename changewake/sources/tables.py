@@ -1,7 +1,9 @@
-"""Read input tables as batches or streams. A table is a Parquet file or a folder of them."""
+"""Read input tables. A table is a Parquet file or a folder of them."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,18 @@ from pyspark.sql import functions as F
 
 from changewake.sources.schemas import SCHEMAS
 
+_stand_ins: ContextVar[dict[str, DataFrame]] = ContextVar("stand_ins")
+
+
+@contextmanager
+def reading(**tables: DataFrame) -> Iterator[None]:
+    """Inside the block, jobs read these rows instead of the data folder's tables of those names."""
+    token = _stand_ins.set(_stand_ins.get({}) | tables)
+    try:
+        yield
+    finally:
+        _stand_ins.reset(token)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -16,6 +30,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a data folder, with its declared schema."""
+    if name in _stand_ins.get({}):
+        return _stand_ins.get()[name]
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -23,25 +39,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_feed(
-    spark: SparkSession, path: str, name: str, batch_files: int | None = None
-) -> DataFrame:
-    """Follow the files at `path`, oldest first, as a stream with the schema of table `name`.
-
-    A micro-batch takes `batch_files` files, or all that are waiting.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if batch_files:
-        reader = reader.option("maxFilesPerTrigger", batch_files)
-    if path.endswith(".parquet"):
-        # The file source insists on a folder unless the path is a pattern.
-        path = path.removesuffix(".parquet") + "{.parquet}"
-    return reader.parquet(path)
-
-
 def parameter_rows(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str
 ) -> DataFrame:
     """A job's few parameter rows as a DataFrame, built without starting Python workers."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))

@@ -24,21 +24,32 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # Each call into the JVM is a round trip, so a folder's descendants share what it looked up.
+        self._looked_up = {}
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._looked_up = self._looked_up
+        return child
 
     @cached_property
     def hadoop_path(self):
         return self._java("org.apache.hadoop.fs.Path")(self.path)
 
-    @cached_property
+    @property
     def file_system(self):
-        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if "file system" not in self._looked_up:
+            configuration = self.spark._jsc.hadoopConfiguration()
+            self._looked_up["file system"] = self.hadoop_path.getFileSystem(configuration)
+        return self._looked_up["file system"]
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def qualified_path(self) -> str:
+        """The one spelling of this path: absolute, and with its scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def make(self) -> Folder:
         self.file_system.mkdirs(self.hadoop_path)
         return self
@@ -72,16 +83,32 @@ class Folder:
         draft, target = f"_draft-{uuid.uuid4().hex}", self / name
         if target.exists():
             raise FileExistsError(target.path)
-        stream = self.file_system.create((self / draft).hadoop_path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(draft, text)
+        self.rename(draft, name)
+
+    def claim(self, name: str, file: str, text: str) -> bool:
+        """Make the folder `name` with one small file in it, and tell whether this call was first.
+
+        Renaming onto a folder that exists moves the draft inside it and leaves its file alone, so
+        this is atomic wherever renaming is.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._write(f"{draft}/{file}", text)
         self.rename(draft, name)
+        return not (self / name / draft).exists()
 
     def rename(self, name: str, new_name: str) -> None:
         if not self.file_system.rename((self / name).hadoop_path, (self / new_name).hadoop_path):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def _write(self, name: str, text: str) -> None:
+        stream = self.file_system.create((self / name).hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        if class_name not in self._looked_up:
+            self._looked_up[class_name] = getattr(self.spark._jvm, class_name)
+        return self._looked_up[class_name]

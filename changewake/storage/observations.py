@@ -2,26 +2,46 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changewake.functions.times import utc_date
 from changewake.model import APPROACHES
+from changewake.settings import SORTED_VALUES, task_count
 from changewake.sources.schemas import OBSERVATIONS
+from changewake.storage.scratch import cached
 from changewake.storage.tables import Table
+from changewake.storage.versions import Version
 
 # What consumers store besides an observation: its feed and its place there, and for a rejected
 # message the problem and the message itself.
-_DETAILS = (
-    "feed string, lsn bigint, ordinal int, partition_no int, record_offset bigint, "
-    "request_id bigint, frame_id bigint, filtered boolean, problem string, message binary"
-)
-_PARTITIONS = ("section", "rejected")
+_PLACE = {
+    "lsn": "bigint",
+    "ordinal": "int",
+    "topic": "string",
+    "partition_no": "int",
+    "record_offset": "bigint",
+    "request_id": "bigint",
+    "session_id": "bigint",
+    "frame_id": "bigint",
+    "filtered": "boolean",
+}
+_DETAILS = {"feed": "string", **_PLACE, "problem": "string", "message": "binary"}
+_PARTITIONS = {"section": "string", "rejected": "boolean", "observed_date": "date"}
 _OTHER = "other"
+# Spark numbers the rows of a task in the low 33 bits of its increasing id.
+_ROW_IN_TASK = f"monotonically_increasing_id() % {2**33}"
+# Per session: the path of the table that it watches, and what to call when that has changed.
+_watches: dict[SparkSession, tuple[str, Callable[[], None]]] = {}
 
 
 class ObservationTable:
-    """Observations, partitioned into one section per known approach and one for all other values.
+    """Observations by UTC date, in one section per known approach and one for all other values.
 
     Messages that a consumer rejected are stored apart in the same section, by the same write. A
     batch is therefore decoded once, and its rows and rejects appear, and are reset, together.
@@ -30,13 +50,24 @@ class ObservationTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._details = StructType.fromDDL(_DETAILS).names
-        schema = f"{OBSERVATIONS}, {_DETAILS}, section string, rejected boolean"
-        self._table = Table(spark, path, schema, _PARTITIONS)
+        own = ", ".join(f"{name} {kind}" for name, kind in (_DETAILS | _PARTITIONS).items())
+        view = "NOT rejected", StructType.fromDDL(OBSERVATIONS).names
+        self._table = Table(spark, path, f"{OBSERVATIONS}, {own}", list(_PARTITIONS), view=view)
+        self.versions = self._table.versions
 
     def read(self, approach: str | None = None) -> DataFrame:
         """All observations, or those of one approach."""
-        return self.read_details(approach).where("NOT rejected").drop(*self._details, "rejected")
+        return self._table.presented(self.read_details(approach))
+
+    def read_last_day(self, now: datetime | None = None) -> DataFrame:
+        """Only the two dates that the 24 hours up to `now`, or the newest observation, touch."""
+        rows = self._table.read().where("NOT rejected")
+        today = now.astimezone(UTC).date() if now else rows.agg(F.max("observed_date")).first()[0]
+        dates = [today - timedelta(days=1), today] if today else []
+        return self._table.presented(rows.where(F.col("observed_date").isin(dates)))
+
+    def read_parts(self, names: list[str]) -> DataFrame:
+        return self._table.presented(self._table.read_parts(names))
 
     def read_details(self, approach: str | None = None) -> DataFrame:
         """Observations and `rejected` messages, with all that their consumers stored."""
@@ -44,21 +75,35 @@ class ObservationTable:
         if approach is not None:
             section = approach if approach in APPROACHES else _OTHER
             rows = rows.where((F.col("section") == section) & (F.col("approach") == approach))
-        return rows.drop("section")
+        return rows.drop("section", "observed_date")
 
     def create(self) -> None:
-        if self._table.is_new():
-            self._table.clear()
+        self._table.create()
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add observations, with or without details. Rows that have a `problem` are rejects."""
-        table, filed = self._prepare(rows)
-        table.append(filed, tag)
+        """Add observations, with or without details. Rows that have a `problem` are rejects.
+
+        They get new ids, with gaps, which rise from batch to batch and within a batch by arrival.
+        """
+        if self._table.has(tag):
+            return
+        given = [name for name in self._table.schema.names if name in rows.columns]
+        arrival = ["observed_at", *(name for name in ("id", *_PLACE) if name in given)]
+        rows = rows.selectExpr(*given)
+        with cached(rows) as size:
+            tasks = min(task_count(self.spark), math.ceil(size / SORTED_VALUES.get(self.spark))) or 1
+            first = self._reserve_ids(tasks * size)
+            ordered = rows.repartitionByRange(tasks, *arrival).sortWithinPartitions(*arrival)
+            ids = F.expr(f"{first} + spark_partition_id() * {size}L + {_ROW_IN_TASK}")
+            filed = _filed(ordered.withColumn("id", ids))
+            self._table.append(filed.sortWithinPartitions(*_PARTITIONS, "id"), tag)
+        self._changed()
 
     def replace(self, rows: DataFrame) -> ObservationTable:
-        """Make `rows` the whole table. Consumers keep their positions."""
-        table, filed = self._prepare(rows)
-        table.replace(filed)
+        """Make `rows`, with their ids, the whole table. Consumers keep their positions."""
+        self._reserve_ids(0, above=rows.agg(F.max("id")).first()[0] or 0)
+        self._table.replace(_filed(rows))
+        self._changed()
         return self
 
     def reset(self, approach: str | None = None) -> None:
@@ -70,21 +115,41 @@ class ObservationTable:
             self._table.clear()
         else:
             self._table.delete("section" if approach in APPROACHES else "approach", approach)
+        self._changed()
 
     def generation(self, approach: str) -> int:
         """A number that changes with each reset of `approach`; saved positions are filed by it."""
         return self._table.last_deletion("section", approach)
 
     def superseded(self) -> list[str]:
-        """The folders that resets and replacements have left unused."""
+        """The folders that resets, replacements and folds have left unused."""
         return self._table.superseded()
 
-    def _prepare(self, rows: DataFrame) -> tuple[Table, DataFrame]:
-        """Add the partition columns. Details that `rows` lack are not written, and read as null."""
-        absent = set(self._details) - set(rows.columns)
-        schema = StructType([field for field in self._table.schema if field.name not in absent])
-        partitions = {
+    def watch(self, action: Callable[[], None]) -> None:
+        """Call `action` after each change that this process makes. A session has one such watch."""
+        _watches[self.spark] = self._table.folder.qualified_path(), action
+
+    def _changed(self) -> None:
+        for path, action in list(_watches.values()):
+            if path == self._table.folder.qualified_path():
+                action()
+
+    def _reserve_ids(self, count: int, above: int = 0) -> int:
+        """The first of `count` ids that no other writer gets."""
+
+        def change(version: Version) -> None:
+            version.last_id = max(version.last_id, above) + count
+
+        return self.versions.commit(change).last_id - count + 1
+
+
+def _filed(rows: DataFrame) -> DataFrame:
+    """Add the partition columns, and nulls for the details that `rows` lack."""
+    absent = [f"{kind}(NULL) {name}" for name, kind in _DETAILS.items() if name not in rows.columns]
+    return rows.selectExpr("*", *absent).withColumns(
+        {
             "section": F.expr(f"if(approach IN {APPROACHES}, approach, '{_OTHER}')"),
-            "rejected": F.expr("false" if "problem" in absent else "problem IS NOT NULL"),
+            "rejected": F.expr("problem IS NOT NULL"),
+            "observed_date": utc_date("observed_at"),
         }
-        return Table(self.spark, self.path, schema, _PARTITIONS), rows.withColumns(partitions)
+    )

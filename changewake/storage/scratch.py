@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,14 +19,16 @@ _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", de
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder, or without one a folder in the warehouse, if executors share that."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    on_one_machine = re.fullmatch(r"local(\[.*\])?", context.master)
+    if warehouse.startswith(("file:", "/")) and not on_one_machine:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="changewake-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/_work"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -74,3 +76,12 @@ def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     rows.observe(observation, F.expr("count(*) AS size"), *aggregates).write.parquet(path)
     measured = observation.get
     return Materialized(spark.read.schema(rows.schema).parquet(path), measured["size"], measured)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute a batch once for several uses, and give its size. Lost blocks are computed again."""
+    try:
+        yield rows.persist().count()
+    finally:
+        rows.unpersist()

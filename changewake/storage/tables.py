@@ -1,9 +1,9 @@
 """Result tables as folders of immutable Parquet parts.
 
-Spark writes each part into a new folder, and one empty marker file then publishes it. Readers go
-by the markers, so they never see half a write, and no data has to be moved, which object stores
-could only do by copying. A marker carries a tag, and publishing a tag for the second time does
-nothing: that is what makes a retried micro-batch harmless.
+Spark writes each part into a new folder, and a small numbered file that lists the live parts then
+publishes it. Readers go by the newest list, so they never see half a write, and nothing has to be
+listed or moved. A write may carry a tag: a writer's name and a rising number. Publishing a tag for
+the second time does nothing, which is what makes a retried micro-batch harmless.
 
 Replaced parts stay on disk, as a reader may still be on them. `Table.superseded` lists them for
 the site's retention job.
@@ -11,60 +11,32 @@ the site's retention job.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from changewake.operators.latest import last_per_key
+from changewake.operators.ranges import PAGE_ROWS, touched_by
 from changewake.storage.folders import Folder
+from changewake.storage.versions import Part, Version, Versions
 
 _PART = "part"
-_MARKERS = "_published"
-_ADDS, _REPLACES, _DELETES = "adds", "replaces", "deletes"
-
-
-class _Marker(NamedTuple):
-    """One step in a table's history. A step without a `part` only removes rows."""
-
-    number: int
-    effect: str
-    tag: str
-    part: str
-
-    @classmethod
-    def from_name(cls, name: str) -> _Marker:
-        number, effect, tag, part = name.split("+")
-        return cls(int(number), effect, unquote(tag), part)
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}+{self.effect}+{quote(self.tag, safe='')}+{self.part}"
-
-
-def _history(table: Folder) -> list[_Marker]:
-    return [_Marker.from_name(name) for name in (table / _MARKERS).names()]
-
-
-def _live(table: Folder, without: str | None = None) -> list[_Marker]:
-    markers = [marker for marker in _history(table) if marker.tag != without]
-    bases = [place for place, marker in enumerate(markers) if marker.effect == _REPLACES]
-    return markers[bases[-1] :] if bases else markers
-
-
-def _paths(table: Folder, markers: list[_Marker]) -> list[str]:
-    return [f"{table.path}/{_PART}={marker.part}" for marker in markers if marker.part]
+_EVERYTHING = ""
 
 
 class Table:
     """A table that is appended to or replaced as a whole. Its folder appears on the first write.
 
     Several jobs may append at once, but not while rows that they write are replaced or deleted.
-    Partition columns must not be null.
+    Every `fold_every` parts of like age are folded into one, so an old table has few of them.
+    Partition columns must not be null. Parts are sorted by the bigint column `cluster_by`, in small
+    pages, so that a filter on it reads little. `view`, a condition and a list of expressions, is
+    how `load` presents the rows.
     """
 
     def __init__(
@@ -74,100 +46,162 @@ class Table:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        cluster_by: str | None = None,
+        view: tuple[str, Sequence[str]] = ("true", ("*",)),
+        fold_every: int = 16,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.versions = Versions(self.folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self.cluster_by = cluster_by
+        self.view = view
+        self.fold_every = fold_every
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows as they are now, leaving out the part tagged `without`."""
-        return self._scan(_live(self.folder, without)).drop(_PART)
+        return self.read_parts(self._live(without))
 
     def read_part(self, tag: str) -> DataFrame:
-        """Only the rows that were published under `tag`."""
-        return self._scan(self._tagged(tag)).drop(_PART)
+        """Only the rows that the latest write published under `tag`."""
+        return self.read_parts([p.name for p in self.versions.latest().parts if p.tag == tag])
+
+    def read_parts(self, names: Sequence[str]) -> DataFrame:
+        return self._current(self._scan(names), len(names))
+
+    def presented(self, rows: DataFrame) -> DataFrame:
+        """Rows of this table in the form of its `view`."""
+        condition, columns = self.view
+        return rows.where(condition).selectExpr(*columns)
 
     def is_new(self, without: str | None = None) -> bool:
         """Whether nothing but the part tagged `without` has ever been published."""
-        return not _live(self.folder, without)
+        return not self._live(without) and not self.versions.latest().deletions
+
+    def has(self, tag: str | None) -> bool:
+        """Whether `tag`, or a later tag of the same writer, has been published."""
+        writer, number = _split_tag(tag or "")
+        return bool(tag) and number <= self.versions.latest().writers.get(writer, -1)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table with `rows`, or empty, unless it has been written before."""
-        if self.is_new():
-            self.replace(self.read() if rows is None else rows)
+        if not self.is_new():
+            return
+        if rows is None:
+            self.clear()
+        else:
+            self.replace(rows)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._write(rows, _ADDS, tag)
+        if not self.has(tag):
+            # Folding comes first, so that a retried batch can still be told from the earlier ones.
+            self._fold()
+            self._publish(Part(self._write(rows), tag or ""), False)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from its present content."""
-        self._write(rows, _REPLACES, tag)
+        if not self.has(tag):
+            self._publish(Part(self._write(rows), tag or ""), True)
 
     def clear(self) -> None:
         """Empty the table, without running a Spark job."""
-        self._publish(_REPLACES)
+
+        def change(version: Version) -> None:
+            version.definition, version.parts = self._definition(), []
+            version.deletions[_EVERYTHING] = version.number
+
+        self.versions.commit(change)
 
     def delete(self, column: str, value: str) -> None:
         """Delete the present rows whose text `column` equals `value`, without rewriting others."""
-        self._publish(_DELETES, f"{column}={value}")
+        self.versions.commit(lambda new: new.deletions.update({f"{column}={value}": new.number}))
 
     def last_deletion(self, column: str, value: str) -> int:
         """A number that rises whenever these rows are deleted or the table is cleared."""
-        removals = (marker for marker in _history(self.folder) if not marker.part)
-        return max((m.number for m in removals if m.tag in ("", f"{column}={value}")), default=0)
+        deletions = self.versions.latest().deletions
+        return max(deletions.get(rows, 0) for rows in (_EVERYTHING, f"{column}={value}"))
 
     def superseded(self) -> list[str]:
         """The folders of replaced parts and deleted partitions, which no new reader needs."""
-        history, live = _history(self.folder), _live(self.folder)
-        paths = _paths(self.folder, history[: history.index(live[0])] if live else [])
-        for place, marker in enumerate(live):
-            if marker.effect == _DELETES:
-                paths += [f"{part}/{marker.tag}" for part in _paths(self.folder, live[:place])]
-        return sorted(path for path in set(paths) if Folder(self.spark, path).exists())
-
-    def _tagged(self, tag: str | None) -> list[_Marker]:
-        return [marker for marker in _history(self.folder) if marker.tag == tag] if tag else []
-
-    def _next_number(self) -> int:
-        return max((marker.number for marker in _history(self.folder)), default=0) + 1
-
-    def _write(self, rows: DataFrame, effect: str, tag: str | None) -> None:
-        if self._tagged(tag):
-            return
-        part = f"{self._next_number():010d}-{uuid.uuid4().hex}"
-        writer = rows.selectExpr(*self.schema.names).write.format(self.file_format)
-        writer.partitionBy(*self.partition_by).save(f"{self.folder.path}/{_PART}={part}")
-        self._publish(effect, tag or "", part)
-
-    def _publish(self, effect: str, tag: str = "", part: str = "") -> None:
-        (self.folder / _MARKERS).create_empty(_Marker(self._next_number(), effect, tag, part).name)
-
-    def _scan(self, markers: list[_Marker]) -> DataFrame:
+        ever = self.versions.published_parts()
+        live = self._live()
+        names = ever - set(live)
+        for rows, number in self.versions.latest().deletions.items():
+            names |= {f"{name}/{rows}" for name in live if rows and name < _part_prefix(number)}
+        return sorted(self._part(name).path for name in names if self._part(name).exists())
+
+    def _definition(self) -> dict[str, Any]:
+        settings = {name: getattr(self, name) for name in ("partition_by", "file_format", "view")}
+        return settings | {"schema": self.schema.jsonValue()}
+
+    def _live(self, without: str | None = None) -> list[str]:
+        return [part.name for part in self.versions.latest().parts if part.tag != without]
+
+    def _part(self, name: str) -> Folder:
+        return self.folder / f"{_PART}={name}"
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"{_part_prefix(self.versions.latest().number)}-{uuid.uuid4().hex}"
+        rows, options = rows.selectExpr(*(f"`{column}`" for column in self.schema.names)), {}
+        if self.cluster_by:
+            rows = rows.orderBy(*self.partition_by, self.cluster_by)
+            options["parquet.page.row.count.limit"] = PAGE_ROWS
+        writer = rows.write.format(self.file_format).options(**options)
+        writer.partitionBy(*self.partition_by).save(self._part(name).path)
+        return name
+
+    def _publish(self, part: Part, replaces: bool) -> None:
+        def change(version: Version) -> None:
+            version.definition = self._definition()
+            version.added = None if replaces and version.parts else part.name
+            version.parts = [part] if replaces else [*version.parts, part]
+            version.writers.update([_split_tag(part.tag)] if part.tag else [])
+
+        self.versions.commit(change)
+
+    def _fold(self) -> None:
+        while True:
+            parts = self.versions.latest().parts
+            levels = [part.level for part in parts]
+            crowded = [level for level in levels if levels.count(level) >= self.fold_every]
+            if not crowded:
+                return
+            old = parts[levels.index(crowded[0]) :]
+            rows = self.read_parts([part.name for part in old])
+            compact = rows if self.cluster_by else rows.hint("rebalance", *self.partition_by)
+            folded = Part(self._write(compact), level=crowded[0] + 1)
+            self.versions.commit(lambda version: version.substitute(old, folded))
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(_PART, StringType())])
         reader = self.spark.read.format(self.file_format).schema(schema)
-        paths = _paths(self.folder, markers)
-        if not paths:
-            return reader.load([]).limit(0)
+        if not names:
+            return reader.parquet().limit(0)
+        paths = [self._part(name).path for name in names]
         rows = reader.option("basePath", self.folder.path).load(paths)
         if self.partition_by:
             # Spark files empty text under the partition for nulls.
             texts = [name for name in self.partition_by if schema[name].dataType == StringType()]
             rows = rows.fillna("", texts).selectExpr(*schema.names)
-        for tag, number in {m.tag: m.number for m in markers if m.effect == _DELETES}.items():
-            column, value = tag.split("=", 1)
-            written_later = F.col(_PART) > f"{number + 1:010d}"
-            rows = rows.where(written_later | ~F.col(column).eqNullSafe(value))
+        for deleted, number in self.versions.latest().deletions.items():
+            if deleted != _EVERYTHING and min(names) < _part_prefix(number):
+                column, value = deleted.split("=", 1)
+                written_later = F.col(_PART) > _part_prefix(number)
+                rows = rows.where(written_later | ~F.col(column).eqNullSafe(value))
         return rows
 
+    def _current(self, rows: DataFrame, parts: int) -> DataFrame:
+        return rows.drop(_PART)
+
 
 class KeyedTable(Table):
     """A table with one row per key, kept current by a single writer.
 
     A merge writes only the changed rows, so its cost follows the batch and not the table. Readers
     take each key's row with the greatest `version` columns, or without those the one merged last.
-    Every `fold_every` merges the parts are folded into one, once that is worth a rewrite.
+    With `groups`, a key has any number of rows, and a merge replaces them all.
     """
 
     def __init__(
@@ -177,12 +211,13 @@ class KeyedTable(Table):
         schema: StructType | str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        fold_every: int = 32,
+        groups: bool = False,
+        **layout: Any,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, **layout)
         self.keys = list(keys)
         self.version = list(version) or [_PART]
-        self.fold_every = fold_every
+        self.groups = groups
 
     def read(
         self,
@@ -192,32 +227,36 @@ class KeyedTable(Table):
     ) -> DataFrame:
         """The current row of each key.
 
-        `matching` (a frame of key columns) and `where` (a condition on key columns) narrow the
-        keys before versions are compared, so only the wanted rows reach that shuffle.
+        `matching` (a frame of key columns) and `where` (a condition on columns that a key never
+        changes) narrow the rows before versions are compared. If `matching` has the column that the
+        table is clustered by, the scan itself skips the pages that hold none of its values.
         """
-        markers = _live(self.folder, without)
-        rows = self._scan(markers)
+        names = self._live(without)
+        rows = self._scan(names)
         if where is not None:
             rows = rows.where(where)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(markers) > 1:
-            rows = last_per_key(rows, self.keys, self.version)
-        return rows.drop(_PART)
+        if matching is not None and names:
+            if self.cluster_by in matching.columns:
+                rows = rows.where(touched_by(matching, self.cluster_by))
+            wanted = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = wanted.selectExpr(*rows.columns)
+        return self._current(rows, len(names))
 
     def merge(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert or update `rows`, which hold each key at most once."""
-        # Folding comes first, so that a retried batch can still be told from the earlier ones.
-        if not self._tagged(tag) and self._is_worth_folding():
-            self.replace(self.read().sortWithinPartitions(*self.keys))
+        """Insert or update `rows`, which hold each key, or each whole group, at most once."""
         self.append(rows, tag)
 
-    def _is_worth_folding(self) -> bool:
-        paths = _paths(self.folder, _live(self.folder))
-        if not paths or len(paths) % self.fold_every:
-            return False
-        base, *merged = (Folder(self.spark, path).size_bytes() for path in paths)
-        return 4 * sum(merged) >= base or len(paths) >= self.fold_every**2
+    def _definition(self) -> dict[str, Any]:
+        own = {"keys": self.keys, "version": self.version, "groups": self.groups}
+        return super()._definition() | own
+
+    def _current(self, rows: DataFrame, parts: int) -> DataFrame:
+        if parts > 1 and self.groups:
+            newest = rows.groupBy(*self.keys).agg(F.max(_PART).alias(_PART))
+            rows = rows.join(newest, newest.columns, "left_semi").select(rows.columns)
+        elif parts > 1:
+            rows = last_per_key(rows, self.keys, self.version)
+        return rows.drop(_PART)
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -228,9 +267,20 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
-    """Read what `save` or `Table.append` stored, taking the schema from the files."""
-    folder = Folder(spark, path)
-    paths = _paths(folder, _live(folder))
-    if not paths:
+    """Read any stored table as its own job does, by the definition that is stored with it."""
+    definition = Versions(Folder(spark, path)).latest().definition
+    if not definition:
         raise FileNotFoundError(f"no table has been stored at {path}")
-    return spark.read.option("basePath", folder.path).parquet(*paths).drop(_PART)
+    kind = KeyedTable if "keys" in definition else Table
+    table = kind(spark, path, **definition | {"schema": StructType.fromJson(definition["schema"])})
+    return table.presented(table.read())
+
+
+def _split_tag(tag: str) -> tuple[str, int]:
+    writer, number = re.fullmatch(r"(.*?)([0-9]*)", tag, re.DOTALL).groups()
+    return writer, int(number or 0)
+
+
+def _part_prefix(version: int) -> str:
+    """How the names of parts begin that were written after `version`, and before the next."""
+    return f"{version + 1:010d}"

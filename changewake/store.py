@@ -1,5 +1,7 @@
 """A complete benchmark store under one folder: its tables and its two views."""
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from changewake.analytics.latency import latency_summary
@@ -26,6 +28,7 @@ class Store:
         self.runs = Table(spark, f"{path}/runs", RUNS)
         self.observations = ObservationTable(spark, f"{path}/observations")
         self.refused = KeyedTable(spark, f"{path}/refused", REFUSED_SCHEMA, ["seq"])
+        self._pointing = threading.Lock()
 
     def create(
         self,
@@ -43,10 +46,19 @@ class Store:
         )
 
     def define_views(self) -> None:
-        """Name `latency_summary` and `throughput_5s` for SQL. Call again to take in new rows."""
-        events = self.observations.read()
-        latency_summary(events).createOrReplaceTempView("latency_summary")
-        throughput(events).createOrReplaceTempView("throughput_5s")
+        """Name `observations`, `latency_summary` and `throughput_5s` for the session's SQL.
+
+        They are computed when they are read, and follow every write that this process makes.
+        """
+        self._point_views()
+        self.observations.watch(self._point_views)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Query the store's tables and views, with all that any process has stored so far."""
+        self.define_views()
+        for name in ("customers", "orders", "runs"):
+            getattr(self, name).read().createOrReplaceTempView(name)
+        return self.spark.sql(statement)
 
     def load_customers(self, log: DataFrame) -> None:
         """Add the customers that `log` inserts, unless their external id is stored already."""
@@ -75,3 +87,10 @@ class Store:
         # In this order, an interruption leaves no link to a deleted run.
         self.observations.replace(events)
         self.runs.replace(survivors)
+
+    def _point_views(self) -> None:
+        with self._pointing:
+            events = self.observations.read()
+            events.createOrReplaceTempView("observations")
+            latency_summary(events, lazy=True).createOrReplaceTempView("latency_summary")
+            throughput(events).createOrReplaceTempView("throughput_5s")

@@ -11,8 +11,8 @@ from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = get_session(local_cores=os.cpu_count())
+def spark(tmp_path_factory) -> SparkSession:
+    session = get_session(os.cpu_count(), work_dir=str(tmp_path_factory.mktemp("work")))
     session.sparkContext.setLogLevel("OFF")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
@@ -39,14 +39,20 @@ def strained(spark) -> SparkSession:
     return session
 
 
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -5,12 +5,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from changewake.concurrency import together
 from changewake.sources.tables import read_table
+from changewake.storage.folders import Folder
 from changewake.storage.observations import ObservationTable
 from changewake.storage.scratch import materialize, scratch_scope, work_folder
 from changewake.storage.tables import KeyedTable, Table, load, save
-from tests.builders import frame
-from tests.compare import assert_same_rows
+from changewake.storage.versions import Versions
+from tests.builders import at, frame
+from tests.builders import table as input_table
+from tests.compare import as_rows, assert_same_rows
 
 PAIRS = "key string, value int"
 
@@ -75,6 +79,7 @@ def test_reset_removes_exactly_one_approach_or_all(spark, odd_dir, tmp_path):
     for approach in ("drasi", "drasi", "other", "never seen"):
         table.reset(approach)
     assert_same_rows(table.read(), events.where("approach NOT IN ('drasi', 'other')"))
+    assert_same_rows(load(spark, str(tmp_path)), table.read())
     assert table.generation("drasi") and not table.generation("debezium")
     assert [Path(folder).name for folder in table.superseded()] == ["section=drasi"]
 
@@ -82,6 +87,40 @@ def test_reset_removes_exactly_one_approach_or_all(spark, odd_dir, tmp_path):
     assert table.read().count() == 0 and table.read().dtypes == events.dtypes
 
 
+def test_an_old_table_has_few_parts_and_lists_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    table = Table(spark, str(tmp_path), "id bigint", fold_every=3)
+    for number in range(20):
+        table.append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+        assert len(table.versions.latest().parts) <= 6
+    table.append(spark.range(1), "batch-2")
+    assert_same_rows(load(spark, str(tmp_path)), spark.range(20))
+
+
+def test_racing_writers_lose_no_version(spark, tmp_path):
+    def count_up() -> None:
+        versions = Versions(Folder(spark, str(tmp_path)))
+        for _ in range(10):
+            versions.commit(lambda version: setattr(version, "last_id", version.last_id + 1))
+
+    together(spark, *[count_up] * 4)
+    assert Versions(Folder(spark, str(tmp_path))).latest().last_id == 40
+
+
+def test_observations_get_rising_ids_and_a_folder_per_date(strained, tmp_path):
+    def arrivals(*seconds: int):
+        rows = [{"id": 500, "approach": "drasi", "observed_at": at(second)} for second in seconds]
+        return input_table(strained, "benchmark_events", rows)
+
+    table = ObservationTable(strained, str(tmp_path)).replace(arrivals(0))
+    table.append(arrivals(*range(30, 0, -1)))
+    table.append(arrivals(200_000, 31))
+    stored = sorted(as_rows(table.read().select("id", "observed_at")))
+    assert len(dict(stored)) == 33
+    assert [time for _, time in stored] == [*map(at, range(32)), at(200_000)]
+    assert table.read_last_day().count() == 1 and table.read_last_day(at(5)).count() == 32
+
+
 def test_work_folders_lie_in_the_configured_folder_and_only_they_are_removed(spark):
     lasting = work_folder(spark, "test")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -96,5 +135,6 @@ def test_work_folders_lie_in_the_configured_folder_and_only_they_are_removed(spa
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/on/one/machine"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        work_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+        work_folder(SimpleNamespace(sparkContext=context, conf=settings), "test")
