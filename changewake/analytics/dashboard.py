@@ -17,7 +17,7 @@ from changewake.monitoring.slots import latest_poll
 from changewake.operators.percentiles import Total, exact_percentiles
 from changewake.sources.tables import parameter_rows
 from changewake.storage.folders import Folder
-from changewake.storage.scratch import materialize, scratch_scope
+from changewake.storage.scratch import Materialized, materialize, scratch_scope
 from changewake.storage.tables import save
 
 SAMPLE_ROWS = 200
@@ -35,26 +35,31 @@ def refresh_dashboard(
     recent = last_day(events, resolve_now(events, now))
     shown = recent if labels is None else recent.where(F.col("label").isin(*labels))
 
-    def write_charts() -> None:
-        windows = materialize(window_medians(shown, "label")).rows
+    def write_charts(day: Materialized) -> None:
+        windows = materialize(window_medians(day.rows, "label", largest_window=day.size)).rows
         on_offer = (windows if labels is None else recent).select("label").distinct()
         charts = {
-            "labels": on_offer.orderBy("label"),
+            "labels": on_offer.coalesce(1).sortWithinPartitions("label"),
             "latency": windows.where("timed_events > 0").drop("events"),
             "throughput": windows.selectExpr("label", "window_start", "events AS events_in_window"),
         }
         together(spark, *[partial(save, rows, f"{target}/{name}") for name, rows in charts.items()])
 
-    with scratch_scope():
+    def write_figures() -> DataFrame:
+        # The panels share one narrow copy of the day. Its size tells them how to find percentiles.
+        day = materialize(shown.select("id", "label", "observed_at", "latency_ms", "payload_bytes"))
         return together(
             spark,
-            lambda: save(headline(shown), f"{target}/headline"),
-            lambda: save(shown.orderBy(*newest_first()).limit(SAMPLE_ROWS), f"{target}/samples"),
-            write_charts,
+            lambda: save(headline(day.rows, day.size), f"{target}/headline"),
+            lambda: write_charts(day),
         )[0]
 
+    samples = shown.orderBy(*newest_first()).limit(SAMPLE_ROWS)
+    with scratch_scope():
+        return together(spark, write_figures, partial(save, samples, f"{target}/samples"))[0]
+
 
-def headline(labelled: DataFrame) -> DataFrame:
+def headline(labelled: DataFrame, size: int | None = None) -> DataFrame:
     """Events, median, p95 and mean payload per `label`, and over all rows under a null label."""
     scoped = labelled.selectExpr(
         "stack(2, false, label, true, '') AS (overall, label)", "latency_ms", "payload_bytes"
@@ -64,13 +69,15 @@ def headline(labelled: DataFrame) -> DataFrame:
         ["overall", "label"],
         "latency_ms",
         {"median_ms": 0.5, "p95_ms": 0.95},
+        size,
         payload_total=Total("sum", F.expr("bigint(payload_bytes)")),
         sized=Total("sum", F.expr("int(payload_bytes IS NOT NULL)")),
     )
-    always = parameter_rows(
-        labelled.sparkSession, [{"overall": True, "label": ""}], "overall boolean, label string"
-    )
-    return figures.join(always, ["overall", "label"], "full").selectExpr(
+    if not size:
+        overall = [{"overall": True, "label": ""}]
+        always = parameter_rows(labelled.sparkSession, overall, "overall boolean, label string")
+        figures = figures.join(always, ["overall", "label"], "full")
+    return figures.selectExpr(
         "if(overall, NULL, label) AS label",
         "coalesce(row_count, 0) AS events",
         "median_ms",

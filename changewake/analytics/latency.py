@@ -7,15 +7,17 @@ from changewake.functions.numbers import round_latency
 from changewake.functions.text import display_label, is_filtered, run_label_tag
 from changewake.functions.times import bucket_start
 from changewake.model import QUERY_APPROACH, WINDOW_SECONDS
-from changewake.operators.percentiles import Total, exact_percentiles
+from changewake.operators.percentiles import Total, exact_percentiles, percentiles_of_many_groups
 from changewake.sources.tables import parameter_rows
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
-def latency_figures(events: DataFrame, key: str = "approach", **totals: Total) -> DataFrame:
+def latency_figures(
+    events: DataFrame, key: str = "approach", lazy: bool = False, **totals: Total
+) -> DataFrame:
     """Per `key`: `total_events`, `timed_events`, and the rounded mean and percentiles."""
-    return exact_percentiles(events, [key], "latency_ms", PERCENTILES, **totals).select(
+    return exact_percentiles(events, [key], "latency_ms", PERCENTILES, lazy=lazy, **totals).select(
         key,
         F.expr("row_count AS total_events"),
         F.expr("value_count AS timed_events"),
@@ -25,9 +27,9 @@ def latency_figures(events: DataFrame, key: str = "approach", **totals: Total) -
     )
 
 
-def latency_summary(events: DataFrame) -> DataFrame:
-    """Count, mean and percentiles of each approach's timed observations."""
-    return latency_figures(events.where("latency_ms IS NOT NULL")).selectExpr(
+def latency_summary(events: DataFrame, lazy: bool = False) -> DataFrame:
+    """Count, mean and percentiles of each approach's timed observations; `lazy` for a view."""
+    return latency_figures(events.where("latency_ms IS NOT NULL"), lazy=lazy).selectExpr(
         "approach",
         "total_events",
         "avg_latency_ms",
@@ -97,7 +99,9 @@ def window_medians(
     """Per `key` and time window: `events`, `timed_events` and `median_latency_ms`."""
     keys = [key, "window_start"]
     windowed = events.withColumn("window_start", bucket_start("observed_at", seconds))
-    medians = exact_percentiles(windowed, keys, "latency_ms", {"median": 0.5}, largest_window)
+    medians = percentiles_of_many_groups(
+        windowed, keys, "latency_ms", {"median": 0.5}, "id", largest_window
+    )
     return medians.selectExpr(
         *keys, "row_count AS events", "value_count AS timed_events", "median AS median_latency_ms"
     )

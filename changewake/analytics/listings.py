@@ -25,8 +25,9 @@ def resolve_now(events: DataFrame, now: datetime | None) -> Column:
 
 
 def last_day(events: DataFrame, now: Column) -> DataFrame:
-    """The observations later than 24 hours before `now`, with their display `label`."""
-    recent = events.where(F.col("observed_at") > add_seconds(now, -DAY_SECONDS))
+    """The observations of the 24 hours up to and including `now`, with their display `label`."""
+    observed_at = F.col("observed_at")
+    recent = events.where((observed_at > add_seconds(now, -DAY_SECONDS)) & (observed_at <= now))
     return recent.drop("run_id").withColumn("label", display_label())
 
 

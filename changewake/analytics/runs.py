@@ -91,14 +91,20 @@ def _ruling_spans(runs: DataFrame) -> DataFrame:
     )
 
 
-def assign_runs(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """Fill missing run ids by approach and time, and add the id's `origin` and the run's `stage`.
+def with_ruling_run(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add `ruling_run`: of the approach's runs that were on at the time, the one started last.
 
     Overlaps are settled among the runs beforehand, so an observation meets one span at most and
     the observations need no regrouping.
     """
     spans = materialize(_ruling_spans(runs)).rows
-    assigned = join_covering(events, "observed_at", spans, ["approach"], "left").withColumns(
+    placed = join_covering(events, "observed_at", spans, ["approach"], "left")
+    return placed.select(*events.columns, "ruling_run")
+
+
+def assign_runs(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Fill missing run ids by approach and time, and add their `origin` and the run's `stage`."""
+    assigned = with_ruling_run(events, runs).withColumns(
         {
             "run_id": F.coalesce("run_id", "ruling_run"),
             "origin": F.expr("""CASE WHEN run_id IS NOT NULL THEN 'stored'

@@ -9,21 +9,24 @@ from changewake.model import RETENTION_CAP_BYTES
 def run_scorecard(
     completeness: DataFrame,
     overhead: DataFrame,
+    retention: DataFrame,
     least_captured_pct: float = 99.0,
     cap_bytes: int = RETENTION_CAP_BYTES,
 ) -> DataFrame:
-    """Three verdicts per run, from the results of `completeness` and `run_overhead`.
+    """Three verdicts per run, from `completeness`, `run_overhead` and `slot_retention`.
 
     A run has `passed` if its approach captured the workload, the hosts' metrics were scraped during
-    it, and its slot stayed within the retention cap. Missing evidence fails a verdict.
+    it, and its slot stayed within the retention cap and was never given up. Missing evidence fails
+    a verdict.
     """
     captured_pct = F.expr("try_divide(100 * matched, expected)")
     verdicts = {
         "workload_captured": captured_pct >= least_captured_pct,
         "metrics_captured": F.expr("cpu_busy_pct IS NOT NULL AND network_bytes IS NOT NULL"),
-        "slot_healthy": F.col("max_retained_bytes") <= cap_bytes,
+        "slot_healthy": F.expr(f"max_retained_bytes <= {cap_bytes:d} AND lost_polls = 0"),
     }
-    scored = overhead.join(completeness.drop("approach"), "run_id").select(
+    evidence = overhead.join(completeness.drop("approach"), "run_id")
+    scored = evidence.join(retention.select("run_id", "lost_polls"), "run_id", "left").select(
         "run_id",
         "approach",
         "stage",

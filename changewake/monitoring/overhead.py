@@ -20,7 +20,7 @@ def run_overhead(runs: DataFrame, samples: DataFrame, slots: DataFrame) -> DataF
     Counters contribute the steps between two scrapes that both lie within the run. A step across a
     counter restart says nothing about its length of time and is left out.
     """
-    spans = runs.selectExpr("run_id", "approach || '_slot' AS slot_name", "started_at", "ended_at")
+    spans = runs.select("run_id", "started_at", "ended_at")
     steps = (
         with_previous_sample(samples.where(is_idle_cpu() | is_outside_traffic()))
         .where("sample_value >= previous_value")
@@ -42,10 +42,19 @@ def run_overhead(runs: DataFrame, samples: DataFrame, slots: DataFrame) -> DataF
             F.expr("sum(rise) FILTER (WHERE NOT is_cpu) AS network_bytes"),
         )
     )
-    retention = (
+    retention = slot_retention(runs, slots).drop("lost_polls")
+    every_run = runs.select("run_id", "approach", "stage")
+    return every_run.join(load, "run_id", "left").join(retention, "run_id", "left")
+
+
+def slot_retention(runs: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per polled run: the most log that its slot retained, and how often it was found given up."""
+    spans = runs.selectExpr("run_id", "approach || '_slot' AS slot_name", "started_at", "ended_at")
+    return (
         join_covering(with_retained_bytes(slots), "taken_at", spans, ["slot_name"])
         .groupBy("run_id")
-        .agg(F.expr("max(retained_bytes) AS max_retained_bytes"))
+        .agg(
+            F.expr("max(retained_bytes) AS max_retained_bytes"),
+            F.expr("count_if(restart_lsn IS NULL) AS lost_polls"),
+        )
     )
-    every_run = runs.select("run_id", "approach", "stage")
-    return every_run.join(load, "run_id", "left").join(retention, "run_id", "left")

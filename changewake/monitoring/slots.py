@@ -136,8 +136,8 @@ def cap_forecast(
 
 
 def with_health(slots: DataFrame, cap_bytes: int = RETENTION_CAP_BYTES) -> DataFrame:
-    """Each poll's `health`, the worst that applies: `lost`, `over_cap`, `inactive` or `ok`."""
+    """Add each poll's `health`, the worst that applies: `lost`, `over_cap`, `inactive` or `ok`."""
     health = f"""CASE WHEN restart_lsn IS NULL THEN 'lost'
         WHEN retained_bytes > {cap_bytes:d} THEN 'over_cap'
         WHEN NOT active THEN 'inactive' ELSE 'ok' END AS health"""
-    return with_retained_bytes(slots).selectExpr(*SLOT, "taken_at", health, "retained_bytes")
+    return with_retained_bytes(slots).selectExpr("*", health)

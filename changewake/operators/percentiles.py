@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from changewake.functions.numbers import log_scale_cell
 from changewake.operators.skew import fits_broadcast, lookup
 from changewake.settings import SORTED_VALUES
-from changewake.storage.scratch import Materialized, materialize
+from changewake.storage.scratch import materialize
 
 # Enough to part the microseconds of a typical latency cell, which then needs no further scan.
 _FEWEST_SLICES = 8_192
+_ANY_SIZE = 2**62
 
 
 class Total(NamedTuple):
@@ -35,6 +36,7 @@ def exact_percentiles(
     value: str,
     fractions: Mapping[str, float],
     largest_group: int | None = None,
+    lazy: bool = False,
     **totals: Total,
 ) -> DataFrame:
     """Per group: `row_count`, `value_count`, `mean`, the `totals` and the named percentiles.
@@ -42,13 +44,10 @@ def exact_percentiles(
     Percentile p is interpolated linearly at rank `p * (value_count - 1)`. Values that are null or
     not finite are skipped, and a group without values has null figures. Keys must not be null.
     `rows` is scanned at least twice, so materialize it first if it is costly. If the caller has
-    counted the `largest_group` and it is small enough to sort, one scan is enough.
+    counted the `largest_group` and it is small enough to sort, one scan is enough. A `lazy`
+    plan, as a view needs it, runs nothing until it is read, and always takes three steps.
     """
-    values = rows.select(
-        *keys,
-        F.expr(f"if(abs({value}) < double('inf'), double({value}), NULL) AS _value"),
-        *[total.value.alias(name) for name, total in totals.items()],
-    ).withColumn("_cell", log_scale_cell(F.col("_value")))
+    values = _values(rows, keys, value, totals)
     sortable = SORTED_VALUES.get(rows.sparkSession)
     if largest_group is not None and largest_group <= sortable:
         return _by_sorting(values, keys, fractions, totals)
@@ -57,22 +56,77 @@ def exact_percentiles(
     wanted = " OR ".join(
         _holds(f"{side}({rank})") for rank in ranks.values() for side in ("floor", "ceil")
     )
-    levels = []
     ranges = _histogram(values, keys, totals).where(f"{wanted} OR value_count = 0")
+    levels = (_three_levels if lazy else _needed_levels)(values, keys, ranges, wanted, sortable)
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
+    figures = [f"max({name}) AS {name}" for name in ("row_count", "value_count", "mean", *totals)]
+    figures += [f"{_interpolated(rank)} AS {name}" for name, rank in ranks.items()]
+    return found.groupBy(*keys).agg(*map(F.expr, figures))
+
+
+def percentiles_of_many_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    along: str,
+    largest_group: int | None = None,
+) -> DataFrame:
+    """The same figures where most groups are small: only those too large to sort need selection.
+
+    `along` is a bigint that spreads the rows of a large group.
+    """
+    sortable = SORTED_VALUES.get(rows.sparkSession)
+    if largest_group is None or largest_group > sortable:
+        large = materialize(rows.groupBy(*keys).count().where(f"count > {sortable}"))
+        if large.size:
+            marked = lookup(rows, large.rows, keys, along, "left", table_size=large.size)
+            small = _values(marked.where("count IS NULL"), keys, value, {})
+            selected = exact_percentiles(marked.where("count IS NOT NULL"), keys, value, fractions)
+            return _by_sorting(small, keys, fractions, {}).union(selected)
+    return _by_sorting(_values(rows, keys, value, {}), keys, fractions, {})
+
+
+def _values(
+    rows: DataFrame, keys: Sequence[str], value: str, totals: dict[str, Total]
+) -> DataFrame:
+    return rows.select(
+        *keys,
+        F.expr(f"if(abs({value}) < double('inf'), double({value}), NULL) AS _value"),
+        *[total.value.alias(name) for name, total in totals.items()],
+    ).withColumn("_cell", log_scale_cell(F.col("_value")))
+
+
+def _needed_levels(
+    values: DataFrame, keys: Sequence[str], ranges: DataFrame, wanted: str, sortable: int
+) -> list[DataFrame]:
+    """Ever finer ranges around the `wanted` ranks, until each holds a single value."""
+    levels = []
     while True:
         level = materialize(ranges, fullest=F.expr("max(if(_low < _high, _size, 0))"))
         levels.append(level.rows)
         if not level.metrics["fullest"]:
-            break
-        ranges = _subdivide(values, keys, level, sortable).where(wanted)
+            return levels
+        mixed = _mixed(level.rows, keys)
+        if fits_broadcast(mixed, level.size):
+            counted = values.selectExpr(*keys, "_cell", "_value", "1L AS _copies")
+        else:
+            counted = _counted(values, keys)
+        inside = lookup(counted, mixed, [*keys, "_cell"], "xxhash64(_value)", table_size=level.size)
+        ranges = _subdivide(inside, keys, sortable).where(wanted)
         if level.metrics["fullest"] <= sortable:
-            levels.append(ranges)
-            break
+            return [*levels, ranges]
 
-    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
-    figures = [f"max({name}) AS {name}" for name in ("row_count", "value_count", "mean", *totals)]
-    figures += [f"{_interpolated(rank)} AS {name}" for name, rank in ranks.items()]
-    return found.groupBy(*keys).agg(*map(F.expr, figures))
+
+def _three_levels(
+    values: DataFrame, keys: Sequence[str], ranges: DataFrame, wanted: str, sortable: int
+) -> list[DataFrame]:
+    """The histogram, one subdivision, and then the single values of whatever is left."""
+    levels, counted = [ranges], _counted(values, keys)
+    for most_sorted in (sortable, _ANY_SIZE):
+        inside = counted.join(_mixed(levels[-1], keys), [*keys, "_cell"])
+        levels.append(_subdivide(inside, keys, most_sorted).where(wanted))
+    return levels
 
 
 def _by_sorting(
@@ -129,18 +183,18 @@ def _histogram(values: DataFrame, keys: Sequence[str], totals: dict[str, Total])
     )
 
 
-def _subdivide(
-    values: DataFrame, keys: Sequence[str], level: Materialized, sortable: int
-) -> DataFrame:
-    """Cut each mixed range into its single values, or into slices if it has too many to sort."""
-    mixed = level.rows.where("_low < _high").selectExpr(
+def _mixed(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return ranges.where("_low < _high").selectExpr(
         *keys, "_cell", "value_count", "_below", "_size", "_low AS _from", "_high AS _to"
     )
-    if fits_broadcast(mixed, level.size):
-        counted = values.selectExpr(*keys, "_cell", "_value", "1L AS _copies")
-    else:
-        counted = values.groupBy(*keys, "_cell", "_value").agg(F.expr("count(*) AS _copies"))
-    inside = lookup(counted, mixed, [*keys, "_cell"], "xxhash64(_value)", table_size=level.size)
+
+
+def _counted(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "_cell", "_value").agg(F.expr("count(*) AS _copies"))
+
+
+def _subdivide(inside: DataFrame, keys: Sequence[str], sortable: int) -> DataFrame:
+    """Cut each mixed range into its single values, or into slices if it has too many to sort."""
     slices = f"least({sortable}, greatest({_FEWEST_SLICES}, 16 * _size div {sortable}))"
     piece = f"if(_size <= {sortable}, _value, width_bucket(_value, _from, _to, {slices}))"
     pieces = (
