@@ -14,11 +14,13 @@ from changewake.operators.latest import last_per_key
 from changewake.operators.skew import KeySplit
 from changewake.sources.messages import evaluated_once
 
-# A session's context: its latest B frame, and the latest R frame of each relation.
+# A session's context: its latest B frame, the latest R frame of each relation, and under a kind of
+# its own how far it has been read.
+_PROGRESS = "*"
 CONTEXT_KEYS = ("session_id", "kind", "relation")
 CONTEXT_SCHEMA = (
     "session_id bigint, kind string, relation bigint, frame_id bigint, commit_ts timestamp, "
-    "layout struct<table_name string, column_names array<string>>"
+    "layout struct<schema_name string, table_name string, column_names array<string>>"
 )
 
 # The protocol counts microseconds from 2000-01-01 UTC.
@@ -26,8 +28,8 @@ _PROTOCOL_EPOCH_MICROS = 946_684_800_000_000
 _BEGIN_LENGTH = 21
 # A text cell starts with the byte `t` and a length of four bytes.
 _TEXT_HEADER = 5
-# An R frame, read as one character per byte: table name, column count and column list.
-_RELATION = r"(?s)^R.{4}[^\x00]*\x00([^\x00]*)\x00.(..)(.*)"
+# An R frame, read as one character per byte: schema, table, column count and column list.
+_RELATION = r"(?s)^R.{4}([^\x00]*)\x00([^\x00]*)\x00.(..)(.*)"
 _RELATION_COLUMN = r"(?s)\G.([^\x00]*)\x00.{8}"
 
 
@@ -62,10 +64,11 @@ def _layout() -> Column:
     def as_bytes(text: str) -> str:
         return f"encode({text}, 'ISO-8859-1')"
 
-    count = f"int({_unsigned(as_bytes(group(2)))})"
-    names = f"regexp_extract_all({group(3)}, r'{_RELATION_COLUMN}', 1)"
+    count = f"int({_unsigned(as_bytes(group(3)))})"
+    names = f"regexp_extract_all({group(4)}, r'{_RELATION_COLUMN}', 1)"
     return F.expr(f"""if(kind = 'R', if(size({names}) >= {count}, named_struct(
-        'table_name', string({as_bytes(group(1))}),
+        'schema_name', string({as_bytes(group(1))}),
+        'table_name', string({as_bytes(group(2))}),
         'column_names', transform(slice({names}, 1, {count}), name -> string({as_bytes("name")}))
     ), NULL), NULL)""")
 
@@ -108,24 +111,41 @@ def parse_frames(frames: DataFrame) -> DataFrame:
 
 def latest_context(parsed: DataFrame) -> DataFrame:
     """What later frames need to know of these ones, in the form of `CONTEXT_SCHEMA`."""
-    context = parsed.where("problem IS NULL AND kind IN ('B', 'R')")
-    context = context.select(*CONTEXT_KEYS, "frame_id", "commit_ts", "layout")
-    return last_per_key(context, CONTEXT_KEYS, ["frame_id"])
+    roles = f"stack(2, kind, relation, '{_PROGRESS}', -1L) AS (kind, relation)"
+    context = parsed.where("problem IS NULL").selectExpr(
+        "session_id", roles, "frame_id", "commit_ts", "layout"
+    )
+    lasting = context.where(f"kind IN ('B', 'R', '{_PROGRESS}')")
+    return last_per_key(lasting, CONTEXT_KEYS, ["frame_id"])
 
 
-def written_rows(parsed: DataFrame, context: DataFrame | None = None) -> DataFrame:
+def written_rows(
+    parsed: DataFrame, context: DataFrame | None = None, size: int | None = None
+) -> DataFrame:
     """The I and U frames, with the `commit_ts` and `layout` that were in force for them.
 
-    `context` stands in for frames that came before these. Frames of a relation that was never
-    announced cannot be read and give no row. A long session is spread over many tasks.
+    `context` stands in for the frames that came before these `size` ones. Frames that cannot be
+    read have a `problem` and no layout: `unknown_relation` if that was never announced, and `late`,
+    for B and R frames too, if a later frame of the session has been read already. A long session
+    is spread over many tasks.
     """
     frames = parsed.where("problem IS NULL AND kind != 'D'")
-    sessions = KeySplit.measure(frames, ["session_id"], "frame_id")
+    sessions = KeySplit.measure(frames, ["session_id"], "frame_id", size)
     if context is not None:
-        frames = frames.unionByName(context, allowMissingColumns=True)
-    timed = sessions.scan(frames, commit_ts=previous("commit_ts")).where("kind != 'B'")
+        is_progress = F.col("kind") == _PROGRESS
+        progress = context.where(is_progress).selectExpr("session_id", "frame_id AS read_up_to")
+        known = frames.unionByName(context.where(~is_progress), allowMissingColumns=True)
+        late = F.expr("if(frame IS NOT NULL AND frame_id <= read_up_to, 'late', NULL)")
+        frames = sessions.join(known, progress, "left").withColumn("problem", late)
+    timed = sessions.scan(frames, commit_ts=previous("commit_ts"))
+    timed = timed.where("kind != 'B' OR problem IS NOT NULL")
     named = sessions.scan(timed, within=["relation"], layout=previous("layout"))
-    return named.where("kind IN ('I', 'U') AND layout IS NOT NULL")
+    return named.where("kind IN ('I', 'U') OR problem IS NOT NULL").withColumns(
+        {
+            "problem": F.expr("coalesce(problem, if(layout IS NULL, 'unknown_relation', NULL))"),
+            "layout": F.expr("if(problem IS NULL, layout, NULL)"),
+        }
+    )
 
 
 def with_row_values(rows: DataFrame, *names: str) -> DataFrame:

@@ -11,9 +11,14 @@ from changewake.model import APPROACHES, RETENTION_CAP_BYTES
 from changewake.monitoring.slots import POLL_ORDER, SLOT, with_health
 from changewake.operators.folds import previous
 from changewake.operators.latest import last_per_key
+from changewake.operators.ranges import touched_by
 from changewake.operators.skew import KeySplit
+from changewake.sources.schemas import SCHEMAS
+from changewake.storage.scratch import materialize
 from changewake.storage.tables import KeyedTable, Table
-from changewake.streaming.runner import start_stream, touched_by
+from changewake.streaming.feeds import Feed, MergedFeed, Source
+from changewake.streaming.late import LateRows
+from changewake.streaming.runner import start_stream
 
 _WRITE = ("source_event_id", "commit_millis")
 _WRITE_SCHEMA = "source_event_id string, commit_millis bigint, seq bigint, commit_ts timestamp"
@@ -31,7 +36,9 @@ class DeliveryAlerts:
         self.allowed_seconds = allowed_seconds
         # Writes, and under a null `seq` the time at which each approach first saw a write.
         sightings = ", ".join(f"{name} timestamp" for name in APPROACHES)
-        self._arrivals = Table(spark, f"{path}/arrivals", f"{_WRITE_SCHEMA}, {sightings}")
+        self._arrivals = Table(
+            spark, f"{path}/arrivals", f"{_WRITE_SCHEMA}, {sightings}", cluster_by="commit_millis"
+        )
         self._alerts = KeyedTable(
             spark,
             f"{path}/alerts",
@@ -39,13 +46,18 @@ class DeliveryAlerts:
             keys=[*_WRITE, "seq", "approach"],
         )
 
-    def start(
-        self, log: DataFrame, events: DataFrame, interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, log: Source, events: Source, interval: str | None = None) -> StreamingQuery:
         key = ["source_event_id", "unix_millis(commit_ms) AS commit_millis"]
-        writes = logged_writes(log).selectExpr(*key, "seq", "commit_ts")
-        seen = captures(events).selectExpr(*key, "approach", "observed_at")
-        both = writes.unionByName(seen, allowMissingColumns=True)
+
+        def writes(rows: DataFrame) -> DataFrame:
+            unseen = ["string(NULL) AS approach", "timestamp(NULL) AS observed_at"]
+            return logged_writes(rows).selectExpr(*key, "seq", "commit_ts", *unseen)
+
+        def sightings(rows: DataFrame) -> DataFrame:
+            unplaced = ["bigint(NULL) AS seq", "timestamp(NULL) AS commit_ts"]
+            return captures(rows).selectExpr(*key, *unplaced, "approach", "observed_at")
+
+        both = MergedFeed((Feed.of(log).transform(writes), Feed.of(events).transform(sightings)))
         return start_stream(both, self._handle, f"{self.path}/position", interval)
 
     def read(self) -> DataFrame:
@@ -59,7 +71,7 @@ class DeliveryAlerts:
     def _handle(self, batch: DataFrame, tag: str) -> None:
         firsts = [f"min(if(approach = '{name}', observed_at, NULL)) {name}" for name in APPROACHES]
         arrivals = batch.groupBy(*_WRITE, "seq", "commit_ts").agg(*map(F.expr, firsts))
-        self._arrivals.append(arrivals.sortWithinPartitions("commit_millis"), tag)
+        self._arrivals.append(arrivals, tag)
         self._alerts.merge(self._changed_alerts(self._arrivals.read_part(tag), tag), tag)
 
     def _changed_alerts(self, arrivals: DataFrame, tag: str) -> DataFrame:
@@ -104,8 +116,8 @@ class DeliveryAlerts:
 class SlotAlerts:
     """Every change of a slot's health, recoveries included. A slot starts out as `ok`.
 
-    Polls must arrive in `taken_at` order from batch to batch; one that is not newer than the slot's
-    last is taken for a repeat.
+    Waiting polls are taken in `taken_at` order. One that arrives after a later poll of its slot has
+    been judged is kept whole in `late`; a mere repeat is ignored.
     """
 
     def __init__(self, spark: SparkSession, path: str, cap_bytes: int = RETENTION_CAP_BYTES):
@@ -120,29 +132,31 @@ class SlotAlerts:
             f"{path}/alerts",
             f"{poll}, previous_health string, health string, retained_bytes bigint",
         )
+        schema, identity = SCHEMAS["slot_snapshots"], [*SLOT, "taken_at"]
+        self.late = LateRows(spark, path, schema, identity, POLL_ORDER, "behind_later_poll")
 
-    def start(self, slots: DataFrame, interval: str | None = None) -> StreamingQuery:
-        polls = with_health(slots, self.cap_bytes)
+    def start(self, slots: Source, interval: str | None = None) -> StreamingQuery:
+        polls = Feed.of(slots).in_order(POLL_ORDER)
         return start_stream(polls, self._handle, f"{self.path}/position", interval)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
     def _handle(self, polls: DataFrame, tag: str) -> None:
+        judged = materialize(self._judged(polls, tag), stale=F.count_if("stale"))
+        fresh = judged.rows.where("NOT stale")
         together(
             polls.sparkSession,
-            lambda: self._alerts.append(self._health_changes(polls, tag), tag),
-            lambda: self._health.merge(last_per_key(polls, SLOT, ["taken_at"]), tag),
+            lambda: self._alerts.append(fresh.where("health != previous_health"), tag),
+            lambda: self._health.merge(last_per_key(fresh, SLOT, ["taken_at"]), tag),
+            lambda: self.late.record(judged, tag),
         )
 
-    def _health_changes(self, polls: DataFrame, tag: str) -> DataFrame:
+    def _judged(self, polls: DataFrame, tag: str) -> DataFrame:
         saved = self._health.read(without=tag).toDF(*SLOT, "saved_at", "saved_health")
         slots = KeySplit.measure(polls, SLOT, POLL_ORDER)
-        fresh = slots.join(polls.distinct(), saved, "left").where(
-            "saved_at IS NULL OR taken_at > saved_at"
-        )
-        return (
-            slots.scan(fresh, health_before=previous("health"))
-            .withColumn("previous_health", F.expr("coalesce(health_before, saved_health, 'ok')"))
-            .where("health != previous_health")
-        )
+        known = slots.join(with_health(polls.distinct(), self.cap_bytes), saved, "left")
+        marked = known.withColumn("stale", F.expr("(taken_at <= saved_at) IS TRUE"))
+        scanned = slots.scan(marked, health_before=previous("if(stale, NULL, health)"))
+        before = F.expr("coalesce(health_before, saved_health, 'ok')")
+        return scanned.withColumn("previous_health", before)

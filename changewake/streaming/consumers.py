@@ -4,6 +4,7 @@ An observation says that a consumer saw a change, and how long after its commit.
 observed, redeliveries too, since the benchmark measures what a route really sends.
 """
 
+import hashlib
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import partial
@@ -19,10 +20,11 @@ from changewake.functions.text import tagged
 from changewake.functions.times import millis_between
 from changewake.sources import frames, topic, wal, webhook
 from changewake.sources.messages import spread_for_decoding
-from changewake.sources.tables import read_feed
 from changewake.storage.observations import ObservationTable
+from changewake.storage.scratch import cached
 from changewake.storage.tables import KeyedTable
-from changewake.streaming.runner import cached, start_stream
+from changewake.streaming.feeds import Feed, FileFeed, Source
+from changewake.streaming.runner import start_stream
 
 MEASURED_COLUMNS = (
     "approach",
@@ -39,14 +41,15 @@ MEASURED_COLUMNS = (
 class Consumer(ABC):
     """Reads the table `feed`, and stores observations of `approach`.
 
-    Each observation also keeps the `origin` columns, which trace it back into the feed. A message
-    that cannot be read is set aside with its `problem` and does not stop the stream.
+    Each observation also keeps the `channel` and `origin` columns, which trace it back into the
+    feed. A message that cannot be read is set aside with its `problem`, and the stream goes on.
     """
 
     feed: ClassVar[str]
     approach: ClassVar[str]
     origin: ClassVar[tuple[str, ...]]
     message_column: ClassVar[str]
+    channel: ClassVar[tuple[str, ...]] = ()
 
     @abstractmethod
     def decode(self, deliveries: DataFrame) -> DataFrame:
@@ -54,18 +57,23 @@ class Consumer(ABC):
 
     def start(
         self,
-        deliveries: DataFrame,
+        deliveries: Source,
         table: ObservationTable,
         position: str,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Consume a stream into `table`, from where the folder `position` says it had got to."""
-        progress = f"{position}/{self.feed}-{table.generation(self.approach)}"
+        """Consume a stream into `table`, from where the folder `position` says it had got to.
+
+        Each feed, source and topic has a place of its own in that folder.
+        """
+        wanted = self._wanted(Feed.of(deliveries))
+        source = hashlib.sha256(self._source_name(wanted).encode()).hexdigest()[:16]
+        progress = f"{position}/{self.feed}-{source}-{table.generation(self.approach)}"
 
         def store(batch: DataFrame, tag: str) -> None:
             self._store(table, progress, self.decode(spread_for_decoding(batch)), tag)
 
-        return start_stream(self._wanted(deliveries), store, f"{progress}/offsets", interval)
+        return start_stream(wanted, store, f"{progress}/offsets", interval)
 
     def stored(self, table: ObservationTable) -> DataFrame:
         """The observations that this consumer has stored in `table`, with their origin."""
@@ -76,10 +84,13 @@ class Consumer(ABC):
         rejects = self._own_rows(table).where("rejected")
         return rejects.select(*self.origin, "observed_at", "problem", "message")
 
-    def _wanted(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries that concern this consumer, as a filter that reaches the scan."""
+    def _wanted(self, deliveries: Feed) -> Feed:
+        """The deliveries that concern this consumer, in the order that it needs."""
         return deliveries
 
+    def _source_name(self, deliveries: Feed) -> str:
+        return deliveries.origin
+
     def _own_rows(self, table: ObservationTable) -> DataFrame:
         return table.read_details(self.approach).where(F.col("feed") == self.feed)
 
@@ -87,16 +98,16 @@ class Consumer(ABC):
         table.append(decoded, tag)
 
     def _observed(self, rows: DataFrame, **columns: Column) -> DataFrame:
-        """Complete an observation. Its id is a hash of its origin, so a rerun gives the same id."""
+        """Complete an observation, but for its id, which the table gives it."""
         columns |= {"latency_ms": millis_between("commit_ts", "received_at")}
         return rows.withColumns(columns).selectExpr(
-            f"xxhash64('{self.feed}', {', '.join(self.origin)}, received_at) AS id",
             "string(NULL) AS run_id",
             f"'{self.approach}' AS approach",
             "commit_ts AS source_commit_ts",
             "received_at AS observed_at",
             *columns,
             f"'{self.feed}' AS feed",
+            *self.channel,
             *self.origin,
             "received_at",
             "problem",
@@ -135,11 +146,11 @@ class WalConsumer(Consumer):
                 }
             )
         )
-        size = "octet_length(to_json(element))" if self.tolerant else "message_bytes"
+        alone = "greatest(octet_length(coalesce(element, 'null')), 1)"
         return self._observed(
             wal.explode_changes(transactions).where("ordinal IS NOT NULL OR problem IS NOT NULL"),
             source_event_id=F.coalesce(wal.change_value("id"), F.lit("unknown")),
-            payload_bytes=F.expr(size),
+            payload_bytes=F.expr(alone if self.tolerant else "message_bytes"),
             operation=F.expr("coalesce(change.kind, 'unknown')"),
             notes=tagged(model.WAL_NOTES, F.col("run_label")),
         )
@@ -158,21 +169,31 @@ class TopicConsumer(Consumer):
     approach = model.TOPIC_APPROACH
     origin = ("partition_no", "record_offset")
     message_column = "record_value"
+    channel = ("topic",)
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
         def unless_blank(value: str) -> str:
             return f"""if(to_json({value}) IN ('0', '0.0', '""'), NULL, string({value}))"""
 
-        ids = [unless_blank("envelope.after.id"), unless_blank("envelope.ts_ms"), "'unknown'"]
+        ids = [unless_blank("after.id"), unless_blank("envelope.ts_ms"), "'unknown'"]
         return self._observed(
-            topic.parse_envelopes(self._wanted(deliveries)),
+            topic.parse_envelopes(self._own_records(deliveries), "after"),
             source_event_id=F.coalesce(*map(F.expr, ids)),
             payload_bytes=F.octet_length("record_value"),
             operation=F.col("envelope.op"),
             notes=tagged(model.TOPIC_NOTES, F.col("run_label")),
         )
 
-    def _wanted(self, deliveries: DataFrame) -> DataFrame:
+    def _wanted(self, deliveries: Feed) -> Feed:
+        return deliveries.transform(self._own_records)
+
+    def _source_name(self, deliveries: Feed) -> str:
+        return f"{self.topic} {deliveries.origin}"
+
+    def _own_rows(self, table: ObservationTable) -> DataFrame:
+        return super()._own_rows(table).where(F.col("topic") == self.topic)
+
+    def _own_records(self, deliveries: DataFrame) -> DataFrame:
         own_topic = deliveries.where(F.col("topic") == self.topic).drop("record_key", "broker_ts")
         return own_topic.where("record_value IS NOT NULL")
 
@@ -201,21 +222,26 @@ class WebhookConsumer(Consumer):
 class FrameConsumer(Consumer):
     """One observation per inserted or updated order, and a second one if it is of high value.
 
-    Frames must arrive in `frame_id` order from batch to batch; within a batch any order will do.
-    The sessions' relations and commit times are kept beside the saved position.
+    Waiting frames are taken in `frame_id` order. One that arrives after a later frame of its
+    session has been read is set aside as `late`. The sessions' relations and commit times are kept
+    beside the saved position.
     """
 
     feed = "replication_frames"
     approach = model.QUERY_APPROACH
     origin = ("frame_id", "filtered")
     message_column = "frame"
+    channel = ("session_id",)
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
         return frames.parse_frames(deliveries)
 
-    def observe(self, decoded: DataFrame, context: DataFrame | None = None) -> DataFrame:
-        """The observations of decoded frames that follow those which `context` sums up."""
-        orders = frames.written_rows(decoded, context).where("layout.table_name = 'orders'")
+    def observe(
+        self, decoded: DataFrame, context: DataFrame | None = None, size: int | None = None
+    ) -> DataFrame:
+        """The observations of `size` decoded frames that follow those which `context` sums up."""
+        written = frames.written_rows(decoded, context, size)
+        orders = written.where("layout.table_name = 'orders' OR problem IS NOT NULL")
         orders = frames.with_row_values(orders, "id", "amount", "status")
         # The whole part alone decides, so no rounding can lift an amount over the threshold.
         whole_part = F.regexp_extract("amount", r"^\+?(\d+)(\.\d*)?\z", 1).try_cast("double")
@@ -232,20 +258,27 @@ class FrameConsumer(Consumer):
             notes=tagged(notes, F.col("run_label")),
         )
 
+    def _wanted(self, deliveries: Feed) -> Feed:
+        return deliveries.in_order("frame_id")
+
     def _store(self, table: ObservationTable, progress: str, decoded: DataFrame, tag: str) -> None:
         contexts = KeyedTable(
-            table.spark, f"{progress}/sessions", frames.CONTEXT_SCHEMA, frames.CONTEXT_KEYS
+            table.spark,
+            f"{progress}/sessions",
+            frames.CONTEXT_SCHEMA,
+            keys=frames.CONTEXT_KEYS,
+            version=["frame_id"],
         )
 
-        def store_rows() -> None:
+        def store_rows(size: int) -> None:
             context = contexts.read(without=tag, matching=decoded.select("session_id"))
             broken = decoded.where("problem IS NOT NULL").withColumn("filtered", F.lit(False))
-            rows = self.observe(decoded, context)
+            rows = self.observe(decoded, context, size)
             table.append(rows.unionByName(self._observed(broken), allowMissingColumns=True), tag)
 
-        with cached(decoded):
+        with cached(decoded) as size:
             remember = partial(contexts.merge, frames.latest_context(decoded), tag)
-            together(table.spark, store_rows, remember)
+            together(table.spark, partial(store_rows, size), remember)
 
 
 def ingest(
@@ -258,7 +291,7 @@ def ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start `consumer` on the feed files at `source`, writing the observation table `target`."""
-    deliveries = read_feed(spark, source, consumer.feed, batch_files)
+    deliveries = FileFeed(spark, source, consumer.feed, batch_files)
     return consumer.start(deliveries, ObservationTable(spark, target), position, interval)
 
 

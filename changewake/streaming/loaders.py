@@ -4,34 +4,52 @@ The stored table itself remembers what has been seen, so no state has to expire
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake.functions.times import utc_date
 from changewake.monitoring.metrics import LABELS, SERIES, finite, with_split_labels
 from changewake.operators.latest import first_per_key
+from changewake.operators.ranges import touched_by
 from changewake.sources.schemas import SCHEMAS
+from changewake.storage.scratch import materialize
 from changewake.storage.tables import Table
-from changewake.streaming.runner import start_stream, touched_by
+from changewake.streaming.feeds import ARRIVAL, Feed, Source
+from changewake.streaming.runner import start_stream
 
 
 class FirstDeliveries:
-    """The transaction feed without its redeliveries. Batches must come in `received_at` order."""
+    """The transaction feed without its redeliveries.
+
+    Waiting deliveries are taken in `received_at` order. A first delivery that turns up only after
+    its redelivery has been passed on is kept whole in the table `late`.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = Table(spark, f"{path}/rows", SCHEMAS["wal_transactions"])
+        self.table = Table(spark, f"{path}/rows", SCHEMAS["wal_transactions"], cluster_by="lsn")
+        self.late = Table(spark, f"{path}/late", f"{SCHEMAS['wal_transactions']}, reason string")
 
-    def start(self, transactions: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(transactions, self._handle, f"{self.path}/position", interval)
+    def start(self, transactions: Source, interval: str | None = None) -> StreamingQuery:
+        deliveries = Feed.of(transactions).in_order(ARRIVAL)
+        return start_stream(deliveries, self._handle, f"{self.path}/position", interval)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _handle(self, deliveries: DataFrame, tag: str) -> None:
         first = first_per_key(deliveries, ["lsn"], ["received_at"])
-        if not self.table.is_new():
-            stored = self.table.read().where(touched_by(deliveries, "lsn"))
-            first = first.join(stored, "lsn", "left_anti")
+        if not self.table.is_new(without=tag):
+            stored = self.table.read(without=tag).where(touched_by(deliveries, "lsn"))
+            times = deliveries.groupBy("lsn").agg(F.expr("min(received_at) AS earliest"))
+            known = materialize(
+                times.join(stored, "lsn").selectExpr("lsn", "earliest < received_at AS is_late"),
+                late=F.count_if("is_late"),
+            )
+            if known.metrics["late"]:
+                late = first.join(known.rows.where("is_late"), "lsn", "left_semi")
+                self.late.append(late.withColumn("reason", F.lit("behind_its_redelivery")), tag)
+            first = first.join(known.rows, "lsn", "left_anti")
         self.table.append(first, tag)
 
 
@@ -44,8 +62,9 @@ class SampleLoader:
         schema = f"{SCHEMAS['metric_samples']}, {labels}, scrape_date date"
         self.table = Table(spark, f"{path}/rows", schema, partition_by=["metric", "scrape_date"])
 
-    def start(self, samples: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(finite(samples), self._handle, f"{self.path}/position", interval)
+    def start(self, samples: Source, interval: str | None = None) -> StreamingQuery:
+        usable = samples.transform(finite)
+        return start_stream(usable, self._handle, f"{self.path}/position", interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

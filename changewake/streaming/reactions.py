@@ -1,41 +1,38 @@
 """Continuous queries over a live change stream, and the routing of their results."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict
 from datetime import datetime
 from decimal import Decimal
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changewake.changelog.continuous import RESULT_FIELDS, ContinuousQuery, sql_text
+from changewake.changelog.continuous import ContinuousQuery
 from changewake.changelog.log import order_changes
 from changewake.concurrency import together
-from changewake.model import EVENTS_ENDPOINT
-from changewake.operators.folds import previous
-from changewake.operators.latest import last_per_key
-from changewake.operators.skew import KeySplit
-from changewake.storage.folders import safe_name
+from changewake.model import SNAPSHOT_SEQ
+from changewake.sources.schemas import ORDER_VALUES
 from changewake.storage.scratch import materialize
 from changewake.storage.tables import KeyedTable, Table
+from changewake.streaming import matching
+from changewake.streaming.feeds import Feed, Source
+from changewake.streaming.late import LateRows
+from changewake.streaming.matching import QueryVersion
 from changewake.streaming.registry import Registry
 from changewake.streaming.runner import start_stream
+from changewake.streaming.sinks import Sinks
 
+_CHANGES = f"id bigint, seq bigint, op string, commit_ts timestamp, {ORDER_VALUES}"
+_MEMBERS = f"id bigint, seq bigint, held array<{matching.ENTRY}>"
 _MOVES = (
-    "query_id string, seq bigint, change string, endpoint string, id bigint, customer_id string, "
-    "amount decimal(12,2), status string, updated_at timestamp"
+    "query_id string, version int, seq bigint, commit_ts timestamp, change string, reason string, "
+    f"endpoint string, id bigint, {matching.RESULT_VALUES}, result string"
 )
-_MEMBERS = "id bigint, seq bigint, queries array<string>"
 # Stands in while nothing is registered, so that the orders' positions still advance.
-_MATCH_NOTHING = ContinuousQuery("", statuses=())
-_JSON = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "ignoreNullFields": "false",
-}
+_MATCH_NOTHING = QueryVersion(ContinuousQuery("", statuses=()))
 
 
 def query_from_settings(settings: dict[str, Any]) -> ContinuousQuery:
@@ -43,165 +40,169 @@ def query_from_settings(settings: dict[str, Any]) -> ContinuousQuery:
     readers = {
         "min_amount": lambda amount: Decimal(str(amount)),
         "statuses": tuple,
+        "returns": tuple,
         "registered_at": datetime.fromisoformat,
     }
     given = {name: value for name, value in settings.items() if value is not None}
     return ContinuousQuery(**{name: readers.get(name, str)(value) for name, value in given.items()})
 
 
-def as_reactions(moves: DataFrame) -> DataFrame:
-    """What endpoints are told: INSERT when an order enters a result, UPDATE while it stays."""
-    return moves.where("change != 'deleted'").selectExpr(
-        "query_id",
-        "seq",
-        "endpoint",
-        "string(id) AS event_id",
-        "updated_at AS source_commit_ts",
-        "if(change = 'added', 'INSERT', 'UPDATE') AS operation",
-    )
-
-
 class QueryService:
     """Keeps the results of all registered queries current from one stream of the change log.
 
-    Everything lives under `path`: the registry, the saved position, which queries hold which
-    order, the table `moves` of all result changes, a folder of JSON bodies per endpoint, and a JSON
-    log for each query in `logged`. An order's changes must arrive in `seq` order from batch to
-    batch. One at or below the order's last `seq`, normally a repeat, goes to the table `skipped`.
+    Everything lives under `path`: the registry, the saved position, the rows that each query holds,
+    the table `moves` of all result changes, and the `sinks` of the endpoints and of the queries in
+    `logged`. A batch reads only the stored pages of the orders that it changes.
+
+    Waiting changes are taken in `seq` order. One that arrives after a later change of its order
+    has been handled is kept whole in `late`; a mere repeat is ignored.
     """
 
     def __init__(self, spark: SparkSession, path: str, logged: Collection[str] = ()):
         self.spark = spark
         self.path = path
-        self.logged = logged
         self.moves = Table(spark, f"{path}/moves", _MOVES)
-        self.skipped = Table(spark, f"{path}/skipped", "id bigint, seq bigint")
-        self._members = KeyedTable(spark, f"{path}/members", _MEMBERS, ["id"], ["seq"])
+        self.sinks = Sinks(spark, f"{path}/sinks", logged)
+        self.late = LateRows(spark, path, _CHANGES, ["seq"], "seq", "behind_later_change")
+        self._members = KeyedTable(
+            spark, f"{path}/members", _MEMBERS, ["id"], ["seq"], cluster_by="id"
+        )
         self._registry = Registry(spark, f"{path}/registry")
 
     def register(self, query: ContinuousQuery) -> None:
-        """Add a query, with an empty result, from the next micro-batch on. Its id must be new."""
+        """Add a query, with an empty result, from the next batch on. Its id must be new."""
+        matching.check_expressions(self.spark, query)
         self._registry.add(**asdict(query))
 
+    def replace(self, query: ContinuousQuery, from_seq: int | None = None) -> None:
+        """Redefine a registered id, from the log position `from_seq` on or from the next batch.
+
+        The new version starts empty, and the rows of the old one become `withdrawn` moves.
+        """
+        number = self._versions_of(query.query_id)[-1].number + 1
+        matching.check_expressions(self.spark, query)
+        start = SNAPSHOT_SEQ if from_seq is None else from_seq
+        self._registry.add(version=number, from_seq=start, **asdict(query))
+
     def configure(self, queries: Iterable[ContinuousQuery]) -> None:
-        """Register those of the queries that are not registered in just this form already."""
-        known = self.queries()
+        """Register those of the queries that were not registered in just this form before."""
+        known = [version.query for version in self._versions()]
         for query in queries:
             if query not in known:
                 self.register(query)
 
     def queries(self) -> list[ContinuousQuery]:
-        return [query_from_settings(settings) for settings in self._registry.definitions()]
-
-    def results(self) -> DataFrame:
-        """The `id` of every order that each `query_id` holds now."""
-        return self._members.read().selectExpr("explode(queries) AS query_id", "id")
+        """The newest definition of every query."""
+        return [version.query for version in self._versions() if version.until_seq is None]
 
-    def outbox(self, endpoint: str) -> Table:
-        """The JSON bodies sent to an endpoint, one per line."""
-        kind = "endpoint" if endpoint.startswith("/") else "sink"
-        return self._lines(f"{kind}-{safe_name(endpoint.removeprefix('/'))}")
+    def running(self) -> list[QueryVersion]:
+        """The version of every query that is in force now."""
+        in_force = {}
+        for version in self._versions():
+            if not self._is_withdrawn(version):
+                in_force.setdefault(version.query.query_id, version)
+        return list(in_force.values())
 
-    def log(self, query_id: str) -> Table:
-        """The result changes of a logged query, one JSON object per line."""
-        return self._lines(f"log-{safe_name(query_id)}")
-
-    def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
-        changes = order_changes(log).selectExpr("id", "seq", "op", "commit_ts", *RESULT_FIELDS)
+    def results(self) -> DataFrame:
+        """The `id` and last `seq` of every order that each `query_id` holds now."""
+        return self._held(self.running()).selectExpr(matching.QUERY_ID, "id", "seq")
+
+    def current_rows(self, query_id: str) -> DataFrame:
+        """The rows that are in a query's result now, with all the columns that it returns."""
+        version = self._in_force(query_id)
+        return self._with_row(self._held([version]), version).select("row.*")
+
+    def history(self, query_id: str) -> DataFrame:
+        """The `seq`, `change` and returned `row` of every move of a query's version in force."""
+        version = self._in_force(query_id)
+        is_own = (F.col("query_id") == query_id) & (F.col("version") == version.number)
+        moves = self._with_row(self.moves.read().where(is_own), version)
+        return moves.select("seq", "change", "row")
+
+    def start(self, log: Source, interval: str | None = None) -> StreamingQuery:
+        changes = Feed.of(log).in_order("seq").transform(order_changes)
         return start_stream(changes, self._handle, f"{self.path}/position", interval)
 
-    def _lines(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", "value string", file_format="text")
-
     def _handle(self, changes: DataFrame, tag: str) -> None:
-        queries = [*map(query_from_settings, self._registry.for_batch(tag))] or [_MATCH_NOTHING]
-        endpoints = {query.endpoint for query in queries} - {None}
-        logged = [query for query in queries if query.query_id in self.logged]
-        step = materialize(self._match(changes, queries, tag), stale=F.count_if("stale"))
-        tested = step.rows.where("NOT stale")
-        if step.metrics["stale"]:
-            self.skipped.append(step.rows.where("stale"), tag)
-
-        def send(endpoint: str) -> None:
-            moves = _moves(tested, queries, lambda query: query.endpoint == endpoint)
-            self.outbox(endpoint).append(_bodies(moves, endpoint), tag)
-
-        def write_log(query: ContinuousQuery) -> None:
-            moves = _moves(tested, queries, lambda other: other is query)
-            entries = _as_json(moves, ["seq", "change", "id", *RESULT_FIELDS])
-            self.log(query.query_id).append(entries, tag)
-
-        together(
+        # This session is the stream's own, and one query's bad arithmetic must not stop the others.
+        matching.tolerate_failures(changes.sparkSession)
+        extent, saved = together(
             self.spark,
-            lambda: self.moves.append(_moves(tested, queries, lambda _: True), tag),
-            lambda: self._members.merge(_members(tested, queries), tag),
-            *[partial(send, endpoint) for endpoint in endpoints],
-            *[partial(write_log, query) for query in logged],
+            lambda: matching.extent_of(changes),
+            lambda: self._members.read(without=tag, matching=changes.select("id")),
         )
-
-    def _match(self, changes: DataFrame, queries: Sequence[ContinuousQuery], tag: str) -> DataFrame:
-        """Each new change, with whether query n held its order before (`was_n`) and after (`is_n`).
-
-        `is_n` is null for a change that the query does not see. Commit times can step back, so the
-        previous change is not the same one for every query.
-        """
-        verdicts = {
-            f"is_{n}": F.expr(
-                f"if(NOT stale AND {query.sees_sql}, op != 'delete' AND {query.matches_sql}, NULL)"
-            )
-            for n, query in enumerate(queries)
-        }
-        held_before = [
-            f"coalesce(was_{n}, array_contains(queries, {sql_text(query.query_id)}), false) was_{n}"
-            for n, query in enumerate(queries)
-        ]
-        saved = self._members.read(without=tag, matching=changes.select("id"))
-        orders = KeySplit.measure(changes, ["id"], "seq")
-        fresh = (
-            orders.join(changes.distinct(), saved.withColumnRenamed("seq", "saved_seq"), "left")
-            .withColumn("stale", F.expr("(seq <= saved_seq) IS TRUE"))
-            .withColumns(verdicts)
+        if not extent.size:
+            return
+        versions = _as_versions(self._registry.for_batch(tag))
+        self._withdraw(versions, extent.first_seq)
+        active = [version for version in versions if not version.has_ended(extent.first_seq)]
+        matched = materialize(
+            matching.match_changes(changes, extent, active or [_MATCH_NOTHING], saved),
+            stale=F.count_if("stale"),
         )
-        folds = {f"was_{n}": previous(f"is_{n}") for n in range(len(queries))}
-        return orders.scan(fresh, **folds).selectExpr(
-            "id", "seq", "stale", *RESULT_FIELDS, *verdicts, *held_before
+        fresh = matched.rows.where("NOT stale")
+        moves = matching.moves_of(fresh)
+        endpoints = {version.query.endpoint for version in active} - {None}
+        together(
+            self.spark,
+            lambda: self.moves.append(moves, tag),
+            lambda: self._members.merge(fresh.where("held IS NOT NULL"), tag),
+            lambda: self.sinks.send(moves, endpoints, tag),
+            lambda: self.late.record(matched, tag),
         )
-
-
-def _as_json(rows: DataFrame, members: Sequence[str]) -> DataFrame:
-    return rows.select(F.to_json(F.struct(*members), _JSON).alias("value"))
-
-
-def _bodies(moves: DataFrame, endpoint: str) -> DataFrame:
-    """What an endpoint receives. All but the one for plain events are told the query, too."""
-    members = ["event_id", "source_commit_ts", "operation"]
-    if endpoint != EVENTS_ENDPOINT:
-        members.append("query_id")
-    return _as_json(as_reactions(moves), members)
-
-
-def _moves(
-    tested: DataFrame, queries: Sequence[ContinuousQuery], wanted: Callable[[ContinuousQuery], bool]
-) -> DataFrame:
-    """One row per change and wanted query whose result it adds to, updates or deletes from."""
-    per_query = [
-        f"{sql_text(query.query_id)}, {sql_text(query.endpoint)}, was_{n}, is_{n}"
-        for n, query in enumerate(queries)
-        if wanted(query)
-    ]
-    stacked = f"""stack({len(per_query)}, {", ".join(per_query)})
-        AS (query_id, endpoint, was_inside, inside)"""
-    change = """CASE WHEN inside THEN if(was_inside, 'updated', 'added')
-        WHEN NOT inside AND was_inside THEN 'deleted' END"""
-    verdicts = tested.selectExpr("id", "seq", *RESULT_FIELDS, stacked)
-    return verdicts.withColumn("change", F.expr(change)).where("change IS NOT NULL")
-
-
-def _members(tested: DataFrame, queries: Sequence[ContinuousQuery]) -> DataFrame:
-    """Each changed order's last `seq`, and the queries that hold it afterwards."""
-    holders = ", ".join(
-        f"if(coalesce(is_{n}, was_{n}), {sql_text(query.query_id)}, NULL)"
-        for n, query in enumerate(queries)
-    )
-    last = last_per_key(tested.drop(*RESULT_FIELDS), ["id"], ["seq"])
-    return last.selectExpr("id", "seq", f"array_compact(array({holders})) AS queries")
+        self._withdraw(active, extent.last_seq)
+
+    def _withdraw(self, versions: Sequence[QueryVersion], seq: int) -> None:
+        """Report, once, the rows of the versions that have ended by `seq`."""
+        for version in versions:
+            if version.has_ended(seq) and not self._is_withdrawn(version):
+                rows = self._held([version]).selectExpr(
+                    "*",
+                    matching.QUERY_ID,
+                    matching.VERSION,
+                    "'withdrawn' AS change",
+                    "'replaced' AS reason",
+                    "timestamp(NULL) AS commit_ts",
+                )
+                self.moves.append(rows, _withdrawal_tag(version))
+
+    def _is_withdrawn(self, version: QueryVersion) -> bool:
+        return version.until_seq is not None and self.moves.has(_withdrawal_tag(version))
+
+    def _versions(self) -> list[QueryVersion]:
+        return _as_versions(self._registry.definitions())
+
+    def _versions_of(self, query_id: str) -> list[QueryVersion]:
+        own = [version for version in self._versions() if version.query.query_id == query_id]
+        if not own:
+            raise ValueError(f"there is no query {query_id!r}")
+        return own
+
+    def _in_force(self, query_id: str) -> QueryVersion:
+        return next(each for each in self._versions_of(query_id) if not self._is_withdrawn(each))
+
+    def _held(self, versions: Sequence[QueryVersion]) -> DataFrame:
+        entries = self._members.read().selectExpr("id", "inline(held)")
+        return entries.where(F.col("query").isin([version.key for version in versions]))
+
+    def _with_row(self, entries: DataFrame, version: QueryVersion) -> DataFrame:
+        if not version.query.returns:
+            return entries.withColumn("row", F.expr(version.query.row_sql))
+        schema = matching.row_schema(self.spark, version.query)
+        return entries.withColumn("row", F.from_json("result", schema, matching.JSON_OPTIONS))
+
+
+def _as_versions(definitions: Sequence[dict[str, Any]]) -> list[QueryVersion]:
+    """The registry's definitions; each ends where the first of its successors begins."""
+    versions, ends = [], {}
+    for settings in reversed(definitions):
+        number, from_seq = settings.pop("version"), settings.pop("from_seq", None)
+        query = query_from_settings(settings)
+        versions.append(QueryVersion(query, number, from_seq, ends.get(query.query_id)))
+        if from_seq is not None:
+            ends[query.query_id] = min(from_seq, ends.get(query.query_id, from_seq))
+    return versions[::-1]
+
+
+def _withdrawal_tag(version: QueryVersion) -> str:
+    return f"withdrawn {version.query.query_id} {version.number}"

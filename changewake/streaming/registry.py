@@ -1,36 +1,41 @@
-"""Query definitions that can be added, by any process, while a stream is running."""
+"""Query definitions that can be added or replaced, by any process, while a stream is running."""
 
 import json
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from changewake.changelog.continuous import MOST_LIVE_QUERIES
 from changewake.storage.folders import Folder, safe_name
 
 _PREFIX = "query-"
 
 
 class Registry:
-    """A folder with one small JSON file per query."""
+    """A folder with one small JSON file per query and version."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._queries = Folder(spark, f"{path}/queries")
         self._batches = Folder(spark, f"{path}/batches")
         self._read: dict[str, dict[str, Any]] = {}
 
-    def add(self, query_id: str, **settings: Any) -> None:
-        """Store a definition. An id can be registered only once."""
-        definition = json.dumps({"query_id": query_id, **settings}, default=str)
+    def add(self, query_id: str, version: int = 1, **settings: Any) -> None:
+        """Store a definition. A version of an id can be registered only once."""
+        if len(self._queries.names(_PREFIX)) >= MOST_LIVE_QUERIES:
+            raise ValueError(f"a live service holds {MOST_LIVE_QUERIES} definitions at most")
+        definition = json.dumps({"query_id": query_id, "version": version, **settings}, default=str)
+        name = f"{_PREFIX}{safe_name(query_id)}.{version:04d}.json"
         try:
-            self._queries.create_text(f"{_PREFIX}{safe_name(query_id)}.json", definition)
+            self._queries.create_text(name, definition)
         except FileExistsError:
             raise ValueError(f"query {query_id!r} is registered already") from None
 
     def definitions(self) -> list[dict[str, Any]]:
+        """All definitions, with the versions of a query in rising order."""
         return [self._definition(name) for name in self._queries.names(_PREFIX)]
 
     def for_batch(self, tag: str) -> list[dict[str, Any]]:
-        """The definitions of a micro-batch. A retry gets the same ones as the first attempt."""
+        """The definitions of a batch. A retry gets the same ones as the first attempt."""
         if not (self._batches / tag).exists():
             self._batches.create_text(tag, json.dumps(self._queries.names(_PREFIX)))
         return [self._definition(name) for name in json.loads(self._batches.read_text(tag))]
@@ -38,4 +43,4 @@ class Registry:
     def _definition(self, name: str) -> dict[str, Any]:
         if name not in self._read:
             self._read[name] = json.loads(self._queries.read_text(name))
-        return self._read[name]
+        return dict(self._read[name])

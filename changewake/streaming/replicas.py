@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake.changelog.continuous import with_matching_queries
-from changewake.changelog.log import order_changes, snapshot_changes
-from changewake.changelog.state import surviving_rows
+from changewake.changelog.log import REAL_SEQ, order_changes, snapshot_changes
 from changewake.concurrency import together
 from changewake.model import ORDER_FIELDS, ORDERS_TOPIC
 from changewake.operators.latest import last_per_key
 from changewake.sources.schemas import ORDER_VALUES, REJECTED
 from changewake.sources.topic import typed_changes
+from changewake.storage.scratch import Materialized, cached, materialize
 from changewake.storage.tables import KeyedTable, Table
-from changewake.streaming.runner import cached, start_stream
+from changewake.streaming.feeds import Source
+from changewake.streaming.runner import start_stream
 
 
 class Replica:
@@ -25,23 +26,44 @@ class Replica:
 
     def __init__(self, spark: SparkSession, path: str, values: str = ORDER_VALUES):
         self.path = path
-        schema = f"id bigint, seq bigint, op string, {values}"
-        self.changes = KeyedTable(spark, f"{path}/rows", schema, ["id"], ["seq"])
+        self.changes = KeyedTable(
+            spark,
+            f"{path}/rows",
+            f"id bigint, seq bigint, op string, {values}",
+            keys=["id"],
+            version=["seq"],
+            cluster_by="id",
+            view=("op != 'delete'", ["* EXCEPT (seq, op)", f"{REAL_SEQ} AS last_seq"]),
+        )
 
     def load_snapshot(self, snapshot: DataFrame) -> None:
         """Start from a snapshot, unless the replica has been started before."""
         self.changes.create(snapshot_changes(snapshot))
 
     def merge(self, changes: DataFrame, tag: str) -> None:
-        newest = last_per_key(changes.selectExpr(*self.changes.schema.names), ["id"], ["seq"])
-        self.changes.merge(newest, tag)
+        self.changes.merge(self._newest(changes), tag)
+
+    def swaps(self, changes: DataFrame, tag: str) -> Materialized:
+        """Per `id` that a batch moves forward: its stored version `old`, if any, and the `new` one.
 
-    def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        Only the stored pages of the batch's ids are read.
+        """
+        stored = self.changes.read(without=tag, matching=changes.select("id"))
+        return materialize(
+            stored.selectExpr("id", "struct(*) AS old")
+            .join(self._newest(changes).selectExpr("id", "struct(*) AS new"), "id", "right")
+            .where("old IS NULL OR new.seq > old.seq")
+        )
+
+    def start(self, changes: Source, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of `order_changes` or `customer_changes`."""
         return start_stream(changes, self.merge, f"{self.path}/position", interval)
 
     def read(self) -> DataFrame:
-        return surviving_rows(self.changes.read(), self.changes.schema.names[3:])
+        return self.changes.presented(self.changes.read())
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes.selectExpr(*self.changes.schema.names), ["id"], ["seq"])
 
 
 class TopicReplica:
@@ -58,15 +80,15 @@ class TopicReplica:
             f"record_offset bigint, op string, {ORDER_VALUES}",
             keys=["id"],
             version=["lsn", "received_at", "partition_no", "record_offset"],
+            view=("op != 'delete'", ["id", *ORDER_FIELDS, "lsn AS last_lsn"]),
         )
 
-    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        decoded = typed_changes(records, self.topic)
+    def start(self, records: Source, interval: str | None = None) -> StreamingQuery:
+        decoded = records.transform(lambda rows: typed_changes(rows, self.topic))
         return start_stream(decoded, self._handle, f"{self.path}/position", interval)
 
     def read(self) -> DataFrame:
-        alive = self.changes.read().where("op != 'delete'")
-        return alive.selectExpr("id", *ORDER_FIELDS, "lsn AS last_lsn")
+        return self.changes.presented(self.changes.read())
 
     def _handle(self, decoded: DataFrame, tag: str) -> None:
         with cached(decoded):
@@ -116,27 +138,27 @@ class QueryTotals:
             lambda: self._totals.create(first_totals),
         )
 
-    def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(order_changes(log), self._handle, f"{self.path}/position", interval)
+    def start(self, log: Source, interval: str | None = None) -> StreamingQuery:
+        changes = log.transform(order_changes)
+        return start_stream(changes, self._handle, f"{self.path}/position", interval)
 
     def read(self) -> DataFrame:
         amount = "if(priced_count > 0, total_amount, NULL) AS total_amount"
         return self._totals.read().selectExpr("query_id", "currency", "order_count", amount)
 
     def _handle(self, changes: DataFrame, tag: str) -> None:
-        self._orders.merge(changes, tag)
-        newest = self._orders.changes.read_part(tag)
-        stored = self._orders.changes.read(without=tag, matching=newest.select("id"))
-        swaps = (
-            newest.selectExpr("id", "struct(*) AS new")
-            .join(stored.selectExpr("id", "struct(*) AS old"), "id", "left")
-            .where("old IS NULL OR new.seq > old.seq")
-            .selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
+        swaps = self._orders.swaps(changes, tag).rows
+        signed = (
+            swaps.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
             .where("version.op != 'delete'")
             .selectExpr("sign", "version.*")
         )
-        totals = self._totals.read(without=tag).union(self._contributions(swaps))
-        self._totals.replace(self._summed(totals), tag)
+        totals = self._totals.read().union(self._contributions(signed))
+        together(
+            changes.sparkSession,
+            lambda: self._orders.changes.merge(swaps.select("new.*"), tag),
+            lambda: self._totals.replace(self._summed(totals), tag),
+        )
 
     def _contributions(self, signed_orders: DataFrame) -> DataFrame:
         return with_matching_queries(signed_orders, self.registry, "id").selectExpr(

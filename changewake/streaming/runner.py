@@ -1,83 +1,62 @@
 """What all streaming jobs share.
 
-Spark advances a stream's saved position only after the batch handler has returned, and runs the
-handler again if it was interrupted. Each batch has a tag that survives such a restart. Handlers
-publish under that tag and read their state `without` it, so a second attempt sees what the first
-one saw and completes exactly the writes that are missing.
+A stream's saved position advances only after the batch handler has returned, and the handler runs
+again if it was interrupted. Each batch has a tag that survives such a restart. Handlers publish
+under that tag and read their state `without` it, so a second attempt sees what the first one saw
+and completes exactly the writes that are missing.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from changewake.storage.folders import Folder
 from changewake.storage.scratch import scratch_scope
+from changewake.streaming.feeds import Feed, Source
 
 _STREAM_ID = "sql.streaming.queryId"
-_RANGES = 64
+_WATCH_SECONDS = 0.1
 
 
 def start_stream(
-    stream: DataFrame,
+    source: Source,
     handle: Callable[[DataFrame, str], None],
     position: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `handle(rows, tag)` for every micro-batch, saving progress in the folder `position`.
+    """Call `handle(rows, tag)` for every batch, saving progress in the folder `position`.
 
     With an `interval` such as "5 seconds" the stream runs until it is stopped. Without one it
     works off what is waiting and then ends.
     """
+    feed = Feed.of(source)
 
-    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+    def handle_micro_batch(arrived: DataFrame, batch_id: int) -> None:
         # The stream's id is kept with its position, so a new position never reuses old tags.
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty(_STREAM_ID)
+        stream_id = arrived.sparkSession.sparkContext.getLocalProperty(_STREAM_ID)
+        notes = Folder(arrived.sparkSession, f"{position}/batches/{batch_id}")
         with scratch_scope():
-            handle(rows, f"{stream_id}-{batch_id}")
+            batches = feed.batches(arrived, notes)
+            for number in range(len(notes.names("done-")), len(batches)):
+                with scratch_scope():
+                    if feed.before_batch:
+                        feed.before_batch(batches[number])
+                    handle(batches[number], f"{stream_id}-{batch_id}{number:06d}")
+                if number + 1 < len(batches):
+                    notes.create_empty(f"done-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    writer = feed.open().writeStream.foreachBatch(handle_micro_batch)
     return writer.option("checkpointLocation", position).trigger(**trigger).start()
 
 
 def finish(*streams: StreamingQuery) -> None:
-    """Wait for the streams to end. If one fails, stop the others and raise its error."""
+    """Wait for the streams to end. As soon as one fails, stop the others and raise its error."""
     try:
-        for stream in streams:
-            stream.awaitTermination()
+        running = list(streams)
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(_WATCH_SECONDS)]
     finally:
         for stream in streams:
             stream.stop()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once for several writes. Lost blocks are recomputed from the source."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def touched_by(batch: DataFrame, position: str) -> Column:
-    """Some 64 constant ranges at most that cover the batch's values of the integer `position`.
-
-    Applied to stored state, they let the scan skip the files that the batch cannot concern, also
-    when a straggler lies far from the rest of the batch.
-    """
-    ends = [F.expr(f"min({position})"), F.expr(f"max({position})")]
-    least, greatest = batch.agg(*ends).first()
-    if least is None:
-        return F.lit(False)
-    width = (greatest - least) // _RANGES + 1
-    cells = batch.groupBy(F.expr(f"{position} div {width}")).agg(*ends)
-    ranges = []
-    for _, low, high in sorted(cells.collect()):
-        if ranges and low - ranges[-1][1] <= width:
-            low, _ = ranges.pop()
-        ranges.append((low, high))
-    return F.expr(" OR ".join(f"{position} BETWEEN {low} AND {high}" for low, high in ranges))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changewake.analytics.latency import latency_figures, scenario_summary
 from changewake.model import QUERY_APPROACH
-from changewake.sources.tables import read_feed, table_path
+from changewake.sources.tables import table_path
 from changewake.storage.observations import ObservationTable
 from changewake.streaming.consumers import (
     Consumer,
@@ -17,14 +17,14 @@ from changewake.streaming.consumers import (
     WebhookConsumer,
     ingest,
 )
-from changewake.streaming.replay import ReplayFeed, replay
+from changewake.streaming.feeds import FileFeed
 from changewake.streaming.runner import finish
 
 
 def rerun_scenario(
     table: ObservationTable,
     consumer: Consumer,
-    source: str | ReplayFeed,
+    source: str,
     position: str,
     batch_files: int | None = None,
 ) -> DataFrame:
@@ -33,10 +33,7 @@ def rerun_scenario(
     The continuous-query route gets separate rows for all captures and for filtered matches.
     """
     table.reset(consumer.approach)
-    if isinstance(source, ReplayFeed):
-        replay(lambda deliveries: consumer.start(deliveries, table, position), source)
-    else:
-        finish(ingest(table.spark, consumer, source, table.path, position, batch_files))
+    finish(ingest(table.spark, consumer, source, table.path, position, batch_files))
     split_filtered = consumer.approach == QUERY_APPROACH
     return scenario_summary(table.read(consumer.approach), consumer.approach, split_filtered)
 
@@ -65,18 +62,22 @@ class ParallelCapture:
     def run(self) -> DataFrame:
         """Empty the table, run all consumers to their end, and compare the approaches."""
         self.table.reset()
+        self.catch_up()
+        return self.comparison()
+
+    def catch_up(self) -> None:
+        """Run all consumers from their saved positions to their end."""
         try:
             self.resume()
             finish(*self.streams.values())
         finally:
             self.stop()
-        return self.comparison()
 
     def resume(self, feed: str | None = None) -> None:
         """Start the consumer of one feed, or all that are stopped, from the saved position."""
         for consumer, source in self.feeds:
             if feed in (None, consumer.feed) and consumer.feed not in self.streams:
-                deliveries = read_feed(self.table.spark, source, consumer.feed, self.batch_files)
+                deliveries = FileFeed(self.table.spark, source, consumer.feed, self.batch_files)
                 stream = consumer.start(deliveries, self.table, self.position, self.interval)
                 self.streams[consumer.feed] = stream
 

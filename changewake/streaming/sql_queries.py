@@ -1,91 +1,131 @@
 """Free-form continuous queries: any Spark SQL over the captured tables, kept current."""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changewake.changelog.log import customer_changes, order_changes
 from changewake.concurrency import together
-from changewake.sources.schemas import CUSTOMER_VALUES
+from changewake.operators.skew import fits_broadcast
 from changewake.storage.folders import safe_name
-from changewake.storage.scratch import materialize
-from changewake.storage.tables import Table
+from changewake.storage.tables import KeyedTable
+from changewake.streaming.feeds import Source
+from changewake.streaming.joins import CapturedTables, Scope, customer_key
 from changewake.streaming.registry import Registry
-from changewake.streaming.replicas import Replica
 from changewake.streaming.runner import start_stream
 
-_RESULT = "query_id string, result string"
+
+class Statement(NamedTuple):
+    """A SELECT over `orders` and `customers`, and how its result is divided, if it is.
+
+    `per_order` names a result column that holds an order's id, if every result row depends only on
+    that order and its customer. `per_customer` names one that holds a customer's external id, if
+    every row depends only on that customer and their orders.
+    """
+
+    text: str
+    per_order: str | None = None
+    per_customer: str | None = None
 
 
 class SqlQueryService:
-    """Runs registered SELECT statements over `orders` and `customers` after every micro-batch.
+    """Keeps the results of registered statements current after every batch of the change log.
 
-    Joins, aggregates and subqueries are all allowed, at the price of evaluating each statement on
-    the whole tables. For plain filters, `QueryService` evaluates only the changed orders.
+    A divided statement, such as a filter, a join on the customer or a total per customer, is run
+    again only for the orders or customers that the batch touched. Any other statement is run on
+    the whole tables, and only if the batch changed a table that it reads.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._orders = Replica(spark, f"{path}/orders")
-        self._customers = Replica(spark, f"{path}/customers", CUSTOMER_VALUES)
+        self._tables = CapturedTables(spark, path)
         self._registry = Registry(spark, f"{path}/registry")
 
     def load_snapshots(self, orders: DataFrame, customers: DataFrame) -> None:
-        together(
-            self.spark,
-            lambda: self._orders.load_snapshot(orders),
-            lambda: self._customers.load_snapshot(customers),
-        )
+        self._tables.load_snapshots(orders, customers)
 
-    def register(self, query_id: str, statement: str) -> None:
-        """Add a query from the next micro-batch on. Spark checks it now, not in the stream."""
-        self._evaluate(query_id, statement, self._orders.read(), self._customers.read())
+    def register(self, query_id: str, statement: Statement | str) -> None:
+        """Add a query from the next batch on. Spark checks it now, not in the stream."""
+        statement = Statement(statement) if isinstance(statement, str) else statement
+        self._on_whole_tables(query_id, statement)
         self._registry.add(query_id, statement=statement)
 
-    def statements(self) -> dict[str, str]:
-        return {query["query_id"]: query["statement"] for query in self._registry.definitions()}
+    def statements(self) -> dict[str, Statement]:
+        return _by_id(self._registry.definitions())
 
-    def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, log: Source, interval: str | None = None) -> StreamingQuery:
         return start_stream(log, self._handle, f"{self.path}/position", interval)
 
     def results(self) -> DataFrame:
         """The current rows of all queries: `query_id`, and the row as JSON in `result`."""
-        nothing = Table(self.spark, f"{self.path}/results", _RESULT).read()
-        results = [self._result(query_id).read() for query_id in self.statements()]
-        return reduce(DataFrame.union, results, nothing)
+        tables = map(self.result_table, self.statements() or [""])
+        return reduce(DataFrame.union, [table.presented(table.read()) for table in tables])
+
+    def result_table(self, query_id: str) -> KeyedTable:
+        return KeyedTable(
+            self.spark,
+            f"{self.path}/results/query-{safe_name(query_id)}",
+            "key bigint, query_id string, result string",
+            keys=["key"],
+            groups=True,
+            view=("result IS NOT NULL", ["query_id", "result"]),
+        )
 
-    def _result(self, query_id: str) -> Table:
-        return Table(self.spark, f"{self.path}/results/query-{safe_name(query_id)}", _RESULT)
+    def _handle(self, log: DataFrame, tag: str) -> None:
+        impact = self._tables.advance(log, tag)
+        writes = []
+        for query_id, statement in _by_id(self._registry.for_batch(tag)).items():
+            result = self.result_table(query_id)
+            if result.is_new() or not (statement.per_order or statement.per_customer):
+                rows = self._on_whole_tables(query_id, statement)
+                if result.is_new() or self._reads_batch(rows, tag):
+                    writes.append(partial(result.replace, rows, tag))
+            elif impact:
+                scope = impact.per_order if statement.per_order else impact.per_customer
+                rows = self._on_scope(query_id, statement, scope)
+                writes.append(partial(result.merge, rows, tag))
+        together(self.spark, *writes)
+
+    def _reads_batch(self, rows: DataFrame, tag: str) -> bool:
+        """Whether the plan of `rows` scans any file that the batch added to the tables."""
+        replicas = (self._tables.orders, self._tables.customers)
+        written = {file for each in replicas for file in each.changes.read_part(tag).inputFiles()}
+        return not written.isdisjoint(rows.inputFiles())
+
+    def _on_whole_tables(self, query_id: str, statement: Statement) -> DataFrame:
+        orders, customers = self._tables.orders.read(), self._tables.customers.read()
+        return self._evaluate(query_id, statement, orders, customers)
+
+    def _on_scope(self, query_id: str, statement: Statement, scope: Scope) -> DataFrame:
+        """The new rows of the scope's keys, and a blank row per key that displaces the old ones."""
+        customers = scope.customers.rows
+        # Sent to the orders, the customers cannot draw all of one's orders into a single task.
+        if fits_broadcast(customers, scope.customers.size):
+            customers = F.broadcast(customers)
+        rows = self._evaluate(query_id, statement, scope.orders.rows, customers)
+        return rows.unionByName(scope.keys, allowMissingColumns=True)
 
     def _evaluate(
-        self, query_id: str, statement: str, orders: DataFrame, customers: DataFrame
+        self, query_id: str, statement: Statement, orders: DataFrame, customers: DataFrame
     ) -> DataFrame:
-        body = statement.replace("{", "{{").replace("}", "}}")
+        body = statement.text.replace("{", "{{").replace("}", "}}")
         rows = self.spark.sql(
             "WITH orders AS (TABLE {orders}), customers AS (TABLE {customers}) "
             f"SELECT * FROM (\n{body}\n)",
             orders=orders,
             customers=customers,
         )
+        key = F.lit(0).cast("bigint")
+        if statement.per_order:
+            key = F.col(statement.per_order).cast("bigint")
+        elif statement.per_customer:
+            key = F.expr(customer_key(f"`{statement.per_customer}`"))
         as_json = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
-        return rows.select(F.lit(query_id).alias("query_id"), as_json.alias("result"))
+        return rows.select(key, F.lit(query_id), as_json).toDF("key", "query_id", "result")
 
-    def _handle(self, log: DataFrame, tag: str) -> None:
-        def advance(replica: Replica, changes: DataFrame) -> DataFrame:
-            replica.merge(changes, tag)
-            # From plain files, Spark knows the sizes and can split skewed joins by itself.
-            return materialize(replica.read()).rows
 
-        def refresh(query_id: str, statement: str) -> None:
-            self._result(query_id).replace(self._evaluate(query_id, statement, *tables), tag)
-
-        tables = together(
-            self.spark,
-            lambda: advance(self._orders, order_changes(log)),
-            lambda: advance(self._customers, customer_changes(log)),
-        )
-        queries = self._registry.for_batch(tag)
-        together(self.spark, *[partial(refresh, **query) for query in queries])
+def _by_id(definitions: list[dict]) -> dict[str, Statement]:
+    return {query["query_id"]: Statement(*query["statement"]) for query in definitions}

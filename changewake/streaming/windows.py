@@ -1,72 +1,65 @@
 """Live charts: figures per time window, corrected whenever a late observation arrives.
 
-There is no watermark, because observations can be stored hours late and every one must count.
+There is no watermark, because observations can be stored hours late and every one must count. The
+windows therefore live in tables sorted by time, of which a batch reads only what it touches.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake.analytics.latency import window_medians
-from changewake.analytics.throughput import throughput
 from changewake.functions.text import display_label
 from changewake.functions.times import bucket_start
 from changewake.model import WINDOW_SECONDS
+from changewake.operators.ranges import touched_by
 from changewake.operators.skew import lookup
 from changewake.storage.scratch import materialize
 from changewake.storage.tables import KeyedTable, Table
-from changewake.streaming.runner import start_stream, touched_by
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from changewake.streaming.feeds import Source
+from changewake.streaming.runner import start_stream
 
+_WINDOW_START = "timestamp_seconds(second) AS window_start"
 
-@contextmanager
-def _few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """A stream commits one state store per shuffle partition that the session had at its start.
 
-    Counts per window are small, so more stores than cores would only add commits.
-    """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    stores = min(int(configured), spark.sparkContext.defaultParallelism)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(stores))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+def _with_window(events: DataFrame) -> DataFrame:
+    second = F.unix_seconds(bucket_start("observed_at", WINDOW_SECONDS))
+    return events.withColumns({"label": display_label(), "second": second})
 
 
 class LiveThroughput:
-    """Observations per approach, display label and window. Spark's state is a count per window."""
+    """Observations per approach, display label and window."""
+
+    _WINDOW = ("approach", "label", "second")
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._counts = KeyedTable(
             spark,
             f"{path}/counts",
-            "approach string, label string, window_start timestamp, events bigint",
-            keys=["approach", "label", "window_start"],
+            "approach string, label string, second bigint, events bigint",
+            keys=self._WINDOW,
             version=["events"],
+            cluster_by="second",
+            view=("true", ["approach", "label", _WINDOW_START, "events"]),
         )
 
-    def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-        counts = throughput(events.withColumn("label", display_label()), by=["approach", "label"])
-        counts = counts.withColumnRenamed("events_in_window", "events")
-        with _few_state_stores(events.sparkSession):
-            return start_stream(counts, self._handle, f"{self.path}/position", interval, "update")
+    def start(self, events: Source, interval: str | None = None) -> StreamingQuery:
+        windows = events.transform(lambda rows: _with_window(rows).select(*self._WINDOW))
+        return start_stream(windows, self._handle, f"{self.path}/position", interval)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.presented(self._counts.read())
 
-    def _handle(self, changed_counts: DataFrame, _tag: str) -> None:
-        # A retry must run the batch again for Spark to save its state, and writes equal counts.
-        self._counts.merge(changed_counts)
+    def _handle(self, windows: DataFrame, tag: str) -> None:
+        added = materialize(windows.groupBy(*self._WINDOW).agg(F.expr("count(*) AS events"))).rows
+        stored = self._counts.read(without=tag, matching=added.drop("events"))
+        totals = added.union(stored).groupBy(*self._WINDOW).agg(F.expr("sum(events) AS events"))
+        self._counts.merge(totals, tag)
 
 
-class LiveMedians:
-    """Exact median latency per display label and window.
+class LiveTimeline:
+    """Events, timed events and exact median latency per display label and window.
 
     An exact median needs all values of its window. They are kept in a table, not in one state
     entry, and only the windows that a batch touches are computed again.
@@ -75,30 +68,29 @@ class LiveMedians:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._values = Table(
-            spark, f"{path}/values", "id bigint, label string, second bigint, latency_ms double"
+            spark,
+            f"{path}/values",
+            "id bigint, label string, second bigint, latency_ms double",
+            cluster_by="second",
         )
-        self._medians = KeyedTable(
+        self._windows = KeyedTable(
             spark,
-            f"{path}/medians",
-            "label string, window_start timestamp, timed_events bigint, median_latency_ms double",
+            f"{path}/windows",
+            "label string, window_start timestamp, events bigint, timed_events bigint, "
+            "median_latency_ms double",
             keys=["label", "window_start"],
-            version=["timed_events"],
+            version=["events"],
         )
 
-    def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-        values = events.where("latency_ms IS NOT NULL").select(
-            "id",
-            display_label().alias("label"),
-            F.unix_seconds(bucket_start("observed_at", WINDOW_SECONDS)).alias("second"),
-            "latency_ms",
-        )
+    def start(self, events: Source, interval: str | None = None) -> StreamingQuery:
+        values = events.transform(lambda rows: _with_window(rows).select(self._values.schema.names))
         return start_stream(values, self._handle, f"{self.path}/position", interval)
 
     def read(self) -> DataFrame:
-        return self._medians.read()
+        return self._windows.read()
 
     def _handle(self, values: DataFrame, tag: str) -> None:
-        self._values.append(values.sortWithinPartitions("second"), tag)
+        self._values.append(values, tag)
         nearby = self._values.read_part(tag).withColumn("is_new", F.lit(True))
         if not self._values.is_new(without=tag):
             earlier = self._values.read(without=tag).where(touched_by(nearby, "second"))
@@ -112,4 +104,15 @@ class LiveMedians:
         values = lookup(nearby, touched.rows, window, "id", table_size=touched.size)
         events = values.withColumn("observed_at", F.timestamp_seconds("second"))
         medians = window_medians(events, "label", largest_window=touched.metrics["largest"])
-        self._medians.merge(medians, tag)
+        self._windows.merge(medians, tag)
+
+
+class LiveMedians(LiveTimeline):
+    """The timeline of only those observations that have a latency."""
+
+    def start(self, events: Source, interval: str | None = None) -> StreamingQuery:
+        timed = events.transform(lambda rows: rows.where("latency_ms IS NOT NULL"))
+        return super().start(timed, interval)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("events")

@@ -138,7 +138,7 @@ def test_kafka_rows_decode_like_stored_records(spark, odd_dir):
         *("binary(record_key) AS key", "binary(record_value) AS value", "topic"),
         *("partition_no AS partition", "record_offset AS offset", "broker_ts AS timestamp"),
     )
-    timed = ["id", "received_at", "observed_at", "latency_ms"]
+    timed = ["received_at", "observed_at", "latency_ms"]
     assert_same_rows(
         TopicConsumer().decode(from_kafka(as_kafka, "live")).drop(*timed),
         TopicConsumer().decode(records.withColumn("run_label", F.lit("live"))).drop(*timed),
@@ -152,7 +152,7 @@ def test_a_second_scenario_leaves_the_same_observations(spark, small_dir, tmp_pa
     for _ in range(2):
         source = table_path(small_dir, "replication_frames")
         rerun_scenario(stored, FrameConsumer(), source, f"{tmp_path}/position")
-        outcomes.append(as_rows(stored.read()))
+        outcomes.append(as_rows(stored.read().drop("id")))
     assert_same_rows(*outcomes)
     assert_same_rows(*(rows.where("approach != 'drasi'") for rows in (stored.read(), events)))
     captured = frame_observations(read_rows(small_dir, "replication_frames"))

@@ -1,14 +1,15 @@
 """Registering queries while their stream runs, and where their results go."""
 
 import json
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from changewake.changelog.continuous import ALL_ORDERS, HIGH_VALUE_ORDERS, ContinuousQuery
-from changewake.sources.tables import read_feed
 from changewake.streaming.consumers import WebhookConsumer
+from changewake.streaming.feeds import FileFeed
 from changewake.streaming.reactions import QueryService
 from changewake.streaming.runner import finish
 from changewake.streaming.sql_queries import SqlQueryService
@@ -17,7 +18,7 @@ from tests.compare import as_rows, assert_same_rows
 
 
 def lines(stored) -> list[dict]:
-    return [json.loads(line) for (line,) in sorted(as_rows(stored.read()))]
+    return [json.loads(line) for (line,) in sorted(as_rows(stored))]
 
 
 def test_a_query_added_while_running_starts_empty(spark, tmp_path):
@@ -26,7 +27,7 @@ def test_a_query_added_while_running_starts_empty(spark, tmp_path):
     service = QueryService(spark, f"{tmp_path}/service")
     service.register(ALL_ORDERS)
     deliver(feed, "row_changes", [change(1, 7, "insert", order(status="CANCELLED"))])
-    stream = service.start(read_feed(spark, str(feed), "row_changes"), interval="0 seconds")
+    stream = service.start(FileFeed(spark, str(feed), "row_changes"), interval="0 seconds")
     try:
         stream.processAllAvailable()
         QueryService(spark, f"{tmp_path}/service").register(cancelled)
@@ -40,12 +41,81 @@ def test_a_query_added_while_running_starts_empty(spark, tmp_path):
         service.moves.read().select("query_id", "seq", "change"),
         [("all-orders", 1, "added"), ("all-orders", 2, "updated"), ("cancelled", 2, "added")],
     )
-    assert_same_rows(service.results(), [("all-orders", 7), ("cancelled", 7)])
-    assert_same_rows(service.skipped.read(), [(7, 1)])
-    sent = lines(service.outbox(cancelled.endpoint))
+    assert_same_rows(service.results(), [("all-orders", 7, 2), ("cancelled", 7, 2)])
+    assert_same_rows(service.current_rows("cancelled"), [(7, "c1", 100, "CANCELLED", at(0))])
+    assert service.late.read().count() == 0
+    sent = lines(service.sinks.outbox(cancelled.endpoint))
     assert [body["query_id"] for body in sent] == ["cancelled"]
 
 
+def test_expressions_are_added_routed_and_replaced_in_one_stream(spark, tmp_path):
+    share = ContinuousQuery(
+        "share", endpoint="/hook", condition="10 / amount < 1 -- cheap", returns=("-id AS minus",)
+    )
+    service = QueryService(spark, f"{tmp_path}/service")
+    service.register(ALL_ORDERS)
+    feed = deliver(tmp_path / "feed", "row_changes", [])
+    stream = service.start(FileFeed(spark, feed, "row_changes"), interval="0 seconds")
+
+    def send(*changes: tuple[int, int, str]) -> None:
+        rows = [change(seq, row_id, image=order(amount)) for seq, row_id, amount in changes]
+        deliver(tmp_path / "feed", "row_changes", rows)
+        stream.processAllAvailable()
+
+    try:
+        service.register(share)
+        send((1, 7, "20"), (2, 8, "30"), (3, 8, "0"))
+        assert_same_rows(service.current_rows("share"), [(7, at(0), -7)])
+        service.replace(replace(share, condition="amount > 0", returns=("currency",)))
+        send((4, 7, "5"))
+    finally:
+        stream.stop()
+
+    restarted = QueryService(spark, f"{tmp_path}/service")
+    moves = restarted.moves.read().where("query_id = 'share'")
+    assert_same_rows(
+        moves.select("version", "seq", "change", "reason", "amount"),
+        [
+            (1, 1, "added", None, 20),
+            (1, 2, "added", None, 30),
+            (1, 3, "deleted", "unmatched", 30),
+            (1, 1, "withdrawn", "replaced", 20),
+            (2, 4, "added", None, 5),
+        ],
+    )
+    assert_same_rows(restarted.current_rows("share"), [(7, at(0), "USD")])
+    assert restarted.current_rows("all-orders").count() == 2
+    sent = [body["row"].get("minus", "new") for body in lines(restarted.sinks.outbox("/hook"))]
+    assert sent == ["new", -7, -8]
+
+
+@pytest.mark.parametrize(
+    ("condition", "returns"),
+    [
+        ("colour = 'red'", ()),
+        ("amount", ()),
+        ("true) OR (true", ()),
+        ("sum(amount) > 1", ()),
+        ("rand() < 0.5", ()),
+        ("id IN (SELECT 1)", ()),
+        ("status RLIKE '('", ()),
+        (None, ("explode(array(1))",)),
+        (None, ("amount AS id",)),
+    ],
+)
+def test_invalid_definitions_change_nothing(spark, tmp_path, condition, returns):
+    service = QueryService(spark, str(tmp_path))
+    service.register(ALL_ORDERS)
+    invalid = replace(ALL_ORDERS, condition=condition, returns=returns)
+    with pytest.raises(ValueError):
+        service.replace(invalid)
+    with pytest.raises(ValueError):
+        service.register(replace(invalid, query_id="other"))
+    with pytest.raises(ValueError, match="no query"):
+        service.replace(HIGH_VALUE_ORDERS)
+    assert service.queries() == [ALL_ORDERS]
+
+
 def test_many_queries_share_endpoints_whose_names_are_alike(spark, tmp_path):
     endpoints = ["/hook", "hook"]
     service = QueryService(spark, f"{tmp_path}/service")
@@ -53,9 +123,9 @@ def test_many_queries_share_endpoints_whose_names_are_alike(spark, tmp_path):
         ContinuousQuery(f"q{n}", Decimal(n), endpoint=endpoints[n % 2]) for n in range(120)
     )
     feed = deliver(tmp_path / "feed", "row_changes", [change(1, 7, "insert", order("100"))])
-    finish(service.start(read_feed(spark, feed, "row_changes")))
+    finish(service.start(FileFeed(spark, feed, "row_changes")))
     for first, endpoint in enumerate(endpoints):
-        told = sorted(body["query_id"] for body in lines(service.outbox(endpoint)))
+        told = sorted(body["query_id"] for body in lines(service.sinks.outbox(endpoint)))
         assert told == sorted(f"q{n}" for n in range(first, 101, 2))
 
 
@@ -78,17 +148,18 @@ def test_endpoints_get_bodies_that_the_webhook_consumer_accepts(spark, tmp_path)
     service = QueryService(spark, f"{tmp_path}/service", logged=["high-value-orders"])
     service.configure([ALL_ORDERS, HIGH_VALUE_ORDERS])
     feed = deliver(tmp_path / "feed", "row_changes", changes)
-    finish(service.start(read_feed(spark, feed, "row_changes")))
+    finish(service.start(FileFeed(spark, feed, "row_changes")))
 
     stamp = "2026-03-07T12:00:00.000001Z"
     added = {"event_id": "7", "source_commit_ts": stamp, "operation": "INSERT"}
     updated = {"event_id": "7", "source_commit_ts": None, "operation": "UPDATE"}
-    assert lines(service.outbox("/events")) == [added, updated]
-    assert lines(service.outbox("/filtered-events")) == [added | {"query_id": "high-value-orders"}]
-    logged = lines(service.log("high-value-orders"))
+    assert lines(service.sinks.outbox("/events")) == [added, updated]
+    filtered = lines(service.sinks.outbox("/filtered-events"))
+    assert filtered == [added | {"query_id": "high-value-orders"}]
+    logged = lines(service.sinks.log("high-value-orders"))
     assert [entry["change"] for entry in logged] == ["added", "deleted"]
 
-    ((body,),) = as_rows(service.outbox("/filtered-events").read())
+    ((body,),) = as_rows(service.sinks.outbox("/filtered-events"))
     request = {"request_id": 1, "received_at": at(1), "endpoint": "/filtered-events", "body": body}
     observed = WebhookConsumer().decode(table(spark, "webhook_requests", [request]))
     assert_same_rows(
@@ -101,16 +172,19 @@ def test_sql_added_while_running_follows_the_tables(spark, tmp_path):
     feed = tmp_path / "feed"
     service = SqlQueryService(spark, f"{tmp_path}/service")
     deliver(feed, "row_changes", [change(seq, seq, "insert", order()) for seq in (1, 2, 3)])
-    stream = service.start(read_feed(spark, str(feed), "row_changes"), interval="0 seconds")
+    stream = service.start(FileFeed(spark, str(feed), "row_changes"), interval="0 seconds")
     try:
         stream.processAllAvailable()
         statement = "SELECT count(*) AS n FROM orders WHERE status RLIKE '^.{3}$' -- only NEW"
         service.register("open", statement)
-        deliver(feed, "row_changes", [change(4, 1, "delete")])
-        stream.processAllAvailable()
+        service.register("people", "SELECT count(*) AS n FROM customers")
+        for later in (change(4, 1, "update", order()), change(5, 1, "delete")):
+            deliver(feed, "row_changes", [later])
+            stream.processAllAvailable()
     finally:
         stream.stop()
-    assert_same_rows(service.results(), [("open", '{"n":2}')])
+    assert_same_rows(service.results(), [("open", '{"n":2}'), ("people", '{"n":0}')])
+    assert service.result_table("people").versions.latest().number == 1
 
 
 @pytest.mark.parametrize("statement", ["SELECT colour FROM orders", "DROP TABLE orders"])

@@ -7,25 +7,28 @@ from dataclasses import dataclass, field
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from changewake.changelog.continuous import read_queries
+from changewake.changelog.continuous import RESULT_FIELDS, read_queries
 from changewake.changelog.log import order_changes
+from changewake.operators.ranges import touched_by
 from changewake.plans import plain_sql
-from changewake.plans.streams import EXAMPLE_STATEMENTS
-from changewake.sources.tables import read_feed, read_table, read_tables
+from changewake.plans.live_queries import EXAMPLE_STATEMENTS
+from changewake.sources.tables import read_table, read_tables
 from changewake.storage.observations import ObservationTable
 from changewake.storage.tables import Table
 from changewake.streaming import consumers
 from changewake.streaming.alerts import DeliveryAlerts, SlotAlerts
+from changewake.streaming.feeds import FileFeed
+from changewake.streaming.joins import OrdersWithCustomers
 from changewake.streaming.loaders import FirstDeliveries, SampleLoader
 from changewake.streaming.reactions import QueryService
-from changewake.streaming.replay import ReplayFeed, replay
+from changewake.streaming.recorder import RunRecorder
 from changewake.streaming.replicas import QueryTotals, Replica, TopicReplica
-from changewake.streaming.runner import finish, start_stream, touched_by
+from changewake.streaming.runner import finish
 from changewake.streaming.sql_queries import SqlQueryService
 from changewake.streaming.windows import LiveMedians, LiveThroughput
 from tests.brute_force import frame_observations
 from tests.builders import deliver, frame, read_rows
-from tests.compare import as_rows, assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 def plain(kind):
@@ -47,7 +50,7 @@ def consuming(consumer):
 def replica(spark, data_dir, path):
     job = Replica(spark, path)
     job.load_snapshot(read_table(spark, data_dir, "order_snapshot"))
-    return lambda log: job.start(order_changes(log)), job.read
+    return lambda log: job.start(log.transform(order_changes)), job.read
 
 
 def totals(spark, data_dir, path):
@@ -59,7 +62,28 @@ def totals(spark, data_dir, path):
 def live_queries(spark, data_dir, path):
     service = QueryService(spark, path)
     service.configure(read_queries(read_table(spark, data_dir, "query_registry")))
-    return service.start, lambda: service.moves.read().where("change != 'deleted'")
+    shown = ["query_id", "seq", "change", "endpoint", "id", *RESULT_FIELDS]
+    return service.start, lambda: service.moves.read().where("change != 'deleted'").select(shown)
+
+
+def joined(spark, data_dir, path):
+    job = OrdersWithCustomers(spark, path)
+    job.load_snapshots(*read_tables(spark, data_dir, "order_snapshot", "customer_snapshot"))
+    return job.start, job.read
+
+
+def recorded_runs(spark, data_dir, path):
+    runs, polls = read_tables(spark, data_dir, "benchmark_runs", "slot_snapshots")
+    recorder = RunRecorder(spark, path, lambda: polls)
+    if recorder.runs.is_new():
+        recorder.open_runs(runs)
+        recorder.close_runs(runs.where("ended_at IS NOT NULL"))
+
+    def read():
+        recorder.measure_open_runs()
+        return recorder.read()
+
+    return recorder.start, read
 
 
 def sql_queries(spark, data_dir, path):
@@ -81,6 +105,8 @@ JOBS: dict[str, tuple[Callable, dict[str, str | None]]] = {
     ),
     "live_query_registration": (live_queries, {"row_changes": "seq"}),
     "free_form_continuous_queries": (sql_queries, {"row_changes": None}),
+    "stream_orders_with_customers": (joined, {"row_changes": None}),
+    "record_runs": (recorded_runs, {"benchmark_events": None}),
     "stream_current_orders": (replica, {"row_changes": None}),
     "stream_query_totals": (totals, {"row_changes": None}),
     "stream_topic_replica": (plain(TopicReplica), {"topic_records": None}),
@@ -119,7 +145,7 @@ def test_job_survives_stops_and_a_crash(spark, odd_dir, tmp_path, monkeypatch, n
             if crash:
                 staged = Crash()
                 patch.setattr(Table, "_publish", lambda *given: staged.after_one_write(*given))
-            finish(start(*(read_feed(spark, f"{tmp_path}/{feed}", feed) for feed in arrival)))
+            finish(start(*(FileFeed(spark, f"{tmp_path}/{feed}", feed) for feed in arrival)))
         return read
 
     for third in range(3):
@@ -138,18 +164,6 @@ def test_job_survives_stops_and_a_crash(spark, odd_dir, tmp_path, monkeypatch, n
         assert_same_rows(read(), frame_observations(read_rows(odd_dir, "replication_frames")))
 
 
-def test_replay_delivers_all_rows_in_ordered_batches(spark, odd_dir, tmp_path):
-    batches = []
-
-    def start(stream):
-        return start_stream(stream, lambda rows, _: batches.append(as_rows(rows)), str(tmp_path))
-
-    replay(start, ReplayFeed(spark, odd_dir, "benchmark_events", "id", ["id"], batches=12))
-    assert len(batches) == 12
-    expected = sorted((row["id"],) for row in read_rows(odd_dir, "benchmark_events"))
-    assert [row for batch in batches for row in sorted(batch)] == expected
-
-
 def test_touched_ranges_leave_out_the_space_before_a_straggler(spark):
     batch = frame(spark, "id bigint", [(value,) for value in [-7, *range(9_000, 9_500)]])
     assert_same_rows(spark.range(-100, 10_000).where(touched_by(batch, "id")), batch)
