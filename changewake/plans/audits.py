@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changewake.analytics import feeds, structure
+from changewake.analytics import drift, feeds, structure
 from changewake.changelog import quality
 from changewake.concurrency import together
 from changewake.sources.messages import spread_for_decoding
@@ -74,3 +74,9 @@ def wire_bytes_per_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that each raw feed transfers per row change."""
     in_json = _feeds(spark, data_dir, "wal_transactions", "topic_records", "webhook_requests")
     return feeds.wire_cost(*in_json, read_table(spark, data_dir, "replication_frames"))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since and until when each raw feed has carried each column of the captured tables."""
+    raw = read_tables(spark, data_dir, "wal_transactions", "topic_records", "replication_frames")
+    return drift.schema_drift(drift.column_lists(*raw))

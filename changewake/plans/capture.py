@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewake.concurrency import together
 from changewake.model import TOPIC_APPROACH
 from changewake.settings import files_per_batch
 from changewake.sources.messages import spread_for_decoding
@@ -20,9 +19,10 @@ from changewake.streaming.consumers import (
     WebhookConsumer,
     ingest,
 )
-from changewake.streaming.replay import ReplayFeed, replay
+from changewake.streaming.feeds import CapturedFeed
 from changewake.streaming.runner import finish
 from changewake.streaming.scenarios import ParallelCapture, rerun_scenario, route_feeds
+from changewake.streaming.windows import LiveTimeline
 
 
 def _ingested(spark: SparkSession, data_dir: str, consumer: Consumer) -> DataFrame:
@@ -32,10 +32,6 @@ def _ingested(spark: SparkSession, data_dir: str, consumer: Consumer) -> DataFra
     return consumer.stored(ObservationTable(spark, target))
 
 
-def _ordered_frames(spark: SparkSession, data_dir: str) -> ReplayFeed:
-    return ReplayFeed(spark, data_dir, FrameConsumer.feed, "frame_id", batches=2)
-
-
 def _stored_events(spark: SparkSession, data_dir: str) -> ObservationTable:
     table = ObservationTable(spark, work_folder(spark, "observations"))
     return table.replace(read_table(spark, data_dir, "benchmark_events"))
@@ -71,11 +67,7 @@ def ingest_webhook_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_replication_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """One observation per order written in the binary feed, and another for high-value orders."""
-    work, consumer = work_folder(spark, "ingest"), FrameConsumer()
-    table = ObservationTable(spark, f"{work}/observations")
-    feed = _ordered_frames(spark, data_dir)
-    replay(lambda frames: consumer.start(frames, table, f"{work}/positions"), feed)
-    return consumer.stored(table)
+    return _ingested(spark, data_dir, FrameConsumer())
 
 
 def scenario_wal_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +82,9 @@ def scenario_topic_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_frames_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset the query route, capture the binary feed again and summarise all and filtered rows."""
-    table, feed = together(
-        spark, lambda: _stored_events(spark, data_dir), lambda: _ordered_frames(spark, data_dir)
-    )
-    return rerun_scenario(table, FrameConsumer(), feed, work_folder(spark, "positions"))
+    table, source = _stored_events(spark, data_dir), table_path(data_dir, FrameConsumer.feed)
+    positions = work_folder(spark, "positions")
+    return rerun_scenario(table, FrameConsumer(), source, positions, files_per_batch(spark))
 
 
 def parallel_capture_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +94,21 @@ def parallel_capture_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return ParallelCapture(table, feeds, f"{work}/positions", files_per_batch(spark)).run()
 
 
+def reports_on_captured_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live timeline, kept current from the observation table while three consumers fill it."""
+    work = work_folder(spark, "live-capture")
+    table, timeline = ObservationTable(spark, f"{work}/observations"), LiveTimeline(spark, work)
+    table.create()
+    capture = ParallelCapture(table, route_feeds(data_dir), f"{work}/feeds", files_per_batch(spark))
+    following = timeline.start(CapturedFeed(table), interval="100 milliseconds")
+    try:
+        capture.catch_up()
+        following.processAllAvailable()
+    finally:
+        following.stop()
+    return timeline.read().drop("timed_events").withColumnRenamed("median_latency_ms", "median_ms")
+
+
 def reset_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per approach before and after the broker route's observations are deleted."""
     table = _stored_events(spark, data_dir)

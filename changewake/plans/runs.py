@@ -1,15 +1,21 @@
 """Benchmark runs: their results, their completeness, and the upkeep of links to them."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewake.analytics import delivery, runs, scorecard
 from changewake.concurrency import together
+from changewake.monitoring.overhead import slot_retention
 from changewake.plans.monitoring import run_overhead_report
 from changewake.sources.tables import read_table, read_tables
 from changewake.storage.observations import ObservationTable
 from changewake.storage.scratch import work_folder
 from changewake.store import Store
+from changewake.streaming.feeds import replayed
+from changewake.streaming.recorder import RunRecorder
+from changewake.streaming.runner import finish
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +23,28 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_report(*read_tables(spark, data_dir, "benchmark_runs", "benchmark_events"))
 
 
+def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with its results, opened and closed as arriving observations reach its times."""
+    schedule, polls = read_tables(spark, data_dir, "benchmark_runs", "slot_snapshots")
+    recorder = RunRecorder(spark, work_folder(spark, "runs"), lambda: polls)
+
+    def advance_to(micros: int | None) -> None:
+        begun = schedule.where(F.unix_micros("started_at") <= micros)
+        recorder.open_runs(begun.join(recorder.runs.read(), "run_id", "left_anti"))
+        over = schedule.where(F.unix_micros("ended_at") <= micros)
+        still_open = recorder.runs.read().where("ended_at IS NULL")
+        recorder.close_runs(over.join(still_open, "run_id", "left_semi"))
+
+    def keep_up(events: DataFrame) -> None:
+        advance_to(events.agg(F.unix_micros(F.max("observed_at"))).first()[0])
+
+    events = replayed(spark, data_dir, "benchmark_events", "id", before_batch=keep_up)
+    finish(recorder.start(events))
+    advance_to(sys.maxsize)
+    recorder.measure_open_runs()
+    return recorder.read()
+
+
 def run_aligned_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's throughput in five-second steps from its own start, for overlaying runs."""
     tables = read_tables(spark, data_dir, "benchmark_runs", "benchmark_events")
@@ -59,6 +87,7 @@ def run_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: capture_completeness(spark, data_dir),
         lambda: run_overhead_report(spark, data_dir),
+        lambda: slot_retention(*read_tables(spark, data_dir, "benchmark_runs", "slot_snapshots")),
     )
     return scorecard.run_scorecard(*evidence)
 

@@ -1,104 +1,63 @@
-"""The streaming jobs, each run to its end over a replay of the stored tables."""
+"""The streaming jobs, each run to its end over the stored tables, in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changewake.changelog.continuous import ALL_ORDERS, HIGH_VALUE_ORDERS, read_queries
 from changewake.changelog.log import order_changes
-from changewake.concurrency import together
-from changewake.monitoring.slots import POLL_ORDER, SLOT
+from changewake.monitoring.slots import POLL_ORDER
 from changewake.settings import files_per_batch
-from changewake.sources.tables import read_feed, read_table, read_tables, table_path
+from changewake.sources.tables import read_table, read_tables, table_path
 from changewake.storage.scratch import work_folder
 from changewake.streaming.alerts import DeliveryAlerts, SlotAlerts
+from changewake.streaming.feeds import ARRIVAL, FileFeed, replayed
+from changewake.streaming.joins import OrdersWithCustomers
 from changewake.streaming.loaders import FirstDeliveries, SampleLoader
-from changewake.streaming.reactions import QueryService, as_reactions
-from changewake.streaming.replay import ReplayFeed, replay
 from changewake.streaming.replicas import QueryTotals, Replica, TopicReplica
 from changewake.streaming.runner import finish
-from changewake.streaming.sql_queries import SqlQueryService
 from changewake.streaming.windows import LiveMedians, LiveThroughput
 
-# Standing queries that a filter on one table cannot express.
-EXAMPLE_STATEMENTS = {
-    "vip-open-orders": """
-        SELECT o.id, c.external_customer_id, o.status
-        FROM orders o JOIN customers c ON c.external_customer_id = o.customer_id
-        WHERE c.tier = 'VIP' AND o.status IN ('NEW', 'PAID')""",
-    "repeat-cancellers": """
-        SELECT customer_id, count(*) AS cancelled
-        FROM orders WHERE status = 'CANCELLED'
-        GROUP BY customer_id HAVING count(*) > 1""",
-}
 
-_ARRIVAL = "unix_micros(received_at)"
+def _log(spark: SparkSession, data_dir: str) -> FileFeed:
+    return replayed(spark, data_dir, "row_changes", ARRIVAL)
 
 
-def _order_log(spark: SparkSession, data_dir: str, order: str, batches: int = 3) -> ReplayFeed:
-    columns = ["seq", "table_name", "op", "row_id", "commit_ts", "order_row"]
-    return ReplayFeed(spark, data_dir, "row_changes", order, columns, batches)
-
-
-def _events(spark: SparkSession, data_dir: str, *columns: str) -> ReplayFeed:
-    needed = ["approach", "observed_at", "notes", *columns]
-    return ReplayFeed(spark, data_dir, "benchmark_events", "id", needed)
-
-
-def continuous_query_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the two standing order queries send to their endpoints."""
-    service = QueryService(spark, work_folder(spark, "queries"), [HIGH_VALUE_ORDERS.query_id])
-    service.configure([ALL_ORDERS, HIGH_VALUE_ORDERS])
-    replay(service.start, _order_log(spark, data_dir, "seq", batches=2))
-    return as_reactions(service.moves.read())
-
-
-def live_query_registration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The added and updated results of every registered query, from its registration on."""
-    service = QueryService(spark, work_folder(spark, "queries"))
-    service.configure(read_queries(read_table(spark, data_dir, "query_registry")))
-    replay(service.start, _order_log(spark, data_dir, "seq", batches=2))
-    return service.moves.read().where("change != 'deleted'")
-
-
-def free_form_continuous_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final results, as JSON rows, of standing SQL queries over orders and customers."""
-    service = SqlQueryService(spark, work_folder(spark, "sql-queries"))
-    service.load_snapshots(*read_tables(spark, data_dir, "order_snapshot", "customer_snapshot"))
-    for query_id, statement in EXAMPLE_STATEMENTS.items():
-        service.register(query_id, statement)
-    replay(service.start, ReplayFeed(spark, data_dir, "row_changes", _ARRIVAL, batches=2))
-    return service.results()
+def _events(spark: SparkSession, data_dir: str) -> FileFeed:
+    return replayed(spark, data_dir, "benchmark_events", "id")
 
 
 def stream_throughput_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second counts per approach and display label, kept current as observations arrive."""
     job = LiveThroughput(spark, work_folder(spark, "throughput"))
-    replay(job.start, _events(spark, data_dir))
+    finish(job.start(_events(spark, data_dir)))
     return job.read()
 
 
 def stream_median_latency_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second median latency per display label, kept current as observations arrive."""
     job = LiveMedians(spark, work_folder(spark, "medians"))
-    replay(job.start, _events(spark, data_dir, "id", "latency_ms"))
+    finish(job.start(_events(spark, data_dir)))
     return job.read()
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica of the orders table, fed with changes in the order of their arrival."""
     replica = Replica(spark, work_folder(spark, "replica"))
-    feed, _ = together(
-        spark,
-        lambda: _order_log(spark, data_dir, _ARRIVAL),
-        lambda: replica.load_snapshot(read_table(spark, data_dir, "order_snapshot")),
-    )
-    replay(lambda log: replica.start(order_changes(log)), feed)
+    replica.load_snapshot(read_table(spark, data_dir, "order_snapshot"))
+    finish(replica.start(_log(spark, data_dir).transform(order_changes)))
     return replica.read()
 
 
+def stream_orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current order with its customer's present details, while both tables change."""
+    job = OrdersWithCustomers(spark, work_folder(spark, "joined"))
+    job.load_snapshots(*read_tables(spark, data_dir, "order_snapshot", "customer_snapshot"))
+    finish(job.start(_log(spark, data_dir)))
+    return job.read()
+
+
 def stream_topic_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed replica of the orders table, fed with the broker's raw envelopes."""
     replica = TopicReplica(spark, work_folder(spark, "replica"))
-    replay(replica.start, ReplayFeed(spark, data_dir, "topic_records", _ARRIVAL))
+    finish(replica.start(replayed(spark, data_dir, "topic_records", ARRIVAL)))
     return replica.read()
 
 
@@ -106,17 +65,15 @@ def stream_query_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and value of the orders in each registered query's result, per currency."""
     registry, snapshot = read_tables(spark, data_dir, "query_registry", "order_snapshot")
     totals = QueryTotals(spark, work_folder(spark, "totals"), registry)
-    feed, _ = together(
-        spark, lambda: _order_log(spark, data_dir, _ARRIVAL), lambda: totals.load_snapshot(snapshot)
-    )
-    replay(totals.start, feed)
+    totals.load_snapshot(snapshot)
+    finish(totals.start(_log(spark, data_dir)))
     return totals.read()
 
 
 def stream_dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every transaction."""
     job = FirstDeliveries(spark, work_folder(spark, "transactions"))
-    replay(job.start, ReplayFeed(spark, data_dir, "wal_transactions", _ARRIVAL))
+    finish(job.start(replayed(spark, data_dir, "wal_transactions", ARRIVAL)))
     return job.read()
 
 
@@ -124,27 +81,19 @@ def load_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finite metric samples, once each, stored by metric and date with labels split out."""
     job = SampleLoader(spark, work_folder(spark, "samples"))
     source = table_path(data_dir, "metric_samples")
-    finish(job.start(read_feed(spark, source, "metric_samples", files_per_batch(spark))))
+    finish(job.start(FileFeed(spark, source, "metric_samples", files_per_batch(spark))))
     return job.read()
 
 
 def stream_unconfirmed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order writes that an approach delivered late or never."""
     alerts = DeliveryAlerts(spark, work_folder(spark, "alerts"))
-    feeds = together(
-        spark,
-        lambda: ReplayFeed(
-            spark, data_dir, "row_changes", _ARRIVAL, ["* EXCEPT (order_row, customer_row)"]
-        ),
-        lambda: _events(spark, data_dir, "source_event_id", "source_commit_ts"),
-    )
-    replay(alerts.start, *feeds)
+    finish(alerts.start(_log(spark, data_dir), _events(spark, data_dir)))
     return alerts.read()
 
 
 def stream_slot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a replication slot's health."""
     alerts = SlotAlerts(spark, work_folder(spark, "alerts"))
-    columns = [*SLOT, "taken_at", "active", "current_lsn", "restart_lsn"]
-    replay(alerts.start, ReplayFeed(spark, data_dir, "slot_snapshots", POLL_ORDER, columns))
+    finish(alerts.start(replayed(spark, data_dir, "slot_snapshots", POLL_ORDER)))
     return alerts.read()

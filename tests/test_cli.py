@@ -1,3 +1,4 @@
+import json
 from functools import partial
 from pathlib import Path
 
@@ -10,8 +11,12 @@ from changewake.storage.observations import ObservationTable
 from changewake.storage.tables import load
 from changewake.store import Store
 from changewake.streaming.alerts import DeliveryAlerts, SlotAlerts
-from changewake.streaming.reactions import QueryService, as_reactions
+from changewake.streaming.joins import OrdersWithCustomers
+from changewake.streaming.reactions import QueryService
 from changewake.streaming.replicas import QueryTotals, Replica
+from changewake.streaming.sinks import as_reactions
+from changewake.streaming.windows import LiveThroughput
+from tests.builders import at, change, deliver, order, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 EXAMPLE_CONFIG = Path(__file__).parent.parent / "examples" / "standing_queries.json"
@@ -49,6 +54,41 @@ def test_ingest_report_and_reset(spark, run, small_dir, tmp_path):
     assert_same_rows(left, [("wal2json",)])
 
 
+def test_any_report_runs_on_a_captured_table(spark, run, small_dir, tmp_path):
+    captured = tmp_path / "table"
+    run("import-observations", data=small_dir, target=captured)
+    run("query", "latest_per_approach", observations=captured, output=tmp_path / "out")
+    assert_matches_sql(load(spark, f"{tmp_path}/out"), small_dir, plain_sql("latest_per_approach"))
+    run("follow", "throughput", observations=captured, folder=tmp_path / "live")
+    live = LiveThroughput(spark, f"{tmp_path}/live").read()
+    assert_matches_sql(live, small_dir, plain_sql("stream_throughput_5s"))
+    run("dashboard", observations=captured, folder=tmp_path / "board", output=tmp_path / "out")
+    assert_matches_sql(load(spark, f"{tmp_path}/out"), small_dir, plain_sql("dashboard_refresh"))
+
+
+def test_expression_query_commands(run, tmp_path):
+    service = {"folder": tmp_path / "service"}
+    source = deliver(tmp_path / "feed", "row_changes", [change(1, 7, "insert", order("21"))])
+    run("add-query", "twice", where="false", **service)
+    run("replace-query", "twice", "--returns", "amount * 2 AS doubled", where="id = 7", **service)
+    run("run-queries", source=source, **service)
+    assert "42.00" in run("query-rows", "twice", **service)
+    listed = json.loads(run("list-queries", **service))
+    assert (listed["version"], listed["endpoint"]) == (2, "/filtered-events")
+
+
+def test_run_commands(spark, run, tmp_path):
+    events = [{"id": 1, "approach": "drasi", "observed_at": at(1), "latency_ms": 12.5}]
+    data = write_tables(tmp_path / "data", {"benchmark_events": events, "slot_snapshots": []})
+    store = {"folder": tmp_path / "store"}
+    run_id = run("open-run", "drasi", "max", at=at(0), spawn_rate="2.5", **store).strip()
+    run("record", data=data, **store)
+    run("close-run", run_id, at=at(4), notes="fine", output=tmp_path / "out", **store)
+    shown = ["locust_spawn_rate", "notes", "median_ms", "events_per_second"]
+    assert_same_rows(load(spark, f"{tmp_path}/out").select(shown), [(2.5, "fine", 12.5, 0.25)])
+    assert run_id in run("sql", "SELECT run_id FROM runs", **store)
+
+
 def test_a_mistyped_table_is_no_empty_report(run, tmp_path):
     with pytest.raises(SystemExit):
         run("report", observations=tmp_path / "missing")
@@ -125,6 +165,7 @@ def test_reports_print(run, small_dir, words, shown):
     [
         ("orders", Replica, "current_orders"),
         ("totals", partial(QueryTotals, registry=None), "stream_query_totals"),
+        ("orders-with-customers", OrdersWithCustomers, "stream_orders_with_customers"),
         ("slot-alerts", SlotAlerts, "stream_slot_alerts"),
         ("delivery-alerts", DeliveryAlerts, "stream_unconfirmed_changes"),
     ],

@@ -7,11 +7,12 @@ import pytest
 
 from changewake.analytics import dashboard, feeds, latency, listings, structure
 from changewake.changelog import log, state
-from changewake.plans import changes, plain_sql
+from changewake.plans import audits, changes, plain_sql
 from changewake.sources.tables import read_table, read_tables
+from changewake.storage.observations import ObservationTable
 from changewake.storage.tables import load, save
 from changewake.store import Store
-from tests.brute_force import components
+from tests.brute_force import components, schema_drift
 from tests.builders import at, change, order, read_rows, table
 from tests.compare import as_rows, assert_matches_sql, assert_same_rows
 
@@ -41,7 +42,10 @@ def test_recent_observations_cut_off_exactly(spark, odd_dir, rows):
 
 def test_a_refresh_replaces_the_dashboard(spark, odd_dir, tmp_path):
     events, last_day = read_table(spark, odd_dir, "benchmark_events"), plain_sql("last_day_events")
-    dashboard.refresh_dashboard(events, str(tmp_path), now=at(0))
+    headline = dashboard.refresh_dashboard(events, str(tmp_path), now=at(7200))
+    times = [row["observed_at"] for row in read_rows(odd_dir, "benchmark_events")]
+    of_the_day = sum(at(7200 - 86_400) < time <= at(7200) for time in times)
+    assert headline.where("label IS NULL").first().events == of_the_day < len(times)
     assert load(spark, f"{tmp_path}/samples").count() == 200
 
     headline = dashboard.refresh_dashboard(events, str(tmp_path), labels=["drasi", "absent"])
@@ -66,11 +70,11 @@ def test_setting_up_a_store_twice_changes_nothing(spark, odd_dir, tmp_path):
         spark, odd_dir, "customer_snapshot", "row_changes", "benchmark_events"
     )
     store = Store(spark, str(tmp_path))
-    store.observations.replace(events)
     for _ in range(2):
         store.create(customers=snapshot)
+        store.define_views()
         store.load_customers(captured)
-    store.define_views()
+    ObservationTable(spark, store.observations.path).append(events)
 
     customers = f"SELECT * EXCLUDE (added) FROM ({plain_sql('init_store_and_load_customers')})"
     assert_matches_sql(store.customers.read(), odd_dir, customers)
@@ -107,6 +111,7 @@ def test_order_writes_are_refused_with_reasons_and_can_be_applied_again(spark, t
                 (2, "c1", Decimal(30), "USD", "SHIPPED", at(3), at(1)),
             ],
         )
+        assert_same_rows(load(spark, f"{tmp_path}/orders"), store.orders.read())
         assert_same_rows(
             store.refused.read().select("seq", "reason"),
             [
@@ -133,6 +138,15 @@ def test_loading_feeds_again_adds_only_what_is_new(spark, odd_dir, tmp_path):
     assert {reason for *_, reason, _ in rejected} == reasons
 
 
+@pytest.mark.parametrize(("session", "folder"), [("spark", "medium_dir"), ("strained", "odd_dir")])
+def test_schema_drift_equals_a_plain_reading(request, session, folder):
+    spark, data_dir = map(request.getfixturevalue, (session, folder))
+    raw = ("wal_transactions", "topic_records", "replication_frames")
+    expected = schema_drift(*(read_rows(data_dir, name) for name in raw))
+    assert any(lists_before for *_, lists_before, _ in expected)
+    assert_same_rows(audits.feed_schema_drift(spark, data_dir), expected)
+
+
 def test_orders_as_of_a_position_or_a_time(spark):
     snapshot = table(spark, "order_snapshot", [{"id": 1} | order()])
     stepped_back = change(3, 1, image=order(status="SHIPPED"), commit_ts=at(0))
