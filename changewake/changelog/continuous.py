@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewake.changelog.log import order_changes, snapshot_changes
+from changewake.functions.times import EPOCH
 from changewake.model import (
     EVENTS_ENDPOINT,
     FILTERED_ENDPOINT,
@@ -29,8 +30,8 @@ from changewake.operators.skew import KeySplit, lookup
 
 # What a continuous query returns of an order, besides its id.
 RESULT_FIELDS = ("customer_id", "amount", "status", "updated_at")
-
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# A live service holds its definitions in memory, and they become part of each batch's plan.
+MOST_LIVE_QUERIES = 1000
 
 
 def sql_text(text: str | None) -> str:
@@ -49,7 +50,8 @@ class ContinuousQuery:
     """A standing filter on orders. A setting of None is no condition.
 
     A live query sees only changes committed at or after `registered_at`, and its matches are sent
-    to `endpoint`.
+    to `endpoint`. It may also have any `condition` on the order, in Spark SQL, and `returns` any
+    such expressions, beside `id` and `updated_at`, instead of the usual fields.
     """
 
     query_id: str
@@ -57,22 +59,23 @@ class ContinuousQuery:
     statuses: tuple[str, ...] | None = None
     endpoint: str | None = None
     registered_at: datetime | None = None
+    condition: str | None = None
+    returns: tuple[str, ...] = ()
 
     @property
     def matches_sql(self) -> str:
-        """Whether the columns `amount` and `status` pass the filter; never null."""
+        """Whether an order's columns pass the filter; never null."""
         least = "NULL" if self.min_amount is None else f"{Decimal(self.min_amount):f}BD"
         listed = ", ".join(map(sql_text, self.statuses or ()))
         statuses = "NULL" if self.statuses is None else f"array({listed})"
-        return _passes("amount", "status", least, f"cast({statuses} AS array<string>)")
+        passes = _passes("amount", "status", least, f"cast({statuses} AS array<string>)")
+        return passes if self.condition is None else f"{passes} AND ({self.condition}\n) IS TRUE"
 
     @property
-    def sees_sql(self) -> str:
-        """Whether the column `commit_ts` lies at or after the query's registration."""
-        if self.registered_at is None:
-            return "true"
-        micros = (self.registered_at.astimezone(UTC) - _EPOCH) // timedelta(microseconds=1)
-        return f"commit_ts >= timestamp_micros({micros})"
+    def row_sql(self) -> str:
+        """The struct of the columns that it returns."""
+        columns = ("id", "updated_at", *self.returns) if self.returns else ("id", *RESULT_FIELDS)
+        return "struct({}\n)".format("\n, ".join(dict.fromkeys(columns)))
 
     def matches(self) -> Column:
         return F.expr(self.matches_sql)
@@ -85,10 +88,13 @@ HIGH_VALUE_ORDERS = ContinuousQuery(
 
 
 def read_queries(registry: DataFrame) -> Iterator[ContinuousQuery]:
-    """The queries of a registry table, one by one, for registering them with a live service."""
-    for row in registry.withColumn("micros", F.unix_micros("registered_at")).toLocalIterator():
+    """The queries of a registry table, for a live service. More than it can hold are refused."""
+    rows = registry.withColumn("micros", F.unix_micros("registered_at")).take(MOST_LIVE_QUERIES + 1)
+    if len(rows) > MOST_LIVE_QUERIES:
+        raise ValueError(f"a live service holds {MOST_LIVE_QUERIES} definitions at most")
+    for row in rows:
         statuses = None if row.statuses is None else tuple(row.statuses)
-        registered_at = _EPOCH + timedelta(microseconds=row.micros)
+        registered_at = EPOCH + timedelta(microseconds=row.micros)
         yield ContinuousQuery(row.query_id, row.min_amount, statuses, row.endpoint, registered_at)
 
 
