@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
@@ -91,7 +90,7 @@ class ObservationTable:
         arrival = ["observed_at", *(name for name in ("id", *_PLACE) if name in given)]
         rows = rows.selectExpr(*given)
         with cached(rows) as size:
-            tasks = min(task_count(self.spark), math.ceil(size / SORTED_VALUES.get(self.spark))) or 1
+            tasks = min(task_count(self.spark), size // SORTED_VALUES.get(self.spark) + 1)
             first = self._reserve_ids(tasks * size)
             ordered = rows.repartitionByRange(tasks, *arrival).sortWithinPartitions(*arrival)
             ids = F.expr(f"{first} + spark_partition_id() * {size}L + {_ROW_IN_TASK}")

@@ -129,7 +129,7 @@ class FileFeed(Feed):
         return [self._prepared(batch) for batch in ranges]
 
     def _scan(self, spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-        """A plain scan of a micro-batch's files, which unlike it takes filters and skips columns."""
+        """A micro-batch's files as a plain scan, into which filters and columns are pushed."""
         paths, inside = [unquote(uri).replace(":///", ":/", 1) for uri in uris], f"{self.origin}/"
         reader = spark.read.schema(SCHEMAS[self.table])
         if all(path.startswith(inside) for path in paths):

@@ -40,6 +40,9 @@ class _FrameReader(io.BytesIO):
     def name(self) -> str:
         return b"".join(iter(lambda: self.exactly(1), b"\0")).decode()
 
+    def column_names(self) -> list[str]:
+        return [(self.exactly(1), self.name(), self.exactly(8))[1] for _ in range(self.number(2))]
+
     def cells(self) -> list[str | None]:
         return [
             self.exactly(self.number(4)).decode() if self.exactly(1) == b"t" else None
@@ -56,9 +59,7 @@ def _read_frame(frame: bytes, session: dict) -> dict | None:
         session["committed"] = PROTOCOL_EPOCH + timedelta(microseconds=micros)
     elif kind == b"R":
         relation, _, table, _ = reader.number(4), reader.name(), reader.name(), reader.exactly(1)
-        count = reader.number(2)
-        columns = [(reader.exactly(1), reader.name(), reader.exactly(8)) for _ in range(count)]
-        session[relation] = table, [name for _, name, _ in columns]
+        session[relation] = table, reader.column_names()
     elif kind in (b"I", b"U"):
         table, names = session.get(reader.number(4), (None, []))
         while reader.exactly(1) != b"N":
@@ -114,9 +115,9 @@ def json_object(text: str | None) -> dict | None:
 def _column_lists(transactions: list[dict], records: list[dict], frames: list[dict]):
     for row in transactions:
         for element in (json_object(row["payload"]) or {}).get("change") or []:
-            if isinstance(element, dict) and None not in (element.get("schema"), element.get("table")):
-                table = f"{element['schema']}.{element['table']}"
-                yield "wal_transactions", table, row["received_at"], element.get("columnnames")
+            match element:
+                case {"schema": str(schema), "table": str(table), "columnnames": names}:
+                    yield "wal_transactions", f"{schema}.{table}", row["received_at"], names
     for row in records:
         message = json_object(row["record_value"]) or {}
         envelope = message.get("payload", message)
@@ -128,9 +129,7 @@ def _column_lists(transactions: list[dict], records: list[dict], frames: list[di
         with suppress(EOFError):
             if reader.exactly(5).startswith(b"R"):
                 table, _ = f"{reader.name()}.{reader.name()}", reader.exactly(1)
-                count = reader.number(2)
-                names = [(reader.exactly(1), reader.name(), reader.exactly(8))[1] for _ in range(count)]
-                yield "replication_frames", table, row["received_at"], names
+                yield "replication_frames", table, row["received_at"], reader.column_names()
 
 
 def schema_drift(*feeds: list[dict]) -> list[tuple]:

@@ -8,6 +8,7 @@ from changewake.session import get_session
 from changewake.sources.schemas import SCHEMAS
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
+from tests.worked_example import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +64,8 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture(scope="session")
+def worked_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("worked"), TABLES)

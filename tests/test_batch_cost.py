@@ -22,10 +22,9 @@ def orders(spark, size: int):
 def live_queries(spark, size: int, path):
     service = QueryService(spark, f"{path}/job")
     service.register(ALL_ORDERS)
-    spark.sql(f"""SELECT -id - 1 AS seq, 'public.orders' AS table_name, 'insert' AS op, id AS row_id,
-        now() AS commit_ts, struct({ORDER}) AS order_row FROM range({size})""").write.parquet(
-        f"{path}/feed"
-    )
+    log = spark.sql(f"""SELECT -id - 1 AS seq, 'public.orders' AS table_name, 'insert' AS op,
+        id AS row_id, now() AS commit_ts, struct({ORDER}) AS order_row FROM range({size})""")
+    log.write.parquet(f"{path}/feed")
     return service
 
 

@@ -57,8 +57,8 @@ def test_a_file_with_an_old_date_is_read_and_stored_in_order(spark, small_dir, t
 
 def test_topics_and_sources_share_a_position_folder(spark, tmp_path):
     records = [{"topic": name, "received_at": at(0), "record_value": "{}"} for name in "aab"]
-    sources = [deliver(tmp_path / name, "topic_records", records) for name in ("one", "two")]
-    for topic, source in [("a", sources[0]), ("b", sources[0]), ("b", sources[1]), ("b", sources[0])]:
+    one, two = [deliver(tmp_path / name, "topic_records", records) for name in ("one", "two")]
+    for topic, source in [("a", one), ("b", one), ("b", two), ("b", one)]:
         finish(ingest(spark, TopicConsumer(topic), source, f"{tmp_path}/table", f"{tmp_path}/at"))
     table = ObservationTable(spark, f"{tmp_path}/table")
     assert [TopicConsumer(topic).stored(table).count() for topic in "ab"] == [2, 2]

@@ -29,7 +29,8 @@ def test_acceptance_equals_that_of_a_standard_parser(spark):
         inserted = dice.choice([*'{}[]",:\\ 0-.eu\n/', ""])
         texts.add(whole[:place] + inserted + whole[place + dice.randrange(3) :])
     parsed = with_json_object(frame(spark, "text string", [*zip(texts)]), "text", "a string")
-    for text, accepted, value in as_rows(parsed.selectExpr("text", "isnotnull(message)", "message.a")):
+    outcomes = parsed.selectExpr("text", "message IS NOT NULL", "message.a")
+    for text, accepted, value in as_rows(outcomes):
         expected = json_object(text)
         assert accepted == (expected is not None), text
         if accepted and isinstance(expected.get("a"), str):

@@ -1,11 +1,12 @@
-"""Every named query on ordinary, odd and empty tables, against its plain SQL if it has any."""
+"""Every named query against its plain SQL, if it has any, and against hand-worked answers."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from changewake.plans import named_queries, plain_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.worked_example import ANSWERS
 
 QUERIES = named_queries()
 # The session and the data folder of each case, as fixture names.
@@ -13,7 +14,9 @@ CASES = {
     "ordinary": ("spark", "small_dir"),
     "odd": ("strained", "odd_dir"),
     "empty": ("spark", "empty_dir"),
+    "worked": ("spark", "worked_dir"),
 }
+WORKED = {key.split()[0]: (key.split()[1:], rows) for key, rows in ANSWERS.items()}
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +28,7 @@ def results(request):
 
     own_tests = [item for item in request.session.items if item.parent is request.node]
     selected = [item.callspec.params for item in own_tests]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (test["name"], test["case"]): pool.submit(
             run, test["name"], *map(request.getfixturevalue, CASES[test["case"]])
@@ -35,7 +38,7 @@ def results(request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("case", ["ordinary", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_named_query(request, results, name, case):
     result = results[name, case].result()
@@ -43,3 +46,10 @@ def test_named_query(request, results, name, case):
         assert_matches_sql(result, request.getfixturevalue(CASES[case][1]), statement)
     elif case != "empty":
         assert result.num_rows > 0
+
+
+@pytest.mark.parametrize("case", ["worked"])
+@pytest.mark.parametrize("name", WORKED)
+def test_worked_example(results, name, case):
+    result, (columns, expected) = results[name, case].result(), WORKED[name]
+    assert_same_rows(result.select(columns or result.column_names), expected)
