@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works
-on all that the stage before it kept. All but the last return the columns of `docs`, whatever those
-are named. Texts are used whole, null text counts as empty, and an empty table gives an empty result.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the stage before it kept. All but the last return the columns of `docs`, whatever
+those are named. Texts are used whole, null text counts as empty, and an empty table gives an empty
+result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changewake.llm import queries
@@ -12,6 +15,7 @@ from changewake.llm.exact_dedup import drop_exact_duplicates
 from changewake.llm.mixing import mix_documents
 from changewake.llm.near_dedup import drop_near_duplicates
 from changewake.llm.quality import drop_low_quality
+from changewake.session import get_session
 from changewake.storage.scratch import scratch_scope, work_folder
 
 
@@ -60,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the layout of the sequences")
+    args = parser.parse_args()
+    run(get_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
