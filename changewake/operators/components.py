@@ -66,6 +66,7 @@ def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
             F.expr(f"min_by(piece, xxhash64(piece, {seed})) AS component"),
             F.expr("collect_set(piece) AS pieces"),
         )
+        .coalesce(tasks)
     )
 
 
