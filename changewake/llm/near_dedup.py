@@ -12,7 +12,7 @@ No bucket is capped and none is expanded into its pairs:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,9 @@ from changewake.operators.skew import lookup
 from changewake.storage.scratch import Materialized, materialize
 
 _SHINGLES_PER_PRODUCT = 2048
+_SHINGLES_PER_TASK = 4_000_000
+
+Store = Callable[[DataFrame], Materialized]
 
 
 @dataclass(frozen=True)
@@ -64,27 +67,26 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = one_row_per_id(
         docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     )
-    sketched = materialize(_sketch(texts, similarity))
-    distinct = materialize(
+    sketched = materialize(_sketch(texts, similarity), shingles=F.sum("n_shingles"))
+    store = _store_sized_for(sketched)
+    distinct = store(
         sketched.rows.where("n_shingles > 0")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
     )
-    members = _members_of_shared_buckets(distinct, similarity)
-    candidates = materialize(members.rows.select("doc_id").distinct())
+    members = _members_of_shared_buckets(distinct, similarity, store).rows
+    candidates = store(members.select("doc_id").distinct())
     sets = materialize(_shingle(texts.join(small_side(candidates), "doc_id"), similarity)).rows
 
-    links = materialize(_links_to_leaders(members.rows, sets, similarity)).rows
-    components = _components(links)
-    contenders = _contenders(members.rows, sets, components, similarity)
+    links = _links_to_leaders(members, sets, similarity, store).rows
+    components = store(_components(links))
+    contenders = _contenders(members, sets, components, similarity, store)
     if contenders.size:
-        more = materialize(_links_in_tiles(contenders, sets, similarity))
+        more = _links_in_tiles(contenders.rows, sets, similarity, store)
         if more.size:
-            components = _components(links.union(more.rows))
+            components = store(_components(links.union(more.rows)))
 
-    names = materialize(
-        components.rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    )
+    names = store(components.rows.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     placed = _with_component(distinct.rows.select("digest", "doc_id"), components)
     named = lookup(placed, names.rows, ["component"], "doc_id", "left", table_size=names.size)
     classes = named.selectExpr("digest", "coalesce(component_id, doc_id) AS class_id")
@@ -105,6 +107,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return rows.join(small_side(dropped), "doc_id", "left_anti").select("row.*")
 
 
+def _store_sized_for(sketched: Materialized) -> Store:
+    """Store the search's many steps by no more tasks, and in no more files, than the corpus needs."""
+    cores = sketched.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (sketched.metrics["shingles"] or 0) // _SHINGLES_PER_TASK)
+    return lambda rows: materialize(rows.coalesce(tasks))
+
+
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -132,28 +141,32 @@ def _shingle(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
 
 
-def _members_of_shared_buckets(distinct: Materialized, similarity: Similarity) -> Materialized:
+def _members_of_shared_buckets(
+    distinct: Materialized, similarity: Similarity, store: Store
+) -> Materialized:
     """Each `doc_id` in a `bucket` of several `members`, whose smallest id is its `leader`."""
     entries = distinct.rows.selectExpr("doc_id", "explode(buckets) AS bucket")
     buckets = entries.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("members")
     )
-    shared = materialize(buckets.where("members > 1")).rows
+    shared = store(buckets.where("members > 1")).rows
     size = distinct.size * similarity.bands
-    return materialize(salted_join(entries, shared, ["bucket"], "doc_id", size=size))
+    return store(salted_join(entries, shared, ["bucket"], "doc_id", size=size))
 
 
-def _links_to_leaders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = materialize(members.where("doc_id != leader").select("doc_id", "leader").distinct())
+def _links_to_leaders(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
+) -> Materialized:
+    pairs = store(members.where("doc_id != leader").select("doc_id", "leader").distinct())
     leaders = sets.selectExpr("doc_id AS leader", "shingles AS leader_shingles")
     led = salted_join(pairs.rows, leaders, ["leader"], "doc_id", size=pairs.size)
     counted = (F.array_intersect("shingles", "leader_shingles"), "shingles", "leader_shingles")
     is_link = similarity.links(*(F.size(shingles).cast("bigint") for shingles in counted))
-    return led.join(sets, "doc_id").where(is_link).selectExpr("doc_id AS a", "leader AS b")
+    return store(led.join(sets, "doc_id").where(is_link).selectExpr("doc_id AS a", "leader AS b"))
 
 
-def _components(links: DataFrame) -> Materialized:
-    return materialize(connected_components(links).withColumnRenamed("node", "doc_id"))
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links).withColumnRenamed("node", "doc_id")
 
 
 def _with_component(rows: DataFrame, components: Materialized) -> DataFrame:
@@ -162,7 +175,11 @@ def _with_component(rows: DataFrame, components: Materialized) -> DataFrame:
 
 
 def _contenders(
-    members: DataFrame, sets: DataFrame, components: Materialized, similarity: Similarity
+    members: DataFrame,
+    sets: DataFrame,
+    components: Materialized,
+    similarity: Similarity,
+    store: Store,
 ) -> Materialized:
     """The documents that may still link components, once for each `pool` in which they may.
 
@@ -173,8 +190,8 @@ def _contenders(
     spans = placed.groupBy("bucket").agg(
         F.min("component").alias("pool"), F.max("component").alias("last")
     )
-    unsettled = materialize(spans.where("pool != last").drop("last"))
-    pooled = materialize(
+    unsettled = store(spans.where("pool != last").drop("last"))
+    pooled = store(
         lookup(placed, unsettled.rows, ["bucket"], "doc_id", table_size=unsettled.size)
         .groupBy("doc_id", "component")
         .agg(F.collect_set("pool").alias("pools"))
@@ -185,7 +202,7 @@ def _contenders(
     occurrences = sets.join(small_side(pooled), "doc_id").selectExpr(
         "doc_id", "component", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle"
     )
-    crossing = materialize(
+    crossing = store(
         occurrences.groupBy("shingle")
         .agg(F.expr("min(component) != max(component) AS crosses"))
         .where("crosses")
@@ -196,21 +213,23 @@ def _contenders(
         .count()
         .where(f"100 * count >= {similarity.percent} * n_shingles")
     )
-    return materialize(
+    return store(
         able.join(small_side(pooled), "doc_id").selectExpr(
             "explode(pools) AS pool", "doc_id", "component", "n_shingles"
         )
     )
 
 
-def _links_in_tiles(contenders: Materialized, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_in_tiles(
+    contenders: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
+) -> Materialized:
     """Deal each pool into blocks, and verify every two blocks together as one tile.
 
     The pool's largest component gets blocks of its own, numbered last, which need not meet.
     """
     load = f"greatest(1 / {similarity.tile_documents}, n_shingles / {similarity.tile_shingles})"
-    layouts = materialize(
-        contenders.rows.groupBy("pool", "component")
+    layouts = store(
+        contenders.groupBy("pool", "component")
         .agg(F.expr(f"sum({load}) AS load"))
         .groupBy("pool")
         .agg(
@@ -224,7 +243,7 @@ def _links_in_tiles(contenders: Materialized, sets: DataFrame, similarity: Simil
         mixed_blocks + pmod(xxhash64(doc_id), own_blocks), pmod(xxhash64(doc_id), mixed_blocks))"""
     partners = "sequence(0, mixed_blocks + if(component = largest, 0, own_blocks) - 1)"
     tiled = (
-        lookup(contenders.rows, layouts.rows, ["pool"], "doc_id", table_size=layouts.size)
+        lookup(contenders, layouts.rows, ["pool"], "doc_id", table_size=layouts.size)
         .join(sets, "doc_id")
         .selectExpr(
             "pool", "component", "shingles", f"{block} AS block", f"explode({partners}) AS partner"
@@ -240,7 +259,7 @@ def _links_in_tiles(contenders: Materialized, sets: DataFrame, similarity: Simil
         linked = similarity.links(_overlaps(ones, others), ones.sizes[:, None], others.sizes)
         return _spanning_links(linked, components[low], components[high])
 
-    return tiled.groupBy("pool", "low", "high").applyInArrow(verify, "a bigint, b bigint")
+    return store(tiled.groupBy("pool", "low", "high").applyInArrow(verify, "a bigint, b bigint"))
 
 
 def _overlaps(ones: Ragged, others: Ragged) -> np.ndarray:
