@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from changewake.llm.arrays import small_batches
+from changewake.llm.arrays import text_slices
 
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
+# The more text is encoded together, the more of its words are repeats.
+_SLICE_BYTES = 32 << 20
+# The letters of Latin-1, but for those that stand for signs.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_TRIAL_TEXT = "Two  words,\nit's Über-été... 12 times!"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,15 +37,18 @@ def token_pieces(
     alone. Only documents over `max_length` are cut, into pieces of that length and a rest. Every
     row is a document, also if it is repeated or has no id. Other columns are ignored.
 
-    Set `by_word` for tokenizers that drop white space and never merge across it. Each distinct word
-    is then encoded once per task, which gives the same ids several times faster.
+    Set `by_word` for tokenizers that drop white space and encode each run of letters by itself.
+    Repeated words are then encoded once, which gives the same ids several times faster.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    text = Path(tokenizer_path).read_text("utf-8")
+    if by_word and not _Encoder(text).works_by_word():
+        raise ValueError(f"{tokenizer_path} does not encode words one by one")
+    definition = docs.sparkSession.sparkContext.broadcast(text)
     ending, piece_bytes = np.array([end_id], _ID).tobytes(), max_length * _ID.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in small_batches(batches):
+        for batch in _slices(batches):
             encoder = encoder or _Encoder(definition.value)
             texts = batch["text"].fill_null("")
             encoded = encoder.by_word(texts) if by_word else encoder.whole(texts.to_pylist())
@@ -69,6 +77,11 @@ def token_pieces(
     )
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], _SLICE_BYTES, len(batch)))
+
+
 class _Encoder:
     """One task's tokenizer, which returns the ids of a text as bytes."""
 
@@ -76,19 +89,59 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words: dict[str, bytes] = {}
+
+    def works_by_word(self) -> bool:
+        return self.by_word(pa.array([_TRIAL_TEXT])) == self.whole([_TRIAL_TEXT])
 
     def whole(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [np.array(encode(text, add_special_tokens=False).ids, _ID).tobytes() for text in texts]
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words.clear()
         words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        unseen = [word for word in distinct if word not in self._words]
-        self._words.update(zip(unseen, self.whole(unseen)))
-        ids = pa.array([self._words[word] for word in distinct], pa.binary()).take(coded.indices)
+        ids = _once_each(self._words, words.flatten())
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Letters followed only by punctuation skip the splitting, which is the costliest step."""
+        stems, rests = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.binary_join_element_wise(stems, rests, ""), words)
+        plain = "\n".join(_strings(pc.if_else(is_plain, stems, "")))
+        spelt = pa.array(plain.translate(self._spellings()).split("\n"), pa.string())
+        rest_ids = _once_each(self._any_words, pc.if_else(is_plain, rests, words))
+        return pc.binary_join_element_wise(_once_each(self._stems, spelt), rest_ids, b"")
+
+    def _spellings(self) -> dict[int, str]:
+        """What the tokenizer's normaliser and pre-tokenizer hand to its model for each letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spell(letter: str) -> str:
+            letter = normalizer.normalize_str(letter) if normalizer else letter
+            return splitter.pre_tokenize_str(letter)[0][0] if splitter else letter
+
+        return {ord(letter): spell(letter) for letter in _LETTERS}
+
+    def _stems(self, stems: pa.Array) -> pa.Array:
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for stem in _strings(stems):
+            ids += [token.id for token in tokenize(stem)]
+            bounds.append(len(ids))
+        return _as_binary(ids, bounds)
+
+    def _any_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(self.whole(_strings(words)), pa.binary())
+
+
+def _once_each(encode: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+    coded = words.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _as_binary(ids: list[int], bounds: list[int]) -> pa.Array:
+    offsets, data = np.array(bounds, np.int32) * _ID.itemsize, np.array(ids, _ID)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

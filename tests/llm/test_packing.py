@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -41,12 +42,19 @@ def gapless_fills(packed: list) -> dict[int, int]:
 def test_pieces_equal_the_plain_tokenizer(spark, vocabulary, by_word):
     texts = [None, "", " \n", "a " * 63, "a " * 64, prose(30_000, 1), "x" * 3000]
     texts += ["It's  ΟΔΟΣ e \u0301 e\u0301\x0b12\xa03\x1c4 <|endoftext|>x 😀\x00 İ ' s\x85."]
+    dice = random.Random(0)
+    texts += ["".join(dice.choices("aAsStÉßÿµ×Σ'.,<|  1\u0301", k=40)) for _ in range(500)]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(frame(spark, rows))
     pieces = token_pieces(docs, tokenizer_file(vocabulary), 1, 64, by_word)
     assert pieces.collect() == plain_pieces(rows, vocabulary, 64)
 
 
+def test_words_are_encoded_alone_only_by_tokenizers_that_do_so(spark):
+    with pytest.raises(ValueError, match="one by one"):
+        token_pieces(frame(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 64, by_word=True)
+
+
 def test_evolution_beats_best_fit_decreasing():
     lengths = np.repeat([51, 27, 26, 23], [12, 12, 12, 24])
     island = Island(lengths, 100, np.random.default_rng(0))
