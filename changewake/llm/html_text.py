@@ -2,7 +2,8 @@
 
 Stripping the markup leaves one line per block of text, and blank lines where the page had layout or
 furniture. Sliding a window over the lines gives the length of text at each place. Main text lies
-between a surge, where that length rises to a threshold, and the next dive, where it falls to nothing.
+between a surge, where that length rises to a threshold, and the next dive, where it falls to
+nothing.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ _FURNITURE_WORDS = set(
 # Words that turn a class name into a description of its surroundings, as in "has-sidebar".
 _QUALIFIERS = {"has", "no", "with", "without"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # How firmly an element declares that it holds the main content.
 _CLAIMS = {"main": 1, "article": 2}
 
@@ -67,6 +71,9 @@ def extract_text(pages: DataFrame, window: int = 3, threshold: int = 86) -> Data
 
 def main_text(html: str, window: int = 3, threshold: int = 86) -> str:
     lines = _MarkupStripper(window).lines_of(html)
+    if not any(lines):
+        # Some pages wrap everything, their article too, in a form or in a "sidebar-layout".
+        lines = _MarkupStripper(window, unwrap=True).lines_of(html)
     lengths = np.array([len(line) for line in lines], np.int64)
     spans = dense_spans(lengths, window, threshold)
     return "\n\n".join(line for span in spans for line in lines[span] if line)
@@ -96,8 +103,9 @@ class _Element(NamedTuple):
 class _MarkupStripper(HTMLParser):
     """Reduces a page to its lines. Furniture, and lines that are mostly links, become blank."""
 
-    def __init__(self, window: int):
+    def __init__(self, window: int, unwrap: bool = False):
         super().__init__(convert_charrefs=True)
+        self._unwrap = unwrap
         self._window = window
         self._open = [_Element()]
         self._open_tags = Counter()
@@ -108,7 +116,7 @@ class _MarkupStripper(HTMLParser):
 
     def lines_of(self, html: str) -> list[str]:
         """If the page declares where its content is, the lines outside that are blank too."""
-        self.feed(re.sub(r"<[/!a-zA-Z][^<>]*\Z", "", html))
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", _CUT_TAG.sub("", html)))
         self.close()
         self._end_line()
         best = max((claim for text, claim in self._lines if text), default=0)
@@ -127,6 +135,8 @@ class _MarkupStripper(HTMLParser):
         parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
         own_claim = _CLAIMS.get(tag) or _CLAIMS.get(attributes.get("role"), 0)
         hidden = parent.hidden or _is_furniture(tag, attributes, parent.claim)
+        if self._unwrap and own_claim > parent.claim:
+            hidden = False
         link = parent.link or (tag == "a" and "href" in attributes)
         self._open.append(_Element(tag, hidden, link, max(parent.claim, own_claim)))
         self._open_tags[tag] += 1
@@ -155,7 +165,7 @@ class _MarkupStripper(HTMLParser):
     def _end_block(self, tag: str) -> None:
         if tag in _TEXT_BLOCKS or tag in _LAYOUT:
             self._end_line()
-        # Layout inside declared content, such as an advert's box, is never a gap wide enough to dive.
+        # Layout inside declared content, such as an advert's box, is never wide enough for a dive.
         if tag in _LAYOUT and (not self._open[-1].claim or self._blanks < self._window - 1):
             self._lines.append(("", 0))
             self._blanks += 1

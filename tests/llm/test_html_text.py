@@ -12,6 +12,7 @@ from changewake.llm.html_text import dense_spans, extract_text, main_text
 from tests.llm.corpora import frame, prose
 
 FIRST, SECOND, CHATTER = prose(40, 1), prose(30, 2), prose(60, 3)
+SCRAPS = '< > </ <p> </p> <article> </div> <![ <!-- & &#0; x " <li>'.split()
 
 
 def test_spans_run_from_a_surge_to_its_dive():
@@ -43,9 +44,13 @@ def test_furniture_goes_inside_and_outside_the_article():
     ("page", "text"),
     [
         ("<p> a &amp;amp; &lt;b&gt;\n\t&#x1F600;&eacute; </p>", "a &amp; <b> 😀é"),
-        ("<p>un<b>bro</b>ken<br>line<!-- <p>no --></p><ul><li>x<li>y</ul>", "unbroken line\n\nx\n\ny"),
+        ("<p>un<b>bro</b>ken<br>line<!-- <p>no --></p>", "unbroken line"),
+        ("<p>list<ul><li>x<li>y</ul>", "list\n\nx\n\ny"),
+        ('<form class="sidebar-left"><nav>menu</nav><article>wrapped</article></form>', "wrapped"),
+        ('<div class="ad">advert</div><article></article>', ""),
         ("<article><p>cut here<a hre", "cut here"),
         ('<p title="a > b">1 < 2<![odd]></p>', "1 < 2"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long references"),
         ("plain text", "plain text"),
         ("<nav>menu</nav><script>never closed", ""),
     ],
@@ -55,7 +60,7 @@ def test_markup_and_white_space(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <article> </div> <![ <!-- & &#0; x \" <li>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_is_survived(parts):
     assert main_text("".join(parts)) == main_text("".join(parts)).strip()
 
@@ -65,7 +70,8 @@ def test_odd_rows(spark):
     long = "<div>" * 20_000 + "<p>word</p>" * 20_000
     rows = [(1, None, "old"), (2, ""), (3, long), (None, "<p>a"), (None, "<p>a")]
     found = extract_text(frame(spark, rows, schema)).orderBy("page_id").collect()
-    assert found == [(None, "a"), (None, "a"), (1, ""), (2, ""), (3, "\n\n".join(["word"] * 20_000))]
+    whole = "\n\n".join(["word"] * 20_000)
+    assert found == [(None, "a"), (None, "a"), (1, ""), (2, ""), (3, whole)]
     assert extract_text(frame(spark, [], schema)).collect() == []
 
 
