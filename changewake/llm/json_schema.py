@@ -75,12 +75,12 @@ def _as(value: Column, kind: str, spark_type: str) -> Column:
 
 
 def _has_type(value: Column, kinds: list[str]) -> Column:
-    fits = F.lit(False)
+    fits, text = F.lit(False), F.to_json(value)
     for kind in kinds:
         if kind == "integer":
-            fits |= F.to_json(value).rlike(_OPENINGS["number"]) & (value.try_cast("double") % 1 == 0)
+            fits |= text.rlike(_OPENINGS["number"]) & (value.try_cast("double") % 1 == 0)
         else:
-            fits |= F.to_json(value).rlike(_OPENINGS[kind])
+            fits |= text.rlike(_OPENINGS[kind])
     return fits
 
 

@@ -144,7 +144,8 @@ def _gram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         folding[code] = ord(chr(code).lower()[0]) if chr(code).isalpha() else _SPACE
     codes = folding[codes]
     owners = np.repeat(np.arange(len(padded), dtype=np.uint32), [len(text) for text in padded])
-    needed = np.r_[True, (codes[1:] != _SPACE) | (codes[:-1] != _SPACE) | (owners[1:] != owners[:-1])]
+    is_letter = codes != _SPACE
+    needed = np.r_[True, is_letter[1:] | is_letter[:-1] | (owners[1:] != owners[:-1])]
     codes, owners = codes[needed], owners[needed]
 
     keys, hashes = [], np.ones(len(codes), np.uint32)
@@ -277,7 +278,7 @@ def _temperature(examples: DataFrame, model: LanguageModel) -> float:
     count = examples.count()
     if not count:
         return 1.0
-    # As in Platt scaling, targets keep a little doubt, or flawless examples would ask for certainty.
+    # As in Platt scaling, targets keep some doubt, or flawless examples would ask for certainty.
     doubt = 1 / (count + 2)
 
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -175,7 +175,7 @@ def _closing_documents(queued: DataFrame) -> DataFrame:
 
 
 def _moment_of_demand(share: Column) -> Column:
-    """The moment by which the columns `weights` and `demand` have asked for `share` of the target."""
+    """When a source, by its columns `weights` and `demand`, has supplied `share` of its target."""
     weights, demand = F.col("weights"), F.col("demand")
     wanted = share * F.element_at(demand, -1)
     knot = F.greatest(F.size(F.filter(demand, lambda reached: reached < wanted)) - 1, F.lit(0))

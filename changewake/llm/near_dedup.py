@@ -108,7 +108,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _store_sized_for(sketched: Materialized) -> Store:
-    """Store the search's many steps by no more tasks, and in no more files, than the corpus needs."""
+    """Store the search's many steps with no more tasks and files than the corpus needs."""
     cores = sketched.rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, (sketched.metrics["shingles"] or 0) // _SHINGLES_PER_TASK)
     return lambda rows: materialize(rows.coalesce(tasks))
@@ -200,7 +200,7 @@ def _contenders(
         return pooled
 
     occurrences = sets.join(small_side(pooled), "doc_id").selectExpr(
-        "doc_id", "component", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle"
+        "doc_id", "component", "bigint(size(shingles)) n_shingles", "explode(shingles) AS shingle"
     )
     crossing = store(
         occurrences.groupBy("shingle")

@@ -35,8 +35,8 @@ class Effort:
 
     A vector is posted under its `prefix` nearest of `pivots` pivots, which are a sample of the
     distinct vectors. A query for k neighbours reranks `reranked_share` of all rows, and at least
-    `reranked_roots` times the square root of k times the rows, which small tables need. The defaults
-    suit vectors without any cluster structure, the hardest case; clustered ones need less.
+    `reranked_roots` times the square root of k times the rows, which small tables need. The
+    defaults suit vectors without any cluster structure, the hardest case; clustered ones need less.
     """
 
     pivots: int = 1024
@@ -127,7 +127,7 @@ class InvertedFiles:
         self._leads = list(Ragged.from_sizes((self._prefix - ranks).astype(np.int32), lengths))
 
     def footrules(self, permutation: np.ndarray) -> np.ndarray:
-        """The footrule distance to each row; a pivot that one side lacks ranks just past its end."""
+        """The footrule distance to each row; a pivot that one side lacks ranks past its end."""
         # A shared pivot saves twice the lead that its worse rank has over that end.
         saved = np.zeros(self._size, np.int32)
         for rank, pivot in enumerate(permutation.tolist()):
@@ -192,4 +192,5 @@ def _search_segment(
             order = np.lexsort((ids[rows], -scores))
             best = order[np.sort(np.unique(ids[rows][order], return_index=True)[1])[:k]]
             found.append((np.full(len(best), query_id), ids[rows][best], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pa.table(columns, ["query_id", "vec_id", "score"])

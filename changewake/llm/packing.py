@@ -1,9 +1,10 @@
 """Pack pieces into few training sequences with a genetic algorithm on islands.
 
-Pieces are dealt at random into shards of bounded size, so that each has the corpus's mix of lengths.
-Several islands, each a Spark group of its own, breed packings of the same shard. Between epochs a
-shuffle sends every island's best packing to the next island of its ring. The best packing of each
-shard wins, and the emptiest sequences of all shards are pooled and packed again the same way.
+Pieces are dealt at random into shards of bounded size, so that each has the corpus's mix of
+lengths. Several islands, each a Spark group of its own, breed packings of the same shard. Between
+epochs a shuffle sends every island's best packing to the next island of its ring. The best packing
+of each shard wins, and the emptiest sequences of all shards are pooled and packed again the same
+way.
 """
 
 import math
@@ -72,7 +73,7 @@ def pack_sequences(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence of packed token pieces: its joined `ids` and the `offsets` where pieces begin."""
+    """Per sequence of packed token pieces: its joined `ids`, and the pieces' `offsets`."""
     in_order = F.expr("sort_array(collect_list(struct(offset, ids))) AS pieces")
     sequences = packed.groupBy("sequence_id").agg(in_order)
     return sequences.selectExpr(

@@ -1,4 +1,4 @@
-"""A quality classifier: kernel ridge regression on random Fourier features, calibrated isotonically.
+"""A quality classifier: ridge regression on random Fourier features, calibrated isotonically.
 
 Training covers every labelled document. Tasks sum the normal equations of their own rows, Spark
 adds those up, and only one matrix of fixed size is solved centrally. Calibration uses each row's

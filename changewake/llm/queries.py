@@ -76,8 +76,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, by a model that has not seen the held-out quarter."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, 4)
-    model = fit_language_model(docs.where(~held_out))
-    guessed = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("guess"))
+    guess = fit_language_model(docs.where(~held_out)).predict("text")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
     return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
 
 
@@ -104,7 +104,7 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth vector, the 20 others found to have the largest inner products with it."""
+    """For every twentieth vector, the 20 others found with the largest inner products."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
 
@@ -115,7 +115,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, storing equal payloads once, and list what the archives are read to hold."""
+    """Archive all pages, storing equal payloads once, and list what is read back."""
     path = f"{work_folder(spark, 'archives')}/pages"
     write_archives(read_corpus_table(spark, data_dir, "pages"), path, revisit_bytes=1000)
     return page_index(read_archives(spark, path))

@@ -21,7 +21,7 @@ from changewake.storage.scratch import materialize
 
 MESSAGES = """conv_id bigint, turn bigint, role string, text string, tool_call_id string,
     tool_calls array<struct<id string, name string, arguments string, depends_on array<string>>>"""
-# A place in a transcript: the turn, a hash that tells its messages apart, and the step in a message.
+# A place in a transcript: the turn, a hash that tells its messages apart, and the step in it.
 _PLACE = ("turn", "message", "step")
 _EVENT = ("conv_id", *_PLACE, "kind", "call_id", "problems", "json")
 
@@ -30,10 +30,11 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
     """One event per message, call and result, given the JSON Schema of each tool's arguments.
 
     An event has its `conv_id`, its place (`turn`, `message`, `step`), its `kind`, `call_id` and
-    `problems`, and its `json` with sorted keys and without spaces or null members. Nothing is dropped
-    for a problem. Those of a call are `missing_id`, `repeated_id`, `unknown_tool`, `missing_result`,
-    `malformed_arguments`, `cyclic_dependency`, `unknown_dependency` (not made before) and the broken
-    schema rules. Those of a result are `orphan_result`, `early_result` and `repeated_result`.
+    `problems`, and its `json` with sorted keys and without spaces or null members. Nothing is
+    dropped for a problem. Those of a call are `missing_id`, `repeated_id`, `unknown_tool`,
+    `missing_result`, `malformed_arguments`, `cyclic_dependency`, `unknown_dependency` (not made
+    before) and the broken schema rules. Those of a result are `orphan_result`, `early_result` and
+    `repeated_result`.
 
     Repeated rows count once, and messages that share a turn are ordered by a hash of their content.
     Rows without a conversation form one, and a null turn comes first. Texts of any length are kept
@@ -54,7 +55,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
             _json(content="text", role="role", tool_call_id="tool_call_id"),
         )
     )
-    # Each side is reduced to one row per id first, so an id that is used very often cannot multiply.
+    # Each side is reduced to one row per id first, so an id that is used often cannot multiply.
     first_calls = calls.rows.groupBy("link").agg(F.min("place").alias("first_call"))
     first_results = results.rows.groupBy("link").agg(F.min("place").alias("first_result"))
     links = materialize(first_calls.join(first_results.hint("shuffle_hash"), "link", "full")).rows
@@ -113,7 +114,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
 
 
 def transcripts(events: DataFrame, part_turns: int = 256) -> DataFrame:
-    """Per conversation and `part` of `part_turns` turns: its `json`, counts and sorted `problems`."""
+    """Per conversation and `part` of `part_turns` turns: its `json`, counts and `problems`."""
     in_order = f"sort_array(collect_list(struct({', '.join(_PLACE)}, json))).json"
     return events.groupBy("conv_id", F.expr(f"turn div {part_turns} AS part")).agg(
         F.expr("count_if(kind = 'message') AS messages"),
@@ -131,7 +132,8 @@ def _calls(spoken: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFra
         'number', number, 'id', call.id, 'needs', array_intersect({wanted}, tool_calls.id)))"""
     # Kahn's algorithm by layers: each pass releases the calls that need none that is still waiting.
     is_blocked = "coalesce(arrays_overlap(node.needs, state.waiting.id), false)"
-    sorting = f"""aggregate(nodes, named_struct('done', slice(nodes.number, 1, 0), 'waiting', nodes),
+    sorting = f"""aggregate(nodes,
+        named_struct('done', slice(nodes.number, 1, 0), 'waiting', nodes),
         (state, _) -> if(size(state.waiting) = 0, state, named_struct(
             'done', concat(state.done, filter(state.waiting, node -> NOT {is_blocked}).number),
             'waiting', filter(state.waiting, node -> {is_blocked}))))"""

@@ -1,8 +1,8 @@
 """Write pages to Zstandard-compressed WARC archives, and read such archives as records.
 
-An archive starts with a skippable frame that holds its dictionary, followed by one frame per record.
-Files go through Spark's own reader and committer, so they may lie in any store that Spark reaches,
-and a task that runs twice leaves one file.
+An archive starts with a skippable frame that holds its dictionary, followed by one frame per
+record. Files go through Spark's own reader and committer, so they may lie in any store that Spark
+reaches, and a task that runs twice leaves one file.
 """
 
 from __future__ import annotations
@@ -29,11 +29,14 @@ from changewake.storage.scratch import materialize
 
 _SUFFIX = ".warc.zst"
 _BATCH_BYTES = 4 << 20
+_USUAL_HEADER_BYTES = 512
 _DICTIONARY_BYTES = 32 << 10
 _SAMPLE_BYTES = 1 << 20
 # The standard's name for revisits whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -108,8 +111,8 @@ def read_archives(
                     yield file, offset, fields, payload, problem
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = _groups_of_bytes(records(batches), _BATCH_BYTES, lambda row: len(row[3] or b"") + 512)
-        return (pa.record_batch(list(map(list, zip(*rows))), schema=_RECORDS) for rows in groups)
+        for rows in _groups_of_bytes(records(batches), _BATCH_BYTES, _record_bytes):
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=_RECORDS)
 
     reader = spark.read.format("binaryFile")
     files = reader.options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True).load(path)
@@ -178,6 +181,11 @@ def _frames(records: Iterator[bytes]) -> Iterator[bytes]:
     yield from map(compressor.compress, chain(sample, records))
 
 
+def _record_bytes(record: tuple) -> int:
+    _, _, _, payload, _ = record
+    return _USUAL_HEADER_BYTES + len(payload or b"")
+
+
 def _groups_of_bytes(items: Iterator, least: int, size_of=len) -> Iterator[list]:
     group, size = [], 0
     for item in items:

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import zstandard
 
-# Magic numbers: a compressed frame, the first and last skippable ones, and the one for dictionaries.
+# Magic numbers: a compressed frame, the first and last skippable ones, and that of a dictionary.
 _FRAME = 0xFD2FB528
 _FIRST_SKIPPABLE, _LAST_SKIPPABLE = 0x184D2A50, 0x184D2A5F
 _DICTIONARY = 0x184D2A5D

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for their own columns.
-CLASHING = "row content salt size score kept position positions slot bucket count text_sha256".split()
+CLASHING = """row content salt size score kept position positions slot bucket count
+    text_sha256""".split()
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENTS) -> DataFrame:

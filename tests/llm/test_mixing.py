@@ -9,7 +9,7 @@ from tests.llm.corpora import frame, python_steps, split_words, with_clashing_co
 
 
 def reshared_targets(sizes: dict) -> dict:
-    """Share 150% by weights 3, 1, 2, ..., cap at twice the size, and reshare until none is above."""
+    """Share 150% by weights 3, 1, 2, ..., cap at twice the size, and reshare the excess."""
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights = {name: (3, 1, 2)[rank % 3] for rank, name in enumerate(names)}
     capped = {}

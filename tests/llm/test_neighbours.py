@@ -24,7 +24,8 @@ def recall(rows: list, vectors: np.ndarray, every: int, k: int) -> float:
         scores[query_id] = -np.inf
         ids = [match.vec_id for match in matches]
         assert [match["rank"] for match in matches] == list(range(1, k + 1))
-        assert [match.score for match in matches] == pytest.approx(np.sort(scores[ids])[::-1], 1e-12)
+        best_first = np.sort(scores[ids])[::-1]
+        assert [match.score for match in matches] == pytest.approx(best_first, 1e-12)
         hits += len(set(ids) & set(np.argsort(-scores)[:k]))
     return hits / (k * len(found))
 
@@ -42,7 +43,8 @@ def test_inverted_files_give_the_footrule():
 def test_recall_over_many_segments_and_blocks(spark, length_spread):
     dice = np.random.default_rng(1)
     vectors = dice.normal(size=(6000, 64))
-    vectors *= dice.lognormal(0, length_spread, (6000, 1)) / np.linalg.norm(vectors, axis=1)[:, None]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors *= dice.lognormal(0, length_spread, (6000, 1))
     vectors = vectors.astype(np.float32)
     table = frame(spark, list(enumerate(vectors)), VECTORS)
     effort = Effort(segment_rows=2000, block_queries=40)

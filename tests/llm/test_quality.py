@@ -73,7 +73,9 @@ def test_empty_table(spark):
 def test_held_out_labels_are_predicted_but_never_learnt(spark, medium_dir, tmp_path):
     labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pylist()
     held_out = {
-        row["doc_id"]: row["quality"] for row in labels if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
+        row["doc_id"]: row["quality"]
+        for row in labels
+        if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
     }
     found = {row.doc_id: row for row in queries.quality_scores(spark, medium_dir).collect()}
     assert all(found[doc_id].held_out for doc_id in held_out)

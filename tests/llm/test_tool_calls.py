@@ -44,8 +44,16 @@ def test_schema_rules(spark):
         '{"name":"A"}': ["$.name: minLength", "$.name: pattern"],
         '{"name":7,"count":"3","unit":"5"}': ["$.count: type", "$.name: type", "$.unit: enum"],
         '{"name":null,"count":0.5}': ["$.count: minimum", "$.count: type", "$.name: type"],
-        '{"name":"ab","rows":[{},{},1]}': ["$.rows: maxItems", "$.rows[].a.b: required", "$.rows[]: type"],
-        '{"x":1,"flags":{"x":0}}': ["$.flags.*: type", "$.name: required", "$: additionalProperties"],
+        '{"name":"ab","rows":[{},{},1]}': [
+            "$.rows: maxItems",
+            "$.rows[].a.b: required",
+            "$.rows[]: type",
+        ],
+        '{"x":1,"flags":{"x":0}}': [
+            "$.flags.*: type",
+            "$.name: required",
+            "$: additionalProperties",
+        ],
         "[1]": ["$: type"],
         None: [],
     }
@@ -82,7 +90,8 @@ def test_every_problem_is_named_and_nothing_is_dropped(strained):
         3: [asks(3, 0, call(None)), answers(3, 1, None)],
         4: [asks(4, 0, call("a", name="other", arguments='{"x":')), answers(4, 1, "a")],
         5: [asks(5, 0, call("a", "b"), call("b", "a")), answers(5, 1, "a"), answers(5, 1, "b")],
-        6: [asks(6, 0, call("a", "b")), asks(6, 2, call("b", "a")), *(answers(6, 3, i) for i in "ab")],
+        6: [asks(6, 0, call("a", "b")), asks(6, 2, call("b", "a"))]
+        + [answers(6, 3, "a"), answers(6, 3, "b")],
         7: [answers(7, 0, "a"), asks(7, 1, call("a", name="weigh"))],
         8: [row for turn in range(60) for row in (asks(8, turn, call("a")), answers(8, turn, "a"))],
         9: [(9, None, None, "long " * 400_000), asks(9, None, None)],
@@ -90,8 +99,9 @@ def test_every_problem_is_named_and_nothing_is_dropped(strained):
     }
     messages = frame(strained, [row for rows in chats.values() for row in rows], MESSAGES)
     events = link_tool_calls(messages, TOOLS).cache()
-    found = {row.conv_id: (row.calls, row.results, row.problems) for row in transcripts(events).collect()}
-    assert found == {
+    found = transcripts(events).collect()
+    of_nulls = "malformed_arguments missing_id missing_result missing_role unknown_tool".split()
+    assert {row.conv_id: (row.calls, row.results, row.problems) for row in found} == {
         1: (1, 0, ["missing_result"]),
         2: (0, 1, ["orphan_result"]),
         3: (1, 1, ["missing_id", "missing_result", "orphan_result"]),
@@ -100,11 +110,12 @@ def test_every_problem_is_named_and_nothing_is_dropped(strained):
         6: (2, 2, ["unknown_dependency"]),
         7: (1, 1, ["$.name: required", "early_result"]),
         8: (60, 60, ["repeated_id", "repeated_result"]),
-        9: (1, 0, "malformed_arguments missing_id missing_result missing_role unknown_tool".split()),
+        9: (1, 0, of_nulls),
         None: (1, 1, []),
     }
-    parts = transcripts(events.where("conv_id = 8"), part_turns=20).select("part", "calls", "results")
-    assert sorted(parts.collect()) == [(0, 20, 20), (1, 20, 20), (2, 20, 20)]
+    parts = transcripts(events.where("conv_id = 8"), part_turns=20)
+    sizes = parts.select("part", "calls", "results").collect()
+    assert sorted(sizes) == [(0, 20, 20), (1, 20, 20), (2, 20, 20)]
     events.unpersist()
 
 
@@ -116,7 +127,8 @@ def test_random_dependencies_are_respected(spark):
         rows.append(asks(conv_id, 0, *dice.sample(calls, len(calls))))
     events = link_tool_calls(frame(spark, rows, MESSAGES), TOOLS).where("kind = 'call'").collect()
     steps = {(event.conv_id, event.call_id): event.step for event in events}
-    assert steps.keys() == needs.keys() and {tuple(e.problems) for e in events} == {("missing_result",)}
+    assert steps.keys() == needs.keys()
+    assert {tuple(event.problems) for event in events} == {("missing_result",)}
     assert all(steps[key[0], needed] < steps[key] for key in needs for needed in needs[key])
 
 
