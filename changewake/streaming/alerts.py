@@ -44,6 +44,7 @@ class DeliveryAlerts:
             f"{path}/alerts",
             f"{_WRITE_SCHEMA}, approach string, first_observed_at timestamp, outcome string",
             keys=[*_WRITE, "seq", "approach"],
+            cluster_by="commit_millis",
         )
 
     def start(self, log: Source, events: Source, interval: str | None = None) -> StreamingQuery:
