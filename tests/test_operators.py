@@ -58,11 +58,11 @@ def test_scan_equals_one_pass_per_key(session, keys):
 
 
 def test_no_window_holds_much_of_a_hot_key(spark):
-    rows = spark.range(120_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id * id AS position")
+    rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id * id AS position")
     split = KeySplit.measure(rows, ["key"], "position")
     windows = split.scan(rows, step=sum_before("1L")).groupBy("key", split.chunk).count()
     assert len(split.hot) == 1
-    assert windows.agg(F.max("count")).first()[0] < 40_000 / 6
+    assert windows.agg(F.max("count")).first()[0] < 500_000 / 6
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
