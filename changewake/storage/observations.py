@@ -13,7 +13,7 @@ from changewake.functions.times import utc_date
 from changewake.model import APPROACHES
 from changewake.settings import SORTED_VALUES, task_count
 from changewake.sources.schemas import OBSERVATIONS
-from changewake.storage.scratch import cached
+from changewake.storage.scratch import materialize, scratch_scope
 from changewake.storage.tables import Table
 from changewake.storage.versions import Version
 
@@ -88,12 +88,12 @@ class ObservationTable:
             return
         given = [name for name in self._table.schema.names if name in rows.columns]
         arrival = ["observed_at", *(name for name in ("id", *_PLACE) if name in given)]
-        rows = rows.selectExpr(*given)
-        with cached(rows) as size:
-            tasks = min(task_count(self.spark), size // SORTED_VALUES.get(self.spark) + 1)
-            first = self._reserve_ids(tasks * size)
-            ordered = rows.repartitionByRange(tasks, *arrival).sortWithinPartitions(*arrival)
-            ids = F.expr(f"{first} + spark_partition_id() * {size}L + {_ROW_IN_TASK}")
+        with scratch_scope():
+            batch = materialize(rows.selectExpr(*given))
+            tasks = min(task_count(self.spark), batch.size // SORTED_VALUES.get(self.spark) + 1)
+            first = self._reserve_ids(tasks * batch.size)
+            ordered = batch.rows.repartitionByRange(tasks, *arrival).sortWithinPartitions(*arrival)
+            ids = F.expr(f"{first} + spark_partition_id() * {batch.size}L + {_ROW_IN_TASK}")
             filed = _filed(ordered.withColumn("id", ids))
             self._table.append(filed.sortWithinPartitions(*_PARTITIONS, "id"), tag)
         self._changed()
