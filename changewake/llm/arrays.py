@@ -84,14 +84,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def text_slices(
-    texts: pa.Array, size: int = _SLICE_BYTES, most_rows: int = _SLICE_ROWS
-) -> Iterator[slice]:
-    """Cut a batch into runs of about `size` bytes, which bounds working memory. No text is cut."""
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of about a megabyte, which bounds working memory. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        stop = min(int(np.searchsorted(ends, ends[start] + size)), start + most_rows)
+        stop = min(int(np.searchsorted(ends, ends[start] + _SLICE_BYTES)), start + _SLICE_ROWS)
         yield slice(start, stop)
         start = stop
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from changewake.llm.arrays import text_slices
+from changewake.llm.arrays import small_batches
 
 _ID = np.dtype("<u4")
 # The more text is encoded together, the more of its words are repeats.
-_SLICE_BYTES = 32 << 20
+_MEGABYTES_TOGETHER = 16
+_WORDS_TOGETHER = 20_000
 # The letters of Latin-1, but for those that stand for signs.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _TRIAL_TEXT = "Two  words,\nit's Über-été... 12 times!"
@@ -48,24 +50,13 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in _slices(batches):
+        for batch in batches:
             encoder = encoder or _Encoder(definition.value)
-            texts = batch["text"].fill_null("")
-            encoded = encoder.by_word(texts) if by_word else encoder.whole(texts.to_pylist())
-            rows, numbers, pieces = zip(
-                *(
-                    (row, number, ids[start : start + piece_bytes])
-                    for row, ids in enumerate(ids + ending for ids in encoded)
-                    for number, start in enumerate(range(0, len(ids), piece_bytes))
-                )
-            )
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(pa.array(rows)),
-                    "piece": pa.array(numbers, pa.int32()),
-                    "ids": pa.array(pieces, pa.binary()),
-                }
-            )
+            for parts in _groups(list(small_batches([batch])), _MEGABYTES_TOGETHER):
+                texts = [part["text"].fill_null("") for part in parts]
+                encoded = encoder.by_word(texts) if by_word else map(encoder.whole, texts)
+                for part, ids in zip(parts, encoded):
+                    yield _pieces(part["doc_id"], ids, ending, piece_bytes)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     return texts.mapInArrow(cut, "doc_id bigint, piece int, ids binary").selectExpr(
@@ -77,9 +68,15 @@ def token_pieces(
     )
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch[rows] for rows in text_slices(batch["text"], _SLICE_BYTES, len(batch)))
+def _pieces(doc_ids: pa.Array, ids: pa.Array, ending: bytes, piece_bytes: int) -> pa.RecordBatch:
+    rows, numbers, pieces = [], [], []
+    for row, document in enumerate(own + ending for own in ids.to_pylist()):
+        for number, piece in enumerate(_groups(document, piece_bytes)):
+            rows.append(row)
+            numbers.append(number)
+            pieces.append(piece)
+    columns = [doc_ids.take(rows), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())]
+    return pa.record_batch(columns, ["doc_id", "piece", "ids"])
 
 
 class _Encoder:
@@ -91,24 +88,29 @@ class _Encoder:
         self._tokenizer.no_padding()
 
     def works_by_word(self) -> bool:
-        return self.by_word(pa.array([_TRIAL_TEXT])) == self.whole([_TRIAL_TEXT])
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-    def by_word(self, texts: pa.Array) -> list[bytes]:
-        words = pc.ascii_split_whitespace(texts)
-        ids = _once_each(self._words, words.flatten())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+        trial = pa.array([_TRIAL_TEXT])
+        return next(self.by_word([trial])) == self.whole(trial)
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        ids = [np.array(encode(text).ids, _ID).tobytes() for text in _strings(texts)]
+        return pa.array(ids, pa.binary())
+
+    def by_word(self, parts: list[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of each part's texts. A word is encoded once for all parts."""
+        split = [pc.ascii_split_whitespace(texts) for texts in parts]
+        coded = pa.chunked_array([words.flatten() for words in split]).dictionary_encode()
+        ids = self._words(coded.chunk(0).dictionary)
+        for words, codes in zip(split, coded.chunks, strict=True):
+            per_text = pa.ListArray.from_arrays(words.offsets, ids.take(codes.indices))
+            yield pc.binary_join(per_text, b"")
 
     def _words(self, words: pa.Array) -> pa.Array:
         """Letters followed only by punctuation skip the splitting, which is the costliest step."""
         stems, rests = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
         is_plain = pc.equal(pc.binary_join_element_wise(stems, rests, ""), words)
-        plain = "\n".join(_strings(pc.if_else(is_plain, stems, "")))
-        spelt = pa.array(plain.translate(self._spellings()).split("\n"), pa.string())
-        rest_ids = _once_each(self._any_words, pc.if_else(is_plain, rests, words))
+        spelt = _in_groups(self._spell, pc.if_else(is_plain, stems, ""))
+        rest_ids = _once_each(self.whole, pc.if_else(is_plain, rests, words))
         return pc.binary_join_element_wise(_once_each(self._stems, spelt), rest_ids, b"")
 
     def _spellings(self) -> dict[int, str]:
@@ -121,6 +123,9 @@ class _Encoder:
 
         return {ord(letter): spell(letter) for letter in _LETTERS}
 
+    def _spell(self, stems: pa.Array) -> pa.Array:
+        return pa.array("\n".join(_strings(stems)).translate(self._spellings()).split("\n"))
+
     def _stems(self, stems: pa.Array) -> pa.Array:
         tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
         for stem in _strings(stems):
@@ -128,13 +133,19 @@ class _Encoder:
             bounds.append(len(ids))
         return _as_binary(ids, bounds)
 
-    def _any_words(self, words: pa.Array) -> pa.Array:
-        return pa.array(self.whole(_strings(words)), pa.binary())
-
 
 def _once_each(encode: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
     coded = words.dictionary_encode()
-    return encode(coded.dictionary).take(coded.indices)
+    return _in_groups(encode, coded.dictionary).take(coded.indices)
+
+
+def _in_groups(convert: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+    """Only a few words at a time are Python objects, which take ten times the memory."""
+    return pa.concat_arrays([convert(group) for group in _groups(words, _WORDS_TOGETHER)])
+
+
+def _groups(items: Sequence, size: int) -> Iterator[Sequence]:
+    return (items[first : first + size] for first in range(0, len(items), size))
 
 
 def _strings(texts: pa.Array) -> list[str]:
