@@ -2,12 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewake.operators.skew import KeySplit, fits_broadcast
 from changewake.storage.scratch import Materialized, materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session has chosen a size itself.
+
+    With Spark's default, each task holds several copies of a large batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def small_side(keys: Materialized) -> DataFrame:
     """A table of fixed-width keys as a join side: broadcast if its measured size allows it.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake.llm.arrays import Ragged, shingle_sets, small_batches, to_lists, word_hashes
-from changewake.llm.frames import one_row_per_id, salted_join, small_side
+from changewake.llm.frames import one_row_per_id, salted_join, small_side, use_small_arrow_batches
 from changewake.llm.sketching import band_keys, similarity_sketches
 from changewake.operators.components import connected_components
 from changewake.operators.skew import lookup
@@ -64,6 +64,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Rows with one id are one document, with the greatest of their texts; rows without an id are
     left out. Other columns are ignored, and an empty table gives an empty result.
     """
+    use_small_arrow_batches(docs.sparkSession)
     texts = one_row_per_id(
         docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     )

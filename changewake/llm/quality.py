@@ -24,6 +24,7 @@ from changewake.llm.arrays import (
     to_matrix,
     word_hashes,
 )
+from changewake.llm.frames import use_small_arrow_batches
 from changewake.settings import task_count
 from changewake.storage.scratch import materialize
 
@@ -142,6 +143,7 @@ def fit_quality_model(
         places = range(len(STATISTICS))
         return F.array(*(F.zeroifnull(aggregate(F.col("statistics")[at])) for at in places))
 
+    use_small_arrow_batches(docs.sparkSession)
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     # Statistics are taken before the join, so that no text is shuffled.
     examples = materialize(

@@ -6,6 +6,7 @@ import os
 import string
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from changewake.llm.arrays import small_batches
+from changewake.llm.frames import use_small_arrow_batches
 
 _ID = np.dtype("<u4")
-# The more text is encoded together, the more of its words are repeats.
-_MEGABYTES_TOGETHER = 16
+# The more parts of about a megabyte are encoded together, the more of their words are repeats.
+_PARTS_TOGETHER = 16
 _WORDS_TOGETHER = 20_000
 # The letters of Latin-1, but for those that stand for signs.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -45,18 +47,19 @@ def token_pieces(
     text = Path(tokenizer_path).read_text("utf-8")
     if by_word and not _Encoder(text).works_by_word():
         raise ValueError(f"{tokenizer_path} does not encode words one by one")
+    use_small_arrow_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(text)
     ending, piece_bytes = np.array([end_id], _ID).tobytes(), max_length * _ID.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
+        encoder, waiting = None, small_batches(batches)
+        while parts := list(islice(waiting, _PARTS_TOGETHER)):
             encoder = encoder or _Encoder(definition.value)
-            for parts in _groups(list(small_batches([batch])), _MEGABYTES_TOGETHER):
-                texts = [part["text"].fill_null("") for part in parts]
-                encoded = encoder.by_word(texts) if by_word else map(encoder.whole, texts)
-                for part, ids in zip(parts, encoded):
-                    yield _pieces(part["doc_id"], ids, ending, piece_bytes)
+            texts = [part["text"].fill_null("") for part in parts]
+            encoded = encoder.by_word(texts) if by_word else map(encoder.whole, texts)
+            for part, ids in zip(parts, encoded, strict=True):
+                yield _pieces(part["doc_id"], ids, ending, piece_bytes)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     return texts.mapInArrow(cut, "doc_id bigint, piece int, ids binary").selectExpr(
