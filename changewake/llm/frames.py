@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewake.operators.folds import sum_before
 from changewake.operators.skew import KeySplit, fits_broadcast
 from changewake.storage.scratch import Materialized, materialize
 
@@ -41,6 +43,17 @@ def salted_join(
     return split.join(rows, table, how).drop(split.chunk)
 
 
+def running_sums(rows: DataFrame, order: Sequence[Column | str], **values: str) -> DataFrame:
+    """Add for each of the SQL `values` its sum over all earlier rows; the sum of "1" is a rank.
+
+    Unlike a window over the whole table, this shares a large table among many tasks.
+    """
+    lined_up = materialize(rows.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    split = KeySplit.measure(lined_up.rows, [], "_at", lined_up.size)
+    folds = {name: sum_before(value) for name, value in values.items()}
+    return split.scan(lined_up.rows, **folds).drop(split.chunk, "_at")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a `doc_id`, keep the one with the greatest text. Null ids all stay.
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changewake.llm.frames import one_row_per_id, small_side
+from changewake.llm.frames import one_row_per_id, running_sums, small_side
 from changewake.operators.skew import lookup
 from changewake.settings import task_count
 from changewake.storage.scratch import Materialized, materialize
@@ -98,10 +98,7 @@ def _with_source(rows: DataFrame, per_source: Materialized, how: str) -> DataFra
 
 
 def _targets(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """Per source: its size, `weights`, their running integral `demand`, and its `target`.
-
-    The windows here hold one row per source.
-    """
+    """Per source: its size, `weights`, their running integral `demand`, and its `target`."""
     name = F.expr("if(source_key = '-', NULL, substr(source_key, 2))")
     knots = """transform(
         CASE WHEN size(given) > 1 THEN given ELSE array_repeat(get(given, 0), 2) END,
@@ -109,42 +106,46 @@ def _targets(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
     trapezoids = """transform(weights, (weight, knot) ->
         aggregate(slice(weights, 1, knot + 1), 0D, (sum, next) -> sum + next)
         - (weights[0] + weight) / 2)"""
-    sources = (
-        sized.groupBy("source_key")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("rank", F.row_number().over(Window.orderBy("source_key")) - 1)
-        .withColumn("given", curriculum.schedule(name, F.col("rank")).cast("array<double>"))
+    sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    schedule = curriculum.schedule(name, F.col("rank").cast("int"))
+    sources = materialize(
+        running_sums(sizes, ["source_key"], rank="1")
+        .withColumn("given", schedule.cast("array<double>"))
         .withColumn("weights", F.expr(knots))
         .withColumn("demand", F.expr(trapezoids))
         .withColumn("weight", F.expr("element_at(demand, -1) / (size(demand) - 1)"))
-        .withColumn("cap", F.col("source_size") * curriculum.max_epochs)
+        .withColumn("cap", F.col("source_size") * curriculum.max_epochs),
+        budget=F.zeroifnull(F.sum("source_size")) * float(curriculum.volume),
+        weight=F.zeroifnull(F.sum("weight")),
     )
-    # Sources reach their caps in this order. Supposing that all before one are capped gives a level
-    # of words per weight, and the true level is the highest of those.
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source_key")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget = F.sum("source_size").over(everything) * float(curriculum.volume)
-    words_left = budget - F.zeroifnull(F.sum("cap").over(earlier))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    level = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left))
-    share = F.col("weight") * F.zeroifnull(F.max("level").over(everything))
+    target = F.least(F.col("cap").cast("double"), F.col("weight") * _words_per_weight(sources))
     epochs = "int(zeroifnull(floor(try_divide(target, source_size))))"
-    return (
-        sources.withColumn("level", level)
-        .withColumn("target", F.least(F.col("cap").cast("double"), share))
-        .selectExpr(
-            "source_key",
-            "source_size",
-            "weights",
-            "demand",
-            "target",
-            f"{epochs} AS epochs",
-            f"target - {epochs} * source_size AS remainder",
-        )
+    return sources.rows.withColumn("target", target).selectExpr(
+        "source_key",
+        "source_size",
+        "weights",
+        "demand",
+        "target",
+        f"{epochs} AS epochs",
+        f"target - {epochs} * source_size AS remainder",
     )
 
 
+def _words_per_weight(sources: Materialized) -> float:
+    """The level at which the sources, each up to its `cap`, use up the budget.
+
+    Sources reach their caps in the order of cap per weight. Supposing that all before one are
+    capped gives a level, and the true level is the highest of those.
+    """
+    filling = [F.try_divide("cap", "weight"), "source_key"]
+    wanted = sources.rows.where("weight > 0").select("source_key", "cap", "weight")
+    filled = running_sums(wanted, filling, words_capped="cap", weight_capped="weight")
+    words_left = sources.metrics["budget"] - F.col("words_capped")
+    weight_left = sources.metrics["weight"] - F.col("weight_capped")
+    (level,) = filled.agg(F.zeroifnull(F.max(F.try_divide(words_left, weight_left)))).first()
+    return level
+
+
 def _queue(sized: DataFrame) -> DataFrame:
     """Add the words `ahead` of each document in its source.
 
