@@ -54,6 +54,26 @@ def running_sums(rows: DataFrame, order: Sequence[Column | str], **values: str)
     return split.scan(lined_up.rows, **folds).drop(split.chunk, "_at")
 
 
+def stored_order(rows: DataFrame) -> Column:
+    """A sort key that restores the order in which `rows` were written to their files.
+
+    Spark reads the largest files first. Rows that come from no single table stay as they are.
+    """
+    in_frame = F.monotonically_increasing_id()
+    in_files = F.struct(
+        # File numbers are padded to five digits only, so longer names come later.
+        F.length(F.input_file_name()).alias("name_length"),
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block"),
+        in_frame.alias("row"),
+    )
+    try:
+        rows.select(in_files)
+    except AnalysisException:
+        return in_frame
+    return in_files
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a `doc_id`, keep the one with the greatest text. Null ids all stay.
 

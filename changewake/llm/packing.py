@@ -1,13 +1,14 @@
 """Pack pieces into few training sequences with a genetic algorithm on islands.
 
 Pieces are dealt at random into shards of bounded size, so that each has the corpus's mix of
-lengths. Several islands, each a Spark group of its own, breed packings of the same shard. Between
-epochs a shuffle sends every island's best packing to the next island of its ring. The best packing
-of each shard wins, and the emptiest sequences of all shards are pooled and packed again the same
-way.
+lengths; where their order matters, a shard is a run of consecutive pieces instead. Several islands,
+each a Spark group of its own, breed packings of the same shard. Between epochs a shuffle sends
+every island's best packing to the next island of its ring. The best packing of each shard wins, and
+the emptiest sequences of all shards are pooled and packed again the same way.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake.llm.arrays import to_lists, to_matrix
+from changewake.llm.frames import running_sums
 from changewake.llm.genetic import Island
 from changewake.settings import task_count
 from changewake.storage.scratch import materialize
@@ -39,18 +41,27 @@ class Evolution:
 
 
 def pack_sequences(
-    pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()
+    pieces: DataFrame,
+    capacity: int,
+    evolution: Evolution = Evolution(),
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row, by its `length`, a `sequence_id` and a gapless `offset` in that sequence.
 
     No sequence exceeds `capacity`. Every row is placed once, so repeated rows are each placed.
     Other columns are carried along, except that the two new ones replace any of the same name. An
     empty table gives an empty result; a length that is null or not from 1 to `capacity` is refused.
+
+    With `order_by`, sequence ids follow the order of those columns to within one shard. Only the
+    pieces that are packed again, a twentieth at most, can move further.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    if order_by:
+        # A sort reads its input twice, which must not mean that the pieces are made twice.
+        rows = materialize(rows).rows.orderBy(*(F.col("row")[name] for name in order_by))
     # Slots are fixed by being written, so tasks that run again later see the same ones.
     numbered = materialize(
-        pieces.select(F.monotonically_increasing_id().alias("slot"), F.struct("*").alias("row")),
+        rows.withColumn("slot", F.monotonically_increasing_id()),
         unfit=F.expr(f"count_if(row.length IS NULL OR row.length NOT BETWEEN 1 AND {capacity})"),
         short=F.expr(f"count_if(row.length < {capacity})"),
     )
@@ -64,8 +75,9 @@ def pack_sequences(
     waiting, count = lengths.where(f"length < {capacity}"), numbered.metrics["short"]
     while count:
         shards = math.ceil(count / evolution.shard_pieces)
+        dealt = _deal_in_runs(waiting, count, shards) if order_by else _deal(waiting, shards)
         packed = materialize(
-            _pack_shards(waiting, shards, capacity, evolution), loose=F.count_if("loose")
+            _pack_shards(dealt, shards, capacity, evolution), loose=F.count_if("loose")
         )
         places = places.union(packed.rows.where("NOT loose").select(*places.columns))
         waiting, count = packed.rows.where("loose"), packed.metrics["loose"]
@@ -83,10 +95,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _deal(pieces: DataFrame, shards: int) -> DataFrame:
+    return pieces.withColumn("shard", F.pmod(F.xxhash64("slot", F.lit(shards)), F.lit(shards)))
+
+
+def _deal_in_runs(pieces: DataFrame, count: int, shards: int) -> DataFrame:
+    ranked = running_sums(pieces.select("slot", "length"), ["slot"], rank="1")
+    return ranked.withColumn("shard", F.expr(f"rank div {math.ceil(count / shards)}"))
+
+
 def _pack_shards(pieces: DataFrame, shards: int, capacity: int, evolution: Evolution) -> DataFrame:
-    shard = F.pmod(F.xxhash64("slot", F.lit(shards)), F.lit(shards)).alias("shard")
     problems = materialize(
-        pieces.groupBy(shard)
+        pieces.groupBy("shard")
         .agg(F.expr("sort_array(collect_list(struct(length, slot))) AS pieces"))
         .selectExpr("shard", "pieces.length AS lengths", "pieces.slot AS slots")
     ).rows

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewake.llm.exact_dedup import exact_duplicates
+from changewake.llm.frames import stored_order
 from changewake.llm.html_text import extract_text
 from changewake.llm.language import fit_language_model
 from changewake.llm.mixing import Curriculum, plan_mix
@@ -46,12 +47,21 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
     return fit_quality_model(docs, labels.where(~_in_fold(0, 5)))
 
 
+def _checked_pieces(docs: DataFrame, *keep: str) -> DataFrame:
+    path = tokenizer_file(TOKENIZER)
+    pieces = token_pieces(docs, path, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True, keep=keep)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of `docs` lies in the training sequences, with a checksum of its ids."""
-    path = tokenizer_file(TOKENIZER)
-    pieces = token_pieces(docs, path, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_sequences(checked, SEQUENCE_TOKENS)
+    return pack_sequences(_checked_pieces(docs), SEQUENCE_TOKENS)
+
+
+def ordered_packing_layout(docs: DataFrame) -> DataFrame:
+    """Like `packing_layout`, with sequence ids that follow the order in which `docs` is stored."""
+    pieces = _checked_pieces(docs.withColumn("place", stored_order(docs)), "place")
+    return pack_sequences(pieces, SEQUENCE_TOKENS, order_by=["place", "piece"]).drop("place")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from changewake.llm.arrays import small_batches
@@ -33,13 +34,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    max_length: int,
+    by_word: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per piece: `doc_id`, `piece`, `start`, `length`, and `ids` as little-endian 32-bit integers.
 
     A document is the ids of its whole text followed by `end_id`, so a null or empty text is that id
     alone. Only documents over `max_length` are cut, into pieces of that length and a rest. Every
-    row is a document, also if it is repeated or has no id. Other columns are ignored.
+    row is a document, also if it is repeated or has no id. Each piece also gets the columns named
+    in `keep`; other columns are ignored.
 
     Set `by_word` for tokenizers that drop white space and encode each run of letters by itself.
     Repeated words are then encoded once, which gives the same ids several times faster.
@@ -58,28 +65,30 @@ def token_pieces(
             texts = [part["text"].fill_null("") for part in parts]
             encoded = encoder.by_word(texts) if by_word else map(encoder.whole, texts)
             for part, ids in zip(parts, encoded, strict=True):
-                yield _pieces(part["doc_id"], ids, ending, piece_bytes)
+                yield _pieces(part.drop_columns("text"), ids, ending, piece_bytes)
             pa.default_memory_pool().release_unused()
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, ids binary").selectExpr(
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", *keep)
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL("piece int, ids binary")])
+    return texts.mapInArrow(cut, schema).selectExpr(
         "doc_id",
         "piece",
         f"bigint(piece) * {max_length} AS start",
         f"length(ids) div {_ID.itemsize} AS length",
         "ids",
+        *keep,
     )
 
 
-def _pieces(doc_ids: pa.Array, ids: pa.Array, ending: bytes, piece_bytes: int) -> pa.RecordBatch:
+def _pieces(docs: pa.RecordBatch, ids: pa.Array, ending: bytes, piece_bytes: int) -> pa.RecordBatch:
     rows, numbers, pieces = [], [], []
     for row, document in enumerate(own + ending for own in ids.to_pylist()):
         for number, piece in enumerate(_groups(document, piece_bytes)):
             rows.append(row)
             numbers.append(number)
             pieces.append(piece)
-    columns = [doc_ids.take(rows), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())]
-    return pa.record_batch(columns, ["doc_id", "piece", "ids"])
+    numbered = docs.take(rows).append_column("piece", pa.array(numbers, pa.int32()))
+    return numbered.append_column("ids", pa.array(pieces, pa.binary()))
 
 
 class _Encoder:

@@ -41,8 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences; a document taken twice is placed twice."""
-    return queries.packing_layout(docs)
+    """Place the pieces of every row in sequences whose ids follow the training order.
+
+    A document that the mix takes twice is placed twice.
+    """
+    return queries.ordered_packing_layout(docs)
 
 
 STAGES = [

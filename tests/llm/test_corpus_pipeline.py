@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpora import frame, prose, with_clashing_columns
 
@@ -32,3 +34,13 @@ def test_a_corpus_without_words_or_labels_gives_no_sequences(spark, tmp_path):
     frame(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_sequences_follow_the_order_that_the_mix_stored(spark, tmp_path):
+    # Each document fills most of a sequence, and later files are larger, so they are read first.
+    rows = [(-turn, "a " * 3000, prose(200 * turn, turn)) for turn in range(8)]
+    stored = frame(spark, rows).repartitionByRange(4, F.desc("doc_id"))
+    stored.sortWithinPartitions(F.desc("doc_id")).write.parquet(f"{tmp_path}/mix")
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(f"{tmp_path}/mix"), str(tmp_path))
+    in_order = packed.orderBy("sequence_id").collect()
+    assert [row.doc_id for row in in_order] == [row[0] for row in rows]

@@ -75,6 +75,19 @@ def test_many_shards_place_every_row_once_and_pool_their_rests(spark):
     assert len(fills) <= math.ceil(sum(fills.values()) / 100) + 3
 
 
+def test_ordered_packing_keeps_pieces_near_their_turn(spark):
+    dice = np.random.default_rng(2)
+    rows = list(zip(dice.permutation(1500).tolist(), dice.integers(1, 40, 1500).tolist()))
+    evolution = Evolution(shard_pieces=150, generations=5)
+    packed = pack_sequences(frame(spark, rows, PIECES), 100, evolution, ["doc_id"])
+    in_order = packed.orderBy("sequence_id", "offset").collect()
+    fills = gapless_fills(in_order)
+    assert Counter((row.doc_id, row.length) for row in in_order) == Counter(rows)
+    assert max(fills.values()) <= 100 and len(fills) <= math.ceil(sum(fills.values()) / 100) + 3
+    strays = [row for turn, row in enumerate(in_order) if abs(turn - row.doc_id) > 150]
+    assert len(strays) <= len(rows) / 20
+
+
 def test_sequences_hold_the_ids_of_their_pieces(spark):
     rows = [(1, 7, 1, b"bbbb"), (2, 7, 0, b"aaaa"), (3, 8, 0, b"cccc")]
     packed = frame(spark, rows, "doc_id bigint, sequence_id bigint, offset bigint, ids binary")
