@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
     ["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)
 )
+# The one limit that Spark cannot lift is that of 50,000 characters on a member's name.
+_LONG_NAME = r'(?<!\\)"(?:[^"\\]|\\.){50001,}+"\s*:'
 # A member name that no message can know.
 _GUARD = f"guard_{uuid.uuid4().hex}"
 _TASKS_PER_SPLIT = 8
@@ -52,3 +54,8 @@ def with_json_object(rows: DataFrame, text: str, members: str) -> DataFrame:
     return rows.withColumn("message", evaluated_once(parsed)).withColumn(
         "message", F.expr(f"if({is_whole}, get(message.{_GUARD}, 0), NULL)")
     )
+
+
+def refusal_sql(text: str, usual_reason: str) -> str:
+    """Why `with_json_object` refused `text`. One with a `name_too_long` may well be valid JSON."""
+    return f"if({text} RLIKE r'{_LONG_NAME}', 'name_too_long', '{usual_reason}')"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changewake.functions.numbers import amount_from_base64
 from changewake.functions.times import from_epoch_millis, parse_time_text
 from changewake.model import ORDERS_TOPIC
-from changewake.sources.messages import evaluated_once, json_members, with_json_object
+from changewake.sources.messages import evaluated_once, json_members, refusal_sql, with_json_object
 
 # The members that are read, of an envelope and of the objects in it. Added columns are ignored.
 _ENVELOPE = "op string, ts_ms variant, source string, before string, after string"
@@ -44,7 +44,8 @@ def parse_envelopes(records: DataFrame, *parts: str) -> DataFrame:
             "connector_ts": from_epoch_millis(F.expr("try_cast(envelope.ts_ms AS string)")),
             "problem": F.expr(f"""CASE WHEN envelope IS NOT NULL THEN NULL
                 WHEN record_value IS NULL THEN 'tombstone'
-                WHEN {names_payload} THEN 'no_envelope' ELSE 'not_json_object' END"""),
+                WHEN {names_payload} THEN 'no_envelope'
+                ELSE {refusal_sql("record_value", "not_json_object")} END"""),
         }
     ).drop("message")
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewake.functions.times import parse_time_text
-from changewake.sources.messages import evaluated_once, json_members, with_json_object
+from changewake.sources.messages import evaluated_once, json_members, refusal_sql, with_json_object
 
+UNREADABLE_PROBLEM = refusal_sql("payload", "malformed_message")
 _CHANGE = (
     "kind string, schema string, table string, columnnames array<string>, "
     "columnvalues array<string>, oldkeys struct<keyvalues array<string>>"
@@ -69,7 +70,7 @@ def typed_changes(transactions: DataFrame) -> DataFrame:
         )
         .withColumn(
             "problem",
-            F.expr("""CASE WHEN NOT readable THEN 'malformed_message'
+            F.expr(f"""CASE WHEN NOT readable THEN {UNREADABLE_PROBLEM}
                 WHEN op IS NULL OR op NOT IN ('insert', 'update', 'delete') THEN 'unknown_operation'
                 WHEN id IS NULL THEN 'no_id' END"""),
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changewake.functions.times import parse_time_text
 from changewake.model import EVENTS_ENDPOINT, FILTERED_ENDPOINT
-from changewake.sources.messages import with_json_object
+from changewake.sources.messages import refusal_sql, with_json_object
 
 _OPTIONAL_TEXTS = ("source_commit_ts", "operation", "query_id")
 
@@ -26,7 +26,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
     problem = f"""CASE
         WHEN endpoint NOT IN ('{EVENTS_ENDPOINT}', '{FILTERED_ENDPOINT}') THEN 'unknown_endpoint'
-        WHEN message IS NULL THEN 'not_json_object'
+        WHEN message IS NULL THEN {refusal_sql("body", "not_json_object")}
         WHEN {_json_type("event_id")} != 'STRING' THEN 'bad_event_id'
         {wrong_texts}
         WHEN {_json_type("payload_bytes")} != if(payload_bytes IS NULL, 'VOID', 'BIGINT')

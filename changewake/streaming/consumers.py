@@ -133,7 +133,7 @@ class WalConsumer(Consumer):
 
     def decode(self, deliveries: DataFrame) -> DataFrame:
         untimed = "false" if self.tolerant else "commit_ts IS NULL"
-        problem = f"""CASE WHEN NOT readable THEN 'malformed_message'
+        problem = f"""CASE WHEN NOT readable THEN {wal.UNREADABLE_PROBLEM}
             WHEN {untimed} THEN 'no_commit_time' END"""
         # The text is let go before the list is exploded, or each change would carry a copy of it.
         transactions = (

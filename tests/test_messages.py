@@ -59,3 +59,18 @@ def test_a_very_long_value_costs_no_change(spark):
     assert_same_rows(decoded(spark, WalConsumer(), transaction), [("1",), ("2",)])
     envelope = json.dumps({"payload": {"after": {"memo": memo, "id": 4}}})
     assert_same_rows(decoded(spark, TopicConsumer(), envelope), [("4",)])
+
+
+def test_a_name_beyond_the_parsers_limit_has_its_own_reason(spark):
+    def message(name_length: int) -> str:
+        members = {"event_id": "unknown", "change": [{}], "n" * name_length: 1}
+        return f"{{{STAMP}, {json.dumps(members)[1:]}"
+
+    cut_value = json.dumps({"memo": '": ' * 200_000})[:-2]
+    for consumer, usual_reason in (
+        (WalConsumer(), "malformed_message"),
+        (TopicConsumer(), "not_json_object"),
+        (WebhookConsumer(), "not_json_object"),
+    ):
+        outcomes = decoded(spark, consumer, message(50_000), message(50_001), cut_value)
+        assert_same_rows(outcomes, [("unknown",), ("name_too_long",), (usual_reason,)])
