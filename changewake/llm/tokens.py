@@ -110,20 +110,18 @@ class _Encoder:
 
     def by_word(self, parts: list[pa.Array]) -> Iterator[pa.Array]:
         """The ids of each part's texts. A word is encoded once for all parts."""
-        split = [pc.ascii_split_whitespace(texts) for texts in parts]
-        coded = pa.chunked_array([words.flatten() for words in split]).dictionary_encode()
+        bounds, coded = _coded_words(parts)
         ids = self._words(coded.chunk(0).dictionary)
-        for words, codes in zip(split, coded.chunks, strict=True):
-            per_text = pa.ListArray.from_arrays(words.offsets, ids.take(codes.indices))
+        for offsets, codes in zip(bounds, coded.chunks, strict=True):
+            per_text = pa.ListArray.from_arrays(offsets, ids.take(codes.indices))
             yield pc.binary_join(per_text, b"")
 
     def _words(self, words: pa.Array) -> pa.Array:
         """Letters followed only by punctuation skip the splitting, which is the costliest step."""
-        stems, rests = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
-        is_plain = pc.equal(pc.binary_join_element_wise(stems, rests, ""), words)
-        spelt = _in_groups(self._spell, pc.if_else(is_plain, stems, ""))
-        rest_ids = _once_each(self.whole, pc.if_else(is_plain, rests, words))
-        return pc.binary_join_element_wise(_once_each(self._stems, spelt), rest_ids, b"")
+        stems, rests = _stems_and_rests(words)
+        stems = _in_groups(self._spell, stems)
+        stem_ids, rest_ids = _once_each(self._stems, stems), _once_each(self.whole, rests)
+        return pc.binary_join_element_wise(stem_ids, rest_ids, b"")
 
     def _spellings(self) -> dict[int, str]:
         """What the tokenizer's normaliser and pre-tokenizer hand to its model for each letter."""
@@ -146,8 +144,30 @@ class _Encoder:
         return _as_binary(ids, bounds)
 
 
+def _coded_words(parts: list[pa.Array]) -> tuple[list[pa.Array], pa.ChunkedArray]:
+    """Per part, where the words of each text start, and the words as codes of one dictionary.
+
+    Only one part at a time has its words spelt out.
+    """
+    bounds, coded = [], []
+    for words in map(pc.ascii_split_whitespace, parts):
+        bounds.append(words.offsets)
+        coded.append(words.flatten().dictionary_encode())
+    return bounds, pa.chunked_array(coded).unify_dictionaries()
+
+
+def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Cut words into letters and closing punctuation. A word of any other form is all rest."""
+    stems, rests = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.binary_join_element_wise(stems, rests, ""), words)
+    return pc.if_else(is_plain, stems, ""), pc.if_else(is_plain, rests, words)
+
+
 def _once_each(encode: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+    # The hash table is a task's largest block, and Arrow's pool would keep it beside all others.
+    pa.default_memory_pool().release_unused()
     coded = words.dictionary_encode()
+    pa.default_memory_pool().release_unused()
     return _in_groups(encode, coded.dictionary).take(coded.indices)
 
 
