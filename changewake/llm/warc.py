@@ -11,6 +11,7 @@ import string
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain
 from urllib.parse import quote
 
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from changewake.concurrency import together
 from changewake.llm import warc_format
 from changewake.llm.arrays import text_slices
-from changewake.llm.frames import salted_join
+from changewake.llm.frames import salted_join, use_small_arrow_batches
 from changewake.operators.skew import lookup
 from changewake.storage.folders import Folder
 from changewake.storage.scratch import materialize
@@ -32,6 +34,7 @@ _BATCH_BYTES = 4 << 20
 _USUAL_HEADER_BYTES = 512
 _DICTIONARY_BYTES = 32 << 10
 _SAMPLE_BYTES = 1 << 20
+_RENAMES_AT_ONCE = 32
 # The standard's name for revisits whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
@@ -49,7 +52,11 @@ _RECORDS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, path: str, revisit_bytes: int = 1000, captured_at: datetime | None = None
+    pages: DataFrame,
+    path: str,
+    revisit_bytes: int = 1000,
+    captured_at: datetime | None = None,
+    file_bytes: int = 64 << 20,
 ) -> None:
     """Write one record per row (`page_id`, `url`, `html`) into the new folder `path`.
 
@@ -57,7 +64,11 @@ def write_archives(
     others revisit it; a null id ranks lowest, and repeated rows each get a record of the same type.
     Payloads of any length are stored whole, and null html is empty. A null url is `about:blank`.
     Other columns are ignored, and an empty table gives archives without records.
+
+    A task starts a new archive after about `file_bytes`, however large its partition is, because
+    a reader holds a whole file in memory.
     """
+    use_small_arrow_batches(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("bigint"),
@@ -76,19 +87,23 @@ def write_archives(
         rows, originals.rows, ["sha256"], "xxhash64(page_id)", "left", table_size=originals.size
     ).withColumn("sha1", F.unhex(F.sha1("payload")))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    chunk_bytes = min(file_bytes, _BATCH_BYTES)
+    chunks_per_file = file_bytes // chunk_bytes
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in text_slices(batch["payload"]))
         records = (_page_record(page, date) for part in parts for page in part.to_pylist())
-        for frames in _groups_of_bytes(_frames(records), _BATCH_BYTES):
+        dictionary, frames = _compress(records)
+        for number, chunk in enumerate(_groups_of_bytes(frames, chunk_bytes)):
+            if number % chunks_per_file == 0:
+                chunk.insert(0, dictionary)
             # Spark ends each row of a text file with a line feed, which this turns into padding.
-            yield pa.record_batch({"bytes": [b"".join(frames) + warc_format.padding_header(1)]})
+            yield pa.record_batch({"bytes": [b"".join(chunk) + warc_format.padding_header(1)]})
 
     chunks = marked.mapInArrow(archive, "bytes binary").selectExpr("string(bytes)")
-    chunks.write.text(path, compression="none", lineSep="\n")
-    folder = Folder(pages.sparkSession, path)
-    for name in folder.names("part-"):
-        folder.rename(name, name.removesuffix(".txt") + _SUFFIX)
+    writer = chunks.write.option("maxRecordsPerFile", chunks_per_file)
+    writer.text(path, compression="none", lineSep="\n")
+    _name_as_archives(Folder(pages.sparkSession, path))
 
 
 def read_archives(
@@ -114,6 +129,7 @@ def read_archives(
         for rows in _groups_of_bytes(records(batches), _BATCH_BYTES, _record_bytes):
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_RECORDS)
 
+    use_small_arrow_batches(spark)
     reader = spark.read.format("binaryFile")
     files = reader.options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True).load(path)
     return files.select("path", "content").mapInArrow(decode, from_arrow_schema(_RECORDS))
@@ -169,16 +185,28 @@ def _page_record(page: dict, date: str) -> bytes:
     return warc_format.format_record(fields, head if revisits else head + page["payload"])
 
 
-def _frames(records: Iterator[bytes]) -> Iterator[bytes]:
-    """A dictionary trained on the first records, unless those are too few, and then all records."""
+def _compress(records: Iterator[bytes]) -> tuple[bytes, Iterator[bytes]]:
+    """A dictionary's frame, empty if the records are too few to train one, and each record's."""
     sample = next(_groups_of_bytes(records, _SAMPLE_BYTES), [])
     try:
         dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, sample, k=256, d=8)
-        yield warc_format.dictionary_frame(dictionary.as_bytes())
+        opening = warc_format.dictionary_frame(dictionary.as_bytes())
     except zstandard.ZstdError:
-        dictionary = None
+        dictionary, opening = None, b""
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    yield from map(compressor.compress, chain(sample, records))
+    return opening, map(compressor.compress, chain(sample, records))
+
+
+def _name_as_archives(folder: Folder) -> None:
+    """Spark's text sink fixes the suffix of its files, and each rename waits for the store."""
+
+    def rename(names: list[str]) -> None:
+        for name in names:
+            folder.rename(name, name.removesuffix(".txt") + _SUFFIX)
+
+    written = folder.names("part-")
+    lanes = min(len(written), _RENAMES_AT_ONCE)
+    together(folder.spark, *(partial(rename, written[lane::lanes]) for lane in range(lanes)))
 
 
 def _record_bytes(record: tuple) -> int:

@@ -95,6 +95,19 @@ def test_files_are_ordinary_zstandard_streams(spark, small_dir, tmp_path):
     assert magic == 0x184D2A5D and stream.read().count(b"WARC/1.1\r\n") == pages.count()
 
 
+def test_a_large_partition_becomes_bounded_files_that_each_stand_alone(spark, tmp_path):
+    rows = [(number, None, prose(300, number)) for number in range(600)]
+    pages = frame(spark, rows, PAGES).coalesce(1)
+    write_archives(pages, f"{tmp_path}/out", file_bytes=10_000)
+    files = [file.read_bytes() for file in tmp_path.glob("out/*.warc.zst")]
+    assert len(files) > 32 and not list(tmp_path.glob("out/*.txt"))
+    for content in files:
+        magic, dictionary_bytes = struct.unpack_from("<II", content)
+        assert magic == 0x184D2A5D and len(content) - dictionary_bytes < 12_000
+    payloads = [payload for content in files for payload in outcomes(content, 100_000)]
+    assert sorted(payloads) == sorted(html.encode() for _, _, html in rows)
+
+
 def test_damage_fails_the_job_unless_it_is_tolerated(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(compress(RECORD) + compress(RECORD)[:-9])
     found = read_archives(spark, str(tmp_path), strict=False).collect()
