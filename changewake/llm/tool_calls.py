@@ -5,8 +5,8 @@ with the role `tool` carries the result of the call that its `tool_call_id` name
 any later turn. Formatting puts the calls of a turn in an order that respects their dependencies,
 moves each result right behind its call, and says what is wrong with either.
 
-Calls and results meet by hash joins on conversation and id, and a transcript is cut into parts of
-a few turns, so no task ever holds a whole conversation.
+Calls and results meet by hash joins on conversation and id, and a transcript is cut into sections
+with a bounded number of events, so no task ever holds a whole conversation.
 """
 
 from collections.abc import Mapping
@@ -15,8 +15,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewake.llm.frames import salted_join
+from changewake.llm.frames import running_sums, salted_join
 from changewake.llm.json_schema import violations
+from changewake.operators.skew import lookup
 from changewake.storage.scratch import materialize
 
 MESSAGES = """conv_id bigint, turn bigint, role string, text string, tool_call_id string,
@@ -113,10 +114,16 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]])
     )
 
 
-def transcripts(events: DataFrame, part_turns: int = 256) -> DataFrame:
-    """Per conversation and `part` of `part_turns` turns: its `json`, counts and `problems`."""
+def transcripts(events: DataFrame, part_turns: int = 256, section_events: int = 4096) -> DataFrame:
+    """Per conversation, `part` and `section`: its `json`, counts and `problems`.
+
+    A part spans `part_turns` turns. It is the one section 0, unless it has over `section_events`
+    events, as when many messages lack a conversation or a turn. It then goes on in sections 1, 2...
+    """
+    parts = events.select(*_EVENT, F.expr(f"turn div {part_turns} AS part"))
+    sections = _in_sections(parts, section_events)
     in_order = f"sort_array(collect_list(struct({', '.join(_PLACE)}, json))).json"
-    return events.groupBy("conv_id", F.expr(f"turn div {part_turns} AS part")).agg(
+    return sections.groupBy("conv_id", "part", "section").agg(
         F.expr("count_if(kind = 'message') AS messages"),
         F.expr("count_if(kind = 'call') AS calls"),
         F.expr("count_if(kind = 'result') AS results"),
@@ -125,6 +132,19 @@ def transcripts(events: DataFrame, part_turns: int = 256) -> DataFrame:
     )
 
 
+def _in_sections(parts: DataFrame, most: int) -> DataFrame:
+    """Add each event's `section`. Only the events of parts that have over `most` are ranked."""
+    keyed = parts.withColumn("part_key", F.to_json(F.struct("conv_id", "part")))
+    crowded = materialize(keyed.groupBy("part_key").count().where(F.col("count") > most))
+    if not crowded.size:
+        return parts.selectExpr("*", "0L AS section")
+    starts = running_sums(crowded.rows, ["part_key"], start="count")
+    marked = lookup(keyed, starts, ["part_key"], "message", "left", table_size=crowded.size)
+    ranked = running_sums(marked.where("start IS NOT NULL"), ["part_key", *_PLACE], rank="1")
+    whole = marked.where("start IS NULL").selectExpr(*parts.columns, "0L AS section")
+    return whole.union(ranked.selectExpr(*parts.columns, f"(rank - start) div {most}"))
+
+
 def _calls(spoken: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """Each call with its `place`, the ids it needs from `outside` its message, and own problems."""
     wanted = "array_compact(coalesce(call.depends_on, array()))"

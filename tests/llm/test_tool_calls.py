@@ -2,12 +2,14 @@
 
 import json
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from changewake.llm.json_schema import violations
 from changewake.llm.tool_calls import MESSAGES, link_tool_calls, transcripts
+from changewake.storage.scratch import materialize
 from tests.llm.corpora import frame, python_steps, with_clashing_columns
 
 SCHEMA = {
@@ -80,7 +82,7 @@ def test_transcript_is_canonical_json_in_dependency_order(spark):
         {"role": "user", "content": ""},
     ]
     text = json.dumps({"messages": expected}, sort_keys=True, separators=",:", ensure_ascii=False)
-    assert transcripts(events).collect() == [(1, 0, 3, 2, 2, [], text)]
+    assert transcripts(events).collect() == [(1, 0, 0, 3, 2, 2, [], text)]
     assert not python_steps(transcripts(events))
 
 
@@ -119,6 +121,21 @@ def test_every_problem_is_named_and_nothing_is_dropped(strained):
     events.unpersist()
 
 
+def test_crowded_parts_go_on_in_bounded_sections(strained):
+    rows = [(None, None, "user", f"stray {number}") for number in range(45)]
+    rows += [(1, number % 3, "user", f"crowd {number}") for number in range(30)]
+    rows += [asks(1, 1, call("a")), answers(1, 2, "a"), (2, 0, "user", "alone")]
+    events = materialize(link_tool_calls(frame(strained, rows, MESSAGES), TOOLS)).rows
+    cut, sizes, joined = transcripts(events, section_events=20), {}, defaultdict(list)
+    for row in cut.orderBy("section").collect():
+        sizes[row.conv_id, row.section] = row.messages + row.calls + row.results
+        joined[row.conv_id] += json.loads(row.json)["messages"]
+    assert sizes == {(None, 0): 20, (None, 1): 20, (None, 2): 5, (1, 0): 20, (1, 1): 13, (2, 0): 1}
+    whole = transcripts(events).collect()
+    assert joined == {row.conv_id: json.loads(row.json)["messages"] for row in whole}
+    assert not python_steps(cut)
+
+
 def test_random_dependencies_are_respected(spark):
     dice, needs, rows = random.Random(0), {}, []
     for conv_id in range(20):
