@@ -163,8 +163,8 @@ def fit_quality_model(
     eigenvalues, eigenvectors = np.linalg.eigh(gram)
     inverse = (eigenvectors / (eigenvalues + ridge)) @ eigenvectors.T
     weights = inverse @ moments
-    steps = _left_out_score_steps(rows, lift, prior, weights, inverse)
-    return QualityModel(lift, weights, *isotonic_curve(*steps.T))
+    scores, rates, counts = _left_out_score_steps(rows, lift, prior, weights, inverse).T
+    return QualityModel(lift, weights, scores, isotonic_fit(rates, counts))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
@@ -172,21 +172,19 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
     return docs.where(model.probability("text") >= threshold)
 
 
-def isotonic_curve(
-    scores: np.ndarray, rates: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators: the best rising fit to `rates`, as one point per pooled block."""
+def isotonic_fit(rates: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Pool adjacent violators: the rising values nearest to `rates`, weighted by `counts`."""
     blocks = []
-    for score, rate, count in zip(scores, rates, counts):
-        while blocks and blocks[-1][1] >= rate:
-            last_score, last_rate, last_count = blocks.pop()
-            share = last_count / (last_count + count)
-            score += share * (last_score - score)
-            rate += share * (last_rate - rate)
+    for rate, count in zip(rates, counts):
+        width = 1
+        while blocks and blocks[-1][0] > rate:
+            last_rate, last_count, last_width = blocks.pop()
+            rate += last_count / (last_count + count) * (last_rate - rate)
             count += last_count
-        blocks.append((score, rate, count))
-    block_scores, block_rates, _ = np.array(blocks).T
-    return block_scores, block_rates.clip(0, 1)
+            width += last_width
+        blocks.append((rate, count, width))
+    block_rates, _, widths = zip(*blocks)
+    return np.repeat(block_rates, widths).clip(0, 1)
 
 
 def _normal_equations(

@@ -10,7 +10,7 @@ from changewake.llm.quality import (
     FourierFeatures,
     drop_low_quality,
     fit_quality_model,
-    isotonic_curve,
+    isotonic_fit,
     text_statistics,
 )
 from tests.llm.corpora import frame, prose, with_clashing_columns
@@ -32,8 +32,21 @@ def test_features_approximate_the_gaussian_kernel():
 
 
 def test_isotonic_fit_pools_violators_by_weight():
-    scores, rates = isotonic_curve([1, 2, 3, 4], [0.0, 0.8, 0.2, 1.0], [1, 1, 3, 1])
-    assert scores == pytest.approx([1, 2.75, 4]) and rates == pytest.approx([0, 0.35, 1])
+    assert isotonic_fit([0.0, 0.8, 0.2, 1.0], [1, 1, 3, 1]) == pytest.approx([0, 0.35, 0.35, 1])
+
+
+def test_isotonic_fit_equals_the_max_min_formula():
+    dice = np.random.default_rng(0)
+    rates, counts = dice.random(30) * np.linspace(0.2, 1, 30), dice.integers(1, 9, 30)
+
+    def mean(first: int, last: int) -> float:
+        return np.average(rates[first : last + 1], weights=counts[first : last + 1])
+
+    expected = [
+        max(min(mean(first, last) for last in range(at, 30)) for first in range(at + 1))
+        for at in range(30)
+    ]
+    assert isotonic_fit(rates, counts) == pytest.approx(expected)
 
 
 def test_summed_equations_equal_a_direct_fit_and_odd_rows_are_scored(spark):
