@@ -3,7 +3,8 @@
 Stripping the markup leaves one line per block of text, and blank lines where the page had layout or
 furniture. Sliding a window over the lines gives the length of text at each place. Main text lies
 between a surge, where that length rises to a threshold, and the next dive, where it falls to
-nothing.
+nothing. Notices and comments can be as dense as an article, so if one box holds a headline and most
+of the text so found, the surges outside that box do not count.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changewake.llm.frames import use_small_arrow_batches
+
 # HTML elements, by what they mean for the lines of a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -27,6 +30,7 @@ _TEXT_BLOCKS = _HEADINGS | set(
     tbody td tfoot th thead tr ul""".split()
 )
 _LAYOUT = set("article aside body center div footer form header main nav section table".split())
+_BOXES = {"center", "div", "table", "td"}
 _INVISIBLE = set(
     """audio button canvas iframe label noscript object script select style svg template textarea
     title video""".split()
@@ -45,6 +49,8 @@ _FURNITURE_WORDS = set(
 )
 # Words that turn a class name into a description of its surroundings, as in "has-sidebar".
 _QUALIFIERS = {"has", "no", "with", "without"}
+# How the class names begin by which blogs give an article's topics, as in "tag-social".
+_TOPIC_PREFIXES = ("category-", "tag-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 # Eight digits already lie beyond Unicode, and Python refuses to read thousands.
@@ -66,17 +72,21 @@ def extract_text(pages: DataFrame, window: int = 3, threshold: int = 86) -> Data
         texts = [main_text(html.as_py() or "", window, threshold) for html in documents]
         return pa.array(texts, pa.string())
 
+    use_small_arrow_batches(pages.sparkSession)
     return pages.withColumn("text", extract("html")).drop("html")
 
 
 def main_text(html: str, window: int = 3, threshold: int = 86) -> str:
-    lines = _MarkupStripper(window).lines_of(html)
-    if not any(lines):
-        # Some pages wrap everything, their article too, in a form or in a "sidebar-layout".
-        lines = _MarkupStripper(window, unwrap=True).lines_of(html)
-    lengths = np.array([len(line) for line in lines], np.int64)
-    spans = dense_spans(lengths, window, threshold)
-    return "\n\n".join(line for span in spans for line in lines[span] if line)
+    page = _MarkupStripper(window).strip(html)
+    if not page.declares_content and page.lengths.sum() < threshold:
+        # Some pages wrap nearly everything, their article too, in a form or in a "sidebar-layout".
+        unwrapped = _MarkupStripper(window, unwrap=True).strip(html)
+        page = max(page, unwrapped, key=lambda reading: reading.lengths.sum())
+    dense = np.zeros_like(page.lengths)
+    for span in dense_spans(page.lengths, window, threshold):
+        dense[span] = page.lengths[span]
+    box = _box_with_most(dense, [] if page.declares_content else page.headed_boxes)
+    return "\n\n".join(page.lines[line] for line in box if dense[line])
 
 
 def dense_spans(lengths: np.ndarray, window: int, threshold: int) -> Iterator[slice]:
@@ -91,6 +101,22 @@ def dense_spans(lengths: np.ndarray, window: int, threshold: int) -> Iterator[sl
             yield slice(foot, dive)
 
 
+def _box_with_most(lengths: np.ndarray, boxes: list[range]) -> range:
+    """The first of the `boxes` whose lines hold over half of the text, or else all lines."""
+    before = np.r_[0, np.cumsum(lengths)]
+    holding = (box for box in boxes if 2 * (before[box.stop] - before[box.start]) > before[-1])
+    return next(holding, range(len(lengths)))
+
+
+class _Page(NamedTuple):
+    """A page without markup. `headed_boxes` are the lines of the boxes around each `h1`."""
+
+    lines: list[str]
+    lengths: np.ndarray
+    declares_content: bool
+    headed_boxes: list[range]
+
+
 class _Element(NamedTuple):
     """An open element, with what it and its ancestors say about the text inside."""
 
@@ -98,6 +124,7 @@ class _Element(NamedTuple):
     hidden: bool = False
     link: bool = False
     claim: int = 0
+    first_line: int = 0
 
 
 class _MarkupStripper(HTMLParser):
@@ -113,14 +140,18 @@ class _MarkupStripper(HTMLParser):
         self._blanks = 0
         self._words: list[str] = []
         self._linked = 0
+        self._last_headline = -1
+        self._headed_boxes: list[range] = []
 
-    def lines_of(self, html: str) -> list[str]:
+    def strip(self, html: str) -> _Page:
         """If the page declares where its content is, the lines outside that are blank too."""
         self.feed(_LONG_REFERENCE.sub(r"&#\1", _CUT_TAG.sub("", html)))
         self.close()
         self._end_line()
         best = max((claim for text, claim in self._lines if text), default=0)
-        return [text if claim == best else "" for text, claim in self._lines]
+        lines = [text if claim == best else "" for text, claim in self._lines]
+        lengths = np.array([len(line) for line in lines], np.int64)
+        return _Page(lines, lengths, best > 0, self._headed_boxes)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _TEXT_BLOCKS or tag in _LAYOUT:
@@ -138,7 +169,8 @@ class _MarkupStripper(HTMLParser):
         if self._unwrap and own_claim > parent.claim:
             hidden = False
         link = parent.link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, hidden, link, max(parent.claim, own_claim)))
+        claim = max(parent.claim, own_claim)
+        self._open.append(_Element(tag, hidden, link, claim, len(self._lines)))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -160,7 +192,11 @@ class _MarkupStripper(HTMLParser):
         while depth and self._open_tags[tag] == depth:
             if self._open[-1].claim != self._open[-2].claim:
                 self._end_line()
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _BOXES and closed.first_line <= self._last_headline:
+                self._end_line()
+                self._headed_boxes.append(range(closed.first_line, len(self._lines)))
 
     def _end_block(self, tag: str) -> None:
         if tag in _TEXT_BLOCKS or tag in _LAYOUT:
@@ -173,6 +209,8 @@ class _MarkupStripper(HTMLParser):
     def _end_line(self) -> None:
         text, claim = " ".join("".join(self._words).split()), self._open[-1].claim
         if text and (claim == _CLAIMS["article"] or 2 * self._linked <= len(text)):
+            if self._open_tags["h1"]:
+                self._last_headline = len(self._lines)
             self._lines.append((text, claim))
             self._blanks = 0
         self._words, self._linked = [], 0
@@ -189,7 +227,8 @@ def _is_furniture(tag: str, attributes: dict[str, str], claim: int) -> bool:
     own_id = "" if tag in _HEADINGS else attributes.get("id", "")
     for name in f"{attributes.get('class', '')} {own_id}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if not words & _QUALIFIERS:
+        is_topic = tag == "article" and name.startswith(_TOPIC_PREFIXES)
+        if not words & _QUALIFIERS and not is_topic:
             marks |= words & _FURNITURE_WORDS
     # The header of an article holds its title.
     return bool(marks - {"header"} if claim == _CLAIMS["article"] else marks)

@@ -29,6 +29,28 @@ def test_density_finds_the_text_of_a_page_without_telling_markup():
     assert main_text(page) == f"Title\n\n{FIRST}\n\nShort.\n\n{SECOND}"
 
 
+@pytest.mark.parametrize("box", ["div", "td"])
+def test_dense_text_outside_the_box_of_the_headline_goes(box):
+    notice, comment = prose(20, 4), prose(25, 5)
+    boxes = [notice, f"<h1>Title</h1><p>{FIRST}<p>{SECOND}", f"<p>{comment}"]
+    page = "".join(f"<{box}>{content}</{box}>" for content in boxes)
+    assert main_text(page) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_an_article_may_go_on_after_its_opening():
+    text = f"Title\n\n{SECOND}\n\n{FIRST}\n\n{CHATTER}"
+    assert main_text(f"<div><h1>Title</h1>{SECOND}</div><div>{FIRST}<p>{CHATTER}</div>") == text
+    opening = f"<h1>Title</h1>{SECOND}<p>{FIRST}"
+    assert main_text(f"<section>{opening}</section><section>{CHATTER}</section>") == text
+    assert main_text(f"<article><div>{opening}</div><div>{CHATTER}</div></article>") == text
+
+
+def test_an_article_that_looks_like_furniture_beats_a_stray_line():
+    assert main_text(f"<form><article>{FIRST}</article></form><p>Imprint") == FIRST
+    assert main_text(f'<article class="post tag-social">{FIRST}</article><p>{CHATTER}') == FIRST
+    assert main_text(f"<article>Brief</article><aside><article>{FIRST}</article>") == "Brief"
+
+
 def test_furniture_goes_inside_and_outside_the_article():
     page = f"""<title>Tab</title><body class="has-sidebar"><header>{CHATTER}</header>
         <div id="cookieNotice">{CHATTER}</div><main><p>{CHATTER}</p><article>
