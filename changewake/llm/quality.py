@@ -25,6 +25,7 @@ from changewake.llm.arrays import (
     word_hashes,
 )
 from changewake.llm.frames import use_small_arrow_batches
+from changewake.operators.skew import fits_broadcast
 from changewake.settings import task_count
 from changewake.storage.scratch import materialize
 
@@ -135,19 +136,13 @@ def fit_quality_model(
     one class every text gets that class's value, and without any labelled document 0.5.
     """
 
-    @F.arrow_udf("array<double>")
-    def statistics(texts: pa.Array) -> pa.Array:
-        return to_lists(text_statistics(texts))
-
     def of_each_statistic(aggregate) -> Column:
         places = range(len(STATISTICS))
         return F.array(*(F.zeroifnull(aggregate(F.col("statistics")[at])) for at in places))
 
     use_small_arrow_batches(docs.sparkSession)
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    # Statistics are taken before the join, so that no text is shuffled.
     examples = materialize(
-        docs.select("doc_id", statistics("text").alias("statistics")).join(known, "doc_id"),
+        _examples(docs, labels),
         prior=F.avg("label"),
         means=of_each_statistic(F.avg),
         deviations=of_each_statistic(F.stddev_pop),
@@ -157,7 +152,7 @@ def fit_quality_model(
     if not examples.size:
         return QualityModel(lift, np.zeros(1), np.zeros(1), np.array([0.5]))
 
-    rows = examples.rows.select("statistics", "label").coalesce(task_count(docs.sparkSession))
+    rows = examples.rows.coalesce(task_count(docs.sparkSession))
     gram, moments = _normal_equations(rows, lift, prior)
     # The threaded LU behind `inv` can deadlock in a process that has forked, as PySpark's has.
     eigenvalues, eigenvectors = np.linalg.eigh(gram)
@@ -187,6 +182,26 @@ def isotonic_fit(rates: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(block_rates, widths).clip(0, 1)
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `statistics` and `label` of every labelled document. No text is shuffled.
+
+    Labels that fit a broadcast pick their texts first, so that only those are measured. With more
+    labels, all texts are measured and their statistics are joined.
+    """
+
+    @F.arrow_udf("array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        return to_lists(text_statistics(texts))
+
+    known = materialize(
+        labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    )
+    texts, statistics = docs.select("doc_id", "text"), measure("text").alias("statistics")
+    if fits_broadcast(known.rows, known.size):
+        return texts.join(F.broadcast(known.rows), "doc_id").select(statistics, "label")
+    return texts.select("doc_id", statistics).join(known.rows, "doc_id").drop("doc_id")
+
+
 def _normal_equations(
     rows: DataFrame, lift: FourierFeatures, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:

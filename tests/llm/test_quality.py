@@ -70,6 +70,17 @@ def test_summed_equations_equal_a_direct_fit_and_odd_rows_are_scored(spark):
     assert kept_ids == [*(number for number in texts if number % 4), None, None, 202]
 
 
+def test_the_model_is_the_same_if_the_labels_are_too_many_to_broadcast(spark, strained):
+    texts = [(number, made_up_text(number)) for number in range(90)]
+    labels = [(number, int(number % 4 > 0)) for number in range(60)]
+    sent, shuffled = (
+        fit_quality_model(frame(session, texts), frame(session, labels, LABELS))
+        for session in (spark, strained)
+    )
+    assert sent.weights == pytest.approx(shuffled.weights)
+    assert sent.curve_probabilities == pytest.approx(shuffled.curve_probabilities)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_too_few_labels_give_a_constant(spark, labels, score):
     docs = frame(spark, [(1, "one"), (2, None)])
