@@ -48,10 +48,27 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     left out. Other columns are ignored, and an empty table gives an empty result. The plan does not
     depend on how the input is partitioned.
     """
+    return _plan(one_row_per_id(docs.select("doc_id", "text", "source")), curriculum)
+
+
+def mix_documents(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
+    """The rows that `plan_mix` takes, as often as it does, range-sorted into training order.
+
+    They keep all their columns, whatever those are named.
+    """
+    docs = one_row_per_id(docs)
+    taken = materialize(_plan(docs, curriculum).where("taken > 0").select("doc_id", "positions"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(small_side(taken), "doc_id")
+    draws = rows.select("doc_id", "row", F.explode("positions").alias("position"))
+    return draws.orderBy("position", "doc_id").select("row.*")
+
+
+def _plan(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
+    """The result of `plan_mix` for `docs` in which no id repeats."""
     stretch_bits = (_STRETCHES_PER_TASK * task_count(docs.sparkSession)).bit_length()
     ticket = F.xxhash64("doc_id", F.lit(curriculum.seed))
     sized = materialize(
-        one_row_per_id(docs.select("doc_id", "text", "source").where("doc_id IS NOT NULL")).select(
+        docs.where("doc_id IS NOT NULL").select(
             "doc_id",
             # Unlike the name, this key is never null, and it sorts the null source last.
             F.expr("coalesce(concat('+', source), '-') AS source_key"),
@@ -81,18 +98,6 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     )
 
 
-def mix_documents(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """The rows that `plan_mix` takes, as often as it does, range-sorted into training order.
-
-    They keep all their columns, whatever those are named.
-    """
-    docs = one_row_per_id(docs)
-    taken = materialize(plan_mix(docs, curriculum).where("taken > 0").select("doc_id", "positions"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(small_side(taken), "doc_id")
-    draws = rows.select("doc_id", "row", F.explode("positions").alias("position"))
-    return draws.orderBy("position", "doc_id").select("row.*")
-
-
 def _with_source(rows: DataFrame, per_source: Materialized, how: str) -> DataFrame:
     return lookup(rows, per_source.rows, ["source_key"], "ticket", how, table_size=per_source.size)
 

@@ -64,10 +64,21 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Rows with one id are one document, with the greatest of their texts; rows without an id are
     left out. Other columns are ignored, and an empty table gives an empty result.
     """
+    return _classes(one_row_per_id(docs.select("doc_id", "text")), similarity)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row per class of `near_duplicates`, with all its columns. Rows without an id all stay."""
+    docs = one_row_per_id(docs)
+    dropped = materialize(_classes(docs, similarity).where("NOT kept").select("doc_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(small_side(dropped), "doc_id", "left_anti").select("row.*")
+
+
+def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The result of `near_duplicates` for `docs` in which no id repeats."""
     use_small_arrow_batches(docs.sparkSession)
-    texts = one_row_per_id(
-        docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-    )
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     sketched = materialize(_sketch(texts, similarity), shingles=F.sum("n_shingles"))
     store = _store_sized_for(sketched)
     distinct = store(
@@ -100,14 +111,6 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per class of `near_duplicates`, with all its columns. Rows without an id all stay."""
-    docs = one_row_per_id(docs)
-    dropped = materialize(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(small_side(dropped), "doc_id", "left_anti").select("row.*")
-
-
 def _store_sized_for(sketched: Materialized) -> Store:
     """Store the search's many steps with no more tasks and files than the corpus needs."""
     cores = sketched.rows.sparkSession.sparkContext.defaultParallelism
