@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changewake.changelog.log import REAL_SEQ, customer_changes, order_changes, snapshot_changes
 from changewake.concurrency import together
+from changewake.model import CUSTOMERS_TABLE, ORDERS_TABLE
 from changewake.operators.latest import first_per_key
 from changewake.operators.skew import lookup
 from changewake.sources.schemas import CUSTOMER_VALUES, ORDER_VALUES
-from changewake.storage.scratch import Materialized, materialize
-from changewake.storage.tables import KeyedTable
+from changewake.storage.scratch import Materialized, materialize, work_folder
+from changewake.storage.tables import KeyedTable, save
 from changewake.streaming.feeds import Source
 from changewake.streaming.replicas import Replica
 from changewake.streaming.runner import start_stream
@@ -109,6 +110,10 @@ class CapturedTables:
         )
 
     def advance(self, log: DataFrame, tag: str) -> Impact:
+        # Each replica goes over its changes several times, so they are sorted out by table once.
+        captured = log.where(F.col("table_name").isin(ORDERS_TABLE, CUSTOMERS_TABLE))
+        folder = work_folder(self.spark, "batch")
+        log = save(captured.drop("txn_id", "received_at"), folder, partition_by=["table_name"])
         swaps = together(
             self.spark,
             lambda: self.orders.advance(order_changes(log), tag),
