@@ -60,15 +60,15 @@ class ReplicaByCustomer(Replica):
         """Apply a batch, and return the `old` and `new` version of each row that it changed."""
         swaps = self.swaps(changes, tag)
         old_key, new_key = (customer_key(f"{side}.{self.column}") for side in ("old", "new"))
-        arrivals = swaps.rows.selectExpr(f"{new_key} AS key", "new.*")
-        departures = swaps.rows.where(f"old IS NOT NULL AND {old_key} != {new_key}").selectExpr(
-            f"{old_key} AS key", "id", "new.seq", "'delete' AS op"
+        keys = f"array_distinct(array({new_key}, if(old IS NULL, {new_key}, {old_key})))"
+        # A row that moves to another customer is filed as deleted under the former one.
+        refiled = swaps.rows.selectExpr(f"explode({keys}) AS key", "new.*").withColumn(
+            "op", F.expr(f"if(key = {customer_key(self.column)}, op, 'delete')")
         )
-        refiled = arrivals.unionByName(departures, allowMissingColumns=True)
         if swaps.size:
             together(
                 self.spark,
-                lambda: self.changes.merge(arrivals, tag),
+                lambda: self.changes.merge(swaps.rows.select("new.*"), tag),
                 lambda: self._filed.merge(refiled, tag),
             )
         return swaps

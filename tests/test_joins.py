@@ -38,6 +38,22 @@ def test_the_log_is_scanned_once_per_batch(spark, tmp_path):
     assert len(batch) <= rows_scanned(spark, stream) < 2 * len(batch)
 
 
+def test_changed_orders_are_read_a_bounded_number_of_times(spark, tmp_path):
+    batch = [change(seq, seq, image=order()) for seq in range(5_000)]
+    stream = follow(started(spark, tmp_path), tmp_path, batch)
+    passes = {"sort out": 1, "compare": 3, "file twice": 4, "fetch customers": 3, "join": 2}
+    assert rows_scanned(spark, stream) // len(batch) <= sum(passes.values())
+
+
+def test_moved_orders_no_longer_follow_their_former_customer(spark, tmp_path):
+    job = started(spark, tmp_path)
+    moves = [change(1, 1, image=order(customer_id="")), change(2, 2, image=order(customer_id=None))]
+    follow(job, tmp_path, [*moves, *moves, change(3, 3, "insert", order())])
+    follow(job, tmp_path, [customer_change(4, 1, "update", customer("c1", "VIP"))])
+    joined = job.read().select("id", "customer_id", "tier")
+    assert_same_rows(joined, [(1, "", None), (2, None, None), (3, "c1", "VIP")])
+
+
 def test_the_join_is_current_after_each_odd_batch(spark, tmp_path):
     job = started(spark, tmp_path)
 
