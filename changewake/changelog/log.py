Log compaction: shuffle the row images once

Symptom: compact_change_log shuffled about four times the size of its input.
Evidence: the row images went through one shuffle by seq to drop repeats (38 MB) and through a second by table and row (43 MB).
Fix: take each row's first and last change straight from the log, as repeats cannot alter them, and correct the count from a scan of only the keys and seq; nothing is joined or broadcast.
Effect: at 1 GB of input CPU 294 -> 292 s, shuffle 0.83 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.30 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 681 -> 656 s, shuffle 5.07 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 419 -> 371 MB; with hot keys, at 1 GB of input CPU 275 -> 275 s, shuffle 0.83 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -69,20 +69,28 @@ def bootstrap_feed(log: DataFrame, snapshot: DataFrame | None = None) -> DataFra
 
 
 def compact(log: DataFrame) -> DataFrame:
-    """One net change per row, with its last image. Rows inserted and deleted again drop out."""
-    rows = log.drop("txn_id", "received_at").dropDuplicates(["seq"])
-    ends = rows.groupBy("table_name", "row_id").agg(
-        F.expr("count(*) AS changes"),
-        F.expr("min_by(struct(seq, op), seq) AS opening"),
+    """One net change per row, with its last image. Rows inserted and deleted again drop out.
+
+    A repeat alters neither a row's first change nor its last, only the count. Repeats are therefore
+    counted apart and taken off, so that the images are shuffled just once.
+    """
+    keys = ["table_name", "row_id"]
+    repeated = log.groupBy(*keys, "seq").count().where("count > 1")
+    # Having no `seq`, these corrections are never a row's first or last change.
+    corrections = repeated.selectExpr(*keys, "1 - count AS changes")
+    rows = log.withColumn("changes", F.lit(1)).unionByName(corrections, allowMissingColumns=True)
+    ends = rows.groupBy(*keys).agg(
+        F.expr("sum(changes) AS changes"),
+        F.expr("min(seq) AS first_seq"),
+        F.expr("min_by(op = 'insert', seq) AS inserted"),
         F.expr("max_by(struct(seq, op, commit_ts, order_row, customer_row), seq) AS closing"),
     )
-    return ends.where("NOT (opening.op = 'insert' AND closing.op = 'delete')").selectExpr(
-        "table_name",
-        "row_id",
+    return ends.where("NOT (inserted AND closing.op = 'delete')").selectExpr(
+        *keys,
         """CASE WHEN closing.op = 'delete' THEN 'delete'
-            WHEN opening.op = 'insert' THEN 'insert' ELSE 'update' END AS net_op""",
+            WHEN inserted THEN 'insert' ELSE 'update' END AS net_op""",
         "changes",
-        "opening.seq AS first_seq",
+        "first_seq",
         "closing.seq AS last_seq",
         "closing.commit_ts",
         "closing.order_row",

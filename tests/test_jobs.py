@@ -174,6 +174,23 @@ def test_compaction_keeps_the_last_image(spark):
     assert_same_rows(kept, [(1, "insert", "PAID")])
 
 
+def test_compaction_counts_repeats_once_and_keeps_null_keys(spark):
+    captured = [change(1, 1, "insert", order()), change(2, 1, image=order(status="PAID"))] * 3
+    captured += [change(3, None), change(4, None, "delete"), change(5, 1, table_name=None)] * 2
+    captured += [change(6, 2, "insert"), change(7, 2, "delete"), change(8, 3, None)] * 2
+    captured += [change(9, 4, None), change(10, 4)] + [change(0, 4) | {"seq": None}] * 2
+    compacted = log.compact(table(spark, "row_changes", captured).repartition(3))
+    shown = "table_name row_id net_op changes first_seq last_seq order_row.status".split()
+    expected = [
+        ("public.orders", 1, "insert", 2, 1, 2, "PAID"),
+        ("public.orders", None, "delete", 2, 3, 4, None),
+        (None, 1, "update", 1, 5, 5, None),
+        ("public.orders", 4, "update", 3, 9, 10, None),
+    ]
+    assert_same_rows(compacted.select(shown), expected)
+    assert log.compact(table(spark, "row_changes", [])).count() == 0
+
+
 def test_each_publication_gets_its_own_folder(spark, tmp_path):
     publications = {"wide": ["public.orders", "a.b", "a.b"], "narrow": ["a.b"], "none": []}
     captured = table(spark, "row_changes", [change(1, 1), change(2, 1, table_name="a.b")] * 2)

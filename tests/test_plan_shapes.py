@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide how they behave on large data."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import DataFrame
 
 from changewake.analytics.listings import recent_observations
+from changewake.changelog.log import compact
 from changewake.plans import audits, monitoring, named_queries, orders, reports
 from changewake.sources.messages import spread_for_decoding
 from changewake.sources.tables import read_table
@@ -15,6 +17,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def bytes_shuffled(rows: DataFrame) -> int:
+    """What all shuffles write while `rows` are computed, by Spark's own count."""
+    context, tag = rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        rows.write.format("noop").mode("overwrite").save()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -64,3 +81,9 @@ def test_each_message_is_parsed_once(spark, small_dir):
 def test_a_scan_with_enough_splits_is_not_shuffled_for_decoding(spark):
     scan = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
     assert spread_for_decoding(scan) is scan
+
+
+def test_compaction_shuffles_the_row_images_once(spark, medium_dir):
+    log = read_table(spark, medium_dir, "row_changes")
+    once = bytes_shuffled(log.drop("txn_id", "received_at").repartition("seq"))
+    assert 0 < bytes_shuffled(compact(log)) < 1.5 * once
